@@ -1,13 +1,12 @@
 """Results stated in plain DuckDB SQL: a second definition that the tests hold Spark against.
 
-Each `sql/<name>.sql` file is one query over the ledger tables. Lines of the form
-`-- uses: a, b` name other such files that it reads as if they were tables.
+Each `sql/<name>.sql` file is one query over the ledger tables. A line `-- uses: a, b` names other
+such files that it reads as tables, and `-- uses: a as b` lets `a` stand in for `b` throughout.
 """
 
 from __future__ import annotations
 
 import re
-from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -17,10 +16,9 @@ class PlainSql:
     """The SQL files of this package and of any further folders."""
 
     def __init__(self, *further_folders: Path) -> None:
-        folders = (Path(__file__).parent, *further_folders)
         self._texts = {
             path.stem: path.read_text(encoding="utf-8")
-            for folder in folders
+            for folder in (Path(__file__).parent, *further_folders)
             for path in folder.rglob("*.sql")
         }
 
@@ -29,11 +27,22 @@ class PlainSql:
 
     def statement(self, name: str) -> str:
         """The named query as one statement, with everything that it uses in a WITH clause."""
-        uses, pending = {}, [name]
-        while pending:
-            current = pending.pop()
-            uses[current] = " ".join(_USES.findall(self._texts[current])).replace(",", " ").split()
-            pending.extend(used for used in uses[current] if used not in uses)
-        steps = TopologicalSorter(uses).static_order()
-        clauses = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in steps)
-        return f"WITH {clauses}\nSELECT * FROM {name}"
+        steps = {alias: self.statement(source) for source, alias in self._uses(name) if alias}
+
+        def add(step: str) -> None:
+            for source, alias in self._uses(step):
+                if alias or source in steps:
+                    continue
+                if any(alias for _, alias in self._uses(source)):
+                    steps[source] = self.statement(source)
+                else:
+                    add(source)
+            steps[step] = self._texts[step]
+
+        add(name)
+        clauses = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+        return f"WITH {clauses}\nSELECT * FROM {name}\n"
+
+    def _uses(self, name: str) -> list[tuple[str, str]]:
+        entries = [entry for line in _USES.findall(self._texts[name]) for entry in line.split(", ")]
+        return [entry.partition(" as ")[::2] for entry in entries]
