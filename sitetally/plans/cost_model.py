@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.ledgers import ACCRUALS, BUDGET, CONTRACTS, INVOICES, LINE, ORDERS, Ledgers
+from sitetally.ledgers import ALL_LEDGERS, INVOICES, LINE, PROJECTS, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.merging import restated_rows
 from sitetally.operators.joins import fits_broadcast, stack
 from sitetally.operators.views import cost, totals
@@ -16,7 +17,7 @@ from sitetally.sources.scratch import materialize
 from sitetally.sources.warehouse import Snapshot, Warehouse
 
 MODEL_TABLE = "unified_cost"
-MODEL_LEDGERS = (BUDGET, CONTRACTS, ORDERS, INVOICES, ACCRUALS)
+MODEL_LEDGERS = tuple(spec for spec in ALL_LEDGERS if spec is not PROJECTS)
 
 
 def store_unified_cost(warehouse: Warehouse) -> DataFrame:
@@ -33,13 +34,15 @@ def _model_is_current(snapshot: Snapshot) -> bool:
 
 def _affected_lines(updates: Sequence[Update], orders: DataFrame) -> DataFrame:
     """The lines that records have entered or left, and those of the orders that invoices have."""
-    moved = {
-        update.spec: update.export.union(restated_rows(update.before, update.export, update.spec))
-        for update in updates
-    }
-    moved[INVOICES] = materialize(moved[INVOICES].select(*LINE, "po_number").distinct())
-    billed = orders.join(moved[INVOICES].select("po_number").distinct(), "po_number", "left_semi")
-    return materialize(stack(rows.select(LINE) for rows in (*moved.values(), billed)).distinct())
+    touched = []
+    for update in updates:
+        moved = update.export.union(restated_rows(update.before, update.export, update.spec))
+        if update.spec is INVOICES:
+            moved = materialize(moved.select(*LINE, "po_number").distinct())
+            numbers = moved.select("po_number").distinct()
+            touched.append(orders.join(numbers, "po_number", "left_semi"))
+        touched.append(moved)
+    return materialize(stack(rows.select(LINE) for rows in touched).distinct())
 
 
 def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> DataFrame:
@@ -64,9 +67,10 @@ def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> Data
 
 def _updated_model(start: Snapshot, updates: Sequence[Update]) -> DataFrame:
     """Patch the stored model if it is current and few lines are affected; otherwise rebuild it."""
-    ledgers = Ledgers.of({update.spec: update.kept.union(update.export) for update in updates})
-    if _model_is_current(start):
-        lines = _affected_lines(updates, ledgers.orders)
+    ledgers = replace(start, tables=start.tables | updated_tables(updates)).ledgers()
+    relevant = [update for update in updates if update.spec in MODEL_LEDGERS]
+    if relevant and _model_is_current(start):
+        lines = _affected_lines(relevant, ledgers.orders)
         if fits_broadcast(lines):
             return _rebuild_lines(start.read(MODEL_TABLE), ledgers, lines)
     return cost.unified_cost(ledgers)
@@ -84,8 +88,10 @@ def _with_changes(model: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def refresh_unified_cost(warehouse: Warehouse, export_dir: str) -> DataFrame:
-    """Apply an export to the five cost ledgers and to the stored model, in one commit.
+def refresh_unified_cost(
+    warehouse: Warehouse, export_dir: str, specs: Sequence[LedgerSpec] = ALL_LEDGERS
+) -> DataFrame:
+    """Apply an export of the given ledgers to them and to the stored model, in one commit.
 
     Returns the model with each line's `change`, which is `new`, `changed` or `same`, and with its
     `forecast_change`. If no model is stored yet, that of the staged ledgers is stored first.
@@ -93,7 +99,7 @@ def refresh_unified_cost(warehouse: Warehouse, export_dir: str) -> DataFrame:
     if MODEL_TABLE not in warehouse.snapshot().tables:
         store_unified_cost(warehouse)
     start = warehouse.snapshot()
-    updates = prepare_updates(start, export_dir, MODEL_LEDGERS)
+    updates = prepare_updates(start, export_dir, specs)
     model = warehouse.write(MODEL_TABLE, _updated_model(start, updates))
     end = start.commit(updated_tables(updates) | {MODEL_TABLE: model})
     return _with_changes(end.read(MODEL_TABLE), start.read(MODEL_TABLE))

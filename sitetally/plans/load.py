@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from sitetally.functions.money import total_or_zero
 from sitetally.ledgers import ALL_LEDGERS, LedgerSpec
 from sitetally.operators.cleansing import keys
-from sitetally.operators.cleansing.cells import conform_schema
+from sitetally.operators.cleansing.cells import conform_schema, invalid_records
+from sitetally.operators.joins import stack
 from sitetally.session import concurrently
-from sitetally.sources.exports import Export, find_export, read_export
+from sitetally.sources.exports import Export, find_export, read_export, read_ledger
 from sitetally.sources.scratch import materialize, materialize_and_measure
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -73,6 +74,11 @@ def refused_table(spec: LedgerSpec) -> str:
     return f"refused_{spec.name}"
 
 
+def profile_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Count the missing and the unreadable cells in each column of the six exports."""
+    return stack(invalid_records(read_ledger(spark, export_dir, spec), spec) for spec in ALL_LEDGERS)
+
+
 def cleanse(spark: SparkSession, export: Export) -> Cleansed:
     """Type an export's cells and check its keys. The CSV is parsed once, whatever follows."""
     spec = export.spec

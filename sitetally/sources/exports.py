@@ -125,6 +125,6 @@ def read_ledger(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> DataF
     return read_export(spark, find_export(spark, export_dir, spec))
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write rows as headered CSV files in the dialect of the exports."""
-    rows.write.csv(folder, mode=mode, emptyValue="", **CSV_DIALECT)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder as headered CSV files, in the dialect of the exports."""
+    rows.write.csv(folder, emptyValue="", **CSV_DIALECT)

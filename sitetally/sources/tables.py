@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.ledgers import ALL_LEDGERS, Ledgers, LedgerSpec
 from sitetally.sources.exports import text_schema
-from sitetally.sources.files import Location
+from sitetally.sources.files import literal_path
 from sitetally.sources.scratch import scratch_folder
-from sitetally.sources.warehouse import Table, Warehouse
+from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
 
-def _staged_path(data_dir: str, spec: LedgerSpec) -> str:
-    return f"{data_dir}/{spec.table}.parquet"
+def _staging(spark: SparkSession, data_dir: str) -> Snapshot:
+    current = Warehouse(spark, data_dir).snapshot()
+    if current.tables:
+        return current
+    plain = {
+        spec.table: Table(spec.schema.jsonValue(), {"all": f"{spec.table}.parquet"})
+        for spec in ALL_LEDGERS
+    }
+    return Snapshot(current.warehouse, current.version, plain)
 
 
 def staged_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
-    """The typed `stg_*` tables."""
-    return Ledgers(
-        lambda spec: spark.read.schema(spec.schema).parquet(_staged_path(data_dir, spec))
-    )
+    """The typed `stg_*` tables of a folder, which may also be the output folder of a load."""
+    return _staging(spark, data_dir).ledgers()
 
 
 def staged_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> Warehouse:
-    """A warehouse whose staging tables start as the `stg_*` tables.
+    """A warehouse whose staging tables start as the `stg_*` tables of another folder.
 
     No job changes a table in place, so they are referred to and need not be copied. Without an
     output folder, the warehouse lasts as long as the application.
     """
+    source = _staging(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
-    folder = str(Location(spark, data_dir))
     warehouse.snapshot().commit(
-        {
-            spec.table: Table(spec.schema.jsonValue(), {"all": _staged_path(folder, spec)})
-            for spec in ALL_LEDGERS
-        }
+        {spec.table: source.warehouse.locate(source.tables[spec.table]) for spec in ALL_LEDGERS}
     )
     return warehouse
 
 
 def raw_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
     """The `raw_*` tables: an export that was landed as it came, with every cell as text."""
-    return Ledgers(
-        lambda spec: spark.read.schema(text_schema(spec.columns)).parquet(
-            f"{data_dir}/raw_{spec.name}.parquet"
-        )
-    )
+
+    def read(spec: LedgerSpec) -> DataFrame:
+        path = literal_path(f"{data_dir}/raw_{spec.name}.parquet")
+        return spark.read.schema(text_schema(spec.columns)).parquet(path)
+
+    return Ledgers(read)

@@ -21,6 +21,10 @@ from sitetally.ledgers import Ledgers, LedgerSpec
 from sitetally.sources.files import Location, literal_path
 
 
+class MissingTable(LookupError):
+    """No job has stored the table yet."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Where the rows of a table lie.
@@ -54,7 +58,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise LookupError(f"No table {name} in {self.warehouse.root}")
+            raise MissingTable(f"No table {name} in {self.warehouse.root}")
         return self.warehouse.open(self.tables[name])
 
     def ledgers(self) -> Ledgers:
@@ -87,13 +91,19 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}")
         return Table(rows.schema.jsonValue(), {label: folder})
 
+    def locate(self, table: Table) -> Table:
+        """The same table with the full address of each part."""
+        parts = table.parts.items()
+        full = {label: part if ":/" in part else f"{self.root}/{part}" for label, part in parts}
+        return replace(table, parts=full)
+
     def open(self, table: Table) -> DataFrame:
         """The rows of a table, committed or not."""
-        folders = [part if ":/" in part else f"{self.root}/{part}" for part in table.parts.values()]
-        schema = StructType.fromJson(table.schema)
-        if not folders:
-            return self.spark.range(0).select().to(schema.toNullable())
-        return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
+        schema = StructType.fromJson(table.schema).toNullable()
+        if not table.parts:
+            return self.spark.range(0).select().to(schema)
+        folders = map(literal_path, self.locate(table).parts.values())
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
