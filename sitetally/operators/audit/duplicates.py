@@ -32,24 +32,33 @@ def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that more than one row has."""
+    return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+
+
+def _distinct_rows_of(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    found = lookup(rows, materialize(keys), keys.columns, "left_semi", [spread_by])
+    return materialize(found.distinct())
+
+
 def _resubmission_links(rows: DataFrame, max_gap_days: int) -> DataFrame:
     """Pairs of bills that connect a vendor's equal amounts on nearby dates.
 
     Bills link to one representative of their day, and it links to that of the previous day within
     reach. That connects what all pairs would, with at most two links per row.
     """
-    day = ["vendor_id", "invoice_amount", "invoice_date"]
+    charge = ["invoice_amount", "vendor_id"]
+    day = [*charge, "invoice_date"]
     dated = rows.where((F.col("invoice_amount") > 0) & F.isnotnull("invoice_date"))
-    by_date = Window.partitionBy("vendor_id", "invoice_amount").orderBy("invoice_date")
+    # Most amounts occur once. Setting them aside first leaves little for the windows and links.
+    candidates = _distinct_rows_of(dated.select(*day, "bill"), _repeated(dated, *charge), "bill")
+
+    by_date = Window.partitionBy(charge).orderBy("invoice_date")
     in_reach = F.datediff("invoice_date", F.lag("invoice_date").over(by_date)) <= max_gap_days
-    days = materialize(
-        dated.groupBy(day)
-        .agg(F.min("bill").alias("first"), (F.min("bill") < F.max("bill")).alias("shared"))
-        .withColumn("previous", F.when(in_reach, F.lag("first").over(by_date)))
-        .where(F.col("shared") | F.isnotnull("previous"))
-    )
-    same_day = lookup(dated, days.where("shared"), day, spread_by=["bill"])
-    return same_day.select("bill", "first").union(days.select("first", "previous"))
+    days = candidates.groupBy(day).agg(F.min("bill").alias("first"))
+    same_day = lookup(candidates, days, day, spread_by=["bill"]).select("bill", "first")
+    return same_day.union(days.select("first", F.when(in_reach, F.lag("first").over(by_date))))
 
 
 def suspect_invoice_clusters(invoices: DataFrame, max_gap_days: int = 7) -> DataFrame:
@@ -65,12 +74,17 @@ def suspect_invoice_clusters(invoices: DataFrame, max_gap_days: int = 7) -> Data
     rows = invoices.dropna(subset=["vendor_id", "invoice_number"]).withColumn("bill", bill)
 
     roots = smallest_connected(_resubmission_links(rows, max_gap_days)).toDF("bill", "root")
+    linked = roots.select(F.explode(F.array("bill", "root")))
+    suspects = _repeated(rows, "bill").union(linked).distinct()
+    numbers = rows.select("vendor_id", "invoice_number", "bill")
+    numbers = _distinct_rows_of(numbers, suspects, "invoice_number")
+
     members = materialize(
-        lookup(rows, roots, ["bill"], "left", spread_by=["invoice_number"])
-        .select("vendor_id", "invoice_number", F.coalesce("root", "bill").alias("cluster"))
-        .distinct()
+        lookup(numbers, roots, ["bill"], "left", ["invoice_number"]).select(
+            "vendor_id", "invoice_number", F.coalesce("root", "bill").alias("cluster")
+        )
     )
-    clusters = materialize(
+    clusters = (
         members.groupBy("cluster")
         .agg(F.min("invoice_number").alias("cluster_number"), F.count("*").alias("cluster_size"))
         .where(F.col("cluster_size") > 1)

@@ -35,11 +35,8 @@ def with_refusal_reason(rows: DataFrame, violations: DataFrame, spec: LedgerSpec
 
     All rows of a repeated key are refused, because nothing says which of them is right.
     """
-    # Inside a struct, null equals null, so missing keys find their violation too.
-    whole_key = F.struct(*spec.key).alias("_key")
-    reasons = violations.select(whole_key, F.col("problem").alias("refusal_reason"))
-    keyed = rows.select("*", whole_key)
-    return lookup(keyed, reasons, ["_key"], "left", spread_by=[spec.control_amount]).drop("_key")
+    reasons = violations.select(*spec.key, F.col("problem").alias("refusal_reason"))
+    return lookup(rows, reasons, spec.key, "left", [spec.control_amount], nulls_match=True)
 
 
 def accepted(judged: DataFrame) -> DataFrame:

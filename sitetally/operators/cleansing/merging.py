@@ -6,36 +6,30 @@ identities are joined, so a small export is applied without shuffling the ledger
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.ledgers import Ledgers, LedgerSpec
+from sitetally.ledgers import INVOICES, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.cleansing.keys import accepted, key_violations, with_refusal_reason
 from sitetally.operators.joins import lookup
 from sitetally.sources.scratch import materialize
 
 
-def _identity(spec: LedgerSpec) -> Column:
-    """What makes two rows statements of the same record.
-
-    That is the primary key. Invoices have none, and go by vendor and invoice number; one that
-    lacks either is only the same as an exact copy of itself.
-    """
-    if spec.key:
-        return F.struct(*spec.key).alias("_identity")
-    anonymous = F.isnull("vendor_id") | F.isnull("invoice_number")
-    whole_row = F.when(anonymous, F.struct(*spec.columns)).alias("whole_row")
-    return F.struct("vendor_id", "invoice_number", whole_row).alias("_identity")
+def _match_invoices(staged: DataFrame, export: DataFrame, how: str) -> DataFrame:
+    """Invoices go by number and vendor. One that lacks either only matches an exact copy."""
+    anonymous = F.isnull("invoice_number") | F.isnull("vendor_id")
+    whole_row = F.when(anonymous, F.to_json(F.struct(*INVOICES.columns))).alias("_whole_row")
+    identities = export.select("invoice_number", "vendor_id", whole_row).distinct()
+    rows = staged.select("*", whole_row)
+    matched = lookup(rows, identities, identities.columns, how, ["invoice_amount"], nulls_match=True)
+    return matched.drop("_whole_row")
 
 
 def _match(staged: DataFrame, export: DataFrame, spec: LedgerSpec, how: str) -> DataFrame:
-    identity = _identity(spec)
-    rows, restated = staged.select("*", identity), export.select(identity)
-    if spec.key:
-        return rows.join(restated, "_identity", how).drop("_identity")
-    matched = lookup(rows, restated.distinct(), ["_identity"], how, [spec.control_amount])
-    return matched.drop("_identity")
+    if spec is INVOICES:
+        return _match_invoices(staged, export, how)
+    return staged.join(export, list(spec.key), how)
 
 
 def kept_rows(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:

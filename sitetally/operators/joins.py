@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_SALTED_KEYS = 1000
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,30 +53,42 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in counts.items() if count >= threshold]
 
 
+def _join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    if not nulls_match:
+        return facts.join(dimension, list(keys), how)
+    renamed = {key: f"_dimension_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return facts.join(dimension.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join many facts to one dimension row each, without sending a hot key to a single task.
 
     A dimension within the broadcast threshold is left for Spark to broadcast. Otherwise the facts
     of each hot key are spread over all partitions, and only those keys' dimension rows are copied
-    to meet them. The result is always that of a plain join.
+    to meet them. The sample only steers the salting: the result is always that of a plain join.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         spread_by: Fact columns that vary within a key. Identical rows are still spread, by their
             input partition. The salt is never random, so a retried task repeats its output.
+        nulls_match: Whether a null key equals another.
     """
     hot = [] if fits_broadcast(dimension) else hot_key_hashes(facts, keys)
     if not hot:
-        return facts.join(dimension, list(keys), how)
+        return _join(facts, dimension, keys, how, nulls_match)
 
-    salts = shuffle_partitions(facts)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts)
     ways = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), ways)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _join(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")

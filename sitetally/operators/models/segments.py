@@ -88,7 +88,8 @@ def risk_segments(project_risk: DataFrame, segments: int = 4, seed: int = 0) ->
     profiles, count = _profiles(project_risk)
     centres: list[Point] = [[0.0] * len(_FEATURES)]
     if count:
-        k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=_TOLERANCE)
+        # The block solver fails when it finds fewer centres than it was asked for.
+        k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=_TOLERANCE, solver="row")
         model = k_means.fit(profiles.select(array_to_vector("point").alias("features")))
         centres = sorted(map(tuple, _settle(profiles, model.clusterCenters(), segments)))
     return profiles.select("project_id", *_FEATURES, _nearest(centres)["segment"].alias("segment"))

@@ -69,5 +69,7 @@ class Rule:
         """The report of the records that break the rule."""
         found = self.subject(ledgers, settings).where(self.violated).withColumns(self.figures)
         if self.worst_first is not None:
-            found = found.orderBy(self.worst_first)
+            # A sort sends equal values to one task, and a great many violations may tie.
+            scatter = F.hash(F.spark_partition_id(), *self.report[:2])
+            found = found.orderBy(self.worst_first, scatter)
         return found.select(*self.report)

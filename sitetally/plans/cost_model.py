@@ -66,10 +66,11 @@ def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> Data
 
 
 def _updated_model(start: Snapshot, updates: Sequence[Update]) -> DataFrame:
-    """Patch the stored model if it is current and few lines are affected; otherwise rebuild it."""
+    """Patch the stored model if it is current and the export is small; otherwise rebuild it."""
     ledgers = replace(start, tables=start.tables | updated_tables(updates)).ledgers()
     relevant = [update for update in updates if update.spec in MODEL_LEDGERS]
-    if relevant and _model_is_current(start):
+    small = all(fits_broadcast(update.export) for update in relevant)
+    if relevant and small and _model_is_current(start):
         lines = _affected_lines(relevant, ledgers.orders)
         if fits_broadcast(lines):
             return _rebuild_lines(start.read(MODEL_TABLE), ledgers, lines)

@@ -132,6 +132,12 @@ def _commit(start: Snapshot, receipts: Sequence[Receipt]) -> None:
     start.commit({name: table for receipt in receipts for name, table in receipt.tables.items()})
 
 
+def _as_frame(spark: SparkSession, report: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as literals, which unlike `createDataFrame` starts no Python workers."""
+    rows = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in report))
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def load_ledgers(
     warehouse: Warehouse,
     export_dir: str,
@@ -168,7 +174,7 @@ def load_ledgers(
         )
         for spec, receipt in zip(specs, receipts)
     ]
-    return spark.createDataFrame(report, _LOAD_REPORT)
+    return _as_frame(spark, report, _LOAD_REPORT)
 
 
 def write_staging(warehouse: Warehouse, export_dir: str, spec: LedgerSpec) -> int:
@@ -201,4 +207,4 @@ def strict_load(warehouse: Warehouse, export_dir: str) -> DataFrame:
         (found.spec.name, read, found.null_key_rows, found.repeated_key_rows, verdict, staged)
         for found, (read, staged) in zip(checked, counts)
     ]
-    return spark.createDataFrame(report, _STRICT_REPORT)
+    return _as_frame(spark, report, _STRICT_REPORT)

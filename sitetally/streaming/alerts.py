@@ -12,7 +12,6 @@ from sitetally.operators.joins import lookup, stack
 from sitetally.operators.rules.commercial import invoice_before_po_date, po_over_invoiced
 from sitetally.operators.views.totals import billing_by_order
 from sitetally.settings import Settings
-from sitetally.sources.scratch import materialize
 from sitetally.streaming.jobs import RESULT, LiveTables, LiveUpserts
 
 _ORDERS = "order_dates"
@@ -58,10 +57,11 @@ class EarlyInvoiceAlerts(LiveTables):
         self._rule = invoice_before_po_date(Settings())
 
     def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        batch = self._reused(batch)
         invoices = batch.where(F.isnull("po_date")).select(_INVOICE_COLUMNS)
         orders = batch.where(F.isnotnull("po_date")).select(_ORDER_COLUMNS)
         known_orders = self._stored(_ORDERS, like=orders).union(orders)
-        arrived = materialize(self._match(invoices, known_orders, "left"))
+        arrived = self._reused(self._match(invoices, known_orders, "left"))
         released = self._match(self._stored(_WAITING, like=invoices), orders, "inner")
         early = arrived.unionByName(released).where(self._rule.violated)
         return {

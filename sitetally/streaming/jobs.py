@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sitetally.session import concurrently, session_defaults
+from sitetally.session import session_defaults
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
 RESULT = "result"
@@ -66,6 +67,7 @@ class LiveTables(StreamJob):
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
         self.warehouse = Warehouse(self.spark, f"{folder}/tables")
+        self._batch_scope = ExitStack()
 
     @abstractmethod
     def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -80,7 +82,9 @@ class LiveTables(StreamJob):
         if RESULT in current.tables:
             parts = current.read(RESULT)
         else:
-            parts = self._additions(self.warehouse.open(Table.empty(self.stream.schema)), 0)[RESULT]
+            nothing = self.warehouse.open(Table.empty(self.stream.schema))
+            with self._batch_scope:
+                parts = self._additions(nothing, 0)[RESULT]
         merge = self._mergers().get(RESULT)
         return merge(parts) if merge else parts
 
@@ -89,6 +93,11 @@ class LiveTables(StreamJob):
         table = self.warehouse.snapshot().tables.get(name, Table.empty(like.schema))
         return self.warehouse.open(table)
 
+    def _reused(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the end of the batch."""
+        self._batch_scope.callback(rows.unpersist)
+        return rows.persist()
+
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self._store_batch)
 
@@ -98,11 +107,9 @@ class LiveTables(StreamJob):
             # Spark repeats a batch that it did not see finish, and needs it run to save its state.
             batch.write.format("noop").mode("append").save()
             return
-        additions = self._additions(batch, batch_id)
-        tables = concurrently(
-            self.spark, lambda name: self._extend(start, name, additions[name], label), additions
-        )
-        start.commit(dict(zip(additions, tables)))
+        with self._batch_scope:
+            additions = self._additions(batch, batch_id).items()
+            start.commit({name: self._extend(start, name, rows, label) for name, rows in additions})
 
     def _extend(self, start: Snapshot, name: str, rows: DataFrame, label: str) -> Table:
         table = self.warehouse.write(name, rows, label).added_to(start.tables.get(name))

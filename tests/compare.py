@@ -14,6 +14,11 @@ def bag(rows):
     return Counter(map(tuple, rows.collect()))
 
 
+def as_text(rows):
+    """Each row of a DataFrame as one line, which shows the places of its decimals."""
+    return [" ".join(map(str, row)) for row in rows.collect()]
+
+
 def by_key(rows, *key):
     """The rows of a DataFrame by a unique key of one or more columns."""
     collected = rows.collect()

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from sitetally.session import session_builder
+from sitetally.sources.tables import staged_warehouse
+from sitetally.sources.warehouse import Warehouse
+from tests.builders import BOUNDARY_RECORDS, ledgers, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +56,36 @@ def configure(spark):
 def no_broadcast(configure):
     """Plan as if every table were too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="session")
+def boundary(spark):
+    """The small ledgers that sit on every threshold."""
+    return ledgers(spark, **BOUNDARY_RECORDS)
+
+
+@pytest.fixture(scope="session")
+def boundary_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("boundary"), BOUNDARY_RECORDS, {})
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(1), odd_rows(2, as_text=True))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {}, {})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A warehouse without tables."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def staged(spark, boundary_dir, tmp_path):
+    """A warehouse whose staging tables hold the boundary ledgers."""
+    return staged_warehouse(spark, boundary_dir, str(tmp_path / "staged"))
