@@ -199,7 +199,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="where invoice files arrive: CSV for load, otherwise Parquet")
     stream.add_argument("folder", help="where the job keeps its progress and its result")
-    stream.add_argument("--against", help="the warehouse; for before-order, the inbox of the orders")
+    stream.add_argument("--against", help="the warehouse; for before-order, the orders' inbox")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
     return parser
 

@@ -164,6 +164,8 @@ ACCRUALS = LedgerSpec(
 
 ALL_LEDGERS = (PROJECTS, BUDGET, CONTRACTS, ORDERS, INVOICES, ACCRUALS)
 KEYED_LEDGERS = tuple(spec for spec in ALL_LEDGERS if spec.key)
+# The ledgers whose rows belong to a line.
+COST_LEDGERS = (BUDGET, CONTRACTS, ORDERS, INVOICES, ACCRUALS)
 
 
 class Ledgers:

@@ -42,9 +42,9 @@ def material_price_spike(
 ) -> DataFrame:
     """Purchases whose billed price is above the ordered price by more than the allowed rise.
 
-    The ledgers have no quantities or unit rates, so two orders cannot be compared; the one price
-    that can be followed is that of a single order, from agreement to billing. A bill that was booked
-    again, even under a retyped number, is no price rise and counts once. Credit notes count too.
+    The ledgers have no quantities or unit rates, so two orders cannot be compared. The one price
+    that can be followed is that of a single order, from agreement to billing, net of credit notes.
+    A bill that was booked again, even under a retyped number, is no price rise and counts once.
 
     Args:
         material_codes: The cost codes under which materials are bought; all of them if unset.

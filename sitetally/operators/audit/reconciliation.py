@@ -114,7 +114,7 @@ def invoice_po_contract_match(ledgers: Ledgers) -> DataFrame:
 
 
 def stated_total_mismatches(ledgers: Ledgers) -> DataFrame:
-    """Project budgets, revised budgets and revised contracts that are not the sum of their parts."""
+    """Project budgets, revised budgets and revised contracts that differ from their parts."""
 
     def check(name: str, rows: DataFrame, key: str, stated: str, computed: Column) -> DataFrame:
         return rows.select(

@@ -1,7 +1,9 @@
 -- Stated totals that are not the sum of their parts.
 SELECT *, stated - computed AS difference
 FROM (
-    SELECT 'project_budget', project_id, NULL, total_original_budget, ifnull(sum(original_budget), 0)
+    SELECT
+        'project_budget', project_id, NULL, total_original_budget,
+        ifnull(sum(original_budget), 0)
     FROM stg_project_master
     LEFT JOIN stg_budget_cost_codes USING (project_id)
     GROUP BY project_id, total_original_budget

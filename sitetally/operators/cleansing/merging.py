@@ -6,6 +6,8 @@ identities are joined, so a small export is applied without shuffling the ledger
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from sitetally.ledgers import INVOICES, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.cleansing.keys import accepted, key_violations, with_refusal_reason
 from sitetally.operators.joins import lookup
+from sitetally.session import concurrently
 from sitetally.sources.scratch import materialize
 
 
@@ -21,8 +24,8 @@ def _match_invoices(staged: DataFrame, export: DataFrame, how: str) -> DataFrame
     anonymous = F.isnull("invoice_number") | F.isnull("vendor_id")
     whole_row = F.when(anonymous, F.to_json(F.struct(*INVOICES.columns))).alias("_whole_row")
     identities = export.select("invoice_number", "vendor_id", whole_row).distinct()
-    rows = staged.select("*", whole_row)
-    matched = lookup(rows, identities, identities.columns, how, ["invoice_amount"], nulls_match=True)
+    rows, keys = staged.select("*", whole_row), identities.columns
+    matched = lookup(rows, identities, keys, how, ["invoice_amount"], nulls_match=True)
     return matched.drop("_whole_row")
 
 
@@ -56,16 +59,19 @@ def with_action(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataF
         .when(F.col("earlier") == row, "unchanged")
         .otherwise("updated")
     )
-    return export.join(earlier, list(spec.key), "left").select(*spec.columns, action.alias("action"))
+    compared = export.join(earlier, list(spec.key), "left")
+    return compared.select(*spec.columns, action.alias("action"))
 
 
-def after_export(staged: Ledgers, exports: Ledgers) -> Ledgers:
-    """The ledgers as loading an uncleansed export would leave them, without changing any table."""
+def after_export(staged: Ledgers, exports: Ledgers, specs: Sequence[LedgerSpec]) -> Ledgers:
+    """Some ledgers as applying an uncleansed export would leave them, without changing a table."""
 
     def updated(spec: LedgerSpec) -> DataFrame:
         rows = materialize(conform_schema(exports[spec], spec))
         if spec.key:
-            rows = accepted(with_refusal_reason(rows, key_violations(rows, spec), spec))
+            violations = materialize(key_violations(rows, spec))
+            rows = accepted(with_refusal_reason(rows, violations, spec))
         return merge(staged[spec], rows, spec)
 
-    return Ledgers(updated)
+    spark = staged[specs[0]].sparkSession
+    return Ledgers.of(dict(zip(specs, concurrently(spark, updated, specs))))

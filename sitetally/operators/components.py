@@ -39,10 +39,18 @@ def _tighten(links: DataFrame) -> DataFrame:
     )
 
 
+def _with_leaf_flag(links: DataFrame) -> DataFrame:
+    """Flag the links whose `high` node has no other link, and so connects nothing."""
+    degrees = links.select(F.explode(F.array("high", "low")).alias("high")).groupBy("high").count()
+    counted = lookup(links, degrees, ["high"], spread_by=["low"])
+    return counted.select("high", "low", (F.col("count") == 1).alias("leaf"))
+
+
 def smallest_connected(pairs: DataFrame) -> DataFrame:
     """For two columns of linked nodes, each `node` with the `root`, or smallest, of its component.
 
-    Roots themselves, and so nodes without links, have no row.
+    Roots themselves, and so nodes without links, have no row. Leaves, which make up pairs and
+    stars of any size, sit out the passes and are attached at the end.
     """
     one, other = (F.col(name) for name in pairs.columns)
     links = materialize(
@@ -50,7 +58,11 @@ def smallest_connected(pairs: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    moved = True
-    while moved:
-        links, moved = materialize_and_measure(_tighten(links), F.bool_or("moved"))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    links, unsettled = materialize_and_measure(_with_leaf_flag(links), ~F.bool_and("leaf"))
+    inner = links.where(~F.col("leaf"))
+    while unsettled:
+        inner, unsettled = materialize_and_measure(_tighten(inner), F.bool_or("moved"))
+
+    roots = inner.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    leaves = lookup(links.where("leaf"), roots.toDF("low", "root"), ["low"], "left", ["high"])
+    return roots.union(leaves.select("high", F.coalesce("root", "low")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import mul
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,8 @@ def _signals() -> dict[str, dict[str, Column]]:
     days_early = F.datediff(order["po_date"], "invoice_date")
     days_after_delivery = F.datediff("invoice_date", order["expected_delivery_date"])
     days_off_terms = F.abs(F.col("credit_days") - order["payment_terms_days"])
+    off_habit = F.when(order["payment_terms_days"].isNull(), F.abs(_departure("credit_days")))
+    incomplete = reduce(or_, map(F.isnull, ("invoice_number", "vendor_id", *LINE)))
     return {
         "amount": {
             "large_for_vendor": _graded(_departure("log_amount"), 2, 3.5),
@@ -93,9 +95,7 @@ def _signals() -> dict[str, dict[str, Column]]:
             "long_after_delivery": _graded(days_after_delivery, 180, 730),
             "paid_before_invoiced": _graded(F.datediff("invoice_date", "payment_date"), 0, 5),
             "off_contract_terms": _graded(days_off_terms, 5, 60),
-            "unusual_terms_for_vendor": F.when(
-                order["payment_terms_days"].isNull(), _graded(F.abs(_departure("credit_days")), 2, 5)
-            ).otherwise(0.0),
+            "unusual_terms_for_vendor": _graded(off_habit, 2, 5),
             "undated": _flag(F.isnull("credit_days"), 0.3),
         },
         "coding": {
@@ -103,7 +103,7 @@ def _signals() -> dict[str, dict[str, Column]]:
             "other_vendor_than_order": _flag(F.col("vendor_id") != order["vendor_id"], 0.8),
             "other_project_than_order": _flag(F.col("project_id") != order["project_id"], 0.7),
             "other_cost_code_than_order": _flag(F.col("cost_code") != order["cost_code"], 0.4),
-            "incomplete": _flag(F.isnull(F.concat("invoice_number", *LINE)) | F.isnull("vendor_id"), 0.3),
+            "incomplete": _flag(incomplete, 0.3),
         },
     }
 

@@ -1,7 +1,7 @@
 """Logistic regression on measures and on categories with any number of values.
 
-A category such as the vendor enters as the smoothed log-odds of its own track record. Records stay
-in tables and are joined to the rows, so the model has a few coefficients however many vendors exist.
+A category such as the vendor enters as the smoothed log-odds of its own track record. Those stay
+in tables and are joined to the rows, so the model is equally small for any number of vendors.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ class Features:
     measures: Mapping[str, Column]
 
     def columns(self) -> list[Column]:
-        return [value.alias(f"_{name}") for name, value in (self.categories | self.measures).items()]
+        named = {**self.categories, **self.measures}
+        return [value.alias(f"_{name}") for name, value in named.items()]
 
 
 def _track_record(training: DataFrame, category: str, base_rate: float) -> DataFrame:
@@ -106,7 +107,8 @@ def with_probability(
 def assess(scored: DataFrame, label: str, probability: str) -> Scoring:
     """Store the scores, and measure and log how well they rank the rows with a known outcome."""
     outcome = F.col(label)
-    scores, hits, misses = materialize_and_measure(scored, F.count_if(outcome), F.count_if(~outcome))
+    counts = (F.count_if(outcome), F.count_if(~outcome))
+    scores, hits, misses = materialize_and_measure(scored, *counts)
     area = None
     if hits and misses:
         known = scores.where(outcome.isNotNull()).select(outcome.cast("double"), probability)

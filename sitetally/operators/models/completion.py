@@ -27,19 +27,22 @@ _RANGE_QUANTILES = [0.1, 0.5, 0.9]
 _CURVES = ("contracted", "ordered", "invoiced")
 
 
-def _stage() -> Column:
-    tenths = F.floor(_STAGES * F.try_divide(F.col("invoiced").cast("double"), "revised_budget"))
-    return F.when(F.col("revised_budget") > 0, F.least(F.greatest(tenths, F.lit(0)), F.lit(_STAGES)))
+def _clipped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _share(rupees: Column) -> Column:
-    return F.try_divide(rupees.cast("double"), "revised_budget")
+    """An amount in budgets, held in bounds so that a token budget cannot steer a fit."""
+    return _clipped(F.try_divide(rupees.cast("double"), "revised_budget"), -1.0, 3.0)
+
+
+def _stage() -> Column:
+    tenths = F.floor(_STAGES * _share(F.col("invoiced")))
+    return F.when(F.col("revised_budget") > 0, _clipped(tenths, 0, _STAGES))
 
 
-def _backlog() -> Column:
-    """Held within one budget either way, so that a project with a token budget has no leverage."""
-    share = _share(F.col("contracted") - F.col("ordered"))
-    return F.least(F.greatest(share, F.lit(-1.0)), F.lit(1.0))
+def _expected() -> Column:
+    return F.col("intercept") + F.col("slope") * F.col("backlog")
 
 
 def _cost_curves(ledgers: Ledgers, settings: Settings) -> DataFrame:
@@ -55,7 +58,8 @@ def _cost_curves(ledgers: Ledgers, settings: Settings) -> DataFrame:
         )
     )
     by_month = Window.partitionBy("project_id").orderBy("month")
-    monthly = events.groupBy("project_id", "month").agg(*(total(name).alias(name) for name in _CURVES))
+    sums = [total(name).alias(name) for name in _CURVES]
+    monthly = events.groupBy("project_id", "month").agg(*sums)
     curves = monthly.select(
         "project_id",
         "month",
@@ -66,18 +70,22 @@ def _cost_curves(ledgers: Ledgers, settings: Settings) -> DataFrame:
         "project_id", "project_name", "status", "revised_budget", "forecast_cost"
     )
     completed = F.coalesce(F.col("status").rlike(r"(?i)^\s*completed\s*$"), F.lit(False))
+    backlog = _share(F.col("contracted") - F.col("ordered"))
     return (
         projects.join(curves, "project_id", "left")
         .withColumns({name: or_zero(name) for name in _CURVES})
-        .withColumns({"completed": completed, "stage": _stage(), "backlog": _backlog()})
+        .withColumns({"completed": completed, "stage": _stage(), "backlog": backlog})
     )
 
 
 def _fit_stages(curves: DataFrame) -> DataFrame:
-    """Per stage, the line from backlog to cost still to come, and quantiles of its errors."""
+    """Per stage, the line from backlog to cost still to come, and quantiles of its errors.
+
+    There are a dozen stages at any size of the ledgers, so these figures can be broadcast.
+    """
     nearby = F.explode(F.sequence(F.col("stage") - _NEIGHBOURS, F.col("stage") + _NEIGHBOURS))
     to_come = _share(F.col("forecast_cost") - F.col("ordered"))
-    position = F.struct("backlog", F.least(F.greatest(to_come, F.lit(-1.0)), F.lit(3.0)).alias("to_come"))
+    position = F.struct("backlog", to_come.alias("to_come"))
     # One precedent per project and stage: the month that came closest, the latest of equals.
     closeness = F.struct(-F.abs(F.col("fitted_stage") - F.col("stage")), "month")
     precedents = (
@@ -102,10 +110,6 @@ def _fit_stages(curves: DataFrame) -> DataFrame:
     return fitted.groupBy(lines.columns).agg(errors.alias("errors"))
 
 
-def _expected() -> Column:
-    return F.col("intercept") + F.col("slope") * F.col("backlog")
-
-
 def cost_at_completion(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """The likely final cost of each budgeted project that is not completed, with an 80% range.
 

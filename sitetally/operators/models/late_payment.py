@@ -24,7 +24,7 @@ def _features() -> Features:
 
 
 def score_late_payment(invoices: DataFrame, cutoff: date) -> Scoring:
-    """Learn from paid invoices that were due before the cutoff, and score all that are due later."""
+    """Learn from paid invoices that were due before the cutoff, and score all due from then on."""
     labelled = invoices.withColumn("paid_late", payment_delay() > 0)
     history = labelled.where((F.col("due_date") < cutoff) & F.isnotnull("paid_late"))
     later = labelled.where(F.col("due_date") >= cutoff)

@@ -48,6 +48,6 @@ def score_line_overrun(ledgers: Ledgers) -> Scoring:
     lines = lookup(lines, ledgers.projects, ["project_id"], spread_by=["cost_code"])
     completed = F.col("status").eqNullSafe("Completed")
     history, others = lines.where(completed), lines.where(~completed)
-    scored = with_probability(history, F.col("overruns"), others, _features(), "overrun_probability")
-    report = scored.select(*LINE, "overruns", "overrun_probability")
-    return assess(report, "overruns", "overrun_probability")
+    label, probability = "overruns", "overrun_probability"
+    scored = with_probability(history, F.col(label), others, _features(), probability)
+    return assess(scored.select(*LINE, label, probability), label, probability)

@@ -57,12 +57,13 @@ def _settle(profiles: DataFrame, centres: list[Point], segments: int) -> list[Po
     MLlib can leave a centre without points or find too few. Each missing segment is started at the
     point that lies furthest from its centre. Where nothing is missing, this takes one pass.
     """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES))))
     for _ in range(_MAX_STEPS):
         found = (
             profiles.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.segment")
             .agg(
-                F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES)))).alias("mean"),
+                mean.alias("mean"),
                 F.max(F.struct("nearest.distance", "point")).alias("furthest"),
             )
             .collect()

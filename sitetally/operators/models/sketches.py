@@ -13,7 +13,11 @@ _DELAY_PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
-_DISTINCT_COUNTS = {"vendor_count": "vendor_id", "po_count": "po_number", "project_count": "project_id"}
+_DISTINCT_COUNTS = {
+    "vendor_count": "vendor_id",
+    "po_count": "po_number",
+    "project_count": "project_id",
+}
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 # How many tasks share the merging of one month's sketches.

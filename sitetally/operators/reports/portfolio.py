@@ -49,7 +49,7 @@ def exposure_by_project(log: DataFrame, projects: DataFrame, project_risk: DataF
 
 
 def portfolio_rollup(graded_projects: DataFrame) -> DataFrame:
-    """Budget, forecast, cash need and critical projects by location, by type, by both and in all."""
+    """Budget, forecast, cash need and critical projects by location, type, both and neither."""
     amounts = ("revised_budget", "forecast_cost", "projected_cash_need")
     groups = (
         with_blank_row(graded_projects)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitetally.ledgers import ALL_LEDGERS, CONTRACTS
 from sitetally.operators.cleansing.merging import after_export
 from sitetally.operators.reports import dashboards, payables, portfolio, schedules
 from sitetally.operators.rules.commercial import commercial_rules
@@ -110,7 +111,8 @@ def risk_movement(
 ) -> DataFrame:
     """How each project's risk changes once the `raw_*` export is applied to the ledgers."""
     staged = staged_ledgers(spark, data_dir)
-    updated = after_export(staged, raw_ledgers(spark, data_dir))
+    specs = [spec for spec in ALL_LEDGERS if spec is not CONTRACTS]
+    updated = after_export(staged, raw_ledgers(spark, data_dir), specs)
     states = [(staged, before), (updated, after)]
     earlier, later = concurrently(spark, lambda state: portfolio_risk(*state), states)
     return portfolio.risk_movement(earlier, later)

@@ -38,15 +38,11 @@ def _postings(amount: str, **months: Column) -> Column:
 
 def monthly_flows(ledgers: Ledgers) -> DataFrame:
     """What was ordered, invoiced and paid, for each project and month in which anything was."""
-    orders = ledgers.orders.select("project_id", _postings("po_amount", ordered=month_of("po_date")))
-    invoices = ledgers.invoices.select(
-        "project_id",
-        _postings(
-            "invoice_amount",
-            invoiced=month_of("invoice_date"),
-            paid=F.when(is_paid(), month_of("payment_date")),
-        ),
-    )
+    paid = F.when(is_paid(), month_of("payment_date"))
+    of_order = _postings("po_amount", ordered=month_of("po_date"))
+    of_invoice = _postings("invoice_amount", invoiced=month_of("invoice_date"), paid=paid)
+    orders = ledgers.orders.select("project_id", of_order)
+    invoices = ledgers.invoices.select("project_id", of_invoice)
     return (
         stack([orders, invoices])
         .where(F.isnotnull("month"))

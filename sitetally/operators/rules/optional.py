@@ -101,8 +101,27 @@ def accrual_missing_reversal(settings: Settings) -> Rule:
     )
 
 
+def po_outside_contract_term(settings: Settings) -> Rule:
+    """An order was placed before its contract began or after it ended, and so has no cover."""
+    days_outside = F.greatest(
+        F.datediff("contract_start_date", "po_date"), F.datediff("po_date", "contract_end_date")
+    )
+    figures = {"days_outside_term": days_outside, "po_amount_cr": crore("po_amount")}
+    dates = ["po_date", "contract_start_date", "contract_end_date"]
+    return Rule(
+        name="po_outside_contract_term",
+        category="PO",
+        subject=subjects.orders_with_contract_term,
+        violated=days_outside > 0,
+        report=["po_number", "contract_id", *LINE, *dates, *figures],
+        figures=figures,
+        exposure="po_amount_cr",
+        record_id="po_number",
+    )
+
+
 def optional_rules(settings: Settings) -> list[Rule]:
-    """The five further rules."""
+    """The five further rules that a full review adds to the commercial ones."""
     return [
         po_exceeds_contract(settings),
         forecast_exceeds_budget(settings),

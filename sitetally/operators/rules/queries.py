@@ -9,10 +9,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitetally.ledgers import COST_LEDGERS
+from sitetally.operators.cleansing.merging import after_export
 from sitetally.operators.rules import commercial, optional, summary
 from sitetally.operators.rules.rule import Rule
-from sitetally.settings import JUNE_CLOSE, Settings
-from sitetally.sources.tables import staged_ledgers
+from sitetally.settings import JULY_CLOSE, JUNE_CLOSE, Settings
+from sitetally.sources.tables import raw_ledgers, staged_ledgers
 
 # A controller's review: earlier warnings on budgets, and a month's grace on overdue invoices.
 CONTROLLER_REVIEW = replace(
@@ -132,6 +134,26 @@ def accrual_missing_reversal(
     return _report(optional.accrual_missing_reversal, spark, data_dir, settings)
 
 
+def po_outside_contract_term(
+    spark: SparkSession, data_dir: str, settings: Settings = JUNE_CLOSE
+) -> DataFrame:
+    """Orders that were placed while their contract was not in force."""
+    return _report(optional.po_outside_contract_term, spark, data_dir, settings)
+
+
+def exception_movement(
+    spark: SparkSession, data_dir: str, before: Settings = JUNE_CLOSE, after: Settings = JULY_CLOSE
+) -> DataFrame:
+    """Which violations appear, change or clear once the `raw_*` export is applied."""
+    staged = staged_ledgers(spark, data_dir)
+    updated = after_export(staged, raw_ledgers(spark, data_dir), COST_LEDGERS)
+    earlier, later = (
+        summary.exception_log(ledgers, settings, commercial.commercial_rules(settings))
+        for ledgers, settings in ((staged, before), (updated, after))
+    )
+    return summary.exception_movement(earlier, later)
+
+
 def failed_rules(spark: SparkSession, data_dir: str, settings: Settings = JUNE_CLOSE) -> DataFrame:
     """The commercial rules that have violations, with their count and exposure."""
     return summary.failed_rules(_commercial_summary(spark, data_dir, settings))

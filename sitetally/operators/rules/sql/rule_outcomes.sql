@@ -12,7 +12,8 @@ WITH violations AS (
     UNION ALL
     SELECT 'high_cash_exposure', projected_cash_need_cr::DECIMAL(38, 4) FROM high_cash_exposure
     UNION ALL
-    SELECT 'accrual_missing_reversal', accrued_amount_cr::DECIMAL(38, 4) FROM accrual_missing_reversal
+    SELECT 'accrual_missing_reversal', accrued_amount_cr::DECIMAL(38, 4)
+    FROM accrual_missing_reversal
 )
 SELECT
     id,

@@ -48,6 +48,12 @@ def billed_orders(ledgers: Ledgers, settings: Settings) -> DataFrame:
     return totals.billed_orders(ledgers.orders, ledgers.invoices)
 
 
+def orders_with_contract_term(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Orders of known contracts, with the contract's start and end."""
+    terms = ledgers.contracts.select("contract_id", "contract_start_date", "contract_end_date")
+    return lookup(ledgers.orders, terms, ["contract_id"], spread_by=["po_amount"])
+
+
 def invoices_with_order_date(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """Invoices of known orders, with the `po_date`."""
     dates = ledgers.orders.select("po_number", "po_date")

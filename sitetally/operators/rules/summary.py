@@ -88,6 +88,34 @@ def exception_log(ledgers: Ledgers, settings: Settings, rules: Sequence[Rule]) -
     return stack(entries).where(F.isnotnull("rule")).withColumn("run_date", F.lit(settings.as_of))
 
 
+def exception_movement(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Compare the logs of two runs: each finding is `new`, `resolved`, `changed` or `same`.
+
+    A finding is a rule with a record. Invoices that share a number and a line form one finding.
+    """
+    logs = {"before": earlier, "after": later}
+    measures = []
+    for side in logs:
+        in_run = F.col("side") == side
+        exposure = or_zero(F.sum(F.when(in_run, F.col("exposure_cr"))))
+        measures.append(F.count_if(in_run).alias(f"violations_{side}"))
+        measures.append(exposure.alias(f"exposure_{side}_cr"))
+    same_count = F.col("violations_before") == F.col("violations_after")
+    same_exposure = F.col("exposure_before_cr") == F.col("exposure_after_cr")
+    movement = (
+        F.when(F.col("violations_before") == 0, "new")
+        .when(F.col("violations_after") == 0, "resolved")
+        .when(same_count & same_exposure, "same")
+        .otherwise("changed")
+    )
+    return (
+        stack(log.withColumn("side", F.lit(side)) for side, log in logs.items())
+        .groupBy("rule", "category", *LINE, "record_id")
+        .agg(*measures)
+        .withColumn("movement", movement)
+    )
+
+
 def failed_rules(summary: DataFrame) -> DataFrame:
     """The rules of a summary that have violations."""
     failed = summary.where(F.col("status") == "FAIL")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from sitetally.functions.money import in_crore, or_zero, total, total_where
 from sitetally.functions.payments import is_overdue, is_paid, is_unpaid
 from sitetally.functions.tiers import cash_tier
 from sitetally.ledgers import Ledgers
-from sitetally.operators.views.totals import po_totals
+from sitetally.operators.views import totals
 from sitetally.settings import Settings
 
 _AMOUNTS = ["cash_spent", "unpaid_invoices", "overdue_unpaid", "open_po_balance", "open_accruals"]
@@ -20,7 +22,7 @@ def is_open_accrual(settings: Settings) -> Column:
     return F.col("reversal_month") > F.lit(settings.as_of)
 
 
-def invoice_cash_sums(settings: Settings) -> list[Column]:
+def _invoice_sums(settings: Settings) -> list[Column]:
     """Aggregates of invoices: paid, unpaid, and the overdue part of the unpaid."""
     return [
         total_where(is_paid(), "invoice_amount").alias("cash_spent"),
@@ -29,7 +31,7 @@ def invoice_cash_sums(settings: Settings) -> list[Column]:
     ]
 
 
-def open_accruals_sum(settings: Settings) -> Column:
+def _accrual_sum(settings: Settings) -> Column:
     """The aggregate of the accruals that are yet to reverse."""
     return total_where(is_open_accrual(settings), "accrued_amount").alias("open_accruals")
 
@@ -44,16 +46,9 @@ def cash_risk(settings: Settings) -> Column:
     return cash_tier(F.col("projected_cash_need"), settings).alias("cash_risk")
 
 
-def project_cash(ledgers: Ledgers, settings: Settings) -> DataFrame:
-    """The cash position of every known project in exact rupees, unbudgeted spend included."""
-    balances = po_totals(ledgers.orders, ledgers.invoices)
-    projects = ledgers.projects
-    for rows, sums in (
-        (ledgers.invoices, invoice_cash_sums(settings)),
-        (balances, [total("remaining_po_balance").alias("open_po_balance")]),
-        (ledgers.accruals, [open_accruals_sum(settings)]),
-    ):
-        projects = projects.join(rows.groupBy("project_id").agg(*sums), "project_id", "left")
+def _cash_positions(projects: DataFrame, project_sums: Iterable[DataFrame]) -> DataFrame:
+    for sums in project_sums:
+        projects = projects.join(sums, "project_id", "left")
     return projects.select(
         "project_id",
         "project_name",
@@ -64,6 +59,36 @@ def project_cash(ledgers: Ledgers, settings: Settings) -> DataFrame:
     )
 
 
+def project_cash(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """The cash position of every known project in exact rupees, unbudgeted spend included."""
+    balances = totals.po_totals(ledgers.orders, ledgers.invoices)
+    sums = [
+        ledgers.invoices.groupBy("project_id").agg(*_invoice_sums(settings)),
+        balances.groupBy("project_id").agg(total("remaining_po_balance").alias("open_po_balance")),
+        ledgers.accruals.groupBy("project_id").agg(_accrual_sum(settings)),
+    ]
+    return _cash_positions(ledgers.projects, sums)
+
+
+def line_totals_with_cash(ledgers: Ledgers, settings: Settings) -> list[DataFrame]:
+    """The order, invoice and accrual totals of each line, with their cash amounts beside them.
+
+    A job that needs both cost and cash takes them from these, and so reads no ledger twice over.
+    """
+    orders = totals.po_totals(ledgers.orders, ledgers.invoices)
+    return [
+        orders.withColumn("open_po_balance", F.col("remaining_po_balance")),
+        totals.invoice_totals(ledgers.invoices, *_invoice_sums(settings)),
+        totals.accrual_totals(ledgers.accruals, _accrual_sum(settings)),
+    ]
+
+
+def sum_by_project(lines: DataFrame, projects: DataFrame) -> DataFrame:
+    """The same as `project_cash`, from lines that have all the cash amounts."""
+    sums = lines.groupBy("project_id").agg(*(total(name).alias(name) for name in _AMOUNTS))
+    return _cash_positions(projects, [sums])
+
+
 def cashflow_projection(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """Each project's cash position and projected need in crore, with its cash risk."""
     amounts = [*_AMOUNTS, "projected_cash_need"]

@@ -80,8 +80,9 @@ def unified_cost(ledgers: Ledgers) -> DataFrame:
 
 def sum_by_project(lines: DataFrame, projects: DataFrame) -> DataFrame:
     """Add up lines of the cost model for each known project that has any."""
-    sums = lines.groupBy("project_id").agg(*(total(name).alias(name) for name in _SUMMED_BY_PROJECT))
-    return projects.select(PROJECT_DETAILS).join(sums, "project_id")
+    sums = [total(name).alias(name) for name in _SUMMED_BY_PROJECT]
+    by_project = lines.groupBy("project_id").agg(*sums)
+    return projects.select(PROJECT_DETAILS).join(by_project, "project_id")
 
 
 def project_costs(ledgers: Ledgers) -> DataFrame:

@@ -12,7 +12,7 @@ from sitetally.functions.tiers import combined_tier
 from sitetally.ledgers import LINE, Ledgers
 from sitetally.operators.joins import side_by_side
 from sitetally.operators.ranking import with_descending_rank
-from sitetally.operators.views import cash, cost, totals
+from sitetally.operators.views import cash, cost
 from sitetally.settings import Settings
 from sitetally.sources.scratch import materialize
 
@@ -23,23 +23,13 @@ _CASH = ("projected_cash_need", "overdue_unpaid")
 def project_positions(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """Budget, forecast and cash need in exact rupees of each known project with a budget line.
 
-    The forecast covers budgeted lines only and the cash need covers all, but both are taken from
-    one set of line totals, so that no ledger is read a second time for the cash side.
+    The forecast covers only the budgeted lines, while the cash need covers all of them.
     """
     budgeted = ledgers.budget.groupBy(LINE).agg(
         total("revised_budget").alias("revised_budget"), F.lit(True).alias("budgeted")
     )
-    lines = side_by_side(
-        [
-            budgeted,
-            totals.po_totals(ledgers.orders, ledgers.invoices),
-            totals.invoice_totals(ledgers.invoices, *cash.invoice_cash_sums(settings)),
-            totals.accrual_totals(ledgers.accruals, cash.open_accruals_sum(settings)),
-        ],
-        LINE,
-    )
     by_project = (
-        lines.withColumn("open_po_balance", F.col("remaining_po_balance"))
+        side_by_side([budgeted, *cash.line_totals_with_cash(ledgers, settings)], LINE)
         .groupBy("project_id")
         .agg(
             total("revised_budget").alias("revised_budget"),

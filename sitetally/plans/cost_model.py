@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.ledgers import ALL_LEDGERS, INVOICES, LINE, PROJECTS, Ledgers, LedgerSpec
+from sitetally.ledgers import ALL_LEDGERS, COST_LEDGERS, INVOICES, LINE, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.merging import restated_rows
 from sitetally.operators.joins import fits_broadcast, stack
 from sitetally.operators.views import cost, totals
@@ -17,7 +17,6 @@ from sitetally.sources.scratch import materialize
 from sitetally.sources.warehouse import Snapshot, Warehouse
 
 MODEL_TABLE = "unified_cost"
-MODEL_LEDGERS = tuple(spec for spec in ALL_LEDGERS if spec is not PROJECTS)
 
 
 def store_unified_cost(warehouse: Warehouse) -> DataFrame:
@@ -29,7 +28,7 @@ def store_unified_cost(warehouse: Warehouse) -> DataFrame:
 
 def _model_is_current(snapshot: Snapshot) -> bool:
     built = snapshot.tables[MODEL_TABLE].version
-    return all(snapshot.tables[spec.table].version <= built for spec in MODEL_LEDGERS)
+    return all(snapshot.tables[spec.table].version <= built for spec in COST_LEDGERS)
 
 
 def _affected_lines(updates: Sequence[Update], orders: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> Data
 def _updated_model(start: Snapshot, updates: Sequence[Update]) -> DataFrame:
     """Patch the stored model if it is current and the export is small; otherwise rebuild it."""
     ledgers = replace(start, tables=start.tables | updated_tables(updates)).ledgers()
-    relevant = [update for update in updates if update.spec in MODEL_LEDGERS]
+    relevant = [update for update in updates if update.spec in COST_LEDGERS]
     small = all(fits_broadcast(update.export) for update in relevant)
     if relevant and small and _model_is_current(start):
         lines = _affected_lines(relevant, ledgers.orders)
@@ -80,7 +79,9 @@ def _updated_model(start: Snapshot, updates: Sequence[Update]) -> DataFrame:
 def _with_changes(model: DataFrame, earlier: DataFrame) -> DataFrame:
     row = F.struct(*model.columns)
     change = (
-        F.when(F.isnull("earlier"), "new").when(F.col("earlier") == row, "same").otherwise("changed")
+        F.when(F.isnull("earlier"), "new")
+        .when(F.col("earlier") == row, "same")
+        .otherwise("changed")
     )
     return model.join(earlier.select(*LINE, row.alias("earlier")), LINE, "left").select(
         *model.columns,

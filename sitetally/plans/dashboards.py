@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sitetally.ledgers import Ledgers
-from sitetally.operators.joins import stack
+from sitetally.ledgers import LINE, Ledgers
+from sitetally.operators.joins import side_by_side, stack
 from sitetally.operators.reports import dashboards
-from sitetally.operators.views import cash, cost, risk
+from sitetally.operators.views import cash, cost, risk, totals
 from sitetally.plans.controls import control_total
 from sitetally.session import concurrently
 from sitetally.settings import Settings
@@ -32,10 +32,16 @@ PAGES = {
 
 
 def _datasets(ledgers: Ledgers, settings: Settings) -> dict[str, DataFrame]:
-    """The cost and cash models are computed once each, and the datasets are drawn from them."""
-    models = [cost.unified_cost(ledgers), cash.project_cash(ledgers, settings)]
-    lines, project_cash = concurrently(ledgers.projects.sparkSession, materialize, models)
-    project_costs = materialize(cost.sum_by_project(lines, ledgers.projects))
+    """The ledgers are totalled by line once, and the cost and cash models are drawn from that."""
+    contracted = totals.contract_totals(ledgers.contracts)
+    booked = side_by_side([contracted, *cash.line_totals_with_cash(ledgers, settings)], LINE)
+    booked = materialize(booked)
+    lines = cost.cost_model(ledgers.budget, [booked])
+    by_project = [
+        cost.sum_by_project(lines, ledgers.projects),
+        cash.sum_by_project(booked, ledgers.projects),
+    ]
+    project_costs, project_cash = concurrently(booked.sparkSession, materialize, by_project)
     needs = project_cash.select("project_id", "projected_cash_need", "overdue_unpaid")
     graded = risk.graded(project_costs.join(needs, "project_id"), settings)
     return {

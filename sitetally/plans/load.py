@@ -76,7 +76,9 @@ def refused_table(spec: LedgerSpec) -> str:
 
 def profile_exports(spark: SparkSession, export_dir: str) -> DataFrame:
     """Count the missing and the unreadable cells in each column of the six exports."""
-    return stack(invalid_records(read_ledger(spark, export_dir, spec), spec) for spec in ALL_LEDGERS)
+    return stack(
+        invalid_records(read_ledger(spark, export_dir, spec), spec) for spec in ALL_LEDGERS
+    )
 
 
 def cleanse(spark: SparkSession, export: Export) -> Cleansed:
@@ -111,7 +113,7 @@ def write_cleansed(warehouse: Warehouse, cleansed: Cleansed) -> Receipt:
         ),
     )
     receipt = Receipt(tables, rows_refused=cleansed.rows_refused, **written.get)
-    log.info("%s: %d rows written, %d refused", spec.name, receipt.rows_loaded, receipt.rows_refused)
+    log.info("%s: %d written, %d refused", spec.name, receipt.rows_loaded, receipt.rows_refused)
     return receipt
 
 

@@ -13,7 +13,7 @@ class Settings:
 
     Attributes:
         as_of: The reporting date. Nothing else reads a clock, so any run can be repeated.
-        overdue_cutoff: Unpaid invoices due before this day break the overdue rule; `as_of` if unset.
+        overdue_cutoff: Unpaid invoices due before it break the overdue rule; `as_of` if unset.
         utilisation_warning: Share of a budget line under contract from which it is nearly spent.
         variation_spike: Largest unremarkable budget variation, against the original budget.
         amendment_spike: Largest unremarkable contract amendment, against the original value.

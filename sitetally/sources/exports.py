@@ -63,25 +63,25 @@ def require_columns(columns: Sequence[str], spec: LedgerSpec, source: str = "the
         raise HeaderError(f"{spec.name}: {source} has {' and '.join(found)}")
 
 
-def _list_files(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> list[DataFile]:
+def _list_files(folder: Location, spec: LedgerSpec) -> list[DataFile]:
     for name in (f"{spec.name}.csv", f"{spec.name}.csv.gz", spec.name):
-        location = Location(spark, f"{export_dir}/{name}")
-        if location.exists() and (files := location.data_files()):
+        if (folder / name).exists() and (files := (folder / name).data_files()):
             return files
-    raise FileNotFoundError(f"{spec.name}: no export at {export_dir}/{spec.name}.csv")
+    raise FileNotFoundError(f"{spec.name}: no export at {folder}/{spec.name}.csv")
 
 
-def _read_header(spark: SparkSession, file: DataFile) -> tuple[str, ...]:
-    line = Location(spark, file.path).first_line().removeprefix(_BYTE_ORDER_MARK)
-    return tuple(next(csv.reader([line])))
+def _read_header(file: Location) -> tuple[str, ...]:
+    return tuple(next(csv.reader([file.first_line().removeprefix(_BYTE_ORDER_MARK)])))
 
 
 def find_export(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> Export:
     """List a dataset's files and check the header of each, without reading any record."""
-    files = _list_files(spark, export_dir, spec)
+    folder = Location(spark, export_dir)
+    files = _list_files(folder, spec)
     layouts = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(files, pool.map(lambda file: _read_header(spark, file), files)):
+        headers = pool.map(_read_header, (folder.at(file.path) for file in files))
+        for file, header in zip(files, headers):
             layouts[header].append(file)
     for header, alike in layouts.items():
         require_columns(header, spec, source=alike[0].path)

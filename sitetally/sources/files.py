@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import closing
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,31 +28,32 @@ class Location:
     """A file or folder: local, on HDFS or in an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._java = spark.sparkContext._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        given = getattr(self._java, "org.apache.hadoop.fs.Path")(str(path))
-        self._system = given.getFileSystem(self._configuration)
-        self._path = self._system.makeQualified(given)
-        self._text = self._path.toString()
+        self._path_class = getattr(self._java, "org.apache.hadoop.fs.Path")
+        self._system = self._path_class(str(path)).getFileSystem(self._configuration)
+        self._path = self._system.makeQualified(self._path_class(str(path)))
 
     def __str__(self) -> str:
-        return self._text
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self.at(f"{self}/{name}")
+
+    def at(self, address: str) -> Location:
+        """Another full address on the same file system."""
+        other = copy(self)
+        other._path = self._path_class(address)
+        return other
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def make_temporary_folder(self, prefix: str) -> Location:
         """Make a new folder inside this one. It is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        folder._system.deleteOnExit(folder._path)
+        self._system.mkdirs(folder._path)
+        self._system.deleteOnExit(folder._path)
         return folder
 
     def data_files(self) -> list[DataFile]:
@@ -74,7 +76,7 @@ class Location:
 
     def create(self, line: str) -> None:
         """Write a small new file, which readers see either whole or not at all."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self.at(f"{self}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(line.encode())
         draft.move_to(self)

@@ -131,8 +131,11 @@ class Warehouse:
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
         limit = 1
-        while self._commit_file(limit).exists():
+        while not is_free(limit):
             limit *= 2
-        later = range(limit // 2 + 1, limit)
-        return limit // 2 + bisect_left(later, True, key=lambda n: not self._commit_file(n).exists())
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)

@@ -16,12 +16,19 @@ from sitetally.streaming.jobs import RESULT, LiveTables, LiveUpserts
 
 _ORDERS = "order_dates"
 _WAITING = "waiting_invoices"
-_INVOICE_COLUMNS = ["po_number", "invoice_number", *LINE, "vendor_id", "invoice_amount", "invoice_date"]
+_INVOICE_COLUMNS = [
+    "po_number",
+    "invoice_number",
+    *LINE,
+    "vendor_id",
+    "invoice_amount",
+    "invoice_date",
+]
 _ORDER_COLUMNS = ["po_number", "po_date"]
 
 
 class OverInvoicedAlerts(LiveUpserts):
-    """Lists the orders that are billed beyond their amount, until a credit note brings them back."""
+    """Lists the orders that are billed beyond their amount, until a credit note mends that."""
 
     key = ["po_number"]
 

@@ -10,7 +10,8 @@ from sitetally.sources.exports import CSV_DIALECT, text_schema
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default, Spark ignores a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

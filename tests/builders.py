@@ -114,7 +114,8 @@ def ledgers(spark, **rows):
 def write_tables(folder, staged, exported):
     """Write `stg_*` and `raw_*` tables from rows by dataset name, and return the folder."""
     for spec in ALL_LEDGERS:
-        pq.write_table(arrow_table(spec, staged.get(spec.name, [])), f"{folder}/{spec.table}.parquet")
+        typed = arrow_table(spec, staged.get(spec.name, []))
+        pq.write_table(typed, f"{folder}/{spec.table}.parquet")
         text = to_arrow_schema(text_schema(spec.columns))
         raw = pa.Table.from_pylist(exported.get(spec.name, []), text)
         pq.write_table(raw, f"{folder}/raw_{spec.name}.parquet")
@@ -140,9 +141,15 @@ _ODD_AMOUNTS = [
     *("20000000", "20000000.01", "95000000", "94999999.99", "100000000", "120000000"),
     *("-95000000", "-100000000", "200000000", "500000000"),
 ]
-_ODD_DAYS = [-4000, -400, -366, -365, -335, -91, -90, -61, -60, -38, -31, -30, -7, -1, 0, 1, 31, 400]
+_ODD_DAYS = [
+    *(-4000, -400, -366, -365, -335),
+    *(-91, -90, -61, -60, -38, -31, -30, -7, -1, 0, 1, 31, 400),
+]
 _ODD_TEXT = ["North", "north", "", " ", 'a "b", c\\', "two\nlines"]
-_UNREADABLE = ["NA", " NA", "\\N", "", " ", "soon", "1,000", "2024-02-30", "30.5", "1e3", "3/5/2024"]
+_UNREADABLE = [
+    *("NA", " NA", "\\N", "", " "),
+    *("soon", "1,000", "2024-02-30", "30.5", "1e3", "3/5/2024"),
+]
 
 
 def odd_rows(seed, as_text=False):

@@ -78,7 +78,8 @@ def test_an_overrun_is_judged_by_the_day_and_can_be_mended(spark):
         vendor_invoices=",PO1,,,,150,2024-01-01\n,PO1,,,,-60,2024-01-01\n"
         ",PO2,,,,100,2024-01-01\n,PO2,,,,1,2024-01-02\n,PO2,,,,-1,2024-01-03",
     )
-    assert as_text(prices.po_overrun_date(books)) == ["PO2 P1 100.00 2024-01-02 101.00 100.00 False"]
+    overruns = prices.po_overrun_date(books)
+    assert as_text(overruns) == ["PO2 P1 100.00 2024-01-02 101.00 100.00 False"]
 
 
 def test_a_price_spike_is_a_rise_of_over_a_tenth_and_not_a_double_booking(spark):

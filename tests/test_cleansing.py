@@ -64,7 +64,8 @@ def test_comparison_keys(apply):
 def test_dates(apply, configure, zone):
     configure("spark.sql.session.timeZone", zone)
     expected = {
-        **dict.fromkeys(["2024-03-05", "03/05/2024", "3/5/2024", f"{EM_SPACE}2024-03-05\n"], MARCH_5),
+        **dict.fromkeys(["2024-03-05", "03/05/2024", "3/5/2024"], MARCH_5),
+        f"{EM_SPACE}2024-03-05\n": MARCH_5,
         **dict.fromkeys(["2024-03-05 00:00", "2024-03-05T23:45-11", "2024-03-05 a\nb"], MARCH_5),
         **dict.fromkeys([None, "", "x", "45305", "2024", "2024-3-5", "2024-03-051", "2024-03 1"]),
         **dict.fromkeys(["2024-02-30", "25/03/2024", "3/5/24", "3/5/2024 10:00", "+2024-03-05"]),
@@ -125,13 +126,14 @@ def test_every_short_string_is_read_like_an_exact_decimal(apply):
 
 def test_conforming_binds_by_name_and_trims_only_identifiers(spark):
     cells = dict.fromkeys(reversed(INVOICES.columns), "N/A")
-    cells |= {"cost_code": " 001\t", "po_number": " NA", "payment_status": "Paid ", "vendor_id": "7.0"}
+    cells |= {"cost_code": " 001\t", "po_number": " NA", "vendor_id": "7.0"}
+    cells["payment_status"] = "Paid "
     del cells["payment_date"]
     export = spark.createDataFrame([tuple(cells.values())], text_schema(cells))
     conformed = conform_schema(export, INVOICES)
     assert conformed.schema == INVOICES.schema
-    filled = {name: value for name, value in conformed.first().asDict().items() if value is not None}
-    assert filled == {"cost_code": "001", "po_number": "NA", "payment_status": "Paid ", "vendor_id": 7}
+    filled = {"cost_code": "001", "po_number": "NA", "payment_status": "Paid ", "vendor_id": 7}
+    assert conformed.first().asDict() == dict.fromkeys(INVOICES.columns) | filled
 
 
 def test_profile_tells_missing_from_unreadable(spark):

@@ -18,11 +18,13 @@ def run(spark, capsys):
 def test_a_run_and_then_questions_to_its_output(run, tmp_path):
     exports, out = write_exports(tmp_path / "in"), tmp_path / "out"
     june = ("--as-of", "2024-06-30")
-    assert "|po_over_invoiced|PO|1|0.50|FAIL|2024-06-30|0|9|97.00|" in run("run", exports, out, *june)
+    summary = run("run", exports, out, *june)
+    assert "|po_over_invoiced|PO|1|0.50|FAIL|2024-06-30|0|9|97.00|" in summary
     assert "|P1|Critical|" in run(
         "sql", out, "SELECT project_id, combined_risk FROM vw_portfolio_risk", *june
     )
-    assert "|P4|Bridge|50.00|High|" in run("report", out, "cash_risk_table", *june, "--cash-high", 1e8)
+    cash = run("report", out, "cash_risk_table", *june, "--cash-high", 1e8)
+    assert "|P4|Bridge|50.00|High|" in cash
 
 
 def test_validation_with_all_rules_a_log_and_a_csv_result(run, staged, tmp_path):
@@ -44,7 +46,8 @@ def test_the_streamed_invoice_table_feeds_the_next_stream(run, staged, tmp_path)
     (tmp_path / "inbox").mkdir()
     (tmp_path / "in" / "vendor_invoices.csv").rename(tmp_path / "inbox" / "june.csv")
     run("stream", "load", tmp_path / "inbox", tmp_path / "load")
-    arguments = ("stream", "over-invoiced", tmp_path / "load/stg_vendor_invoices", tmp_path / "alerts")
+    loaded = tmp_path / "load" / "stg_vendor_invoices"
+    arguments = ("stream", "over-invoiced", loaded, tmp_path / "alerts")
     run(*arguments, status=1)
     assert "|PO4|P5|CIV|10.50|11.00|0.50|" in run(*arguments, "--against", staged.root)
 

@@ -33,8 +33,9 @@ def test_a_header_alone_gives_no_rows(read):
 
 
 def test_one_error_names_every_faulty_column(read):
+    sound = "vendor_id,accrual_month,accrued_amount,accrual_reason"
     with pytest.raises(HeaderError) as raised:
-        read("Accrual_ID,project_id,project_id,vendor_id,accrual_month,accrued_amount,accrual_reason\n")
+        read(f"Accrual_ID,project_id,project_id,{sound}\n")
     message = str(raised.value)
     assert "missing columns ['accrual_id', 'cost_code', 'reversal_month']" in message
     assert "unknown columns ['Accrual_ID']" in message
@@ -48,7 +49,8 @@ def test_a_file_without_a_header_is_refused(read):
 
 def test_only_the_payment_date_may_be_absent(read):
     rows = read(header(INVOICES).replace("payment_date,", "") + "I1,,,,,5,,Paid,2024\n", INVOICES)
-    assert rows.select("payment_status", "payment_date", "due_date").first() == ("Paid", None, "2024")
+    row = rows.first()
+    assert (row.payment_status, row.payment_date, row.due_date) == ("Paid", None, "2024")
 
 
 def test_quoting_byte_order_mark_and_windows_line_ends(read):
@@ -70,12 +72,14 @@ def test_files_of_different_layouts_and_compression_bind_by_name(spark, tmp_path
     folder.mkdir()
     names = list(ACCRUALS.columns)
     (folder / "site [1].csv").write_text(2 * (",".join(names) + "\n"))
-    (folder / "site 2.csv.gz").write_bytes(gzip.compress(2 * (",".join(names[::-1]) + "\n").encode()))
+    backwards = 2 * (",".join(names[::-1]) + "\n")
+    (folder / "site 2.csv.gz").write_bytes(gzip.compress(backwards.encode()))
     assert bag(read_ledger(spark, str(tmp_path), ACCRUALS)) == {tuple(names): 2}
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    cells = ['"', '""', " ", "\t", "a\r\nb", "\n", "\\", 'a\\"', "#1", ",", "\N{OM SYMBOL}" * 50_000]
+    cells = ['"', '""', " ", "\t", "a\r\nb", "\n", "\\", 'a\\"', "#1", ","]
+    cells.append("\N{BUILDING CONSTRUCTION}" * 50_000)
     rows = spark.createDataFrame([(cell,) * 8 for cell in cells], text_schema(ACCRUALS.columns))
     write_csv(rows, str(tmp_path / "accruals"))
     assert bag(read_ledger(spark, str(tmp_path), ACCRUALS)) == bag(rows)

@@ -18,7 +18,7 @@ from sitetally.plans.validate import SUMMARY_TABLE
 from sitetally.settings import JUNE_CLOSE
 from sitetally.sources.exports import HeaderError
 from tests.builders import NO_RECORDS, write_exports
-from tests.compare import as_text, bag, by_key
+from tests.compare import bag, by_key
 
 FAULTY_ORDERS = "PO1,,,,,1,,,\n\tPO1 ,,,,,2,,,\npo1,,,,,4,,,\n,,,,,,,,\nN/A,,,,,8,,,\n"
 
@@ -45,9 +45,8 @@ def test_loading_twice_gives_the_exported_ledgers_both_times(warehouse, boundary
 
 
 def test_rows_with_faulty_keys_are_kept_apart_with_their_reason(warehouse, tmp_path):
-    exports = write_exports(
-        tmp_path / "in", purchase_orders=FAULTY_ORDERS, budget_cost_codes="P1,,,,,,,,\nP1,A,,,,,,,\n"
-    )
+    lines = "P1,,,,,,,,\nP1,A,,,,,,,\n"
+    exports = write_exports(tmp_path / "in", purchase_orders=FAULTY_ORDERS, budget_cost_codes=lines)
     report = by_key(load_ledgers(warehouse, exports, [ORDERS, BUDGET]), "dataset")
     assert report["purchase_orders"][2:] == (5, 4, 1, 4)
     assert report["budget_cost_codes"][2:] == (2, 1, 1, 0)
@@ -104,7 +103,8 @@ def test_a_run_that_is_stopped_twice_ends_like_an_uninterrupted_one(spark, stage
         assert staged.snapshot() == before
 
     result = run_cost_control(*arguments)
-    assert bag(result.select("rules_passed", "rules_failed", "total_exposure_cr")) == {(0, 9, 97): 9}
+    run_totals = result.select("rules_passed", "rules_failed", "total_exposure_cr")
+    assert bag(run_totals) == {(0, 9, 97): 9}
     totals = by_key(run_control_totals(staged), "table_name")
     assert totals["stg_project_master"][1:] == (1, 7)
     assert totals[SUMMARY_TABLE][1:] == (9, 97)

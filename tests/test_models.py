@@ -91,7 +91,7 @@ def test_late_payments_are_ranked_well_without_seeing_any_later_payment(sample):
     hidden = {name: F.when(~later, F.col(name)) for name in ("payment_status", "payment_date")}
     blind, area = score_late_payment(sample.invoices.withColumns(hidden), NEW_YEAR)
     assert area is None
-    seen, unseen = (sorted(row.late_probability for row in rows.collect()) for rows in (scores, blind))
+    seen, unseen = (sorted(row[-1] for row in rows.collect()) for rows in (scores, blind))
     assert unseen == pytest.approx(seen)
 
 
@@ -164,7 +164,8 @@ def test_no_projects_give_no_segments(spark, empty_dir):
 def test_final_costs_are_ordered_and_cover_what_is_invoiced(spark, any_dir):
     for row in by_key(queries.cost_at_completion_forecast(spark, any_dir), "project_id").values():
         assert row.status != "Completed"
-        assert row.invoiced_cr <= row.final_cost_low_cr <= row.final_cost_cr <= row.final_cost_high_cr
+        assert row.invoiced_cr <= row.final_cost_low_cr
+        assert row.final_cost_low_cr <= row.final_cost_cr <= row.final_cost_high_cr
 
 
 def test_final_costs_of_projects_wound_back_to_midway_beat_budget_and_ledger(spark, data_root):
@@ -188,14 +189,15 @@ def test_final_costs_of_projects_wound_back_to_midway_beat_budget_and_ledger(spa
     }
     forecasts = cost_at_completion(with_frames(books, wound_back), JUNE_CLOSE)
     rows = forecasts.where("status = 'Wound back' AND revised_budget_cr > 0").collect()
-    final = dict(forecast_summary(books, JUNE_CLOSE).select("project_id", "forecast_cost_cr").collect())
+    final = {row[0]: row.forecast_cost_cr for row in forecast_summary(books, JUNE_CLOSE).collect()}
 
     def error(column):
         return np.mean([abs(row[column] - final[row[0]]) / row.revised_budget_cr for row in rows])
 
     covered = [row.final_cost_low_cr <= final[row[0]] <= row.final_cost_high_cr for row in rows]
     assert len(rows) > 150
-    assert error("final_cost_cr") < min(error("revised_budget_cr"), error("forecast_cost_cr")) * 4 / 5
+    best_baseline = min(error("revised_budget_cr"), error("forecast_cost_cr"))
+    assert error("final_cost_cr") < best_baseline * 4 / 5
     assert 0.7 < np.mean(covered) < 0.9
 
 

@@ -60,7 +60,8 @@ def test_order_balances_read_two_invoice_columns(plan):
 
 def test_filters_reach_the_scans(plan):
     (overdue,) = scans(plan(rules.invoice_overdue_unpaid), "stg_vendor_invoices")
-    assert "EqualTo(payment_status,Unpaid)" in overdue and "LessThan(due_date,2024-06-30)" in overdue
+    assert "EqualTo(payment_status,Unpaid)" in overdue
+    assert "LessThan(due_date,2024-06-30)" in overdue
     detail = plan(reports.cost_detail, projects=["P1"])
     for table in ("budget_cost_codes", "vendor_contracts", "purchase_orders", "accruals"):
         assert "EqualTo(project_id,P1)" in scans(detail, f"stg_{table}")[0]

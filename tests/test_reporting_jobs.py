@@ -7,6 +7,7 @@ import pytest
 from sitetally.ledgers import ACCRUALS, ALL_LEDGERS
 from sitetally.operators.reports import queries as reports
 from sitetally.operators.rules.optional import accrual_missing_reversal
+from sitetally.operators.rules.summary import exception_movement
 from sitetally.plans.catalog import VIEW_CONTROLS, Catalog
 from sitetally.plans.dashboards import PAGES, refresh_dashboards
 from sitetally.plans.load import write_staging
@@ -39,6 +40,13 @@ def test_a_rerun_replaces_the_log_of_its_date_and_keeps_the_others(staged):
     assert by_date == {(JUNE_CLOSE.as_of,): 1, (JULY_CLOSE.as_of,): july}
 
 
+def test_two_logged_runs_can_be_compared(staged):
+    june, july = (log_exceptions(staged, settings) for settings in (JUNE_CLOSE, JULY_CLOSE))
+    moved = exception_movement(june, july).where("movement <> 'same'")
+    fallen_due = dict.fromkeys(["I2", "I12", "AC1", "AC3"], "new")
+    assert dict(moved.select("record_id", "movement").collect()) == fallen_due
+
+
 def test_stored_datasets_equal_their_queries(spark, staged, boundary_dir):
     refresh_dashboards(staged, JULY_CLOSE)
     assert refresh_dashboards(staged, JUNE_CLOSE).count() == 9

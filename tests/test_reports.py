@@ -46,7 +46,7 @@ def test_the_cash_schedule_adds_up_to_the_cash_need(spark, odd_dir, as_of):
     books, settings = staged_ledgers(spark, odd_dir), replace(JUNE_CLOSE, as_of=as_of)
     scheduled = schedules.cash_need_schedule(books, settings)
     sums = dict(scheduled.groupBy("project_id").agg(F.sum("cash_need")).collect())
-    needs = dict(project_cash(books, settings).select("project_id", "projected_cash_need").collect())
+    needs = {row[0]: row.projected_cash_need for row in project_cash(books, settings).collect()}
     assert {project: sums.get(project, 0) for project in needs} == needs
 
 

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however the rows are delivered and the job is stopped."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -66,12 +67,15 @@ def crash(snapshot):
 
 
 @pytest.mark.parametrize("name", ["totals", "monthly", "dedup", "over_invoiced", "early"])
-def test_restarts_replays_and_folds_end_with_the_batch_result(spark, invoices, orders, folder, name):
+def test_restarts_replays_and_folds_give_the_batch_result(spark, invoices, orders, folder, name):
     rows = odd_rows(3)
     books = ledgers(spark, **rows)
     new_job, expected = {
         "totals": (lambda: InvoiceTotals(invoices.feed, folder), invoice_totals(books.invoices)),
-        "monthly": (lambda: MonthlySpend(invoices.feed, books.budget, folder), monthly_spend(books)),
+        "monthly": (
+            lambda: MonthlySpend(invoices.feed, books.budget, folder),
+            monthly_spend(books),
+        ),
         "dedup": (lambda: InvoiceDedup(invoices.feed, folder), books.invoices.distinct()),
         "over_invoiced": (
             lambda: OverInvoicedAlerts(invoices.feed, books.orders, folder),
@@ -130,6 +134,16 @@ def test_a_resent_record_is_recognised_after_a_restart(invoices, folder):
     assert job.result().count() == 3
 
 
+def test_a_file_that_was_written_long_ago_still_counts(invoices, folder):
+    job = InvoiceTotals(invoices.feed, folder)
+    invoices.deliver("I1,,P1,A,1,5")
+    job.catch_up()
+    invoices.deliver("I2,,P1,A,1,7")
+    os.utime(invoices.folder / "2.parquet", (1e9, 1e9))
+    job.catch_up()
+    assert as_text(job.result()) == ["P1 A 2 12.00 0.00 0.00"]
+
+
 def test_csv_records_are_cleansed_and_loaded_once(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

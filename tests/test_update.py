@@ -72,7 +72,8 @@ def test_the_refreshed_model_follows_records_between_lines(
         vendor_invoices="I10,PO2,P9,CIV,3,1000,,,,\n",
     )
     lines = refresh_unified_cost(staged, exports)
-    assert sorted(as_text(lines.select("project_id", "cost_code", "change", "forecast_change"))) == [
+    changes = lines.select("project_id", "cost_code", "change", "forecast_change")
+    assert sorted(as_text(changes)) == [
         "P1 CIV same 0.00",
         "P1 EXT new None",
         "P1 MEP changed -1000.00",
