@@ -29,7 +29,8 @@ from sitetally.plans.update import incremental_load, merge_invoices
 from sitetally.plans.validate import log_exceptions, validate
 from sitetally.session import session_builder
 from sitetally.settings import Settings
-from sitetally.sources.exports import HeaderError, write_csv
+from sitetally.sources.csv_files import write_csv
+from sitetally.sources.exports import HeaderError
 from sitetally.sources.tables import staged_ledgers
 from sitetally.sources.warehouse import MissingTable, Warehouse
 from sitetally.streaming.alerts import EarlyInvoiceAlerts, OverInvoicedAlerts

@@ -1,17 +1,20 @@
 """What a running project will have cost when it is finished.
 
-The cost model's forecast stops at what has been ordered. Completed projects show how much more
-tends to follow: their cost curves are replayed, and at each stage of spending the cost that was
-still to come is fitted against the backlog, the value under contract but not yet ordered.
+The cost model's forecast stops at what is committed, by orders and accruals. Completed projects
+show how much more tends to follow: their cost curves are replayed, and at each stage of spending
+the cost that was still to come is fitted against the backlog, the value under contract but not yet
+committed. Both are measured as shares of the budget.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.functions.money import crore, in_crore, or_zero, percent, total
-from sitetally.functions.months import month_of
+from sitetally.functions.money import TOTAL, crore, in_crore, percent, total_or_zero
+from sitetally.functions.months import month_offset
 from sitetally.ledgers import Ledgers
 from sitetally.operators.joins import stack
 from sitetally.operators.views.cost import project_costs
@@ -22,9 +25,11 @@ from sitetally.sources.scratch import materialize
 _STAGES = 10
 # Each stage is also fitted on its neighbours, which steadies the thinly covered ones.
 _NEIGHBOURS = 1
+# The stage before a project's first record, which is no other's neighbour.
+_UNSTARTED = -_STAGES
 _MIN_PRECEDENTS = 5
 _RANGE_QUANTILES = [0.1, 0.5, 0.9]
-_CURVES = ("contracted", "ordered", "invoiced")
+_CURVES = ("contracted", "committed", "invoiced")
 
 
 def _clipped(value: Column, low: float, high: float) -> Column:
@@ -37,59 +42,60 @@ def _share(rupees: Column) -> Column:
 
 
 def _stage() -> Column:
-    tenths = F.floor(_STAGES * _share(F.col("invoiced")))
-    return F.when(F.col("revised_budget") > 0, _clipped(tenths, 0, _STAGES))
+    tenths = _clipped(F.floor(_STAGES * _share(F.col("invoiced"))), 0, _STAGES)
+    stage = F.when(F.isnull("month"), _UNSTARTED).otherwise(tenths)
+    return F.when(F.col("revised_budget") > 0, stage)
 
 
 def _expected() -> Column:
     return F.col("intercept") + F.col("slope") * F.col("backlog")
 
 
-def _cost_curves(ledgers: Ledgers, settings: Settings) -> DataFrame:
-    """Each budgeted project's running totals by month; a single row of zeros if it has none."""
-    events = stack(
-        rows.where(F.col(day) <= settings.as_of).select(
-            "project_id", month_of(day).alias("month"), F.col(amount).alias(curve)
+def _cost_curves(ledgers: Ledgers, as_of: date) -> DataFrame:
+    """Each budgeted project's running totals by month, starting from zeros in a null month."""
+    events = [
+        rows.where(F.col(day) <= as_of).select(
+            "project_id", month_offset(day, as_of).alias("month"), F.col(amount).alias(curve)
         )
         for rows, day, amount, curve in (
             (ledgers.contracts, "contract_start_date", "original_contract_value", "contracted"),
-            (ledgers.orders, "po_date", "po_amount", "ordered"),
+            (ledgers.orders, "po_date", "po_amount", "committed"),
+            (ledgers.accruals, "accrual_month", "accrued_amount", "committed"),
             (ledgers.invoices, "invoice_date", "invoice_amount", "invoiced"),
         )
-    )
-    by_month = Window.partitionBy("project_id").orderBy("month")
-    sums = [total(name).alias(name) for name in _CURVES]
-    monthly = events.groupBy("project_id", "month").agg(*sums)
-    curves = monthly.select(
-        "project_id",
-        "month",
-        F.lead("month").over(by_month).alias("next_month"),
-        *(F.sum(name).over(by_month).alias(name) for name in _CURVES),
+    ]
+    by_month = Window.partitionBy("project_id").orderBy(F.asc_nulls_first("month"))
+    curves = (
+        stack([ledgers.projects.select("project_id"), *events])
+        .groupBy("project_id", "month")
+        .agg(*(total_or_zero(name).alias(name) for name in _CURVES))
+        .withColumns({name: F.sum(name).over(by_month) for name in _CURVES})
+        .withColumn("latest", F.lead("month").over(by_month).isNull())
     )
     projects = project_costs(ledgers).select(
         "project_id", "project_name", "status", "revised_budget", "forecast_cost"
     )
-    completed = F.coalesce(F.col("status").rlike(r"(?i)^\s*completed\s*$"), F.lit(False))
-    backlog = _share(F.col("contracted") - F.col("ordered"))
-    return (
-        projects.join(curves, "project_id", "left")
-        .withColumns({name: or_zero(name) for name in _CURVES})
-        .withColumns({"completed": completed, "stage": _stage(), "backlog": backlog})
+    return projects.join(curves, "project_id").withColumns(
+        {
+            "completed": F.col("status").rlike(r"(?i)^\s*completed\s*$").eqNullSafe(True),
+            "stage": _stage(),
+            "backlog": _share(F.col("contracted") - F.col("committed")),
+        }
     )
 
 
 def _fit_stages(curves: DataFrame) -> DataFrame:
     """Per stage, the line from backlog to cost still to come, and quantiles of its errors.
 
-    There are a dozen stages at any size of the ledgers, so these figures can be broadcast.
+    There are under twenty stages at any size of the ledgers, so these figures can be broadcast.
     """
     nearby = F.explode(F.sequence(F.col("stage") - _NEIGHBOURS, F.col("stage") + _NEIGHBOURS))
-    to_come = _share(F.col("forecast_cost") - F.col("ordered"))
+    to_come = _share(F.col("forecast_cost") - F.col("committed"))
     position = F.struct("backlog", to_come.alias("to_come"))
     # One precedent per project and stage: the month that came closest, the latest of equals.
     closeness = F.struct(-F.abs(F.col("fitted_stage") - F.col("stage")), "month")
     precedents = (
-        curves.where(F.col("completed") & F.isnotnull("month"))
+        curves.where("completed")
         .withColumn("fitted_stage", nearby)
         .groupBy("project_id", "fitted_stage")
         .agg(F.max_by(position, closeness).alias("position"))
@@ -117,12 +123,12 @@ def cost_at_completion(ledgers: Ledgers, settings: Settings) -> DataFrame:
     estimate. With too few of them, or no positive budget, it is 0: the estimate is then the cost
     model's forecast, and the range reaches from the invoices to the budget or the contracts.
     """
-    curves = materialize(_cost_curves(ledgers, settings))
-    running = curves.where(~F.col("completed") & F.isnull("next_month"))
+    curves = materialize(_cost_curves(ledgers, settings.as_of))
+    running = curves.where(F.col("latest") & ~F.col("completed"))
 
     def estimate(quantile: int, fallback: Column) -> Column:
         to_come = (_expected() + F.col("errors")[quantile]) * F.col("revised_budget")
-        learnt = (F.col("ordered") + to_come).cast("decimal(38,2)")
+        learnt = (F.col("committed") + to_come).cast(TOTAL)
         return F.greatest(F.coalesce(learnt, fallback), "invoiced")
 
     likely = estimate(1, F.col("forecast_cost"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import LINE, Ledgers
@@ -12,22 +11,14 @@ from sitetally.operators.views.cost import unified_cost
 from sitetally.sources.scratch import materialize
 
 
-def _damped_ratio(part: Column, whole: Column) -> Column:
-    """A ratio that stays between -1 and 1, so that one wild entry cannot steer the fit."""
-    return F.tanh(F.try_divide(part.cast("double"), whole.cast("double")))
-
-
 def _features() -> Features:
     """What the budget and the project master say, and so nothing about what has been spent."""
-    planned_days = F.datediff("planned_end_date", "planned_start_date")
-    delay_days = F.coalesce(F.datediff("revised_end_date", "planned_end_date"), F.lit(0))
+    variation = F.try_divide(F.col("approved_variations").cast("double"), "original_budget")
+    years_late = F.coalesce(F.datediff("revised_end_date", "planned_end_date"), F.lit(0)) / 365
     return Features(
         categories={"category": F.col("cost_category"), "type": F.col("project_type")},
-        measures={
-            "size": F.log1p("revised_budget"),
-            "variation": _damped_ratio(F.col("approved_variations"), F.col("original_budget")),
-            "delay": _damped_ratio(delay_days, planned_days),
-        },
+        # Damped, so that one wild entry cannot steer the fit.
+        measures={"variation": F.tanh(variation), "delay": F.tanh(years_late)},
     )
 
 

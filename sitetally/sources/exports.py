@@ -15,20 +15,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sitetally.ledgers import TEXT, LedgerSpec
-from sitetally.sources.files import DataFile, Location, literal_path
-
-# Quotes are doubled inside quoted cells, a backslash is an ordinary character, padding is data.
-CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from sitetally.sources.csv_files import read_csv
+from sitetally.sources.files import DataFile, Location
 
 _HEADER_READERS = 16
 _BYTE_ORDER_MARK = "\ufeff"
@@ -88,43 +79,16 @@ def find_export(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> Expor
     return Export(spec, dict(layouts))
 
 
-def _worth_splitting(spark: SparkSession, files: Sequence[DataFile]) -> bool:
-    """Whether some file is too large for one task, and all records are single lines.
-
-    Spark gives a whole file to one task if records may span lines. Such a record leaves a line
-    with an odd number of quotes, which a plain text scan can rule out in parallel.
-    """
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if all(file.size <= 2 * task_bytes for file in files):
-        return False
-    lines = spark.read.text([literal_path(file.path) for file in files])
-    return lines.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1).isEmpty()
-
-
 def read_export(spark: SparkSession, export: Export) -> DataFrame:
-    """The export's records as text, in the ledger's column order. Empty cells are null.
-
-    A record with too many or too few cells fails the read, since its amounts may have slipped
-    into the wrong columns.
-    """
-    parts = []
-    for header, files in export.layouts.items():
-        records = spark.read.csv(
-            [literal_path(file.path) for file in files],
-            schema=text_schema(header),
-            multiLine=not _worth_splitting(spark, files),
-            mode="FAILFAST",
-            **CSV_DIALECT,
-        )
-        parts.append(records.to(text_schema(export.spec.columns)))
-    return reduce(DataFrame.unionByName, parts)
+    """The export's records as text, in the ledger's column order. Empty cells are null."""
+    in_table_order = text_schema(export.spec.columns)
+    parts = [
+        read_csv(spark, files, text_schema(header)).to(in_table_order)
+        for header, files in export.layouts.items()
+    ]
+    return reduce(DataFrame.union, parts)
 
 
 def read_ledger(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> DataFrame:
     """Find a dataset in an export folder, check its headers and read it as text."""
     return read_export(spark, find_export(spark, export_dir, spec))
-
-
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder as headered CSV files, in the dialect of the exports."""
-    rows.write.csv(folder, emptyValue="", **CSV_DIALECT)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from sitetally.ledgers import LedgerSpec
-from sitetally.sources.exports import CSV_DIALECT, text_schema
+from sitetally.sources.csv_files import CSV_READING
+from sitetally.sources.exports import text_schema
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -30,11 +31,5 @@ def export_feed(
     A stream has one schema, so a file whose header is not the ledger's columns in table order
     stops it, rather than being read into the wrong columns.
     """
-    return _reader(spark, files_per_batch).csv(
-        inbox,
-        schema=text_schema(spec.columns),
-        enforceSchema=False,
-        multiLine=True,
-        mode="FAILFAST",
-        **CSV_DIALECT,
-    )
+    reader = _reader(spark, files_per_batch).options(**CSV_READING)
+    return reader.csv(inbox, text_schema(spec.columns), enforceSchema=False, multiLine=True)

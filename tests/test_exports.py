@@ -1,11 +1,16 @@
 """Finding, checking and reading CSV exports. The damaged files are made up for these tests."""
 
+import csv
 import gzip
+import io
+import random
+from collections import Counter
 
 import pytest
 
 from sitetally.ledgers import ACCRUALS, INVOICES
-from sitetally.sources.exports import HeaderError, read_ledger, text_schema, write_csv
+from sitetally.sources.csv_files import write_csv
+from sitetally.sources.exports import HeaderError, read_ledger, text_schema
 from tests.builders import header
 from tests.compare import bag
 
@@ -85,9 +90,33 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert bag(read_ledger(spark, str(tmp_path), ACCRUALS)) == bag(rows)
 
 
-@pytest.mark.parametrize("reason, split", [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_records_span_lines(read, configure, reason, split):
+@pytest.fixture
+def small_tasks(configure):
     configure("spark.sql.files.maxPartitionBytes", "4096")
-    rows = read(header(ACCRUALS) + "".join(f"A{n},P1,001,1,,5,{reason},\n" for n in range(1000)))
-    assert (rows.rdd.getNumPartitions() > 1) == split
-    assert sorted(row.accrual_id for row in rows.collect()) == sorted(f"A{n}" for n in range(1000))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("characters", ['ab ,"\\', 'ab ,"\\\n\n'], ids=["one_line", "many_lines"])
+def test_a_large_file_is_read_exactly_by_many_tasks(read, small_tasks, characters, line_end):
+    chance = random.Random(0)
+    records = [
+        tuple("".join(chance.choices(characters, k=chance.randrange(5))) or None for _ in range(8))
+        for _ in range(1500)
+    ]
+    records[700:700] = [(characters * 1000,) * 8, (None,) * 8, (None,) * 8]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([ACCRUALS.columns, *records, ()])
+    rows = read(text.getvalue())
+    assert rows.rdd.getNumPartitions() > 4
+    assert bag(rows) == Counter(records)
+
+
+def test_a_large_file_with_stray_quotes_is_still_read_exactly(read, small_tasks):
+    rows = read(header(ACCRUALS) + 500 * 'A1,,,,,,4" pipe,\nA2,,,,,,"two\nlines",\n')
+    assert bag(rows.select("accrual_reason")) == {('4" pipe',): 500, ("two\nlines",): 500}
+
+
+def test_a_stray_comma_in_a_large_file_fails_the_read(read, small_tasks):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read(header(ACCRUALS) + 500 * 'A2,,,,,,"two\nlines",\n' + "A3,,,,,1,200,,\n").collect()
