@@ -147,6 +147,7 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Process the invoice files that have arrived since the last run."""
     job = _stream_job(spark, options)
+    job.state_partitions = options.state_partitions
     if options.every:
         job.start(options.every).awaitTermination()
     else:
@@ -202,6 +203,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its progress and its result")
     stream.add_argument("--against", help="the warehouse; for before-order, the orders' inbox")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    stream.add_argument("--state-partitions", type=int, metavar="N", help="fixed by the first run")
     return parser
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sitetally.session import session_defaults
+from sitetally.session import session_settings
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
 RESULT = "result"
 
 # State grows with the ledger, so it is kept on disk and checkpointed by its changes.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,7 +25,14 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream with a shared folder for its progress and its result, from which it can resume."""
+    """A stream with a shared folder for its progress and its result, from which it can resume.
+
+    Attributes:
+        state_partitions: Into how many parts the first run divides the state, for good; the
+            session's number of shuffle partitions if unset.
+    """
+
+    state_partitions: int | None = None
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark = stream.sparkSession
@@ -50,7 +57,10 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_defaults(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
 

@@ -168,7 +168,12 @@ def test_a_csv_file_in_another_layout_stops_the_stream(spark, tmp_path, folder):
         InvoiceLoad(export_feed(spark, str(inbox), INVOICES), folder).catch_up()
 
 
-def test_a_job_leaves_the_session_settings_as_they_were(spark, invoices, folder):
+def test_a_job_sizes_its_state_without_changing_the_session(spark, invoices, folder):
     before = spark.conf.getAll
-    InvoiceTotals(invoices.feed, folder).catch_up()
+    invoices.deliver("I1")
+    job = InvoiceTotals(invoices.feed, folder)
+    job.state_partitions = 3
+    job.catch_up()
+    state = spark.read.format("state-metadata").load(f"{folder}/checkpoint").first()
+    assert state.numPartitions == 3
     assert spark.conf.getAll == before
