@@ -23,4 +23,4 @@ SELECT
 FROM stg_purchase_orders
 JOIN bills USING (po_number)
 GROUP BY po_number, project_id, cost_code, vendor_id, po_date, po_amount
-HAVING po_amount > 0 AND billed_price > 1.10 * po_amount
+HAVING po_amount > 0 AND billed_price > 1.10 * po_amount::DECIMAL(38, 2)

@@ -35,7 +35,7 @@ def _in_context(ledgers: Ledgers) -> DataFrame:
     invoices = ledgers.invoices.withColumns(
         {
             "log_amount": F.log1p(F.abs("invoice_amount")),
-            "credit_days": F.datediff("due_date", "invoice_date"),
+            "credit_days": F.datediff("due_date", "invoice_date").cast("double"),
         }
     )
     vendors = materialize(

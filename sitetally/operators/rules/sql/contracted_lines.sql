@@ -4,7 +4,7 @@ SELECT
     project_id,
     cost_code,
     cost_description,
-    revised_budget AS budget,
+    revised_budget::DECIMAL(38, 2) AS budget,
     total_revised_contract AS contracted,
     round(budget * 0.0000001, 2)::DECIMAL(38, 2) AS revised_budget_cr,
     round(contracted * 0.0000001, 2)::DECIMAL(38, 2) AS total_contract_cr

@@ -21,8 +21,8 @@ LOG_TABLE = "exception_log"
 
 def write_exception_summary(start: Snapshot, outcomes: DataFrame) -> DataFrame:
     """Replace the stored summary, so that only the latest run's remains, and return it."""
-    table = start.warehouse.write(SUMMARY_TABLE, outcomes.repartition(1).sortWithinPartitions("id"))
-    return start.commit({SUMMARY_TABLE: table}).read(SUMMARY_TABLE)
+    table = start.warehouse.write(SUMMARY_TABLE, outcomes)
+    return start.commit({SUMMARY_TABLE: table}).read(SUMMARY_TABLE).orderBy("id")
 
 
 def _announce(outcomes: DataFrame) -> None:
