@@ -6,10 +6,11 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.ledgers import INVOICES, ORDERS
@@ -25,12 +26,13 @@ from sitetally.plans.cost_model import refresh_unified_cost
 from sitetally.plans.dashboards import refresh_dashboards
 from sitetally.plans.full_run import run_cost_control
 from sitetally.plans.load import load_ledgers, profile_exports, strict_load
+from sitetally.plans.preview import preview_exceptions, preview_risk
 from sitetally.plans.update import incremental_load, merge_invoices
 from sitetally.plans.validate import log_exceptions, validate
 from sitetally.session import session_builder
 from sitetally.settings import Settings
 from sitetally.sources.csv_files import write_csv
-from sitetally.sources.exports import HeaderError
+from sitetally.sources.exports import HeaderError, exported_ledgers
 from sitetally.sources.tables import staged_ledgers
 from sitetally.sources.warehouse import MissingTable, Warehouse
 from sitetally.streaming.alerts import EarlyInvoiceAlerts, OverInvoicedAlerts
@@ -48,6 +50,7 @@ REPORTS = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+PREVIEWS = {"risk": preview_risk, "exceptions": preview_exceptions}
 STREAMS = ("load", "dedup", "totals", "monthly-spend", "over-invoiced", "before-order")
 THRESHOLDS = [setting.name for setting in fields(Settings) if isinstance(setting.default, Decimal)]
 
@@ -83,6 +86,14 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     return report
 
 
+def _preview(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show how a later export would move risks or violations, without applying it."""
+    after = _settings(options)
+    before = replace(after, as_of=options.since or after.as_of)
+    staged = staged_ledgers(spark, options.warehouse)
+    return PREVIEWS[options.topic](staged, exported_ledgers(spark, options.exports), before, after)
+
+
 def _upsert(spark: SparkSession, options: Namespace) -> DataFrame:
     """Upsert a later export into the five keyed ledgers."""
     return incremental_load(Warehouse(spark, options.warehouse), options.exports)
@@ -187,6 +198,9 @@ def _parser() -> ArgumentParser:
     add("profile", _profile, exports)
     load = add("load", _load, exports, warehouse)
     load.add_argument("--strict", action="store_true", help="load nothing if any key is faulty")
+    preview = add("preview", _preview, exports, warehouse, dated)
+    preview.add_argument("topic", choices=list(PREVIEWS))
+    preview.add_argument("--since", type=date.fromisoformat, help="the date of the staged ledgers")
     add("upsert", _upsert, exports, warehouse)
     add("merge-invoices", _merge_invoices, exports, warehouse)
     add("refresh-cost", _refresh_cost, exports, warehouse)
@@ -217,6 +231,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (CommandError, FileNotFoundError, HeaderError, MissingTable) as error:
         log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        log.error("%s", str(error).strip().splitlines()[0])
+        return 1
     if options.csv:
         write_csv(result, options.csv)
     else:

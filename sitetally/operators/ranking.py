@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.joins import shuffle_partitions
 
-# Each band spans a 200th of a power of e, so all decimals fall into about 35,000 bands.
-_BANDS_PER_LOG_UNIT = 200
-_NULL_BAND = -1_000_000
+# A band is about an eighth of its values wide. Decimals end below e ** 88, which bounds the bands.
+_BANDS_PER_LOG_UNIT = 8
+_NULL_BAND = -88 * _BANDS_PER_LOG_UNIT
 
 
 def _band(value: Column) -> Column:
@@ -20,12 +20,11 @@ def _band(value: Column) -> Column:
 
 
 def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
-    """Add `rank() over (order by value desc nulls last)` for a numeric column.
+    """Add `rank() over (order by value desc nulls last)` for a decimal or integer column.
 
     A rank is one more than the number of rows in higher bands of values, plus the number of higher
-    rows in the same band. Both come from counts, and only the bounded list of band sizes is
-    accumulated in one place. Ties are counted in slices by `key`, so that a very common value is
-    no hot key when the ranks are joined back.
+    rows in the same band. Both come from counts. Ties are counted in slices by `key`, so that a
+    very common value is no hot key when the ranks are joined back.
 
     The rows are read more than once; materialize them first if they are costly to compute.
     """
@@ -40,10 +39,13 @@ def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> Da
     ties = sliced.groupBy(*tie).agg(F.count("*").alias("size"))
     size = F.sum("size")
 
+    # Each band adds its size to itself and all below it: at most 1,409 rows, safe to broadcast.
     bands = (
         ties.groupBy("_band")
         .agg(size.alias("size"))
-        .select("_band", size.over(Window.orderBy(F.desc("_band"))).alias("in_band_or_higher"))
+        .withColumn("_band", F.explode(F.sequence(F.lit(_NULL_BAND), "_band")))
+        .groupBy("_band")
+        .agg(size.alias("in_band_or_higher"))
     )
     in_band_not_higher = size.over(Window.partitionBy("_band").orderBy("_value"))
     ranks = (

@@ -1,4 +1,4 @@
-"""Dashboard datasets and management reports over a folder of ledger tables."""
+"""Dashboard datasets and management reports over a folder of `stg_*` tables."""
 
 from __future__ import annotations
 
@@ -6,17 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitetally.ledgers import ALL_LEDGERS, CONTRACTS
-from sitetally.operators.cleansing.merging import after_export
 from sitetally.operators.reports import dashboards, payables, portfolio, schedules
 from sitetally.operators.rules.commercial import commercial_rules
 from sitetally.operators.rules.summary import exception_log
 from sitetally.operators.views.cash import project_cash
 from sitetally.operators.views.cost import project_costs, unified_cost
-from sitetally.operators.views.risk import graded, portfolio_risk, project_positions, project_risk
-from sitetally.session import concurrently
-from sitetally.settings import JULY_CLOSE, JUNE_CLOSE, Settings
-from sitetally.sources.tables import raw_ledgers, staged_ledgers
+from sitetally.operators.views.risk import graded, project_positions, project_risk
+from sitetally.settings import JUNE_CLOSE, Settings
+from sitetally.sources.tables import staged_ledgers
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +103,6 @@ def stress_scenarios(
     return portfolio.stress_scenarios(risks, settings)
 
 
-def risk_movement(
-    spark: SparkSession, data_dir: str, before: Settings = JUNE_CLOSE, after: Settings = JULY_CLOSE
-) -> DataFrame:
-    """How each project's risk changes once the `raw_*` export is applied to the ledgers."""
-    staged = staged_ledgers(spark, data_dir)
-    specs = [spec for spec in ALL_LEDGERS if spec is not CONTRACTS]
-    updated = after_export(staged, raw_ledgers(spark, data_dir), specs)
-    states = [(staged, before), (updated, after)]
-    earlier, later = concurrently(spark, lambda state: portfolio_risk(*state), states)
-    return portfolio.risk_movement(earlier, later)
-
-
 def vendor_aging(spark: SparkSession, data_dir: str, settings: Settings = JUNE_CLOSE) -> DataFrame:
     """What each vendor is owed, by aging bucket."""
     return payables.vendor_aging(staged_ledgers(spark, data_dir), settings)

@@ -66,6 +66,14 @@ def exception_summary(ledgers: Ledgers, settings: Settings, rules: Sequence[Rule
     )
 
 
+def summarize_rule(
+    violations: DataFrame, name: str, category: str, exposure: str | None, settings: Settings
+) -> DataFrame:
+    """The summary row of any one set of violating rows."""
+    rule = Rule.of_rows(name, category, violations, exposure)
+    return exception_summary(Ledgers.of({}), settings, [rule]).drop("id")
+
+
 def _log_entry(rule: Rule, available: Sequence[str]) -> Column:
     def text(name: str | None) -> Column:
         return (F.col(name) if name in available else F.lit(None)).cast("string")

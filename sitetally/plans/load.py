@@ -18,7 +18,7 @@ from sitetally.operators.cleansing import keys
 from sitetally.operators.cleansing.cells import conform_schema, invalid_records
 from sitetally.operators.joins import stack
 from sitetally.session import concurrently
-from sitetally.sources.exports import Export, find_export, read_export, read_ledger
+from sitetally.sources.exports import Export, exported_ledgers, find_export, read_export
 from sitetally.sources.scratch import materialize, materialize_and_measure
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -76,9 +76,8 @@ def refused_table(spec: LedgerSpec) -> str:
 
 def profile_exports(spark: SparkSession, export_dir: str) -> DataFrame:
     """Count the missing and the unreadable cells in each column of the six exports."""
-    return stack(
-        invalid_records(read_ledger(spark, export_dir, spec), spec) for spec in ALL_LEDGERS
-    )
+    exports = exported_ledgers(spark, export_dir)
+    return stack(invalid_records(exports[spec], spec) for spec in ALL_LEDGERS)
 
 
 def cleanse(spark: SparkSession, export: Export) -> Cleansed:

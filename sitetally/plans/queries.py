@@ -1,16 +1,16 @@
 """The reporting jobs over a folder of `stg_*` tables.
 
-Each stores its tables in a warehouse at `output_dir`, or in a temporary one if that is not given.
+Those that store tables do so in a warehouse at `output_dir`, or else in a temporary one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitetally.plans import dashboards, validate
+from sitetally.plans import dashboards, preview, validate
 from sitetally.plans.catalog import Catalog
-from sitetally.settings import JUNE_CLOSE, Settings
-from sitetally.sources.tables import staged_warehouse
+from sitetally.settings import JULY_CLOSE, JUNE_CLOSE, Settings
+from sitetally.sources.tables import raw_ledgers, staged_ledgers, staged_warehouse
 
 
 def exception_summary(
@@ -46,3 +46,19 @@ def refresh_dashboards(
 def publish_views(spark: SparkSession, data_dir: str, settings: Settings = JUNE_CLOSE) -> DataFrame:
     """Name the tables and views in the session, and return the control totals of the views."""
     return Catalog(staged_warehouse(spark, data_dir), settings).control_totals()
+
+
+def risk_movement(
+    spark: SparkSession, data_dir: str, before: Settings = JUNE_CLOSE, after: Settings = JULY_CLOSE
+) -> DataFrame:
+    """How each project's risk changes once the `raw_*` export is applied to the ledgers."""
+    staged, exports = staged_ledgers(spark, data_dir), raw_ledgers(spark, data_dir)
+    return preview.preview_risk(staged, exports, before, after)
+
+
+def exception_movement(
+    spark: SparkSession, data_dir: str, before: Settings = JUNE_CLOSE, after: Settings = JULY_CLOSE
+) -> DataFrame:
+    """Which violations appear, change or clear once the `raw_*` export is applied."""
+    staged, exports = staged_ledgers(spark, data_dir), raw_ledgers(spark, data_dir)
+    return preview.preview_exceptions(staged, exports, before, after)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from sitetally.ledgers import TEXT, LedgerSpec
+from sitetally.ledgers import TEXT, Ledgers, LedgerSpec
 from sitetally.sources.csv_files import read_csv
 from sitetally.sources.files import DataFile, Location
 
@@ -92,3 +92,8 @@ def read_export(spark: SparkSession, export: Export) -> DataFrame:
 def read_ledger(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> DataFrame:
     """Find a dataset in an export folder, check its headers and read it as text."""
     return read_export(spark, find_export(spark, export_dir, spec))
+
+
+def exported_ledgers(spark: SparkSession, export_dir: str) -> Ledgers:
+    """All datasets of an export folder, as text."""
+    return Ledgers(lambda spec: read_ledger(spark, export_dir, spec))

@@ -3,7 +3,7 @@
 import pytest
 
 from sitetally.cli import REPORTS, main
-from tests.builders import write_exports
+from tests.builders import NO_RECORDS, write_exports
 
 
 @pytest.fixture
@@ -34,11 +34,22 @@ def test_validation_with_all_rules_a_log_and_a_csv_result(run, staged, tmp_path)
     assert staged.read("exception_log").count() > 0
 
 
+def test_an_export_is_previewed_and_then_applied(run, staged, tmp_path):
+    exports = write_exports(tmp_path / "in", NO_RECORDS, accruals="AC9,P2,CIV,,,90000000,,\n")
+    june, before = ("--as-of", "2024-06-30"), staged.snapshot()
+    movement = run("preview", exports, staged.root, "risk", *june)
+    assert "|P2|Medium|High|10.00|40.00|20.00|20.00|2|1|worse|" in movement
+    assert staged.snapshot() == before
+    assert "|changed|90000000.00|" in run("refresh-cost", exports, staged.root)
+    assert "|AC9|CIV|90000000.00|unchanged|" in run("upsert", exports, staged.root)
+
+
 def test_faulty_input_gives_a_message_and_a_failing_status(run, staged, tmp_path, caplog):
     run("load", tmp_path / "nowhere", staged.root, status=1)
     assert "project_master.csv" in caplog.text
     exports = write_exports(tmp_path / "in", accruals=",,,,,,,\n")
     assert "REFUSED" in run("load", exports, staged.root, "--strict", status=1)
+    run("sql", staged.root, "SELECT no_such_column FROM vw_po_totals", status=1)
 
 
 def test_the_streamed_invoice_table_feeds_the_next_stream(run, staged, tmp_path):

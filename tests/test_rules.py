@@ -15,6 +15,7 @@ from sitetally.operators.rules.summary import (
     exception_summary,
     failed_rules,
     run_totals,
+    summarize_rule,
 )
 from sitetally.settings import JUNE_CLOSE
 from sitetally.sources.tables import staged_ledgers
@@ -104,6 +105,13 @@ def test_a_future_cutoff_lets_in_invoices_that_are_not_yet_due(boundary):
     assert by_key(report, "invoice_number")["I12"][-2:] == (-15, "0-30 days")
 
 
+def test_a_report_sums_up_to_its_row_of_the_summary(boundary):
+    rule = commercial.accrual_unreversed_open(JUNE_CLOSE)
+    report = rule.violations(boundary, JUNE_CLOSE)
+    row = summarize_rule(report, rule.name, rule.category, rule.exposure, JUNE_CLOSE)
+    assert as_text(row) == ["accrual_unreversed_open ACCRUAL 1 1.00 FAIL 2024-06-30"]
+
+
 def test_any_rows_can_be_a_rule(spark, boundary):
     rows = spark.createDataFrame(
         [("X1", Decimal("1.015")), ("X2", None)], "claim string, at_stake decimal(9,3)"
