@@ -39,7 +39,9 @@ WHITE_SPACE = (
 
 def null_if_missing(cell: Column) -> Column:
     """The cell, or null if the whole of it is a missing-value marker."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    # One literal, which Spark splits while planning, spares a call into the JVM for each marker.
+    markers = F.split(F.lit("\t".join(MISSING_MARKERS)), "\t")
+    return F.when(~F.array_contains(markers, cell), cell)
 
 
 def strip(cell: Column) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from sitetally.ledgers import LINE, Ledgers
 from sitetally.operators.joins import lookup
-from sitetally.sources.scratch import materialize
+from sitetally.sources.scratch import materialize_and_measure
 
-# A vendor with fewer invoices has no habits to speak of, and is compared with all vendors.
+# A vendor with fewer invoices has no habits to speak of, and is given those of the average one.
 _MIN_VENDOR_INVOICES = 8
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
@@ -21,46 +21,44 @@ _MIN_SPREAD = {"log_amount": 0.5, "credit_days": 15.0}
 _QUANTILE_ACCURACY = 200
 
 
-def _habits() -> Column:
-    """The aggregate of the quartiles of a group's invoice sizes and credit periods."""
-    quartiles = [
-        F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias(name)
-        for name in _MIN_SPREAD
-    ]
-    return F.struct(*quartiles).alias("habits")
+def _with_departures(invoices: DataFrame) -> DataFrame:
+    """Add how many robust standard deviations each measure lies above the vendor's median."""
+    habits = {}
+    for name, least in _MIN_SPREAD.items():
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+        spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD
+        habits[f"{name}_median"] = quartiles[1]
+        habits[f"{name}_spread"] = F.greatest(spread, F.lit(least))
+    by_vendor = (
+        invoices.groupBy("vendor_id")
+        .agg(F.count("*").alias("invoices"), *(value.alias(name) for name, value in habits.items()))
+        .where(F.col("invoices") >= _MIN_VENDOR_INVOICES)
+    )
+    vendors, *averages = materialize_and_measure(by_vendor, *map(F.avg, habits))
+    usual = {name: F.coalesce(name, F.lit(average)) for name, average in zip(habits, averages)}
+    return lookup(invoices, vendors, ["vendor_id"], "left", ["invoice_number"]).withColumns(
+        {
+            f"{name}_departure": (F.col(name) - usual[f"{name}_median"]) / usual[f"{name}_spread"]
+            for name in _MIN_SPREAD
+        }
+    )
 
 
 def _in_context(ledgers: Ledgers) -> DataFrame:
-    """Each invoice with the `habits` of its vendor, and its `order` with the contract's terms."""
+    """Each invoice with its departures, and with its `order` and that order's contract terms."""
     invoices = ledgers.invoices.withColumns(
         {
             "log_amount": F.log1p(F.abs("invoice_amount")),
             "credit_days": F.datediff("due_date", "invoice_date").cast("double"),
         }
     )
-    vendors = materialize(
-        invoices.groupBy("vendor_id")
-        .agg(F.count("*").alias("invoices"), _habits())
-        .where(F.col("invoices") >= _MIN_VENDOR_INVOICES)
-    )
     terms = ledgers.contracts.select("contract_id", "payment_terms_days")
     order = F.struct(
         *LINE, "vendor_id", "po_amount", "po_date", "expected_delivery_date", "payment_terms_days"
     )
     orders = lookup(ledgers.orders, terms, ["contract_id"], "left", ["po_number"])
     orders = orders.select("po_number", order.alias("order"))
-
-    overall = invoices.agg(_habits()).scalar()
-    rows = lookup(invoices, vendors, ["vendor_id"], "left", ["invoice_number"])
-    rows = lookup(rows, orders, ["po_number"], "left", ["invoice_number"])
-    return rows.withColumn("habits", F.coalesce("habits", overall))
-
-
-def _departure(name: str) -> Column:
-    """How many robust standard deviations a measure lies above the vendor's median."""
-    low, median, high = (F.col("habits")[name][position] for position in range(3))
-    spread = F.greatest((high - low) / _QUARTILE_SPREAD, F.lit(_MIN_SPREAD[name]))
-    return (F.col(name) - median) / spread
+    return lookup(_with_departures(invoices), orders, ["po_number"], "left", ["invoice_number"])
 
 
 def _graded(value: Column, normal_up_to: float, halfway_at: float) -> Column:
@@ -81,12 +79,12 @@ def _signals() -> dict[str, dict[str, Column]]:
     days_early = F.datediff(order["po_date"], "invoice_date")
     days_after_delivery = F.datediff("invoice_date", order["expected_delivery_date"])
     days_off_terms = F.abs(F.col("credit_days") - order["payment_terms_days"])
-    off_habit = F.when(order["payment_terms_days"].isNull(), F.abs(_departure("credit_days")))
+    off_habit = F.when(order["payment_terms_days"].isNull(), F.abs("credit_days_departure"))
     incomplete = reduce(or_, map(F.isnull, ("invoice_number", "vendor_id", *LINE)))
     return {
         "amount": {
-            "large_for_vendor": _graded(_departure("log_amount"), 2, 3.5),
-            "small_for_vendor": _graded(-_departure("log_amount"), 3, 6),
+            "large_for_vendor": _graded(F.col("log_amount_departure"), 2, 3.5),
+            "small_for_vendor": _graded(-F.col("log_amount_departure"), 3, 6),
             "exceeds_order": _graded(share_of_order, 1, 1.25),
             "no_amount": _flag(amount.isNull(), 0.5),
         },

@@ -16,8 +16,9 @@ Point = Sequence[float]
 
 _FEATURES = ("variance_pct", "need_pct", "overdue_pct")
 _MAX_STEPS = 100
-# Points and centres that are closer than this, in standard deviations, count as the same.
-_TOLERANCE = 1e-9
+# In standard deviations: a centre that moves less is at rest, and closer points are the same.
+_TOLERANCE = 1e-6
+_SAME_POINT = 1e-10
 
 
 def _profiles(project_risk: DataFrame) -> tuple[DataFrame, int]:
@@ -73,7 +74,7 @@ def _settle(profiles: DataFrame, centres: list[Point], segments: int) -> list[Po
         furthest = max(group.furthest for group in found)
         if moved:
             centres = means
-        elif len(means) < segments and furthest.distance > _TOLERANCE:
+        elif len(means) < segments and furthest.distance > _SAME_POINT:
             centres = [*means, furthest.point]
         else:
             break
