@@ -18,6 +18,8 @@ _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]*)?\z"
 _NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
 _ZERO = r"\A[+-]?(?=\.?0)0*+\.?0*+(?:[eE][+-]?[0-9]+)?\z"
+# A cast would write out every zero of a value such as 1e-999999999 before rounding it away.
+_TINY = r"\A[+-]?(?=\.?[0-9])[0-9]{0,999}+(?:\.[0-9]*+)?[eE]-0*+[0-9]{5,}\z"
 
 
 def parse_date(cell: Column) -> Column:
@@ -30,19 +32,12 @@ def parse_date(cell: Column) -> Column:
     )
 
 
-def _exponent(number: Column) -> Column:
-    """The exponent of a number, or null if it has none."""
-    return F.regexp_extract(number, _NUMBER, 3).try_cast("double")
-
-
 def parse_money(cell: Column) -> Column:
     """Read a plain or scientific number, rounded half away from zero to whole paise."""
     text = strip(cell)
-    # A cast would write out every zero of a value such as 1e-999999999 before rounding it away.
-    vanishes = text.rlike(_ZERO) | (_exponent(text) + F.length(text) < -2)
     return (
         F.when(text.rlike(_PLAIN_DECIMAL), text)
-        .when(vanishes, "0")
+        .when(text.rlike(f"{_ZERO}|{_TINY}"), "0")
         .when(text.rlike(_NUMBER), text)
         .try_cast("decimal(18,2)")
     )
@@ -51,9 +46,9 @@ def parse_money(cell: Column) -> Column:
 def parse_integer(cell: Column, integer_type: str = "bigint") -> Column:
     """Read a number that is whole and fits the type: `30.0` and `3e1` are 30, `30.5` is null."""
     text = strip(cell)
-    before_point, after_point = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2))
-    significant = F.rtrim(F.concat(before_point, after_point), F.lit("0"))
-    point = F.length(before_point) + F.coalesce(_exponent(text), F.lit(0))
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
+    significant = F.regexp_extract(F.concat(whole, fraction), r"\A[0-9]*[1-9]", 0)
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     return (
         F.when(text.rlike(_PLAIN_INTEGER), text)
         .when(text.rlike(_ZERO), "0")

@@ -22,7 +22,8 @@ def _tighten(links: DataFrame) -> DataFrame:
     """
     parents = links.groupBy("high").agg(F.min("low").alias("parent"))
     ends = lookup(links, parents, ["high"], spread_by=["low"])
-    ends = lookup(ends, parents.toDF("low", "low_parent"), ["low"], "left", spread_by=["high"])
+    low_parents = parents.toDF("low", "low_parent")
+    ends = lookup(ends, low_parents, ["low"], "left", spread_by=["high"], sample_from=links)
 
     leads_to_parent = F.col("low") == F.col("parent")
     one_end = F.when(leads_to_parent, F.col("high")).otherwise(F.col("parent"))

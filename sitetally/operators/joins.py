@@ -70,6 +70,7 @@ def lookup(
     how: str = "inner",
     spread_by: Sequence[str] = (),
     nulls_match: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to one dimension row each, without sending a hot key to a single task.
 
@@ -82,8 +83,10 @@ def lookup(
         spread_by: Fact columns that vary within a key. Identical rows are still spread, by their
             input partition. The salt is never random, so a retried task repeats its output.
         nulls_match: Whether a null key equals another.
+        sample_from: The facts before earlier joins, so that sampling need not run those joins.
     """
-    hot = [] if fits_broadcast(dimension) else hot_key_hashes(facts, keys)
+    sampled = facts if sample_from is None else sample_from
+    hot = [] if fits_broadcast(dimension) else hot_key_hashes(sampled, keys)
     if not hot:
         return _join(facts, dimension, keys, how, nulls_match)
 

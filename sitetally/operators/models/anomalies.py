@@ -58,7 +58,8 @@ def _in_context(ledgers: Ledgers) -> DataFrame:
     )
     orders = lookup(ledgers.orders, terms, ["contract_id"], "left", ["po_number"])
     orders = orders.select("po_number", order.alias("order"))
-    return lookup(_with_departures(invoices), orders, ["po_number"], "left", ["invoice_number"])
+    compared = _with_departures(invoices)
+    return lookup(compared, orders, ["po_number"], "left", ["invoice_number"], sample_from=invoices)
 
 
 def _graded(value: Column, normal_up_to: float, halfway_at: float) -> Column:
@@ -115,12 +116,13 @@ def invoice_anomaly_scores(ledgers: Ledgers) -> DataFrame:
     aspects = _signals()
     signals = {name: value for group in aspects.values() for name, value in group.items()}
     scores = {f"{aspect}_score": F.greatest(*group) for aspect, group in aspects.items()}
-    strongest = F.greatest(
-        *(F.struct(F.col(name).alias("strength"), F.lit(name).alias("name")) for name in signals)
-    )
+    strongest = F.col("strongest")
+    reason = F.coalesce(*(F.when(F.col(name) == strongest, name) for name in signals))
     return (
         _in_context(ledgers)
         .withColumns(signals)
+        .withColumns(scores)
+        .withColumn("strongest", F.greatest(*scores))
         .select(
             "invoice_number",
             "po_number",
@@ -128,8 +130,8 @@ def invoice_anomaly_scores(ledgers: Ledgers) -> DataFrame:
             "vendor_id",
             "invoice_amount",
             "invoice_date",
-            *(score.alias(name) for name, score in scores.items()),
-            (1 - reduce(mul, (1 - score for score in scores.values()))).alias("anomaly_score"),
-            F.when(strongest["strength"] > 0, strongest["name"]).alias("main_reason"),
+            *scores,
+            (1 - reduce(mul, (1 - F.col(name) for name in scores))).alias("anomaly_score"),
+            F.when(strongest > 0, reason).alias("main_reason"),
         )
     )

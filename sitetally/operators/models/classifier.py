@@ -85,9 +85,10 @@ def with_probability(
     )
 
     def with_records(frame: DataFrame) -> DataFrame:
+        joined = frame
         for record in records:
-            frame = lookup(frame, record, record.columns[:1], "left", spread_by=measures)
-        return frame
+            joined = lookup(joined, record, record.columns[:1], "left", measures, sample_from=frame)
+        return joined
 
     centred = [F.col(measure) - (mean or 0.0) for measure, mean in zip(measures, means)]
     odds = [F.col(record.columns[1])[F.col("_fold")] for record in records]

@@ -36,7 +36,10 @@ def score_line_overrun(ledgers: Ledgers) -> Scoring:
             (F.col("forecast_cost") > F.col("revised_budget")).alias("overruns"),
         )
     )
-    lines = lookup(lines, ledgers.projects, ["project_id"], spread_by=["cost_code"])
+    projects = ledgers.projects.select(
+        "project_id", "project_type", "status", "planned_end_date", "revised_end_date"
+    )
+    lines = materialize(lookup(lines, projects, ["project_id"], spread_by=["cost_code"]))
     completed = F.col("status").eqNullSafe("Completed")
     history, others = lines.where(completed), lines.where(~completed)
     label, probability = "overruns", "overrun_probability"

@@ -68,7 +68,7 @@ def _records(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(pieces["value"], "\n").alias("value"))
     )
     records = counted.where(~is_piece).select("value").union(rejoined.select("value"))
-    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value <> ''")
+    return records.selectExpr("trim(TRAILING '\r' FROM value) AS value").where("value <> ''")
 
 
 def _read_large(spark: SparkSession, files: Sequence[DataFile], schema: StructType) -> DataFrame:
