@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from sitetally.ledgers import ALL_LEDGERS, Ledgers
@@ -11,6 +13,9 @@ from sitetally.plans.controls import control_total
 from sitetally.settings import Settings
 from sitetally.sources.warehouse import Snapshot, Warehouse
 
+# The names belong to the session, which notes here whose tables, of which commit, they lead to.
+_PUBLISHED = "spark.sitetally.published"
+
 # Each view with the amount that its control total adds up.
 VIEW_CONTROLS = {
     "vw_contract_totals": "total_revised_contract",
@@ -49,15 +54,15 @@ class Catalog:
     """Publishes a warehouse's tables and the views over them, and keeps them current.
 
     A commit through the same `Warehouse` object shows at once. One made elsewhere shows from the
-    next call of any method.
+    next call of any method, which also takes the names back from any other catalog of the session.
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
         self._warehouse = warehouse
         self._settings = settings
-        self._version: int | None = None
+        self._id = uuid.uuid4().hex
         self.refresh()
-        warehouse.on_commit(self._publish)
+        warehouse.on_commit(self._follow)
 
     def refresh(self) -> None:
         """Point the names at the warehouse's current tables."""
@@ -81,10 +86,15 @@ class Catalog:
             for name, amount in VIEW_CONTROLS.items()
         )
 
+    def _follow(self, snapshot: Snapshot) -> None:
+        if self._warehouse.spark.conf.get(_PUBLISHED, "").startswith(self._id):
+            self._publish(snapshot)
+
     def _publish(self, snapshot: Snapshot) -> None:
-        if snapshot.version == self._version:
+        notes, state = self._warehouse.spark.conf, f"{self._id}:{snapshot.version}"
+        if notes.get(_PUBLISHED, "") == state:
             return
         register_views(snapshot.ledgers(), self._settings)
         for name in snapshot.tables.keys() - {spec.table for spec in ALL_LEDGERS}:
             snapshot.read(name).createOrReplaceTempView(name)
-        self._version = snapshot.version
+        notes.set(_PUBLISHED, state)

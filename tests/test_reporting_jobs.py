@@ -78,3 +78,9 @@ def test_views_show_the_new_rows_after_a_reload(spark, staged, tmp_path):
     elsewhere = Warehouse(spark, str(staged.root))
     write_staging(elsewhere, write_exports(tmp_path / "b", accruals="A,P1,CIV,,,8,,\n"), ACCRUALS)
     assert catalog.sql(accrued).first()[0] == 8
+
+
+def test_two_catalogs_of_one_session_each_answer_for_themselves(staged):
+    june, july = Catalog(staged, JUNE_CLOSE), Catalog(staged, JULY_CLOSE)
+    oldest = "SELECT max(days_overdue) FROM vw_invoice_aging"
+    assert [catalog.sql(oldest).first()[0] for catalog in (june, july)] == [91, 122]
