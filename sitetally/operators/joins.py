@@ -45,7 +45,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill half a shuffle partition or more, by a sample."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=_SAMPLE_FRACTION, seed=0)
     largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS + 1)
     counts = dict(largest.collect())
     sampled = counts.pop(None, 0)

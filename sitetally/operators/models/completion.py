@@ -1,9 +1,8 @@
 """What a running project will have cost when it is finished.
 
 The cost model's forecast stops at what is committed, by orders and accruals. Completed projects
-show how much more tends to follow: their cost curves are replayed, and at each stage of spending
-the cost that was still to come is fitted against the backlog, the value under contract but not yet
-committed. Both are measured as shares of the budget.
+show where that tends to lead: their cost curves are replayed, and at each stage of spending their
+final cost is fitted against what was committed and contracted by then, all as shares of the budget.
 """
 
 from __future__ import annotations
@@ -23,10 +22,10 @@ from sitetally.sources.scratch import materialize
 
 # A stage is a tenth of the budget invoiced. The last one takes everything beyond the budget.
 _STAGES = 10
-# Each stage is also fitted on its neighbours, which steadies the thinly covered ones.
-_NEIGHBOURS = 1
-# The stage before a project's first record, which is no other's neighbour.
-_UNSTARTED = -_STAGES
+# The stage before a project's first record.
+_UNSTARTED = -1
+# Added to the variance of each predictor, so that a fit exists even if they are constant or equal.
+_RIDGE = 1e-3
 _MIN_PRECEDENTS = 5
 _RANGE_QUANTILES = [0.1, 0.5, 0.9]
 _CURVES = ("contracted", "committed", "invoiced")
@@ -47,8 +46,9 @@ def _stage() -> Column:
     return F.when(F.col("revised_budget") > 0, stage)
 
 
-def _expected() -> Column:
-    return F.col("intercept") + F.col("slope") * F.col("backlog")
+def _expected(committed: Column, contracted: Column) -> Column:
+    """The fitted final cost, but for a constant that the quantiles of the errors supply."""
+    return F.col("per_committed") * committed + F.col("per_contracted") * contracted
 
 
 def _cost_curves(ledgers: Ledgers, as_of: date) -> DataFrame:
@@ -79,41 +79,35 @@ def _cost_curves(ledgers: Ledgers, as_of: date) -> DataFrame:
         {
             "completed": F.col("status").rlike(r"(?i)^\s*completed\s*$").eqNullSafe(True),
             "stage": _stage(),
-            "backlog": _share(F.col("contracted") - F.col("committed")),
+            "committed_share": _share(F.col("committed")),
+            "contracted_share": _share(F.col("contracted")),
+            "final_share": _share(F.col("forecast_cost")),
         }
     )
 
 
 def _fit_stages(curves: DataFrame) -> DataFrame:
-    """Per stage, the line from backlog to cost still to come, and quantiles of its errors.
+    """Per stage, the least-squares weights of the two predictors, and quantiles of the errors.
 
-    There are under twenty stages at any size of the ledgers, so these figures can be broadcast.
+    There are a dozen stages at any size of the ledgers, so these figures can be broadcast.
     """
-    nearby = F.explode(F.sequence(F.col("stage") - _NEIGHBOURS, F.col("stage") + _NEIGHBOURS))
-    to_come = _share(F.col("forecast_cost") - F.col("committed"))
-    position = F.struct("backlog", to_come.alias("to_come"))
-    # One precedent per project and stage: the month that came closest, the latest of equals.
-    closeness = F.struct(-F.abs(F.col("fitted_stage") - F.col("stage")), "month")
-    precedents = (
-        curves.where("completed")
-        .withColumn("fitted_stage", nearby)
-        .groupBy("project_id", "fitted_stage")
-        .agg(F.max_by(position, closeness).alias("position"))
-        .select(F.col("fitted_stage").alias("stage"), "position.*")
-    )
-    slope = F.coalesce(F.regr_slope("to_come", "backlog"), F.lit(0.0))
-    lines = (
+    # A running project is met at any month of a stage, so every month counts but the very last.
+    precedents = curves.where(F.col("completed") & ~F.col("latest"))
+    x, y, final = F.col("committed_share"), F.col("contracted_share"), F.col("final_share")
+    xx, yy, xy = F.var_pop(x) + _RIDGE, F.var_pop(y) + _RIDGE, F.covar_pop(x, y)
+    x_final, y_final = F.covar_pop(x, final), F.covar_pop(y, final)
+    weights = (
         precedents.groupBy("stage")
         .agg(
-            F.count("*").alias("precedents"),
-            slope.alias("slope"),
-            (F.avg("to_come") - slope * F.avg("backlog")).alias("intercept"),
+            F.count_distinct("project_id").alias("precedents"),
+            ((yy * x_final - xy * y_final) / (xx * yy - xy * xy)).alias("per_committed"),
+            ((xx * y_final - xy * x_final) / (xx * yy - xy * xy)).alias("per_contracted"),
         )
         .where(F.col("precedents") >= _MIN_PRECEDENTS)
     )
-    errors = F.percentile_approx(F.col("to_come") - _expected(), _RANGE_QUANTILES)
-    fitted = precedents.join(F.broadcast(lines), "stage")
-    return fitted.groupBy(lines.columns).agg(errors.alias("errors"))
+    errors = F.percentile_approx(final - _expected(x, y), _RANGE_QUANTILES)
+    fitted = precedents.join(F.broadcast(weights), "stage")
+    return fitted.groupBy(weights.columns).agg(errors.alias("errors"))
 
 
 def cost_at_completion(ledgers: Ledgers, settings: Settings) -> DataFrame:
@@ -127,8 +121,8 @@ def cost_at_completion(ledgers: Ledgers, settings: Settings) -> DataFrame:
     running = curves.where(F.col("latest") & ~F.col("completed"))
 
     def estimate(quantile: int, fallback: Column) -> Column:
-        to_come = (_expected() + F.col("errors")[quantile]) * F.col("revised_budget")
-        learnt = (F.col("committed") + to_come).cast(TOTAL)
+        expected = _expected(F.col("committed"), F.col("contracted"))
+        learnt = (expected + F.col("errors")[quantile] * F.col("revised_budget")).cast(TOTAL)
         return F.greatest(F.coalesce(learnt, fallback), "invoiced")
 
     likely = estimate(1, F.col("forecast_cost"))

@@ -168,9 +168,8 @@ def test_final_costs_are_ordered_and_cover_what_is_invoiced(spark, any_dir):
         assert row.final_cost_low_cr <= row.final_cost_cr <= row.final_cost_high_cr
 
 
-def test_final_costs_of_projects_wound_back_to_midway_beat_budget_and_ledger(spark, data_root):
-    books = staged_ledgers(spark, str(data_root / "sf0.1"))
-    held_out = books.projects.where("status = 'Completed'").sample(0.3, seed=0)
+def forecast_from_midway(spark, books, held_out):
+    """The forecasts of some completed projects, had they only reached their median invoice date."""
     midway = F.date_from_unix_date(F.median(F.unix_date("invoice_date")).cast("int"))
     cutoffs = books.invoices.join(held_out, "project_id").groupBy("project_id").agg(midway)
     cutoffs = spark.createDataFrame(cutoffs.collect(), "project_id string, cutoff date")
@@ -188,14 +187,21 @@ def test_final_costs_of_projects_wound_back_to_midway_beat_budget_and_ledger(spa
         ACCRUALS: until_cutoff(ACCRUALS, "accrual_month"),
     }
     forecasts = cost_at_completion(with_frames(books, wound_back), JUNE_CLOSE)
-    rows = forecasts.where("status = 'Wound back' AND revised_budget_cr > 0").collect()
+    return forecasts.where("status = 'Wound back' AND revised_budget_cr > 0").collect()
+
+
+def test_final_costs_of_projects_wound_back_to_midway_beat_budget_and_ledger(spark, data_root):
+    books = staged_ledgers(spark, str(data_root / "sf0.1"))
+    completed = books.projects.where("status = 'Completed'")
+    folds = [completed.where(f"pmod(hash(project_id), 2) = {fold}") for fold in range(2)]
+    rows = [row for held_out in folds for row in forecast_from_midway(spark, books, held_out)]
     final = {row[0]: row.forecast_cost_cr for row in forecast_summary(books, JUNE_CLOSE).collect()}
 
     def error(column):
         return np.mean([abs(row[column] - final[row[0]]) / row.revised_budget_cr for row in rows])
 
     covered = [row.final_cost_low_cr <= final[row[0]] <= row.final_cost_high_cr for row in rows]
-    assert len(rows) > 150
+    assert len(rows) > 500
     best_baseline = min(error("revised_budget_cr"), error("forecast_cost_cr"))
     assert error("final_cost_cr") < best_baseline * 4 / 5
     assert 0.7 < np.mean(covered) < 0.9
