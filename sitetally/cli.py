@@ -29,11 +29,12 @@ from sitetally.plans.load import load_ledgers, profile_exports, strict_load
 from sitetally.plans.preview import preview_exceptions, preview_risk
 from sitetally.plans.update import incremental_load, merge_invoices
 from sitetally.plans.validate import log_exceptions, validate
-from sitetally.session import session_builder
+from sitetally.session import session_builder, size_shuffles
 from sitetally.settings import Settings
 from sitetally.sources.csv_files import write_csv
 from sitetally.sources.exports import HeaderError, exported_ledgers
-from sitetally.sources.tables import staged_ledgers
+from sitetally.sources.files import Location
+from sitetally.sources.tables import staged_bytes, staged_ledgers
 from sitetally.sources.warehouse import MissingTable, Warehouse
 from sitetally.streaming.alerts import EarlyInvoiceAlerts, OverInvoicedAlerts
 from sitetally.streaming.feeds import export_feed, table_feed
@@ -53,6 +54,7 @@ REPORTS = {
 PREVIEWS = {"risk": preview_risk, "exceptions": preview_exceptions}
 STREAMS = ("load", "dedup", "totals", "monthly-spend", "over-invoiced", "before-order")
 THRESHOLDS = [setting.name for setting in fields(Settings) if isinstance(setting.default, Decimal)]
+_PRINTED_WIDTH = 200
 
 
 class CommandError(Exception):
@@ -128,6 +130,13 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return Catalog(Warehouse(spark, options.warehouse), _settings(options)).sql(options.query)
 
 
+def _tables(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the Parquet folders that each stored table currently consists of."""
+    current = Warehouse(spark, options.warehouse).snapshot()
+    rows = [(name, part) for name in sorted(current.tables) for part in current.folders(name)]
+    return spark.createDataFrame(rows, "table string, folder string")
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compute one view, rule, report, audit listing or model from the staged ledgers."""
     query = REPORTS[options.name]
@@ -209,6 +218,7 @@ def _parser() -> ArgumentParser:
     check.add_argument("--log", action="store_true", help="store every violation too")
     add("dashboards", _dashboards, warehouse, dated)
     add("sql", _sql, warehouse, dated).add_argument("query")
+    add("tables", _tables, warehouse)
     report = add("report", _report, warehouse, dated)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
     stream = add("stream", _stream)
@@ -221,13 +231,23 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _session(options: Namespace) -> SparkSession:
+    """The session, with its shuffles sized for the exports and the ledgers of a batch command."""
+    spark = session_builder().getOrCreate()
+    exported = Location(spark, options.exports).size() if "exports" in options else 0
+    staged = staged_bytes(spark, options.warehouse) if "warehouse" in options else 0
+    if exported or staged:
+        size_shuffles(spark, exported + staged)
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Failed rules are findings and leave it 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sitetally").setLevel(logging.INFO)
     try:
-        result = options.command(session_builder().getOrCreate(), options)
+        result = options.command(_session(options), options)
     except (CommandError, FileNotFoundError, HeaderError, MissingTable) as error:
         log.error("%s", error)
         return 1
@@ -237,5 +257,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.csv:
         write_csv(result, options.csv)
     else:
-        result.show(options.show, truncate=40)
+        result.show(options.show, truncate=_PRINTED_WIDTH)
     return 0

@@ -1,7 +1,7 @@
 """Applying a later export to a staged ledger.
 
-The merged ledger is the export plus the staged rows that it does not restate. Only the export's
-identities are joined, so a small export is applied without shuffling the ledger.
+The merged ledger is the export plus the staged rows that it does not restate. No full outer join
+is used, so Spark can broadcast a small export and apply it without shuffling the ledger.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def kept_rows(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFra
     return _match(staged, export, spec, "left_anti")
 
 
-def restated_rows(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
+def replaced_rows(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
     """The staged rows that the export replaces."""
     return _match(staged, export, spec, "left_semi")
 
@@ -50,17 +50,21 @@ def merge(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
     return kept_rows(staged, export, spec).unionByName(export)
 
 
-def with_action(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """The rows of a keyed export with their `action`: `inserted`, `updated` or `unchanged`."""
-    row = F.struct(*spec.columns)
-    earlier = restated_rows(staged, export, spec).select(*spec.key, row.alias("earlier"))
-    action = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") == row, "unchanged")
-        .otherwise("updated")
+def restate(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Each staged row after the export, with its `action`: `kept`, `unchanged` or `updated`."""
+    row, later = F.struct(*spec.columns), F.col("later")
+    action = F.when(later.isNull(), "kept").when(later == row, "unchanged").otherwise("updated")
+    return (
+        staged.join(export.select(*spec.key, row.alias("later")), list(spec.key), "left")
+        .select(F.coalesce(later, row).alias("row"), action.alias("action"))
+        .select("row.*", "action")
     )
-    compared = export.join(earlier, list(spec.key), "left")
-    return compared.select(*spec.columns, action.alias("action"))
+
+
+def inserted_rows(restated: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """The rows of the export that `restate` found no key for, with the `action` `inserted`."""
+    matched = restated.where(F.col("action") != "kept")
+    return export.join(matched, list(spec.key), "left_anti").withColumn("action", F.lit("inserted"))
 
 
 def after_export(staged: Ledgers, exports: Ledgers, specs: Sequence[LedgerSpec]) -> Ledgers:

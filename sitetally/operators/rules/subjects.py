@@ -16,18 +16,22 @@ from sitetally.settings import Settings
 
 
 def budget_lines(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Every budget line."""
     return ledgers.budget
 
 
 def contracts(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Every contract, of any status."""
     return ledgers.contracts
 
 
 def invoices(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Every invoice record, repeats included."""
     return ledgers.invoices
 
 
 def accruals(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Every accrual."""
     return ledgers.accruals
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import ALL_LEDGERS, COST_LEDGERS, INVOICES, LINE, Ledgers, LedgerSpec
-from sitetally.operators.cleansing.merging import restated_rows
+from sitetally.operators.cleansing.merging import replaced_rows
 from sitetally.operators.joins import fits_broadcast, stack
 from sitetally.operators.views import cost, totals
 from sitetally.plans.update import Update, prepare_updates, updated_tables
@@ -35,7 +35,7 @@ def _affected_lines(updates: Sequence[Update], orders: DataFrame) -> DataFrame:
     """The lines that records have entered or left, and those of the orders that invoices have."""
     touched = []
     for update in updates:
-        moved = update.export.union(restated_rows(update.before, update.export, update.spec))
+        moved = update.export.union(replaced_rows(update.before, update.export, update.spec))
         if update.spec is INVOICES:
             moved = materialize(moved.select(*LINE, "po_number").distinct())
             numbers = moved.select("po_number").distinct()

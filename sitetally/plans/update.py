@@ -7,13 +7,13 @@ can simply be run again after a stop.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import INVOICES, KEYED_LEDGERS, LedgerSpec
-from sitetally.operators.cleansing.merging import kept_rows, with_action
+from sitetally.operators.cleansing.merging import inserted_rows, kept_rows, restate
 from sitetally.operators.joins import stack
 from sitetally.plans.load import cleanse, write_cleansed
 from sitetally.session import concurrently
@@ -30,14 +30,14 @@ class Update:
     Attributes:
         before: The ledger as it was.
         export: The accepted rows of the export.
-        kept: The rows of the ledger that the export does not restate.
+        after: The ledger as it will be, and if it has a key, with each row's `action`.
         tables: What to commit.
     """
 
     spec: LedgerSpec
     before: DataFrame
     export: DataFrame
-    kept: DataFrame
+    after: DataFrame
     tables: dict[str, Table]
 
 
@@ -45,9 +45,15 @@ def _prepare_update(start: Snapshot, export: Export) -> Update:
     warehouse, spec = start.warehouse, export.spec
     tables = write_cleansed(warehouse, cleanse(warehouse.spark, export)).tables
     before, accepted = start.ledger_or_empty(spec), warehouse.open(tables[spec.table])
-    kept = warehouse.write(spec.table, kept_rows(before, accepted, spec), label="kept")
-    merged = tables[spec.table].added_to(kept)
-    return Update(spec, before, accepted, warehouse.open(kept), tables | {spec.table: merged})
+    if spec.key:
+        known = warehouse.write(spec.table, restate(before, accepted, spec), "known")
+        new = inserted_rows(warehouse.open(known), accepted, spec)
+        after = warehouse.write(spec.table, new, "inserted").added_to(known)
+    else:
+        kept = warehouse.write(spec.table, kept_rows(before, accepted, spec), "kept")
+        after = tables[spec.table].added_to(kept)
+    ledger = replace(after, schema=spec.schema.jsonValue())
+    return Update(spec, before, accepted, warehouse.open(after), tables | {spec.table: ledger})
 
 
 def prepare_updates(start: Snapshot, export_dir: str, specs: Sequence[LedgerSpec]) -> list[Update]:
@@ -81,17 +87,10 @@ def incremental_load(warehouse: Warehouse, export_dir: str) -> DataFrame:
     """
     start = warehouse.snapshot()
     updates = prepare_updates(start, export_dir, KEYED_LEDGERS)
-    changes = stack(
-        _log_entries(with_action(update.before, update.export, update.spec), update.spec)
-        for update in updates
-    )
-    logged = warehouse.write(CHANGE_LOG_TABLE, changes)
-    start.commit(updated_tables(updates) | {CHANGE_LOG_TABLE: logged})
-    untouched = [
-        _log_entries(update.kept.withColumn("action", F.lit("kept")), update.spec)
-        for update in updates
-    ]
-    return stack([warehouse.open(logged), *untouched])
+    entries = stack(_log_entries(update.after, update.spec) for update in updates)
+    changes = warehouse.write(CHANGE_LOG_TABLE, entries.where(F.col("action") != "kept"))
+    start.commit(updated_tables(updates) | {CHANGE_LOG_TABLE: changes})
+    return entries
 
 
 def merge_invoices(warehouse: Warehouse, export_dir: str) -> DataFrame:

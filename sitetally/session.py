@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 256 * 2**20
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that the jobs run fastest with. No result depends on them."""
@@ -26,6 +29,16 @@ def session_builder() -> SparkSession.Builder:
     )
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for so much input, unless the session names a number.
+
+    Adaptive execution merges partitions that turn out small, but does not add to too few.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        needed = input_bytes // _INPUT_BYTES_PER_PARTITION
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -49,6 +49,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file or anywhere under this folder; 0 if there is none."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make_temporary_folder(self, prefix: str) -> Location:
         """Make a new folder inside this one. It is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

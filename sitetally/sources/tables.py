@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.ledgers import ALL_LEDGERS, Ledgers, LedgerSpec
 from sitetally.sources.exports import text_schema
-from sitetally.sources.files import literal_path
+from sitetally.sources.files import Location, literal_path
 from sitetally.sources.scratch import scratch_folder
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -27,6 +27,13 @@ def staged_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
     return _staging(spark, data_dir).ledgers()
 
 
+def staged_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The stored size of those `stg_*` tables that a folder has."""
+    current = _staging(spark, data_dir)
+    present = [spec.table for spec in ALL_LEDGERS if spec.table in current.tables]
+    return sum(Location(spark, part).size() for name in present for part in current.folders(name))
+
+
 def staged_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> Warehouse:

@@ -61,6 +61,10 @@ class Snapshot:
             raise MissingTable(f"No table {name} in {self.warehouse.root}")
         return self.warehouse.open(self.tables[name])
 
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders of a table, for tools that read them directly."""
+        return list(self.warehouse.locate(self.tables[name]).parts.values())
+
     def ledgers(self) -> Ledgers:
         return Ledgers(lambda spec: self.read(spec.table))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sitetally.session import session_settings
+from sitetally.session import SHUFFLE_PARTITIONS, session_settings
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
 RESULT = "result"
@@ -59,7 +59,7 @@ class StreamJob(ABC):
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         with session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 

@@ -3,6 +3,7 @@
 import pytest
 
 from sitetally.cli import REPORTS, main
+from sitetally.session import SHUFFLE_PARTITIONS, size_shuffles
 from tests.builders import NO_RECORDS, write_exports
 
 
@@ -32,6 +33,16 @@ def test_validation_with_all_rules_a_log_and_a_csv_result(run, staged, tmp_path)
     (exported,) = (tmp_path / "summary").glob("*.csv")
     assert len(exported.read_text().splitlines()) == 15
     assert staged.read("exception_log").count() > 0
+    assert f"|exceptions_summary|{staged.root}/exceptions_summary/" in run("tables", staged.root)
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_session_says_otherwise(spark, configure):
+    configure(SHUFFLE_PARTITIONS, "5")
+    size_shuffles(spark, 2**40)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5"
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    size_shuffles(spark, 2**40)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "4096"
 
 
 def test_an_export_is_previewed_and_then_applied(run, staged, tmp_path):
