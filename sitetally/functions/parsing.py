@@ -1,7 +1,7 @@
 """Reading dates and numbers from text. What cannot be read becomes null, never an error.
 
 Spark's casts accept more than an export should contain, such as a bare number for a date, so
-each cell has to match a pattern before it is cast.
+each cell has to match a pattern before it is cast. The plainest pattern is always tried first.
 """
 
 from __future__ import annotations
@@ -9,50 +9,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitetally.functions.text import strip
 
-_YEAR_FIRST = r"(?s)\A(?!0000)[0-9]{4}-[0-9]{2}(?:-[0-9]{2}(?:[ T].*)?)?\z"
-_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+def _padded(pattern: str) -> str:
+    """Match a whole cell, but for any white space around it."""
+    return rf"(?s)\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+
+
+_PLAIN_DATE = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
+_YEAR_FIRST = _padded(r"(?!0000)([0-9]{4}-[0-9]{2})(?:(-[0-9]{2})(?:[ T].*+)?)?")
+_MONTH_FIRST = _padded(r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})")
 
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
-_PLAIN_DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]*)?\z"
-_NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
-_ZERO = r"\A[+-]?(?=\.?0)0*+\.?0*+(?:[eE][+-]?[0-9]+)?\z"
+_PLAIN_DECIMAL = r"\A[+-]?[0-9]++\.?[0-9]*\z"
+# The groups are the number, its digits before the point and its exponent.
+_NUMBER = _padded(r"([+-]?(?=\.?[0-9])([0-9]*+)\.?[0-9]*+(?:[eE]([+-]?[0-9]+))?)")
+_ZERO = _padded(r"[+-]?(?=\.?0)0*+\.?0*+(?:[eE][+-]?[0-9]+)?")
 # A cast would write out every zero of a value such as 1e-999999999 before rounding it away.
-_TINY = r"\A[+-]?(?=\.?[0-9])[0-9]{0,999}+(?:\.[0-9]*+)?[eE]-0*+[0-9]{5,}\z"
+_TINY = _padded(r"[+-]?(?=\.?[0-9])[0-9]{0,999}+(?:\.[0-9]*+)?[eE]-0*+[0-9]{5,}")
 
 
 def parse_date(cell: Column) -> Column:
     """Read `2024-03-05` with any time after it, `2024-03`, or `3/5/2024` with the month first."""
-    text = strip(cell)
     return (
-        F.when(text.rlike(_YEAR_FIRST), text.substr(1, 10))
-        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
+        F.when(cell.rlike(_PLAIN_DATE), cell)
+        .when(cell.rlike(_YEAR_FIRST), F.regexp_replace(cell, _YEAR_FIRST, "$1$2"))
+        .when(cell.rlike(_MONTH_FIRST), F.regexp_replace(cell, _MONTH_FIRST, "$3-$1-$2"))
         .try_cast("date")
     )
 
 
 def parse_money(cell: Column) -> Column:
     """Read a plain or scientific number, rounded half away from zero to whole paise."""
-    text = strip(cell)
     return (
-        F.when(text.rlike(_PLAIN_DECIMAL), text)
-        .when(text.rlike(f"{_ZERO}|{_TINY}"), "0")
-        .when(text.rlike(_NUMBER), text)
+        F.when(cell.rlike(_PLAIN_DECIMAL), cell)
+        .when(cell.rlike(f"{_ZERO}|{_TINY}"), "0")
+        .when(cell.rlike(_NUMBER), F.regexp_extract(cell, _NUMBER, 1))
         .try_cast("decimal(18,2)")
     )
 
 
 def parse_integer(cell: Column, integer_type: str = "bigint") -> Column:
     """Read a number that is whole and fits the type: `30.0` and `3e1` are 30, `30.5` is null."""
-    text = strip(cell)
-    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    significant = F.regexp_extract(F.concat(whole, fraction), r"\A[0-9]*[1-9]", 0)
+    number, whole, exponent = (F.regexp_extract(cell, _NUMBER, group) for group in (1, 2, 3))
+    # It is whole if the exponent leaves the point behind the last digit that is not 0.
+    significant = F.replace(F.regexp_extract(cell, "[0-9.]*[1-9]", 0), F.lit("."))
     point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(text.rlike(_ZERO), "0")
-        .when(text.rlike(_NUMBER) & (F.length(significant) <= point), text)
+        F.when(cell.rlike(_PLAIN_INTEGER), cell)
+        .when(cell.rlike(_ZERO), "0")
+        .when(cell.rlike(_NUMBER) & (F.length(significant) <= point), number)
         .try_cast("decimal(19,0)")
         .try_cast(integer_type)
     )

@@ -46,7 +46,8 @@ def null_if_missing(cell: Column) -> Column:
 
 def strip(cell: Column) -> Column:
     """The cell without leading and trailing white space."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most cells plainly have nothing to trim.
+    return F.when(cell.rlike(r"\A[!-~]*+\z"), cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def invoice_number_key(number: Column | str) -> Column:

@@ -14,6 +14,10 @@ from sitetally.sources.exports import require_columns, text_schema
 KEY_SUFFIXES = ("_id", "_number", "_code")
 
 
+def _texts(export: DataFrame) -> list[str]:
+    return [column.name for column in export.schema if column.dataType == TEXT]
+
+
 def _dates(spec: LedgerSpec) -> dict[str, Column]:
     return {name: parse_date(F.col(name)) for name, kind in spec.columns.items() if kind == DATE}
 
@@ -30,12 +34,12 @@ def _numbers(spec: LedgerSpec) -> dict[str, Column]:
 
 def normalize_nulls(export: DataFrame) -> DataFrame:
     """Turn empty cells and markers such as `N/A` into nulls."""
-    return export.withColumns({name: null_if_missing(F.col(name)) for name in export.columns})
+    return export.withColumns({name: null_if_missing(F.col(name)) for name in _texts(export)})
 
 
 def trim_keys(export: DataFrame) -> DataFrame:
     """Strip white space around identifiers. Names, statuses and free text keep theirs."""
-    keys = [name for name in export.columns if name.endswith(KEY_SUFFIXES)]
+    keys = [name for name in _texts(export) if name.endswith(KEY_SUFFIXES)]
     return export.withColumns({name: strip(F.col(name)) for name in keys})
 
 
@@ -52,8 +56,9 @@ def coerce_numbers(export: DataFrame, spec: LedgerSpec) -> DataFrame:
 def conform_schema(export: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Check an export's columns and cleanse it to the order and types of its staging table."""
     require_columns(export.columns, spec)
-    text = trim_keys(normalize_nulls(export.to(text_schema(spec.columns))))
-    return coerce_numbers(coerce_dates(text, spec), spec)
+    # Parsing ignores padding and nulls every marker, so only the text columns need those steps.
+    typed = coerce_numbers(coerce_dates(export.to(text_schema(spec.columns)), spec), spec)
+    return trim_keys(normalize_nulls(typed))
 
 
 def invalid_records(export: DataFrame, spec: LedgerSpec) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.parsing import parse_date, parse_integer, parse_money
 from sitetally.functions.text import (
+    MISSING_MARKERS,
     WHITE_SPACE,
     invoice_number_key,
     null_if_missing,
@@ -124,6 +125,14 @@ def test_every_short_string_is_read_like_an_exact_decimal(apply):
     assert apply(parse_integer, cells) == integers
 
 
+def test_parsers_skip_all_white_space_and_read_no_marker(apply):
+    readable = {parse_date: ("2024-03-05", MARCH_5), parse_money: ("1", 1), parse_integer: ("1", 1)}
+    for parse, (text, value) in readable.items():
+        expected = {WHITE_SPACE + text + WHITE_SPACE: value, f"\x1f{text}": None}
+        expected |= dict.fromkeys(MISSING_MARKERS)
+        assert apply(parse, expected) == expected
+
+
 def test_conforming_binds_by_name_and_trims_only_identifiers(spark):
     cells = dict.fromkeys(reversed(INVOICES.columns), "N/A")
     cells |= {"cost_code": " 001\t", "po_number": " NA", "vendor_id": "7.0"}

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from sitetally.cli import REPORTS
+from sitetally.ledgers import ALL_LEDGERS
+from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.reports import queries as reports
 from sitetally.operators.rules import queries as rules
 from sitetally.operators.views import queries as views
+from sitetally.sources.tables import raw_ledgers
 
 
 @pytest.fixture
@@ -65,3 +68,10 @@ def test_filters_reach_the_scans(plan):
     detail = plan(reports.cost_detail, projects=["P1"])
     for table in ("budget_cost_codes", "vendor_contracts", "purchase_orders", "accruals"):
         assert "EqualTo(project_id,P1)" in scans(detail, f"stg_{table}")[0]
+
+
+@pytest.mark.parametrize("spec", ALL_LEDGERS, ids=lambda spec: spec.name)
+def test_cleansing_is_small_enough_for_the_jvm_to_compile(spark, boundary_dir, capsys, spec):
+    conform_schema(raw_ledgers(spark, boundary_dir)[spec], spec).explain("codegen")
+    (largest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(largest_method) < 8000
