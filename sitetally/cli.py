@@ -146,9 +146,10 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    pace = options.files_per_batch
     if options.job == "load":
-        return InvoiceLoad(export_feed(spark, options.inbox, INVOICES), options.folder)
-    invoices = table_feed(spark, options.inbox, INVOICES)
+        return InvoiceLoad(export_feed(spark, options.inbox, INVOICES, pace), options.folder)
+    invoices = table_feed(spark, options.inbox, INVOICES, pace)
     if options.job == "dedup":
         return InvoiceDedup(invoices, options.folder)
     if options.job == "totals":
@@ -156,7 +157,7 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
     if options.against is None:
         raise CommandError(f"The {options.job} stream needs --against")
     if options.job == "before-order":
-        orders = table_feed(spark, options.against, ORDERS)
+        orders = table_feed(spark, options.against, ORDERS, pace)
         return EarlyInvoiceAlerts(invoices, orders, options.folder)
     ledgers = staged_ledgers(spark, options.against)
     if options.job == "monthly-spend":
@@ -227,6 +228,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its progress and its result")
     stream.add_argument("--against", help="the warehouse; for before-order, the orders' inbox")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="all new ones by default")
     stream.add_argument("--state-partitions", type=int, metavar="N", help="fixed by the first run")
     return parser
 

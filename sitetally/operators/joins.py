@@ -43,6 +43,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before a join, drop the rows of a large table whose keys a small one does not have.
+
+    This needs no shuffle. Unless one table is small and the other is not, nothing is dropped.
+    """
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted) and not fits_broadcast(table):
+        return table.join(wanted, list(keys), "left_semi")
+    return table
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill half a shuffle partition or more, by a sample."""
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=_SAMPLE_FRACTION, seed=0)

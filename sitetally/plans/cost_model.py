@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitetally.ledgers import ALL_LEDGERS, COST_LEDGERS, INVOICES, LINE, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.merging import replaced_rows
-from sitetally.operators.joins import fits_broadcast, stack
+from sitetally.operators.joins import fits_broadcast, narrowed, stack
 from sitetally.operators.views import cost, totals
 from sitetally.plans.update import Update, prepare_updates, updated_tables
 from sitetally.sources.scratch import materialize
@@ -51,12 +51,9 @@ def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> Data
         return rows.join(lines, LINE, "left_semi")
 
     orders = materialize(affected(ledgers.orders).select("po_number", *LINE, "po_amount"))
-    their_invoices = ledgers.invoices
-    if fits_broadcast(orders):
-        their_invoices = their_invoices.join(orders, "po_number", "left_semi")
     figures = [
         totals.contract_totals(affected(ledgers.contracts)),
-        totals.po_totals(orders, their_invoices),
+        totals.po_totals(orders, narrowed(ledgers.invoices, orders, ["po_number"])),
         totals.invoice_totals(affected(ledgers.invoices)),
         totals.accrual_totals(affected(ledgers.accruals)),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import LINE
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import lookup, narrowed, stack
 from sitetally.operators.rules.commercial import invoice_before_po_date, po_over_invoiced
 from sitetally.operators.views.totals import billing_by_order
 from sitetally.settings import Settings
@@ -34,11 +34,13 @@ class OverInvoicedAlerts(LiveUpserts):
 
     def __init__(self, invoices: DataFrame, orders: DataFrame, folder: str) -> None:
         super().__init__(billing_by_order(invoices), folder)
-        self._orders = orders
+        self._orders = orders.select("po_number", *LINE, "po_amount")
         self._rule = po_over_invoiced(Settings())
 
     def _upserts(self, batch: DataFrame) -> DataFrame:
-        billed = batch.join(self._orders, "po_number", "left").withColumns(self._rule.figures)
+        batch = self._reused(batch)
+        orders = narrowed(self._orders, batch, self.key)
+        billed = batch.join(orders, "po_number", "left").withColumns(self._rule.figures)
         return billed.select(*self._rule.report, self._rule.violated.alias("raised"))
 
     def _latest(self, parts: DataFrame) -> DataFrame:
@@ -67,8 +69,8 @@ class EarlyInvoiceAlerts(LiveTables):
         batch = self._reused(batch)
         invoices = batch.where(F.isnull("po_date")).select(_INVOICE_COLUMNS)
         orders = batch.where(F.isnotnull("po_date")).select(_ORDER_COLUMNS)
-        known_orders = self._stored(_ORDERS, like=orders).union(orders)
-        arrived = self._reused(self._match(invoices, known_orders, "left"))
+        earlier_orders = narrowed(self._stored(_ORDERS, like=orders), invoices, ["po_number"])
+        arrived = self._reused(self._match(invoices, earlier_orders.union(orders), "left"))
         released = self._match(self._stored(_WAITING, like=invoices), orders, "inner")
         early = arrived.unionByName(released).where(self._rule.violated)
         return {

@@ -12,6 +12,7 @@ from sitetally.functions.money import total, total_or_zero
 from sitetally.functions.months import month_of
 from sitetally.ledgers import INVOICES, LINE
 from sitetally.operators.cleansing.cells import conform_schema
+from sitetally.operators.joins import narrowed
 from sitetally.operators.views.totals import invoice_totals
 from sitetally.streaming.jobs import RESULT, LiveTables, LiveUpserts, StreamJob
 
@@ -75,7 +76,8 @@ class MonthlySpend(LiveTables):
         by_line = batch.groupBy(*LINE, "month").agg(
             F.count("*").alias("invoice_count"), total_or_zero("invoice_amount").alias("invoiced")
         )
-        return {RESULT: self._add_up(by_line.join(self._categories, LINE, "left"))}
+        categories = narrowed(self._categories, batch, LINE)
+        return {RESULT: self._add_up(by_line.join(categories, LINE, "left"))}
 
     def _mergers(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
         return {RESULT: self._add_up}

@@ -10,8 +10,6 @@ from sitetally.sources.tables import staged_warehouse
 from sitetally.sources.warehouse import Warehouse
 from tests.builders import BOUNDARY_RECORDS, ledgers, odd_rows, write_tables
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +17,6 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -1,6 +1,7 @@
 """Every query with a plain SQL definition gives DuckDB's columns, types and rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,24 +28,40 @@ each_query = pytest.mark.parametrize(
     ],
 )
 
+_STARTED = {}
 
-def compare(spark, query, folder):
-    return assert_matches_sql(query(spark, folder), SQL.statement(query.__name__), folder)
+
+@pytest.fixture
+def compare(request, spark):
+    """Compare a query with its SQL. A test's selected cases run together, four at a time."""
+
+    def run(query, folder):
+        return assert_matches_sql(query(spark, folder), SQL.statement(query.__name__), folder)
+
+    def outcome(query, folder):
+        if (query, folder) not in _STARTED:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for selected in (case.callspec.params["query"] for case in cases):
+                    _STARTED[selected, folder] = pool.submit(run, selected, folder)
+        return _STARTED[query, folder].result()
+
+    return outcome
 
 
 @each_query
-def test_sample_ledgers(spark, data_dir, query):
-    assert compare(spark, query, data_dir) > 0
+def test_sample_ledgers(compare, data_dir, query):
+    assert compare(query, data_dir) > 0
 
 
 @each_query
-def test_odd_ledgers_without_broadcasts(spark, odd_dir, no_broadcast, query):
-    compare(spark, query, odd_dir)
+def test_odd_ledgers_without_broadcasts(compare, odd_dir, no_broadcast, query):
+    compare(query, odd_dir)
 
 
 @each_query
-def test_empty_ledgers(spark, empty_dir, query):
-    compare(spark, query, empty_dir)
+def test_empty_ledgers(compare, empty_dir, query):
+    compare(query, empty_dir)
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.components import smallest_connected
-from sitetally.operators.joins import hot_key_hashes, lookup, side_by_side
+from sitetally.operators.joins import hot_key_hashes, lookup, narrowed, side_by_side
 from sitetally.operators.ranking import with_descending_rank
 from tests.compare import bag
 
@@ -56,6 +56,13 @@ def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(
     assert largest_task_share(lookup(facts, dimension, ["key"], "left", spread_by)) < 0.25
 
 
+def test_a_large_table_is_narrowed_only_by_a_small_one(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    large = spark.range(10_000)
+    assert narrowed(large, spark.range(3), ["id"]).count() == 3
+    assert narrowed(large, spark.range(5000), ["id"]) is large
+
+
 def test_side_by_side_matches_null_keys(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, left int")
     right = spark.createDataFrame([(None, 3), ("b", 4)], "key string, right int")

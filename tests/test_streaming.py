@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import INVOICES, LINE, ORDERS
+from sitetally.operators.joins import narrowed
 from sitetally.operators.rules.commercial import invoice_before_po_date, po_over_invoiced
 from sitetally.operators.views.totals import invoice_totals
 from sitetally.settings import JUNE_CLOSE
+from sitetally.sources.tables import staged_ledgers
 from sitetally.streaming.alerts import EarlyInvoiceAlerts, OverInvoicedAlerts
 from sitetally.streaming.feeds import export_feed, table_feed
 from sitetally.streaming.invoices import InvoiceDedup, InvoiceLoad, InvoiceTotals, MonthlySpend
@@ -126,6 +128,27 @@ def test_a_running_job_raises_updates_and_withdraws_an_alert(spark, invoices, fo
         query.stop()
 
 
+def test_a_small_delivery_narrows_the_orders_that_it_meets(
+    spark, data_dir, invoices, folder, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    sizes = []
+
+    def watched(*arguments):
+        rows = narrowed(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("sitetally.streaming.alerts.narrowed", watched)
+    orders = staged_ledgers(spark, data_dir).orders
+    order = orders.where("po_amount > 0").first()
+    invoices.deliver([{"po_number": order.po_number, "invoice_amount": order.po_amount + 1}])
+    job = OverInvoicedAlerts(invoices.feed, orders, folder)
+    job.catch_up()
+    assert sizes == [1]
+    assert [row.po_number for row in job.result().collect()] == [order.po_number]
+
+
 def test_a_resent_record_is_recognised_after_a_restart(invoices, folder):
     for records in ("I1,,,,1,5,1999-01-01\n,\n,", "I1,,,,1,5,1999-01-01\nI1,,,,1,6\n,"):
         invoices.deliver(records)
