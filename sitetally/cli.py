@@ -250,7 +250,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("sitetally").setLevel(logging.INFO)
     try:
         result = options.command(_session(options), options)
-    except (CommandError, FileNotFoundError, HeaderError, MissingTable) as error:
+    except (CommandError, FileExistsError, FileNotFoundError, HeaderError, MissingTable) as error:
         log.error("%s", error)
         return 1
     except AnalysisException as error:

@@ -102,7 +102,9 @@ def lookup(
         return _join(facts, dimension, keys, how, nulls_match)
 
     salts = _SALTS_PER_PARTITION * shuffle_partitions(facts)
-    ways = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    # Hashes depend on the type, and both sides must agree on which keys are hot.
+    as_in_facts = [F.col(key).try_cast(sampled.schema[key].dataType) for key in keys]
+    ways = F.when(F.xxhash64(*as_in_facts).isin(hot), salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -87,5 +87,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is not taken yet."""
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise FileExistsError(f"Cannot move {self} to {target}")
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")

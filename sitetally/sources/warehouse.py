@@ -122,7 +122,11 @@ class Warehouse:
     def record(self, snapshot: Snapshot) -> None:
         """Make a snapshot the current one."""
         entries = {name: asdict(table) for name, table in snapshot.tables.items()}
-        self._commit_file(snapshot.version).create(json.dumps(entries))
+        try:
+            self._commit_file(snapshot.version).create(json.dumps(entries))
+        except FileExistsError:
+            message = f"Another job has changed {self.root} since this one began; run it again"
+            raise FileExistsError(message) from None
         for listener in self._listeners:
             listener(snapshot)
 

@@ -46,6 +46,11 @@ def test_a_salted_lookup_equals_a_plain_join(facts, dimension, no_broadcast, how
     assert bag(salted) == bag(plain.drop("other"))
 
 
+def test_hot_keys_meet_a_dimension_whose_key_has_a_narrower_type(facts, dimension, no_broadcast):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert bag(lookup(facts, narrow, ["key"], spread_by=["id"])) == bag(facts.join(narrow, "key"))
+
+
 @pytest.mark.parametrize("spread_by", [["id"], []])
 def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(
     spark, dimension, no_broadcast, configure, spread_by

@@ -28,7 +28,7 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_snapshot(s
 def test_a_commit_from_an_outdated_snapshot_fails(warehouse):
     start = warehouse.snapshot()
     start.commit({})
-    with pytest.raises(FileExistsError):
+    with pytest.raises(FileExistsError, match="Another job"):
         start.commit({})
 
 
