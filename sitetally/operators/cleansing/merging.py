@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitetally.ledgers import INVOICES, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.cleansing.keys import accepted, key_violations, with_refusal_reason
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import fits_broadcast, lookup
 from sitetally.session import concurrently
 from sitetally.sources.scratch import materialize
 
@@ -72,10 +72,13 @@ def after_export(staged: Ledgers, exports: Ledgers, specs: Sequence[LedgerSpec])
 
     def updated(spec: LedgerSpec) -> DataFrame:
         rows = materialize(conform_schema(exports[spec], spec))
+        small = fits_broadcast(rows)
         if spec.key:
             violations = materialize(key_violations(rows, spec))
-            rows = accepted(with_refusal_reason(rows, violations, spec))
-        return merge(staged[spec], rows, spec)
+            rows = materialize(accepted(with_refusal_reason(rows, violations, spec)))
+        merged = merge(staged[spec], rows, spec)
+        # A merge that shuffles the ledger is too costly to repeat for each of its readers.
+        return merged if small else materialize(merged)
 
     spark = staged[specs[0]].sparkSession
     return Ledgers.of(dict(zip(specs, concurrently(spark, updated, specs))))
