@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
-from sitetally.sources.scratch import materialize, materialize_and_measure
+from sitetally.sources.scratch import Steps, materialize
 
 
 def _tighten(links: DataFrame) -> DataFrame:
@@ -54,16 +54,19 @@ def smallest_connected(pairs: DataFrame) -> DataFrame:
     stars of any size, sit out the passes and are attached at the end.
     """
     one, other = (F.col(name) for name in pairs.columns)
-    links = materialize(
-        pairs.where(one != other)
-        .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .distinct()
-    )
-    links, unsettled = materialize_and_measure(_with_leaf_flag(links), ~F.bool_and("leaf"))
-    inner = links.where(~F.col("leaf"))
-    while unsettled:
-        inner, unsettled = materialize_and_measure(_tighten(inner), F.bool_or("moved"))
+    with Steps() as steps:
+        links = steps.store(
+            pairs.where(one != other)
+            .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+            .distinct()
+        )
+        links, unsettled = steps.store_and_measure(_with_leaf_flag(links), ~F.bool_and("leaf"))
+        inner = links.where(~F.col("leaf"))
+        while unsettled:
+            earlier = inner
+            inner, unsettled = steps.store_and_measure(_tighten(earlier), F.bool_or("moved"))
+            steps.release(earlier)
 
-    roots = inner.select(F.col("high").alias("node"), F.col("low").alias("root"))
-    leaves = lookup(links.where("leaf"), roots.toDF("low", "root"), ["low"], "left", ["high"])
-    return roots.union(leaves.select("high", F.coalesce("root", "low")))
+        roots = inner.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        leaves = lookup(links.where("leaf"), roots.toDF("low", "root"), ["low"], "left", ["high"])
+        return materialize(roots.union(leaves.select("high", F.coalesce("root", "low"))))

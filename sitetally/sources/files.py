@@ -53,13 +53,6 @@ class Location:
         """The bytes in this file or anywhere under this folder; 0 if there is none."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new folder inside this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def data_files(self) -> list[DataFile]:
         """This file, or the files in this folder but for hidden ones such as `_SUCCESS`."""
         files = (
@@ -91,3 +84,17 @@ class Location:
             raise FileExistsError(str(target))
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A new folder under a random name. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._own_path = self._path
+        self._system.mkdirs(self._own_path)
+        self._system.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        self._system.delete(self._own_path, True)
+        self._system.cancelDeleteOnExit(self._own_path)

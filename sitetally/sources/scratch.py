@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from sitetally.sources.files import Location, literal_path
+from sitetally.sources.files import TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,28 +22,60 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"sitetally-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty, shared folder that lasts as long as the application."""
-    shared = Location(spark, _shared_folder(spark))
-    return str(shared.make_temporary_folder(f"sitetally-{purpose}"))
+    return str(_new_folder(spark, purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from a table, cutting their lineage.
+class Steps:
+    """The intermediate tables of one computation. Used as a block, it removes them at its end.
 
-    Unlike a checkpoint, the table has a known size, which later joins are planned by, and lets
-    each consumer read only its own columns.
+    Unlike a checkpoint, a table has a known size, which later joins are planned by, and lets each
+    consumer read only its own columns.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+    def __init__(self) -> None:
+        self._stored: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.release(*self._stored)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and read them back from a table, cutting their lineage."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "step")
+        rows.write.mode("append").parquet(str(folder))
+        table = spark.read.schema(rows.schema).parquet(literal_path(str(folder)))
+        self._stored[table] = folder
+        return table
+
+    def store_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+        """The stored rows, followed by the value of each aggregate, taken in the same pass."""
+        observation = Observation()
+        named = {f"value_{position}": value for position, value in enumerate(aggregates)}
+        table = self.store(rows.observe(observation, *(named[name].alias(name) for name in named)))
+        measured = observation.get
+        return table, *(measured[name] for name in named)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Those stored elsewhere are left alone."""
+        for table in tables:
+            if table in self._stored:
+                self._stored.pop(table).remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows, stored for as long as the application runs."""
+    return Steps().store(rows)
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
     """The materialized rows, followed by the value of each aggregate, taken in the same pass."""
-    observation = Observation()
-    named = {f"value_{position}": value for position, value in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
-    measured = observation.get
-    return stored, *(measured[name] for name in named)
+    return Steps().store_and_measure(rows, *aggregates)
