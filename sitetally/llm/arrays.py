@@ -5,7 +5,9 @@ Throughout, `bounds` holds where each text starts in such an array, followed by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +21,7 @@ _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _SHORT_WORD = 32
+_BEYOND_ASCII = re.compile(rb"([\x80-\xff][\x80-\xff]*)")
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +85,15 @@ def columns_at(batch: pa.RecordBatch, names: Sequence[str], rows: np.ndarray) ->
     return {name: batch[name].take(rows) for name in names}
 
 
+def folded(texts: Iterable[bytes], fold: Callable[[str], str]) -> Iterator[bytes]:
+    """UTF-8 texts with ASCII in lower case, and each run of other characters put through `fold`."""
+    fold_run = cache(lambda run: fold(run.decode(errors="replace")).encode())
+    for text in texts:
+        parts = [text.lower()] if text.isascii() else _BEYOND_ASCII.split(text.lower())
+        parts[1::2] = map(fold_run, parts[1::2])
+        yield b"".join(parts)
+
+
 def not_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are neither a space nor one of the controls from tab to carriage return."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))

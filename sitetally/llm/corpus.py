@@ -22,7 +22,10 @@ Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES = 2**20
 _STAND_IN_IDS = 2**62
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,6 +86,6 @@ def map_batches(
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Steps]:
-    """Steps whose shuffle files are freed as soon as each is stored, which keeps disk use low."""
-    with session_settings(spark, _FREE_SHUFFLES), Steps() as steps:
+    """Steps that split every skewed join, and free their shuffle files once they are stored."""
+    with session_settings(spark, _STEP_SETTINGS), Steps() as steps:
         yield steps

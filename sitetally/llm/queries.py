@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.llm.corpus import read_table
+from sitetally.llm.decontamination import contamination_report
+from sitetally.llm.language import learn_languages
+from sitetally.llm.mentions import KINDS
+from sitetally.llm.near_dedup import Likeness, near_duplicate_groups
+from sitetally.llm.packing import pack
+from sitetally.llm.pii import find_personal_data
 from sitetally.llm.substring_dedup import remove_repeated_passages
 from sitetally.llm.suffix_dedup import remove_repeated_bytes
+from sitetally.llm.tokens import token_pieces
+from sitetally.llm.warc import read_warc, write_warc
+from sitetally.sources.scratch import scratch_folder
+
+SEQUENCE_TOKENS = 4096
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +37,70 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and how many of its tokens match."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.85 between 5-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Likeness(similarity=0.85, shingle_words=5))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the `held_out` quarter of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    verdict = learn_languages(docs.where(~held_out)).detect("text")
+    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).select(
+        "doc_id", "held_out", "verdict.lang_pred", "verdict.score"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts and a digest of the seeds.
+
+    The kind of a span that was discovered by its context ends in `_like`.
+    """
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            kind = F.concat(span["kind"], F.when(span["discovered"], "_like").otherwise(""))
+            return F.concat_ws(":", kind, span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, entry), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long")
+
+    seeds = F.filter("spans", lambda span: ~span["discovered"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document goes in sequences of 4096 tokens, with its ids' CRC-32."""
+    pieces = token_pieces(docs, max_length=SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `packing_plan` of all documents."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each page, as it is read back from archives that were just written."""
+    folder = f"{scratch_folder(spark, 'warc')}/archives"
+    write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=1000)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

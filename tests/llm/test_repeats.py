@@ -55,7 +55,7 @@ def without_later_bytes(rows, width):
 def without_repeated_words(rows, width):
     split = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in sorted(rows)]
     counts = Counter(
-        words[start : start + width] for _, words in split for start in range(len(words) - width + 1)
+        words[i : i + width] for _, words in split for i in range(len(words) - width + 1)
     )
     results = []
     for doc_id, words in split:
