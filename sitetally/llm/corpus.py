@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitetally.llm.arrays import slices_by_size
+from sitetally.llm.arrays import bounds_of, opens_run, slices_by_size
 from sitetally.session import session_settings
 from sitetally.sources.files import literal_path
 from sitetally.sources.scratch import Steps
@@ -57,7 +60,8 @@ def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return keyed(docs, id_col, text_col, F.struct("*").alias("row")).select(*KEY, "row")
 
 
-def _text_slices(batches: Batches) -> Batches:
+def text_slices(batches: Batches) -> Batches:
+    """Batches of about a megabyte of `text`, or of one longer text, to bound a task's memory."""
     for batch in batches:
         yield from slices_by_size(batch, "text", _BATCH_BYTES)
 
@@ -66,13 +70,9 @@ def map_batches(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Iterable[dict]],
     schema: str,
-    rebatch: Callable[[Batches], Batches] = _text_slices,
+    rebatch: Callable[[Batches], Batches] = text_slices,
 ) -> DataFrame:
-    """Run a function that yields dictionaries of columns over batches of rows.
-
-    By default a batch holds about a megabyte of `text`, or one longer text, which bounds what a
-    task has in memory.
-    """
+    """Run a function that yields dictionaries of columns over batches of rows."""
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -84,6 +84,35 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+def whole_groups(key: str, size: str, batch_size: int, batches: Batches) -> Batches:
+    """Cut sorted rows between keys, into batches whose `size` adds up to about `batch_size`."""
+    pending = []
+    for batch in batches:
+        joined = pa.concat_batches([*pending, batch])
+        heads = np.flatnonzero(opens_run(joined[key].to_numpy()))
+        cuts = heads[opens_run(bounds_of(joined[size].to_numpy())[heads] // batch_size)]
+        for start, end in pairwise(cuts):
+            yield joined.slice(start, end - start)
+        pending = [joined.slice(cut) for cut in cuts[-1:]]
+    yield from pending
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    size: str,
+    batch_size: int,
+    work: Callable[[pa.RecordBatch], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """Like `map_batches`, for the `whole_groups` of an integer key.
+
+    Unlike Spark's grouped functions, this handles many small groups in one call.
+    """
+    grouped = rows.repartition(key).sortWithinPartitions(key)
+    return map_batches(grouped, work, schema, partial(whole_groups, key, size, batch_size))
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Steps]:
     """Steps that split every skewed join, and free their shuffle files once they are stored."""

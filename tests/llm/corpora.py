@@ -2,6 +2,10 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use inside or return.
@@ -31,7 +35,10 @@ def with_clashing_columns(frame):
 
 def documents(spark, rows, schema=DOCUMENTS):
     """A table of the rows, with further columns whose names clash with the operators' own."""
-    return with_clashing_columns(spark.createDataFrame(rows, schema).coalesce(3))
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    table = pa.Table.from_pylist(named, to_arrow_schema(fields))
+    return with_clashing_columns(spark.createDataFrame(table, fields).coalesce(3))
 
 
 def odd_documents(first_id):
@@ -41,7 +48,7 @@ def odd_documents(first_id):
         "",
         " \t\n\x0b\x0c\r",
         "one",
-        "no break em \x00nul \x1fcontrol \x85next",
+        "no\u00a0break\u2003em \x00nul \x1fcontrol \x85next",
         "日本語のテキスト🙂 " * 40,
         "a" * 3000,
         "ab " * 1500,
