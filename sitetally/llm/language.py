@@ -84,10 +84,17 @@ def _count_grams(batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """For the segments of some texts: each language's relative likelihood, and their weights."""
+    """What is known of the segments of some texts.
+
+    Attributes:
+        likelihoods: A row for each language, relative to the likeliest.
+        weights: How much of each segment is letters.
+        familiarity: The chance that a segment is in a learned language and not random n-grams.
+    """
 
     likelihoods: np.ndarray
     weights: np.ndarray
+    familiarity: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -101,7 +108,10 @@ class _Evidence:
         # Each byte lies in n grams of order n, and should count once.
         logs = np.concatenate(scores, axis=1, dtype=np.float64) / sum(_ORDERS)
         relative = np.maximum(logs - logs.max(axis=0), _LEAST_LOG_LIKELIHOOD)
-        return cls(np.exp(relative), np.concatenate(weights) + 1e-9, bounds)
+        weights = np.concatenate(weights)
+        by_chance = -np.log(_NO_GRAM) * weights * _SEGMENT * len(_ORDERS) / sum(_ORDERS)
+        familiarity = (1 + np.tanh((logs.max(axis=0) - by_chance) / 2)) / 2
+        return cls(np.exp(relative), weights + 1e-9, familiarity, bounds)
 
     def total(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.bounds[:-1])
@@ -146,7 +156,8 @@ def _select_mixtures(evidence: _Evidence, penalty: float) -> tuple[np.ndarray, n
 
     # One segment's worth of doubt keeps a very short text from scoring as certain.
     shares = evidence.expected_shares(chosen * sizes + 1 / languages, texts)
-    return chosen, shares[chosen.argmax(axis=0), texts]
+    familiar = evidence.total(evidence.weights * evidence.familiarity) / sizes
+    return chosen, shares[chosen.argmax(axis=0), texts] * familiar
 
 
 @dataclass(frozen=True)
@@ -230,8 +241,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose main language scores above 0 and at least `min_score`, with all their columns.
 
-    So texts go that are null, have no letter, or are mostly in no one language. A model without
-    languages can only reject the first two.
+    So texts go that are null, have no letter, or are mostly in no one learned language. A model
+    without languages can only reject the first two.
     """
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
