@@ -10,7 +10,7 @@ from sitetally.functions.payments import is_paid
 from sitetally.functions.text import invoice_number_key
 from sitetally.operators.components import smallest_connected
 from sitetally.operators.joins import lookup
-from sitetally.sources.scratch import materialize
+from sitetally.sources.scratch import Steps, materialize
 
 
 def duplicate_invoices(invoices: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
 
 
-def _distinct_rows_of(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
-    found = lookup(rows, materialize(keys), keys.columns, "left_semi", [spread_by])
-    return materialize(found.distinct())
+def _distinct_rows_of(rows: DataFrame, keys: DataFrame, spread_by: str, steps: Steps) -> DataFrame:
+    found = lookup(rows, steps.store(keys), keys.columns, "left_semi", [spread_by])
+    return steps.store(found.distinct())
 
 
-def _resubmission_links(rows: DataFrame, max_gap_days: int) -> DataFrame:
+def _resubmission_links(rows: DataFrame, max_gap_days: int, steps: Steps) -> DataFrame:
     """Pairs of bills that connect a vendor's equal amounts on nearby dates.
 
     Bills link to one representative of their day, and it links to that of the previous day within
@@ -52,7 +52,8 @@ def _resubmission_links(rows: DataFrame, max_gap_days: int) -> DataFrame:
     day = [*charge, "invoice_date"]
     dated = rows.where((F.col("invoice_amount") > 0) & F.isnotnull("invoice_date"))
     # Most amounts occur once. Setting them aside first leaves little for the windows and links.
-    candidates = _distinct_rows_of(dated.select(*day, "bill"), _repeated(dated, *charge), "bill")
+    recurring = _repeated(dated, *charge)
+    candidates = _distinct_rows_of(dated.select(*day, "bill"), recurring, "bill", steps)
 
     by_date = Window.partitionBy(charge).orderBy("invoice_date")
     in_reach = F.datediff("invoice_date", F.lag("invoice_date").over(by_date)) <= max_gap_days
@@ -73,17 +74,18 @@ def suspect_invoice_clusters(invoices: DataFrame, max_gap_days: int = 7) -> Data
     bill = F.concat_ws(":", "vendor_id", key)
     rows = invoices.dropna(subset=["vendor_id", "invoice_number"]).withColumn("bill", bill)
 
-    roots = smallest_connected(_resubmission_links(rows, max_gap_days)).toDF("bill", "root")
-    linked = roots.select(F.explode(F.array("bill", "root")))
-    suspects = _repeated(rows, "bill").union(linked).distinct()
-    numbers = rows.select("vendor_id", "invoice_number", "bill")
-    numbers = _distinct_rows_of(numbers, suspects, "invoice_number")
-
-    members = materialize(
-        lookup(numbers, roots, ["bill"], "left", ["invoice_number"]).select(
-            "vendor_id", "invoice_number", F.coalesce("root", "bill").alias("cluster")
+    with Steps() as steps:
+        links = _resubmission_links(rows, max_gap_days, steps)
+        roots = smallest_connected(links, steps.store).toDF("bill", "root")
+        linked = roots.select(F.explode(F.array("bill", "root")))
+        suspects = _repeated(rows, "bill").union(linked).distinct()
+        numbers = rows.select("vendor_id", "invoice_number", "bill")
+        numbers = _distinct_rows_of(numbers, suspects, "invoice_number", steps)
+        members = materialize(
+            lookup(numbers, roots, ["bill"], "left", ["invoice_number"]).select(
+                "vendor_id", "invoice_number", F.coalesce("root", "bill").alias("cluster")
+            )
         )
-    )
     clusters = (
         members.groupBy("cluster")
         .agg(F.min("invoice_number").alias("cluster_number"), F.count("*").alias("cluster_size"))

@@ -7,10 +7,12 @@ number of links never grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import in_files_like, lookup
 from sitetally.sources.scratch import Steps, materialize
 
 
@@ -47,26 +49,29 @@ def _with_leaf_flag(links: DataFrame) -> DataFrame:
     return counted.select("high", "low", (F.col("count") == 1).alias("leaf"))
 
 
-def smallest_connected(pairs: DataFrame) -> DataFrame:
+def smallest_connected(
+    pairs: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """For two columns of linked nodes, each `node` with the `root`, or smallest, of its component.
 
     Roots themselves, and so nodes without links, have no row. Leaves, which make up pairs and
-    stars of any size, sit out the passes and are attached at the end.
+    stars of any size, sit out the passes and are attached at the end. The tables of the passes are
+    removed once `store` has stored the result.
     """
     one, other = (F.col(name) for name in pairs.columns)
+    ordered = pairs.where(one != other).select(
+        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    )
     with Steps() as steps:
-        links = steps.store(
-            pairs.where(one != other)
-            .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-            .distinct()
-        )
-        links, unsettled = steps.store_and_measure(_with_leaf_flag(links), ~F.bool_and("leaf"))
+        links = steps.store(in_files_like(ordered.distinct(), pairs))
+        flagged = in_files_like(_with_leaf_flag(links), links)
+        links, unsettled = steps.store_and_measure(flagged, ~F.bool_and("leaf"))
         inner = links.where(~F.col("leaf"))
         while unsettled:
-            earlier = inner
-            inner, unsettled = steps.store_and_measure(_tighten(earlier), F.bool_or("moved"))
+            earlier, tightened = inner, in_files_like(_tighten(inner), inner)
+            inner, unsettled = steps.store_and_measure(tightened, F.bool_or("moved"))
             steps.release(earlier)
 
         roots = inner.select(F.col("high").alias("node"), F.col("low").alias("root"))
         leaves = lookup(links.where("leaf"), roots.toDF("low", "root"), ["low"], "left", ["high"])
-        return materialize(roots.union(leaves.select("high", F.coalesce("root", "low"))))
+        return store(roots.union(leaves.select("high", F.coalesce("root", "low"))))

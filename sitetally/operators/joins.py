@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
-_MAX_SALTED_KEYS = 1000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
+# Merging files takes a shuffle, which pays only if it leaves so many times fewer.
+_FEW_FILES = 8
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,10 +38,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of some rows. It is vast where Spark knows nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def in_files_like(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows that are to be stored, in as many parts as a stored table of their size is read in.
+
+    A small result would otherwise become one tiny file for each shuffle partition.
+    """
+    part_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    parts = estimated_bytes(table) // part_bytes + 1
+    return rows.repartition(parts) if _FEW_FILES * parts < shuffle_partitions(rows) else rows
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,13 +71,17 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition or more, by a sample."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=_SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS + 1)
-    counts = dict(largest.collect())
-    sampled = counts.pop(None, 0)
+    """Hashes of the keys that would each fill half a shuffle partition or more, by a sample.
+
+    So there are at most twice as many of them as partitions.
+    """
+    sample = rows.sample(fraction=_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sampled = sample.count()
+    if sampled < _MIN_SAMPLED_ROWS:
+        return []
     threshold = max(_MIN_SAMPLED_ROWS, sampled / (2 * shuffle_partitions(rows)))
-    return [key for key, count in counts.items() if count >= threshold]
+    hot = sample.groupBy("key").count().where(F.col("count") >= threshold)
+    return [row.key for row in hot.collect()]
 
 
 def _join(

@@ -19,20 +19,21 @@ def _band(value: Column) -> Column:
     return F.coalesce(position.cast("int"), F.lit(_NULL_BAND))
 
 
-def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
+def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add `rank() over (order by value desc nulls last)` for a decimal or integer column.
 
     A rank is one more than the number of rows in higher bands of values, plus the number of higher
-    rows in the same band. Both come from counts. Ties are counted in slices by `key`, so that a
-    very common value is no hot key when the ranks are joined back.
+    rows in the same band. Both come from counts. Ties are counted in slices, so that a very common
+    value is no hot key when the ranks are joined back.
 
-    The rows are read more than once; materialize them first if they are costly to compute.
+    A row's slice depends on all its columns. So the counts need the same columns as the result, and
+    Spark runs the shuffles that lead to the rows once for both.
     """
     sliced = rows.withColumns(
         {
             "_band": _band(F.col(value)),
             "_value": F.coalesce(value, F.lit(0)),
-            "_slice": F.pmod(F.hash(key), F.lit(shuffle_partitions(rows))),
+            "_slice": F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows))),
         }
     )
     tie = ["_band", "_value", "_slice"]

@@ -129,7 +129,7 @@ def po_open_no_invoice(settings: Settings) -> Rule:
         exposure="po_amount_cr",
         record_id="po_number",
         worst_first=F.desc_nulls_first("po_amount"),
-    )
+    ).summarised_over(subjects.order_billing)
 
 
 def po_over_invoiced(settings: Settings) -> Rule:
@@ -150,7 +150,7 @@ def po_over_invoiced(settings: Settings) -> Rule:
         exposure="over_invoiced_by_cr",
         record_id="po_number",
         worst_first=F.desc("over_invoiced_by_cr"),
-    )
+    ).summarised_over(subjects.order_billing)
 
 
 def invoice_overdue_unpaid(settings: Settings) -> Rule:
@@ -190,6 +190,11 @@ def invoice_before_po_date(settings: Settings) -> Rule:
         exposure="invoice_amount_cr",
         record_id="invoice_number",
         worst_first=F.desc("days_before_po"),
+    ).summarised_over(
+        subjects.order_billing,
+        violated=F.col("early_invoices") > 0,
+        weight=F.col("early_invoices"),
+        figures={"invoice_amount_cr": F.col("early_exposure_cr")},
     )
 
 

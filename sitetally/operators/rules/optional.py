@@ -51,7 +51,7 @@ def forecast_exceeds_budget(settings: Settings) -> Rule:
         report=["project_id", "project_name", *figures],
         figures=figures,
         exposure="excess_cr",
-    )
+    ).summarised_over(subjects.project_positions)
 
 
 def over_contracting(settings: Settings) -> Rule:
@@ -77,7 +77,7 @@ def high_cash_exposure(settings: Settings) -> Rule:
         report=["project_id", "project_name", *figures],
         figures=figures,
         exposure="projected_cash_need_cr",
-    )
+    ).summarised_over(subjects.project_positions)
 
 
 def accrual_missing_reversal(settings: Settings) -> Rule:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ class Rule:
         exposure: The column with the money at stake in crore, if there is one.
         record_id: The column that names the record, where its project and cost code do not.
         worst_first: The sort order of the report, if it has one.
+        weight: How many records a row of the subject stands for, where that is not one.
+        in_summary: A rule with the same totals on a subject that is summed or shared more widely.
+            It stands in for this one where no single violation is shown.
     """
 
     name: str
@@ -37,6 +40,8 @@ class Rule:
     exposure: str | None = None
     record_id: str | None = None
     worst_first: Column | None = None
+    weight: Column | None = None
+    in_summary: Rule | None = None
 
     @classmethod
     def of_rows(
@@ -59,6 +64,10 @@ class Rule:
             record_id=record_id,
         )
 
+    def summarised_over(self, subject: Subject, **changes: object) -> Rule:
+        """The rule, with a stand-in for summaries that has this subject and these changes."""
+        return replace(self, in_summary=replace(self, subject=subject, **changes))
+
     def exposure_cr(self) -> Column:
         """The exposure of one record of the subject, rounded as the report shows it."""
         if self.exposure is None:

@@ -7,11 +7,12 @@ even if its own amount is negative.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sitetally.functions.money import total
+from sitetally.functions.money import crore, or_zero, total
 from sitetally.ledgers import LINE, Ledgers
 from sitetally.operators.joins import lookup
-from sitetally.operators.views import cost, totals
+from sitetally.operators.views import cost, risk, totals
 from sitetally.settings import Settings
 
 
@@ -52,6 +53,29 @@ def billed_orders(ledgers: Ledgers, settings: Settings) -> DataFrame:
     return totals.billed_orders(ledgers.orders, ledgers.invoices)
 
 
+def order_billing(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Orders with what was `billed`, and the count and exposure of invoices that predate them.
+
+    Invoices are summed by order and day first, and serve three rules with one scan and one join.
+    """
+    days = ledgers.invoices.groupBy("po_number", "invoice_date").agg(
+        F.count("*").alias("invoices"),
+        total("invoice_amount").alias("billed"),
+        F.sum(crore("invoice_amount", places=4)).alias("exposure_cr"),
+    )
+    early = F.col("invoice_date") < F.col("po_date")
+    return (
+        ledgers.orders.join(days, "po_number", "left")
+        .groupBy("po_number", "po_status", "po_amount")
+        .agg(
+            total("billed").alias("billed"),
+            (F.count("invoices") > 0).alias("has_invoice"),
+            F.sum(F.when(early, F.col("invoices"))).alias("early_invoices"),
+            F.sum(F.when(early, F.col("exposure_cr"))).alias("early_exposure_cr"),
+        )
+    )
+
+
 def orders_with_contract_term(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """Orders of known contracts, with the contract's start and end."""
     terms = ledgers.contracts.select("contract_id", "contract_start_date", "contract_end_date")
@@ -67,3 +91,10 @@ def invoices_with_order_date(ledgers: Ledgers, settings: Settings) -> DataFrame:
 def forecast_projects(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """Projects with their budget and forecast in rupees."""
     return cost.project_costs(ledgers)
+
+
+def project_positions(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Every project with its budget, forecast and cash need in rupees, from one set of scans."""
+    booked = risk.booked_positions(ledgers, settings)
+    positions = ledgers.projects.join(booked, "project_id", "left")
+    return positions.withColumn("projected_cash_need", or_zero("projected_cash_need"))

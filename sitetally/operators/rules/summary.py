@@ -34,10 +34,11 @@ def _labels(rule: Rule) -> list[Column]:
 
 def _outcome(number: int, rule: Rule) -> Column:
     exposure = or_zero(F.sum(F.when(rule.violated, rule.exposure_cr())))
+    count = or_zero(F.sum(F.when(rule.violated, 1 if rule.weight is None else rule.weight)))
     return F.struct(
         F.lit(number).alias("id"),
         *_labels(rule),
-        F.count_if(rule.violated).alias("violation_count"),
+        count.alias("violation_count"),
         F.bround(exposure, 2).cast("decimal(12,2)").alias("exposure_cr_inr"),
     )
 
@@ -53,8 +54,8 @@ def exception_summary(ledgers: Ledgers, settings: Settings, rules: Sequence[Rule
     The exposure adds up the figures that the rule's report shows, so that the two reconcile, and
     is then rounded half to even.
     """
-    outcomes = []
-    for records, sharing in _by_subject(ledgers, settings, rules):
+    outcomes, summed = [], [rule.in_summary or rule for rule in rules]
+    for records, sharing in _by_subject(ledgers, settings, summed):
         counted = F.array(*(_outcome(number, rule) for number, rule in sharing.items()))
         totals = records.where(_breaks_any(sharing)).agg(counted.alias("outcomes"))
         outcomes.append(totals.select(F.inline("outcomes")))

@@ -20,15 +20,15 @@ _COST = ("revised_budget", "forecast_cost")
 _CASH = ("projected_cash_need", "overdue_unpaid")
 
 
-def project_positions(ledgers: Ledgers, settings: Settings) -> DataFrame:
-    """Budget, forecast and cash need in exact rupees of each known project with a budget line.
+def booked_positions(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Budget, forecast and cash need in exact rupees of each project id that the ledgers use.
 
     The forecast covers only the budgeted lines, while the cash need covers all of them.
     """
     budgeted = ledgers.budget.groupBy(LINE).agg(
         total("revised_budget").alias("revised_budget"), F.lit(True).alias("budgeted")
     )
-    by_project = (
+    return (
         side_by_side([budgeted, *cash.line_totals_with_cash(ledgers, settings)], LINE)
         .groupBy("project_id")
         .agg(
@@ -37,8 +37,12 @@ def project_positions(ledgers: Ledgers, settings: Settings) -> DataFrame:
             total(cash.cash_need()).alias("projected_cash_need"),
             total_or_zero("overdue_unpaid").alias("overdue_unpaid"),
         )
-        .where(F.isnotnull("forecast_cost"))
     )
+
+
+def project_positions(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """The `booked_positions` of the known projects that have a budget line."""
+    by_project = booked_positions(ledgers, settings).where(F.isnotnull("forecast_cost"))
     return ledgers.projects.select(cost.PROJECT_DETAILS).join(by_project, "project_id")
 
 
@@ -74,7 +78,7 @@ def project_risk(ledgers: Ledgers, settings: Settings) -> DataFrame:
 
 def with_risk_rank(projects: DataFrame) -> DataFrame:
     """Rank projects by variance, highest first. Ties share a rank, and unknowns come last."""
-    return with_descending_rank(projects, "variance_pct", key="project_id", name="risk_rank")
+    return with_descending_rank(projects, "variance_pct", name="risk_rank")
 
 
 def portfolio_risk(ledgers: Ledgers, settings: Settings) -> DataFrame:

@@ -37,6 +37,12 @@ def test_only_the_hot_keys_are_salted(facts):
     assert len(hot_key_hashes(facts, ["key"])) == 2
 
 
+def test_any_number_of_hot_keys_is_found(spark, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    facts = spark.range(12_000_000).select((F.col("id") % 1200).alias("key"))
+    assert len(hot_key_hashes(facts, ["key"])) == 1200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_a_salted_lookup_equals_a_plain_join(facts, dimension, no_broadcast, how, nulls_match):
@@ -86,7 +92,7 @@ def test_the_banded_rank_equals_a_global_window(spark, no_broadcast):
         values += [Decimal(chance.randint(-limit, limit) + step).scaleb(-2) for step in (0, 1)]
     rows = spark.createDataFrame(enumerate(values), "id int, value decimal(38,2)")
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("value")))
-    assert bag(with_descending_rank(rows, "value", "id", "rank")) == bag(rows.select("*", rank))
+    assert bag(with_descending_rank(rows, "value", "rank")) == bag(rows.select("*", rank))
 
 
 def brute_force_roots(pairs):
@@ -114,3 +120,9 @@ def test_components_of_chains_stars_and_random_links(spark):
 
 def test_no_links_give_no_components(spark):
     assert smallest_connected(spark.createDataFrame([], "one string, other string")).count() == 0
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sitetally.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    assert smallest_connected(spark.range(3).selectExpr("id", "id + 1 AS next")).count() == 3
+    assert len(list(tmp_path.iterdir())) == 1
