@@ -12,8 +12,8 @@ from sitetally.ledgers import LINE, Ledgers
 from sitetally.operators.joins import lookup
 from sitetally.sources.scratch import materialize_and_measure
 
-# A vendor with fewer invoices has no habits to speak of, and is given those of the average one.
-_MIN_VENDOR_INVOICES = 8
+# A vendor's habits are drawn towards the average vendor's, which weigh as much as so many invoices.
+_PRIOR_INVOICES = 4
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 # The least spread assumed, so that a very regular vendor's small departures do not stand out.
@@ -23,19 +23,23 @@ _QUANTILE_ACCURACY = 200
 
 def _with_departures(invoices: DataFrame) -> DataFrame:
     """Add how many robust standard deviations each measure lies above the vendor's median."""
-    habits = {}
+    habits, weights = {}, {}
     for name, least in _MIN_SPREAD.items():
         quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
         spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD
-        habits[f"{name}_median"] = quartiles[1]
-        habits[f"{name}_spread"] = F.greatest(spread, F.lit(least))
-    by_vendor = (
-        invoices.groupBy("vendor_id")
-        .agg(F.count("*").alias("invoices"), *(value.alias(name) for name, value in habits.items()))
-        .where(F.col("invoices") >= _MIN_VENDOR_INVOICES)
+        weight = F.count(name) / (F.count(name) + _PRIOR_INVOICES)
+        own = {f"{name}_median": quartiles[1], f"{name}_spread": F.greatest(spread, F.lit(least))}
+        habits |= {habit: weight * value for habit, value in own.items()}
+        weights |= {f"{habit}_weight": weight for habit in own}
+    by_vendor = invoices.groupBy("vendor_id").agg(
+        *(value.alias(name) for name, value in (habits | weights).items())
     )
-    vendors, *averages = materialize_and_measure(by_vendor, *map(F.avg, habits))
-    usual = {name: F.coalesce(name, F.lit(average)) for name, average in zip(habits, averages)}
+    means = (F.try_divide(F.sum(habit), F.sum(weight)) for habit, weight in zip(habits, weights))
+    vendors, *averages = materialize_and_measure(by_vendor, *means)
+    usual = {
+        habit: F.coalesce(F.col(habit) + (1 - F.col(weight)) * average, F.lit(average))
+        for habit, weight, average in zip(habits, weights, averages)
+    }
     return lookup(invoices, vendors, ["vendor_id"], "left", ["invoice_number"]).withColumns(
         {
             f"{name}_departure": (F.col(name) - usual[f"{name}_median"]) / usual[f"{name}_spread"]

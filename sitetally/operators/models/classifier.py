@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
 from sitetally.session import concurrently
-from sitetally.sources.scratch import materialize, materialize_and_measure
+from sitetally.sources.scratch import Steps, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+_MAX_ITERATIONS = 1000
 # A training row sees only the track record of the other folds, never its own outcome.
 _FOLDS = 5
 # How many rows of the overall rate each track record starts from.
@@ -96,7 +97,11 @@ def with_probability(
     vectors = with_records(training).select(
         F.col("_label").alias("label"), array_to_vector(F.array(*inputs)).alias("features")
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(materialize(vectors))
+    regression = LogisticRegression(regParam=1e-3, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    with Steps() as steps:
+        model = regression.fit(steps.store(vectors))
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"{name}: the fit has not converged in {_MAX_ITERATIONS} steps")
 
     # As an expression, the model is compiled into the scan instead of being called for each row.
     margin = sum(float(weight) * value for weight, value in zip(model.coefficients, inputs))

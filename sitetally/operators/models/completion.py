@@ -1,14 +1,18 @@
 """What a running project will have cost when it is finished.
 
 The cost model's forecast stops at what is committed, by orders and accruals. Completed projects
-show where that tends to lead: their cost curves are replayed, and at each stage of spending their
-final cost is fitted against what was committed and contracted by then, all as shares of the budget.
+show how much tends to come on top. Their cost curves are replayed, and at each stage of spending
+the cost that was still to come is fitted against what was committed and contracted by then.
+
+Amounts are taken as shares of a project's size: its budget or, where they are larger, its running
+totals. So every share is bounded, and a project without a budget needs no method of its own.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,39 +24,29 @@ from sitetally.operators.views.cost import project_costs
 from sitetally.settings import Settings
 from sitetally.sources.scratch import materialize
 
-# A stage is a tenth of the budget invoiced. The last one takes everything beyond the budget.
-_STAGES = 10
-# The stage before a project's first record.
-_UNSTARTED = -1
+# Stage 0 lies before a project's first record. Each further one is a tenth of its size invoiced.
+_STAGES = 12
+_CURVES = ("contracted", "committed", "invoiced")
+_PREDICTORS = ("committed_share", "contracted_share")
 # Added to the variance of each predictor, so that a fit exists even if they are constant or equal.
 _RIDGE = 1e-3
-_MIN_PRECEDENTS = 5
+# A project that began with a token budget cannot pull a fit further than this.
+_MOST_TO_COME = 3.0
 _RANGE_QUANTILES = [0.1, 0.5, 0.9]
-_CURVES = ("contracted", "committed", "invoiced")
-
-
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
 
-def _share(rupees: Column) -> Column:
-    """An amount in budgets, held in bounds so that a token budget cannot steer a fit."""
-    return _clipped(F.try_divide(rupees.cast("double"), "revised_budget"), -1.0, 3.0)
+# A stage leans on the fit of all stages, and that on the belief that a project spends up to its
+# size, give or take a quarter. Each time, what is leant on weighs as much as so many projects.
+_PRIOR_PROJECTS = 5
+_PRIOR_WEIGHTS = np.array([1.0, -1.0, 0.0])
+_PRIOR_ERRORS = np.array([-0.25, 0.0, 0.25])
 
 
-def _stage() -> Column:
-    tenths = _clipped(F.floor(_STAGES * _share(F.col("invoiced"))), 0, _STAGES)
-    stage = F.when(F.isnull("month"), _UNSTARTED).otherwise(tenths)
-    return F.when(F.col("revised_budget") > 0, stage)
-
-
-def _expected(committed: Column, contracted: Column) -> Column:
-    """The fitted final cost, but for a constant that the quantiles of the errors supply."""
-    return F.col("per_committed") * committed + F.col("per_contracted") * contracted
+def _has_status(pattern: str) -> Column:
+    return F.col("status").rlike(rf"(?iU)^\s*({pattern})\s*$").eqNullSafe(True)
 
 
 def _cost_curves(ledgers: Ledgers, as_of: date) -> DataFrame:
-    """Each budgeted project's running totals by month, starting from zeros in a null month."""
+    """Each project's running totals by month, starting from zeros in a null month."""
     events = [
         rows.where(F.col(day) <= as_of).select(
             "project_id", month_offset(day, as_of).alias("month"), F.col(amount).alias(curve)
@@ -65,76 +59,103 @@ def _cost_curves(ledgers: Ledgers, as_of: date) -> DataFrame:
         )
     ]
     by_month = Window.partitionBy("project_id").orderBy(F.asc_nulls_first("month"))
+    # A computed key keeps Spark 4.1 from taking a union of ledgers that are all partitioned by
+    # project for one such table, which fails when it then plans their joins anew.
+    starts = ledgers.projects.select(F.concat("project_id", F.lit("")).alias("project_id"))
     curves = (
-        stack([ledgers.projects.select("project_id"), *events])
+        stack([starts, *events])
         .groupBy("project_id", "month")
         .agg(*(total_or_zero(name).alias(name) for name in _CURVES))
         .withColumns({name: F.sum(name).over(by_month) for name in _CURVES})
         .withColumn("latest", F.lead("month").over(by_month).isNull())
     )
-    projects = project_costs(ledgers).select(
-        "project_id", "project_name", "status", "revised_budget", "forecast_cost"
-    )
-    return projects.join(curves, "project_id").withColumns(
-        {
-            "completed": F.col("status").rlike(r"(?i)^\s*completed\s*$").eqNullSafe(True),
-            "stage": _stage(),
-            "committed_share": _share(F.col("committed")),
-            "contracted_share": _share(F.col("contracted")),
-            "final_share": _share(F.col("forecast_cost")),
-        }
+    booked = F.when(F.col("latest"), F.greatest("committed", "invoiced"))
+    budgets = project_costs(ledgers).select("project_id", "revised_budget", "forecast_cost")
+
+    def share(rupees: Column) -> Column:
+        return F.coalesce(F.try_divide(rupees.cast("double"), "size"), F.lit(0.0))
+
+    tenths = F.floor(10 * F.greatest(share(F.col("invoiced")), F.lit(0.0))).cast("int")
+    to_come = share(F.col("forecast_cost") - F.col("committed"))
+    return (
+        ledgers.projects.select("project_id", "project_name", "status")
+        .join(budgets, "project_id", "left")
+        .join(curves, "project_id")
+        .withColumns(
+            {
+                "size": F.greatest("revised_budget", *map(F.abs, _CURVES)).cast("double"),
+                "forecast_cost": F.coalesce(
+                    "forecast_cost", F.max(booked).over(Window.partitionBy("project_id"))
+                ),
+            }
+        )
+        .withColumns(
+            {
+                "stage": F.when(F.isnull("month"), 0).otherwise(tenths + 1),
+                "committed_share": share(F.col("committed")),
+                "contracted_share": share(F.col("contracted")),
+                "to_come": F.least(to_come, F.lit(_MOST_TO_COME)),
+            }
+        )
     )
 
 
-def _fit_stages(curves: DataFrame) -> DataFrame:
-    """Per stage, the least-squares weights of the two predictors, and quantiles of the errors.
+def _by_stage(precedents: DataFrame, figures: Column) -> dict[int | None, tuple[int, np.ndarray]]:
+    """The number of projects and some figures for each stage, and under None for all together."""
+    found = precedents.rollup("stage").agg(F.count_distinct("project_id"), figures).collect()
+    return {stage: (projects, np.array(values)) for stage, projects, values in found}
 
-    There are a dozen stages at any size of the ledgers, so these figures can be broadcast.
-    """
-    # A running project is met at any month of a stage, so every month counts but the very last.
-    precedents = curves.where(F.col("completed") & ~F.col("latest"))
-    x, y, final = F.col("committed_share"), F.col("contracted_share"), F.col("final_share")
-    xx, yy, xy = F.var_pop(x) + _RIDGE, F.var_pop(y) + _RIDGE, F.covar_pop(x, y)
-    x_final, y_final = F.covar_pop(x, final), F.covar_pop(y, final)
-    weights = (
-        precedents.groupBy("stage")
-        .agg(
-            F.count_distinct("project_id").alias("precedents"),
-            ((yy * x_final - xy * y_final) / (xx * yy - xy * xy)).alias("per_committed"),
-            ((xx * y_final - xy * x_final) / (xx * yy - xy * xy)).alias("per_contracted"),
-        )
-        .where(F.col("precedents") >= _MIN_PRECEDENTS)
-    )
-    errors = F.percentile_approx(final - _expected(x, y), _RANGE_QUANTILES)
-    fitted = precedents.join(F.broadcast(weights), "stage")
-    return fitted.groupBy(weights.columns).agg(errors.alias("errors"))
+
+def _shrunk(found: dict[int | None, tuple[int, np.ndarray]], prior: np.ndarray) -> Column:
+    """The figures of a row's stage, drawn towards those of all stages the fewer projects it has."""
+
+    def towards(usual: np.ndarray, stage: int | None) -> np.ndarray:
+        projects, own = found.get(stage, (0, usual))
+        return (projects * own + _PRIOR_PROJECTS * usual) / (projects + _PRIOR_PROJECTS)
+
+    pooled = towards(prior, None)
+    return F.lit([towards(pooled, stage).tolist() for stage in range(_STAGES)])[F.col("stage")]
+
+
+def _least_squares(moments: np.ndarray) -> np.ndarray:
+    """The constant and the weights, from the mean products of the terms and the target."""
+    return np.linalg.solve(moments[:, :-1] + np.diag([0, _RIDGE, _RIDGE]), moments[:, -1])
 
 
 def cost_at_completion(ledgers: Ledgers, settings: Settings) -> DataFrame:
-    """The likely final cost of each budgeted project that is not completed, with an 80% range.
+    """The likely final cost of every running project, with an 80% range.
 
-    No figure is below what has been invoiced. `precedents` counts the completed projects behind an
-    estimate. With too few of them, or no positive budget, it is 0: the estimate is then the cost
-    model's forecast, and the range reaches from the invoices to the budget or the contracts.
+    A project is running unless its status is Planned or Completed, whatever the case and padding.
+    Its `forecast_cost_cr` is what is committed: the cost model's figure or, without budget lines,
+    the ledgers' own total. No estimate is below that, or below what has been invoiced.
+    `precedents` counts the completed projects that were seen at the same stage.
     """
     curves = materialize(_cost_curves(ledgers, settings.as_of))
-    running = curves.where(F.col("latest") & ~F.col("completed"))
-
-    def estimate(quantile: int, fallback: Column) -> Column:
-        expected = _expected(F.col("committed"), F.col("contracted"))
-        learnt = (expected + F.col("errors")[quantile] * F.col("revised_budget")).cast(TOTAL)
-        return F.greatest(F.coalesce(learnt, fallback), "invoiced")
-
-    likely = estimate(1, F.col("forecast_cost"))
-    highest = estimate(2, F.greatest("forecast_cost", "contracted", "revised_budget"))
-    return running.join(F.broadcast(_fit_stages(curves)), "stage", "left").select(
+    # A running project is met at any month of a stage, so every month counts but the very last.
+    precedents = curves.where(_has_status("completed") & ~F.col("latest") & (F.col("size") > 0))
+
+    terms, target = [F.lit(1.0), *map(F.col, _PREDICTORS)], F.col("to_come")
+    products = (F.array(*(F.avg(term * other) for other in (*terms, target))) for term in terms)
+    moments = _by_stage(precedents, F.array(*products))
+    fits = {stage: (count, _least_squares(values)) for stage, (count, values) in moments.items()}
+    weights = _shrunk(fits, _PRIOR_WEIGHTS)
+    expected = sum(weights[position] * term for position, term in enumerate(terms))
+    misses = _by_stage(precedents, F.percentile_approx(target - expected, _RANGE_QUANTILES))
+    errors = _shrunk(misses, _PRIOR_ERRORS)
+
+    def estimate(quantile: int) -> Column:
+        to_come = ((expected + errors[quantile]) * F.col("size")).cast(TOTAL)
+        return F.greatest(F.col("committed") + to_come, "forecast_cost", "invoiced")
+
+    seen = F.lit([fits.get(stage, (0,))[0] for stage in range(_STAGES)])[F.col("stage")]
+    return curves.where(F.col("latest") & ~_has_status("planned|completed")).select(
         "project_id",
         "project_name",
         "status",
         *in_crore("revised_budget", "invoiced", "forecast_cost"),
-        crore(estimate(0, F.col("invoiced"))).alias("final_cost_low_cr"),
-        crore(likely).alias("final_cost_cr"),
-        crore(highest).alias("final_cost_high_cr"),
-        percent(likely - F.col("revised_budget"), "revised_budget").alias("overrun_pct"),
-        F.coalesce("precedents", F.lit(0)).alias("precedents"),
+        crore(estimate(0)).alias("final_cost_low_cr"),
+        crore(estimate(1)).alias("final_cost_cr"),
+        crore(estimate(2)).alias("final_cost_high_cr"),
+        percent(estimate(1) - F.col("revised_budget"), "revised_budget").alias("overrun_pct"),
+        seen.cast("long").alias("precedents"),
     )

@@ -15,7 +15,8 @@ from sitetally.sources.scratch import materialize_and_measure
 Point = Sequence[float]
 
 _FEATURES = ("variance_pct", "need_pct", "overdue_pct")
-_MAX_STEPS = 100
+# After so many steps of MLlib, `_settle` takes over.
+_FIRST_STEPS = 100
 # In standard deviations: a centre that moves less is at rest, and closer points are the same.
 _TOLERANCE = 1e-6
 _SAME_POINT = 1e-10
@@ -56,10 +57,11 @@ def _settle(profiles: DataFrame, centres: list[Point], segments: int) -> list[Po
     """Continue k-means until every centre is the mean of its own, non-empty, segment.
 
     MLlib can leave a centre without points or find too few. Each missing segment is started at the
-    point that lies furthest from its centre. Where nothing is missing, this takes one pass.
+    point that lies furthest from its centre. Where nothing is missing, this takes one pass. Every
+    other pass lowers the sum of squared distances, so it always comes to rest.
     """
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES))))
-    for _ in range(_MAX_STEPS):
+    while True:
         found = (
             profiles.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.segment")
@@ -77,8 +79,7 @@ def _settle(profiles: DataFrame, centres: list[Point], segments: int) -> list[Po
         elif len(means) < segments and furthest.distance > _SAME_POINT:
             centres = [*means, furthest.point]
         else:
-            break
-    return centres
+            return centres
 
 
 def risk_segments(project_risk: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
@@ -91,7 +92,7 @@ def risk_segments(project_risk: DataFrame, segments: int = 4, seed: int = 0) ->
     centres: list[Point] = [[0.0] * len(_FEATURES)]
     if count:
         # The block solver fails when it finds fewer centres than it was asked for.
-        k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=_TOLERANCE, solver="row")
+        k_means = KMeans(k=segments, seed=seed, maxIter=_FIRST_STEPS, tol=_TOLERANCE, solver="row")
         model = k_means.fit(profiles.select(array_to_vector("point").alias("features")))
         centres = sorted(map(tuple, _settle(profiles, model.clusterCenters(), segments)))
     return profiles.select("project_id", *_FEATURES, _nearest(centres)["segment"].alias("segment"))

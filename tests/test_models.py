@@ -14,7 +14,7 @@ from sitetally.operators.models.anomalies import invoice_anomaly_scores
 from sitetally.operators.models.completion import cost_at_completion
 from sitetally.operators.models.late_payment import score_late_payment
 from sitetally.operators.models.line_overrun import score_line_overrun
-from sitetally.operators.models.segments import risk_segments
+from sitetally.operators.models.segments import _settle, risk_segments
 from sitetally.operators.views.cost import forecast_summary
 from sitetally.settings import JUNE_CLOSE
 from sitetally.sources.tables import staged_ledgers
@@ -157,14 +157,35 @@ def test_segments_are_as_many_as_the_distinct_profiles_allow(spark, variances):
     assert_well_segmented(risk_segments(spark.createDataFrame(rows, columns.split())).collect())
 
 
+def test_centres_come_to_rest_even_if_that_takes_over_a_hundred_steps(spark):
+    line = spark.range(900, numPartitions=1).selectExpr("array(double(id), 0D, 0D) AS point")
+    centres = sorted(centre[0] for centre in _settle(line, [[x, 0, 0] for x in range(9)], 9))
+    points, earlier, expected, steps = np.arange(900), None, np.arange(9.0), 0
+    while not np.array_equal(expected, earlier):
+        earlier, nearest = expected, np.abs(points[:, None] - expected).argmin(axis=1)
+        expected, steps = np.bincount(nearest, points) / np.bincount(nearest), steps + 1
+    assert steps > 100 and centres == pytest.approx(expected)
+
+
+def test_a_classifier_that_has_not_converged_says_so(sample, monkeypatch):
+    monkeypatch.setattr("sitetally.operators.models.classifier._MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        score_late_payment(sample.invoices, NEW_YEAR)
+
+
 def test_no_projects_give_no_segments(spark, empty_dir):
     assert queries.project_risk_segments(spark, empty_dir).count() == 0
 
 
-def test_final_costs_are_ordered_and_cover_what_is_invoiced(spark, any_dir):
-    for row in by_key(queries.cost_at_completion_forecast(spark, any_dir), "project_id").values():
-        assert row.status != "Completed"
-        assert row.invoiced_cr <= row.final_cost_low_cr
+def test_every_running_project_has_an_ordered_range_above_its_commitments(spark, any_dir):
+    forecasts = by_key(queries.cost_at_completion_forecast(spark, any_dir), "project_id")
+    assert forecasts.keys() == {
+        project.project_id
+        for project in staged_ledgers(spark, any_dir).projects.collect()
+        if (project.status or "").strip().lower() not in ("planned", "completed")
+    }
+    for row in forecasts.values():
+        assert max(row.invoiced_cr, row.forecast_cost_cr) <= row.final_cost_low_cr
         assert row.final_cost_low_cr <= row.final_cost_cr <= row.final_cost_high_cr
 
 
@@ -241,3 +262,11 @@ def test_planted_anomalies_stand_out_with_their_reason(spark):
             assert row.main_reason == number and row.anomaly_score >= 0.5
         else:
             assert (row.main_reason, row.anomaly_score) == (None, 0)
+
+
+def test_a_vendors_own_history_counts_more_with_every_invoice(spark):
+    rows = [{"vendor_id": 100 + n % 20, "invoice_amount": 1000} for n in range(400)]
+    rows += [{"vendor_id": n, "invoice_amount": 10**6} for n in range(1, 10) for _ in range(n)]
+    scores = invoice_anomaly_scores(ledgers(spark, vendor_invoices=rows)).where("vendor_id < 100")
+    by_count = [score for _, score in sorted(set(bag(scores.select("vendor_id", "amount_score"))))]
+    assert all(0 < fall < 0.1 for fall in -np.diff(by_count))
