@@ -1,16 +1,18 @@
-"""Orders that came to cost more than was agreed."""
+"""Orders that came to cost more than was agreed, and materials that have become dearer."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.functions.money import crore, percent, ratio_margin, total
+from sitetally.functions.money import exact, percent, ratio_margin, total
 from sitetally.functions.text import invoice_number_key
 from sitetally.ledgers import LINE, Ledgers
+from sitetally.operators.joins import lookup
 from sitetally.settings import Settings
+from sitetally.sources.scratch import materialize
+
+_SUPPLY = [*LINE, "vendor_id"]
 
 
 def po_overrun_date(ledgers: Ledgers) -> DataFrame:
@@ -37,47 +39,53 @@ def po_overrun_date(ledgers: Ledgers) -> DataFrame:
     )
 
 
-def material_price_spike(
-    ledgers: Ledgers, settings: Settings, material_codes: Sequence[str] | None = None
-) -> DataFrame:
-    """Purchases whose billed price is above the ordered price by more than the allowed rise.
-
-    The ledgers have no quantities or unit rates, so two orders cannot be compared. The one price
-    that can be followed is that of a single order, from agreement to billing, net of credit notes.
-    A bill that was booked again, even under a retyped number, is no price rise and counts once.
-
-    Args:
-        material_codes: The cost codes under which materials are bought; all of them if unset.
-    """
-    orders = ledgers.orders.where(F.col("po_amount") > 0)
-    if material_codes is not None:
-        orders = orders.where(F.col("cost_code").isin(list(material_codes)))
+def _material_purchases(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """The `bills` of each material order on each day, and what they `billed`."""
+    prefixes = F.lit(list(settings.material_codes)).cast("array<string>")
+    is_material = F.exists(prefixes, lambda prefix: F.col("cost_code").startswith(prefix))
     number = F.nullif(invoice_number_key("invoice_number"), F.lit(""))
     bill = F.coalesce(number, F.col("invoice_date").cast("string"))
-    billing = (
-        ledgers.invoices.groupBy("po_number", "vendor_id", bill, "invoice_amount")
+    return (
+        ledgers.invoices.where(F.col("invoice_amount") > 0)
+        .where(F.col("invoice_date") <= settings.as_of)
+        .groupBy("po_number", bill, "invoice_amount")
         .agg(F.min("invoice_date").alias("invoice_date"))
-        .groupBy("po_number")
-        .agg(
-            F.count("*").alias("bill_count"),
-            F.max("invoice_date").alias("last_billed_date"),
-            total("invoice_amount").alias("billed_price"),
-        )
+        .groupBy("po_number", "invoice_date")
+        .agg(F.count("*").alias("bills"), total("invoice_amount").alias("billed"))
+        .join(ledgers.orders.where(is_material).select("po_number", *_SUPPLY), "po_number")
+    )
+
+
+def material_price_spike(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """Material purchases that cost more than the earlier ones by over the allowed rise.
+
+    The ledgers have no quantities or unit rates, so a bill stands for one delivery and its amount
+    for the price. A purchase is an order's bills of one day. Its `price` is held against the mean
+    of all earlier bills of the same vendor and cost code, on the same project, since deliveries
+    to different sites differ in size. Credit notes are left out, and a bill that was booked again,
+    even under a retyped number, counts once.
+    """
+    purchases = materialize(_material_purchases(ledgers, settings))
+    by_day = Window.partitionBy(_SUPPLY).orderBy("invoice_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    day = [*_SUPPLY, "invoice_date"]
+    history = purchases.groupBy(day).agg(
+        F.sum(F.sum("bills")).over(earlier_days).alias("earlier_bills"),
+        F.sum(F.sum("billed")).over(earlier_days).alias("earlier_billed"),
     )
-    rise = F.col("billed_price") - F.col("po_amount")
+    # Both prices are multiplied by both counts, which compares them without dividing.
+    usual = exact("earlier_billed") * F.col("bills")
+    rise = exact(exact("billed") * F.col("earlier_bills")) - exact(usual)
     return (
-        orders.join(billing, "po_number")
-        .where(ratio_margin(rise, "po_amount", settings.price_spike) > 0)
+        lookup(purchases, history, day, spread_by=["po_number"])
+        .where(ratio_margin(rise, usual, settings.price_spike) > 0)
         .select(
             "po_number",
-            *LINE,
-            "vendor_id",
-            "po_date",
-            "last_billed_date",
-            "bill_count",
-            F.col("po_amount").alias("ordered_price"),
-            "billed_price",
-            percent(rise, "po_amount").alias("price_rise_pct"),
-            crore(rise, places=4).alias("price_rise_cr"),
+            *day,
+            "bills",
+            percent("billed", 100 * F.col("bills")).alias("price"),
+            "earlier_bills",
+            percent("earlier_billed", 100 * F.col("earlier_bills")).alias("earlier_price"),
+            percent(rise, usual).alias("price_rise_pct"),
         )
     )

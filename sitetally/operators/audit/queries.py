@@ -47,7 +47,7 @@ def po_overrun_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def material_price_spike(
     spark: SparkSession, data_dir: str, settings: Settings = JUNE_CLOSE
 ) -> DataFrame:
-    """Purchases that were billed well above the price they were ordered at."""
+    """Material purchases that cost well above the vendor's earlier ones."""
     return prices.material_price_spike(staged_ledgers(spark, data_dir), settings)
 
 

@@ -1,26 +1,39 @@
--- Purchases billed more than a tenth above their ordered price, each bill counted once.
--- uses: keyed_invoices
-WITH bills AS (
-    SELECT po_number, invoice_amount, min(invoice_date) AS billed_on
-    FROM keyed_invoices
-    GROUP BY po_number, vendor_id, ifnull(number_key, invoice_date::VARCHAR), invoice_amount
+-- Material purchases more than a tenth above the mean of the vendor's earlier bills on the line.
+-- uses: settings, keyed_invoices
+WITH distinct_bills AS (
+    SELECT
+        po_number,
+        (invoice_amount::DECIMAL(38, 2) * 100)::HUGEINT AS paise,
+        min(invoice_date) AS day
+    FROM keyed_invoices, settings
+    WHERE invoice_amount > 0 AND invoice_date <= as_of
+    GROUP BY po_number, ifnull(number_key, invoice_date::VARCHAR), invoice_amount
+),
+purchases AS (
+    SELECT po_number, project_id, cost_code, vendor_id, day, count(*) AS bills, sum(paise) AS paise
+    FROM distinct_bills
+    JOIN stg_purchase_orders USING (po_number)
+    WHERE regexp_matches(cost_code, '^(CIV-1[345]0|STR-2[123]0|MEP-|FAC-|FIN-)')
+    GROUP BY ALL
+),
+compared AS (
+    SELECT own.*, sum(earlier.bills) AS earlier_bills, sum(earlier.paise) AS earlier_paise
+    FROM purchases AS own
+    JOIN purchases AS earlier USING (project_id, cost_code, vendor_id)
+    WHERE earlier.day < own.day
+    GROUP BY ALL
 )
 SELECT
     po_number,
     project_id,
     cost_code,
     vendor_id,
-    po_date,
-    max(billed_on) AS last_billed_date,
-    count(*) AS bill_count,
-    po_amount AS ordered_price,
-    sum(invoice_amount) AS billed_price,
-    round(
-        ((billed_price - po_amount) * 10000000)::HUGEINT
-        // nullif((po_amount * 100)::HUGEINT, 0) * 0.001, 2
-    )::DECIMAL(38, 2) AS price_rise_pct,
-    round((billed_price - po_amount) * 0.0000001, 4)::DECIMAL(38, 4) AS price_rise_cr
-FROM stg_purchase_orders
-JOIN bills USING (po_number)
-GROUP BY po_number, project_id, cost_code, vendor_id, po_date, po_amount
-HAVING po_amount > 0 AND billed_price > 1.10 * po_amount::DECIMAL(38, 2)
+    day AS invoice_date,
+    bills,
+    round((10 * paise // bills) * 0.001, 2)::DECIMAL(38, 2) AS price,
+    earlier_bills::BIGINT AS earlier_bills,
+    round((10 * earlier_paise // earlier_bills) * 0.001, 2)::DECIMAL(38, 2) AS earlier_price,
+    round((100000 * paise * earlier_bills // (earlier_paise * bills)) * 0.001 - 100, 2)
+        ::DECIMAL(38, 2) AS price_rise_pct
+FROM compared
+WHERE 10 * paise * earlier_bills > 11 * earlier_paise * bills

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date
 from decimal import Decimal
 
+# Foundations, masonry, waterproofing, concrete, steel, services, facades and finishes; so neither
+# earthworks, hire and site costs, nor fees and contingency.
+MATERIAL_CODES = tuple("CIV-130 CIV-140 CIV-150 STR-210 STR-220 STR-230 MEP- FAC- FIN-".split())
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -17,7 +22,8 @@ class Settings:
         utilisation_warning: Share of a budget line under contract from which it is nearly spent.
         variation_spike: Largest unremarkable budget variation, against the original budget.
         amendment_spike: Largest unremarkable contract amendment, against the original value.
-        price_spike: Largest unremarkable rise from the ordered to the billed price.
+        price_spike: Largest unremarkable rise in the price of a material.
+        material_codes: How the cost codes under which materials are bought begin.
         over_contract: Margin by which contracts may pass a budget before it is over-contracted.
         variance_medium: Forecast overrun above which cost risk is medium.
         variance_high: Forecast overrun above which cost risk is high.
@@ -32,6 +38,7 @@ class Settings:
     variation_spike: Decimal = Decimal("0.20")
     amendment_spike: Decimal = Decimal("0.20")
     price_spike: Decimal = Decimal("0.10")
+    material_codes: Sequence[str] = MATERIAL_CODES
     over_contract: Decimal = Decimal("0.20")
     variance_medium: Decimal = Decimal("0.05")
     variance_high: Decimal = Decimal("0.10")

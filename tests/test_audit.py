@@ -1,6 +1,7 @@
 """Audit listings on small, made-up cases."""
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
@@ -82,16 +83,33 @@ def test_an_overrun_is_judged_by_the_day_and_can_be_mended(spark):
     assert as_text(overruns) == ["PO2 P1 100.00 2024-01-02 101.00 100.00 False"]
 
 
-def test_a_price_spike_is_a_rise_of_over_a_tenth_and_not_a_double_booking(spark):
-    books = ledgers(
-        spark,
-        purchase_orders="risen,,P1,STR,1,100\nat_limit,,P1,STR,1,100\nbooked_twice,,P1,STR,1,100",
-        vendor_invoices="A-1,risen,,,1,110.01\nA-2,at_limit,,,1,110\n"
-        "A-3,booked_twice,,,1,100\na 3,booked_twice,,,1,100",
-    )
-    spikes = prices.material_price_spike(books, JUNE_CLOSE)
-    assert as_text(spikes.select("po_number", "price_rise_pct")) == ["risen 10.01"]
-    assert prices.material_price_spike(books, JUNE_CLOSE, material_codes=["MEP"]).count() == 0
+def test_a_price_spike_is_a_material_bill_over_a_tenth_above_the_earlier_ones(spark):
+    bills = {
+        "risen": ("STR-220.01", [110, 90, 110.01]),
+        "doubled": ("MEP-310", [100, 100, 200]),
+        "at_limit": ("STR-220", [100, 100, 110]),
+        "instalments": ("STR-220", [500, 500, 500]),
+        "credited": ("STR-220", [100, -50, 100]),
+        "fees": ("FEE-810", [100, 100, 200]),
+    }
+    orders, invoices = [], []
+    for vendor, (order, (code, amounts)) in enumerate(bills.items()):
+        orders.append(f"{order},,P1,{code},{vendor},1000")
+        invoices += [f"A-{n},{order},,,,{x},2024-0{n}-01" for n, x in enumerate(amounts, 1)]
+    orders.append("reordered,,P1,STR-220,3,1000")
+    invoices += ["B,reordered,,,,600,2024-05-01", "a 3,doubled,,,,200,2024-04-01"]
+    books = ledgers(spark, purchase_orders="\n".join(orders), vendor_invoices="\n".join(invoices))
+
+    def spikes(settings):
+        shown = ["po_number", "price", "earlier_price", "price_rise_pct"]
+        return sorted(as_text(prices.material_price_spike(books, settings).select(shown)))
+
+    assert spikes(JUNE_CLOSE) == [
+        "doubled 200.00 100.00 100.00",
+        "reordered 600.00 500.00 20.00",
+        "risen 110.01 100.00 10.01",
+    ]
+    assert spikes(replace(JUNE_CLOSE, material_codes=["FEE"])) == ["fees 200.00 100.00 100.00"]
 
 
 def test_the_audit_sample_is_repeatable_and_in_proportion_to_value(spark, data_dir):
