@@ -22,24 +22,26 @@ from sitetally.operators.rules.commercial import commercial_rules
 from sitetally.operators.rules.optional import optional_rules
 from sitetally.operators.views import queries as views
 from sitetally.plans.catalog import Catalog
+from sitetally.plans.close import PeriodClosed, close_month, read_close
 from sitetally.plans.cost_model import refresh_unified_cost
 from sitetally.plans.dashboards import refresh_dashboards
 from sitetally.plans.full_run import run_cost_control
-from sitetally.plans.load import load_ledgers, profile_exports, strict_load
-from sitetally.plans.preview import preview_exceptions, preview_risk
+from sitetally.plans.load import load_and_itemise, load_ledgers, profile_exports, strict_load
+from sitetally.plans.preview import preview_changes, preview_exceptions, preview_risk
 from sitetally.plans.update import incremental_load, merge_invoices
 from sitetally.plans.validate import log_exceptions, validate
 from sitetally.session import session_builder, size_shuffles
 from sitetally.settings import Settings
-from sitetally.sources.csv_files import write_csv
+from sitetally.sources.csv_files import ONE_LINE_RECORDS, write_csv
 from sitetally.sources.exports import HeaderError, exported_ledgers
 from sitetally.sources.files import Location
 from sitetally.sources.tables import staged_bytes, staged_ledgers
 from sitetally.sources.warehouse import MissingTable, Warehouse
 from sitetally.streaming.alerts import EarlyInvoiceAlerts, OverInvoicedAlerts
-from sitetally.streaming.feeds import export_feed, table_feed
-from sitetally.streaming.invoices import InvoiceDedup, InvoiceLoad, InvoiceTotals, MonthlySpend
+from sitetally.streaming.feeds import file_feed, table_feed
+from sitetally.streaming.invoices import InvoiceDedup, InvoiceTotals, MonthlySpend
 from sitetally.streaming.jobs import StreamJob
+from sitetally.streaming.load import InvoiceLoad
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +57,7 @@ PREVIEWS = {"risk": preview_risk, "exceptions": preview_exceptions}
 STREAMS = ("load", "dedup", "totals", "monthly-spend", "over-invoiced", "before-order")
 THRESHOLDS = [setting.name for setting in fields(Settings) if isinstance(setting.default, Decimal)]
 _PRINTED_WIDTH = 200
+_INPUT_ERRORS = (FileExistsError, FileNotFoundError, HeaderError, MissingTable, PeriodClosed)
 
 
 class CommandError(Exception):
@@ -71,6 +74,11 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_cost_control(spark, options.exports, options.warehouse, _settings(options))
 
 
+def _close(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply a month's export, validate and report, and publish it all as one dated close."""
+    return close_month(spark, options.exports, options.warehouse, _settings(options))
+
+
 def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the missing and unreadable cells of the exports, without loading them."""
     return profile_exports(spark, options.exports)
@@ -80,11 +88,11 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the staging tables with the exports."""
     warehouse = Warehouse(spark, options.warehouse)
     if not options.strict:
-        return load_ledgers(warehouse, options.exports)
+        return (load_and_itemise if options.itemise else load_ledgers)(warehouse, options.exports)
     report = strict_load(warehouse, options.exports)
     if report.first().verdict == "REFUSED":
         report.show(truncate=False)
-        raise CommandError("The export has missing or repeated keys; nothing was loaded")
+        raise CommandError("The export has faulty keys or records; nothing was loaded")
     return report
 
 
@@ -96,6 +104,12 @@ def _preview(spark: SparkSession, options: Namespace) -> DataFrame:
     return PREVIEWS[options.topic](staged, exported_ledgers(spark, options.exports), before, after)
 
 
+def _audit_trail(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List every value that a later export would overwrite, without applying it."""
+    staged = staged_ledgers(spark, options.warehouse)
+    return preview_changes(staged, exported_ledgers(spark, options.exports))
+
+
 def _upsert(spark: SparkSession, options: Namespace) -> DataFrame:
     """Upsert a later export into the five keyed ledgers."""
     return incremental_load(Warehouse(spark, options.warehouse), options.exports)
@@ -131,8 +145,9 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _tables(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the Parquet folders that each stored table currently consists of."""
-    current = Warehouse(spark, options.warehouse).snapshot()
+    """List the Parquet folders that each stored table consists of, now or in a close."""
+    warehouse = Warehouse(spark, options.warehouse)
+    current = read_close(warehouse, options.close) if options.close else warehouse.snapshot()
     rows = [(name, part) for name in sorted(current.tables) for part in current.folders(name)]
     return spark.createDataFrame(rows, "table string, folder string")
 
@@ -148,7 +163,7 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
     pace = options.files_per_batch
     if options.job == "load":
-        return InvoiceLoad(export_feed(spark, options.inbox, INVOICES, pace), options.folder)
+        return InvoiceLoad(file_feed(spark, options.inbox, pace), options.folder)
     invoices = table_feed(spark, options.inbox, INVOICES, pace)
     if options.job == "dedup":
         return InvoiceDedup(invoices, options.folder)
@@ -184,11 +199,15 @@ def _decimal(text: str) -> Decimal:
 
 
 def _parser() -> ArgumentParser:
-    exports, warehouse, dated, output = (ArgumentParser(add_help=False) for _ in range(4))
+    lines, warehouse, dated, output = (ArgumentParser(add_help=False) for _ in range(4))
+    splittable = "no cell holds a line break, so many tasks can read one file"
+    lines.add_argument("--one-line-records", action="store_true", help=splittable)
+    exports = ArgumentParser(add_help=False, parents=[lines])
     exports.add_argument("exports", help="the folder with the CSV exports")
     warehouse.add_argument("warehouse", help="the folder with the stored tables")
     dated.add_argument("--as-of", type=date.fromisoformat, help="the run date; today by default")
     dated.add_argument("--overdue-cutoff", type=date.fromisoformat, help="the run date by default")
+    dated.add_argument("--material-codes", nargs="+", metavar="CODE", help="or how they begin")
     for name in THRESHOLDS:
         default = f"{getattr(Settings, name)} by default"
         dated.add_argument(f"--{name.replace('_', '-')}", type=_decimal, metavar="N", help=default)
@@ -205,12 +224,16 @@ def _parser() -> ArgumentParser:
         return added
 
     add("run", _run, exports, warehouse, dated)
+    close = add("close", _close, warehouse, dated, lines)
+    close.add_argument("--exports", help="the folder with the month's CSV exports, if any")
     add("profile", _profile, exports)
     load = add("load", _load, exports, warehouse)
-    load.add_argument("--strict", action="store_true", help="load nothing if any key is faulty")
+    load.add_argument("--strict", action="store_true", help="load nothing if any record is faulty")
+    load.add_argument("--itemise", action="store_true", help="count the refusals by their cause")
     preview = add("preview", _preview, exports, warehouse, dated)
     preview.add_argument("topic", choices=list(PREVIEWS))
     preview.add_argument("--since", type=date.fromisoformat, help="the date of the staged ledgers")
+    add("audit-trail", _audit_trail, exports, warehouse)
     add("upsert", _upsert, exports, warehouse)
     add("merge-invoices", _merge_invoices, exports, warehouse)
     add("refresh-cost", _refresh_cost, exports, warehouse)
@@ -219,10 +242,11 @@ def _parser() -> ArgumentParser:
     check.add_argument("--log", action="store_true", help="store every violation too")
     add("dashboards", _dashboards, warehouse, dated)
     add("sql", _sql, warehouse, dated).add_argument("query")
-    add("tables", _tables, warehouse)
+    tables = add("tables", _tables, warehouse)
+    tables.add_argument("--close", type=date.fromisoformat, metavar="DATE", help="of this close")
     report = add("report", _report, warehouse, dated)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
-    stream = add("stream", _stream)
+    stream = add("stream", _stream, lines)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="where invoice files arrive: CSV for load, otherwise Parquet")
     stream.add_argument("folder", help="where the job keeps its progress and its result")
@@ -236,7 +260,9 @@ def _parser() -> ArgumentParser:
 def _session(options: Namespace) -> SparkSession:
     """The session, with its shuffles sized for the exports and the ledgers of a batch command."""
     spark = session_builder().getOrCreate()
-    exported = Location(spark, options.exports).size() if "exports" in options else 0
+    if vars(options).get("one_line_records"):
+        spark.conf.set(ONE_LINE_RECORDS, "true")
+    exported = Location(spark, options.exports).size() if vars(options).get("exports") else 0
     staged = staged_bytes(spark, options.warehouse) if "warehouse" in options else 0
     if exported or staged:
         size_shuffles(spark, exported + staged)
@@ -250,7 +276,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("sitetally").setLevel(logging.INFO)
     try:
         result = options.command(_session(options), options)
-    except (CommandError, FileExistsError, FileNotFoundError, HeaderError, MissingTable) as error:
+    except (CommandError, *_INPUT_ERRORS) as error:
         log.error("%s", error)
         return 1
     except AnalysisException as error:

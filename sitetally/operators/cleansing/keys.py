@@ -42,8 +42,3 @@ def with_refusal_reason(rows: DataFrame, violations: DataFrame, spec: LedgerSpec
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows without a refusal reason."""
     return judged.where(F.isnull("refusal_reason")).drop("refusal_reason")
-
-
-def refused(judged: DataFrame) -> DataFrame:
-    """The rows with a refusal reason."""
-    return judged.where(F.isnotnull("refusal_reason"))

@@ -16,7 +16,7 @@ from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.cleansing.keys import accepted, key_violations, with_refusal_reason
 from sitetally.operators.joins import fits_broadcast, lookup
 from sitetally.session import concurrently
-from sitetally.sources.scratch import materialize
+from sitetally.sources.scratch import Steps, materialize
 
 
 def _match_invoices(staged: DataFrame, export: DataFrame, how: str) -> DataFrame:
@@ -50,35 +50,32 @@ def merge(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
     return kept_rows(staged, export, spec).unionByName(export)
 
 
-def restate(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Each staged row after the export, with its `action`: `kept`, `unchanged` or `updated`."""
-    row, later = F.struct(*spec.columns), F.col("later")
-    action = F.when(later.isNull(), "kept").when(later == row, "unchanged").otherwise("updated")
-    return (
-        staged.join(export.select(*spec.key, row.alias("later")), list(spec.key), "left")
-        .select(F.coalesce(later, row).alias("row"), action.alias("action"))
-        .select("row.*", "action")
-    )
+def with_action(export: DataFrame, replaced: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Each row of an export with its `action`: `inserted`, `unchanged` or `updated`."""
+    row, old = F.struct(*spec.columns), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(old == row, "unchanged").otherwise("updated")
+    compared = export.join(replaced.select(*spec.key, row.alias("old")), list(spec.key), "left")
+    return compared.select(*spec.columns, action.alias("action"))
 
 
-def inserted_rows(restated: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """The rows of the export that `restate` found no key for, with the `action` `inserted`."""
-    matched = restated.where(F.col("action") != "kept")
-    return export.join(matched, list(spec.key), "left_anti").withColumn("action", F.lit("inserted"))
+def accepted_rows(export: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """The typed rows that a load would accept of an uncleansed export."""
+    if not spec.key:
+        return materialize(conform_schema(export, spec))
+    with Steps() as steps:
+        rows = steps.store(conform_schema(export, spec))
+        violations = steps.store(key_violations(rows, spec))
+        return materialize(accepted(with_refusal_reason(rows, violations, spec)))
 
 
 def after_export(staged: Ledgers, exports: Ledgers, specs: Sequence[LedgerSpec]) -> Ledgers:
     """Some ledgers as applying an uncleansed export would leave them, without changing a table."""
 
     def updated(spec: LedgerSpec) -> DataFrame:
-        rows = materialize(conform_schema(exports[spec], spec))
-        small = fits_broadcast(rows)
-        if spec.key:
-            violations = materialize(key_violations(rows, spec))
-            rows = materialize(accepted(with_refusal_reason(rows, violations, spec)))
+        rows = accepted_rows(exports[spec], spec)
         merged = merge(staged[spec], rows, spec)
         # A merge that shuffles the ledger is too costly to repeat for each of its readers.
-        return merged if small else materialize(merged)
+        return merged if fits_broadcast(rows) else materialize(merged)
 
     spark = staged[specs[0]].sparkSession
     return Ledgers.of(dict(zip(specs, concurrently(spark, updated, specs))))

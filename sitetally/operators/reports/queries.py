@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitetally.operators.reports import dashboards, payables, portfolio, schedules
+from sitetally.operators.reports import dashboards, payables, performance, portfolio, schedules
 from sitetally.operators.rules.commercial import commercial_rules
 from sitetally.operators.rules.summary import exception_log
 from sitetally.operators.views.cash import project_cash
 from sitetally.operators.views.cost import project_costs, unified_cost
 from sitetally.operators.views.risk import graded, project_positions, project_risk
 from sitetally.settings import JUNE_CLOSE, Settings
-from sitetally.sources.tables import staged_ledgers
+from sitetally.sources.tables import site_table, staged_ledgers
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +132,14 @@ def cash_need_schedule(
 ) -> DataFrame:
     """Each project's cash need by the month in which it falls due."""
     return schedules.cash_need_schedule(staged_ledgers(spark, data_dir), settings)
+
+
+def earned_value(spark: SparkSession, data_dir: str, settings: Settings = JUNE_CLOSE) -> DataFrame:
+    """Each project's cost and schedule performance, by `line_baselines` and `line_progress`."""
+    site = (site_table(spark, data_dir, name) for name in ("line_baselines", "line_progress"))
+    return performance.earned_value(staged_ledgers(spark, data_dir), *site, settings)
+
+
+def contract_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has been ordered, invoiced and paid under each contract, and what is left."""
+    return performance.contract_account(staged_ledgers(spark, data_dir))

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import ALL_LEDGERS, COST_LEDGERS, INVOICES, LINE, Ledgers, LedgerSpec
-from sitetally.operators.cleansing.merging import replaced_rows
 from sitetally.operators.joins import fits_broadcast, narrowed, stack
 from sitetally.operators.views import cost, totals
 from sitetally.plans.update import Update, prepare_updates, updated_tables
-from sitetally.sources.scratch import materialize
+from sitetally.sources.scratch import Steps
 from sitetally.sources.warehouse import Snapshot, Warehouse
 
 MODEL_TABLE = "unified_cost"
@@ -31,26 +30,26 @@ def _model_is_current(snapshot: Snapshot) -> bool:
     return all(snapshot.tables[spec.table].version <= built for spec in COST_LEDGERS)
 
 
-def _affected_lines(updates: Sequence[Update], orders: DataFrame) -> DataFrame:
+def _affected_lines(updates: Sequence[Update], orders: DataFrame, steps: Steps) -> DataFrame:
     """The lines that records have entered or left, and those of the orders that invoices have."""
     touched = []
     for update in updates:
-        moved = update.export.union(replaced_rows(update.before, update.export, update.spec))
+        moved = update.export.union(update.replaced)
         if update.spec is INVOICES:
-            moved = materialize(moved.select(*LINE, "po_number").distinct())
+            moved = steps.store(moved.select(*LINE, "po_number").distinct())
             numbers = moved.select("po_number").distinct()
             touched.append(orders.join(numbers, "po_number", "left_semi"))
         touched.append(moved)
-    return materialize(stack(rows.select(LINE) for rows in touched).distinct())
+    return steps.store(stack(rows.select(LINE) for rows in touched).distinct())
 
 
-def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> DataFrame:
+def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame, steps: Steps) -> DataFrame:
     """The model with a few lines computed afresh. Other lines' records are never shuffled."""
 
     def affected(rows: DataFrame) -> DataFrame:
         return rows.join(lines, LINE, "left_semi")
 
-    orders = materialize(affected(ledgers.orders).select("po_number", *LINE, "po_amount"))
+    orders = steps.store(affected(ledgers.orders).select("po_number", *LINE, "po_amount"))
     figures = [
         totals.contract_totals(affected(ledgers.contracts)),
         totals.po_totals(orders, narrowed(ledgers.invoices, orders, ["po_number"])),
@@ -61,15 +60,15 @@ def _rebuild_lines(model: DataFrame, ledgers: Ledgers, lines: DataFrame) -> Data
     return model.join(lines, LINE, "left_anti").unionByName(rebuilt)
 
 
-def _updated_model(start: Snapshot, updates: Sequence[Update]) -> DataFrame:
+def _updated_model(start: Snapshot, updates: Sequence[Update], steps: Steps) -> DataFrame:
     """Patch the stored model if it is current and the export is small; otherwise rebuild it."""
     ledgers = replace(start, tables=start.tables | updated_tables(updates)).ledgers()
     relevant = [update for update in updates if update.spec in COST_LEDGERS]
     small = all(fits_broadcast(update.export) for update in relevant)
     if relevant and small and _model_is_current(start):
-        lines = _affected_lines(relevant, ledgers.orders)
+        lines = _affected_lines(relevant, ledgers.orders, steps)
         if fits_broadcast(lines):
-            return _rebuild_lines(start.read(MODEL_TABLE), ledgers, lines)
+            return _rebuild_lines(start.read(MODEL_TABLE), ledgers, lines, steps)
     return cost.unified_cost(ledgers)
 
 
@@ -98,7 +97,8 @@ def refresh_unified_cost(
     if MODEL_TABLE not in warehouse.snapshot().tables:
         store_unified_cost(warehouse)
     start = warehouse.snapshot()
-    updates = prepare_updates(start, export_dir, specs)
-    model = warehouse.write(MODEL_TABLE, _updated_model(start, updates))
+    with Steps() as steps:
+        updates = prepare_updates(start, export_dir, specs, steps)
+        model = warehouse.write(MODEL_TABLE, _updated_model(start, updates, steps))
     end = start.commit(updated_tables(updates) | {MODEL_TABLE: model})
     return _with_changes(end.read(MODEL_TABLE), start.read(MODEL_TABLE))

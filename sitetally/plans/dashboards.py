@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from sitetally.functions.money import total_or_zero
 from sitetally.ledgers import LINE, Ledgers
-from sitetally.operators.joins import side_by_side, stack
+from sitetally.operators.joins import side_by_side
 from sitetally.operators.reports import dashboards
 from sitetally.operators.views import cash, cost, risk, totals
-from sitetally.plans.controls import control_total
-from sitetally.session import concurrently
+from sitetally.session import concurrently, literal_rows
 from sitetally.settings import Settings
-from sitetally.sources.scratch import materialize
-from sitetally.sources.warehouse import Warehouse
+from sitetally.sources.scratch import Steps
+from sitetally.sources.warehouse import Table, Warehouse
 
 # Each page with its datasets, and each of those with the amount that its control total adds up.
 PAGES = {
@@ -29,19 +30,21 @@ PAGES = {
     },
     "executive_risk": {"risk_matrix": "stressed_forecast_cr"},
 }
+_REPORT = "dataset string, page string, row_count bigint, control_total decimal(38,2)"
 
 
-def _datasets(ledgers: Ledgers, settings: Settings) -> dict[str, DataFrame]:
+def dashboard_datasets(ledgers: Ledgers, settings: Settings, steps: Steps) -> dict[str, DataFrame]:
     """The ledgers are totalled by line once, and the cost and cash models are drawn from that."""
     contracted = totals.contract_totals(ledgers.contracts)
     booked = side_by_side([contracted, *cash.line_totals_with_cash(ledgers, settings)], LINE)
-    booked = materialize(booked)
-    lines = cost.cost_model(ledgers.budget, [booked])
+    budget = ledgers.budget.drop("revision_reason").withColumn("budgeted", F.lit(True))
+    booked = steps.store(budget.join(booked, LINE, "full"))
+    lines = cost.cost_model(booked.where("budgeted"), [])
     by_project = [
         cost.sum_by_project(lines, ledgers.projects),
         cash.sum_by_project(booked, ledgers.projects),
     ]
-    project_costs, project_cash = concurrently(booked.sparkSession, materialize, by_project)
+    project_costs, project_cash = concurrently(booked.sparkSession, steps.store, by_project)
     needs = project_cash.select("project_id", "projected_cash_need", "overdue_unpaid")
     graded = risk.graded(project_costs.join(needs, "project_id"), settings)
     return {
@@ -60,11 +63,16 @@ def _datasets(ledgers: Ledgers, settings: Settings) -> dict[str, DataFrame]:
 def refresh_dashboards(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Replace all nine datasets from one state of the ledgers, and return their control totals."""
     start = warehouse.snapshot()
-    datasets = _datasets(start.ledgers(), settings)
-    written = concurrently(warehouse.spark, lambda item: warehouse.write(*item), datasets.items())
-    stored = start.commit(dict(zip(datasets, written)))
-    return stack(
-        control_total(stored.read(name), amount, dataset=name, page=page)
-        for page, amounts in PAGES.items()
-        for name, amount in amounts.items()
-    )
+    pages = {name: page for page, amounts in PAGES.items() for name in amounts}
+
+    def write(name: str) -> tuple[Table, tuple]:
+        seen, amount = Observation(), total_or_zero(PAGES[pages[name]][name])
+        rows = datasets[name].observe(seen, F.count("*").alias("rows"), amount.alias("total"))
+        table = warehouse.write(name, rows)
+        return table, (name, pages[name], seen.get["rows"], seen.get["total"])
+
+    with Steps() as steps:
+        datasets = dashboard_datasets(start.ledgers(), settings, steps)
+        tables, report = zip(*concurrently(warehouse.spark, write, pages))
+    start.commit(dict(zip(pages, tables)))
+    return literal_rows(warehouse.spark, report, _REPORT)

@@ -6,28 +6,43 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.functions.money import total_or_zero
-from sitetally.ledgers import ALL_LEDGERS, LedgerSpec
+from sitetally.functions.money import total_where
+from sitetally.ledgers import ALL_LEDGERS, TEXT, LedgerSpec
 from sitetally.operators.cleansing import keys
 from sitetally.operators.cleansing.cells import conform_schema, invalid_records
 from sitetally.operators.joins import stack
-from sitetally.session import concurrently
-from sitetally.sources.exports import Export, exported_ledgers, find_export, read_export
-from sitetally.sources.scratch import materialize, materialize_and_measure
-from sitetally.sources.warehouse import Snapshot, Table, Warehouse
+from sitetally.session import concurrently, literal_rows
+from sitetally.sources.csv_files import LONG_RECORD
+from sitetally.sources.exports import (
+    Export,
+    exported_ledgers,
+    find_export,
+    fitting_records,
+    long_records,
+    read_export,
+)
+from sitetally.sources.scratch import Steps
+from sitetally.sources.warehouse import Draft, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+TOO_MANY_CELLS = "too_many_cells"
+
+_ACCEPTED = "none"
 _LOAD_REPORT = (
     "dataset string, staging_table string, rows_read bigint, rows_refused bigint, "
     "rows_loaded bigint, control_total decimal(38,2)"
 )
+_ITEMISED_REPORT = (
+    "dataset string, rows_read bigint, rows_too_long bigint, rows_bad_key bigint, "
+    "rows_loaded bigint, control_total decimal(38,2), null_cells bigint"
+)
 _STRICT_REPORT = (
     "dataset string, rows_read bigint, null_key_rows bigint, repeated_key_rows bigint, "
     "verdict string, rows_staged bigint"
@@ -36,16 +51,22 @@ _STRICT_REPORT = (
 
 @dataclass(frozen=True)
 class Cleansed:
-    """An export's typed rows, with what is wrong with their primary keys."""
+    """An export's typed rows and their `totals`, with what is wrong with its records and keys."""
 
-    spec: LedgerSpec
-    rows: DataFrame
+    export: Export
+    typed: Draft
+    totals: dict
+    rows_too_long: int
     violations: DataFrame | None = None
     null_key_rows: int = 0
     repeated_key_rows: int = 0
 
     @property
-    def rows_refused(self) -> int:
+    def rows_read(self) -> int:
+        return self.totals["rows_loaded"] + self.rows_too_long
+
+    @property
+    def rows_bad_key(self) -> int:
         return self.null_key_rows + self.repeated_key_rows
 
 
@@ -54,9 +75,12 @@ class Receipt:
     """The tables that were written for one export, ready to be committed, and what they hold."""
 
     tables: dict[str, Table]
+    rows_read: int
+    rows_too_long: int
+    rows_bad_key: int
     rows_loaded: int
-    rows_refused: int
     control_total: Decimal
+    null_cells: int
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=str)
@@ -70,7 +94,10 @@ class Receipt:
 
 
 def refused_table(spec: LedgerSpec) -> str:
-    """The table with the rows that the latest load refused, and their `refusal_reason`."""
+    """The table with the rows that the latest load refused, and their `refusal_reason`.
+
+    A record with too many cells has only its `record_text` there.
+    """
     return f"refused_{spec.name}"
 
 
@@ -80,40 +107,60 @@ def profile_exports(spark: SparkSession, export_dir: str) -> DataFrame:
     return stack(invalid_records(exports[spec], spec) for spec in ALL_LEDGERS)
 
 
-def cleanse(spark: SparkSession, export: Export) -> Cleansed:
-    """Type an export's cells and check its keys. The CSV is parsed once, whatever follows."""
-    spec = export.spec
-    rows = conform_schema(read_export(spark, export), spec)
+def _totals(spec: LedgerSpec, loaded: Column) -> list[Column]:
+    nulls = sum(F.count_if(loaded & F.isnull(name)) for name in spec.columns)
+    return [
+        F.count_if(loaded).alias("rows_loaded"),
+        total_where(loaded, spec.control_amount).alias("control_total"),
+        nulls.alias("null_cells"),
+    ]
+
+
+def cleanse(warehouse: Warehouse, export: Export, steps: Steps) -> Cleansed:
+    """Type an export's cells, write them as a draft of its table, and check its keys."""
+    spec, read, written = export.spec, Observation(), Observation()
+    records = read_export(warehouse.spark, export).observe(read, F.count(LONG_RECORD).alias("long"))
+    rows = conform_schema(fitting_records(records), spec)
+    typed = Draft(warehouse, spec.table, rows.observe(written, *_totals(spec, F.lit(True))))
+    found = (export, typed, written.get, read.get["long"])
     if not spec.key:
-        return Cleansed(spec, rows)
-    rows = materialize(rows)
+        return Cleansed(*found)
     affected = [
         F.sum(F.when(F.col("problem") == problem, F.col("row_count")))
         for problem in (keys.NULL_KEY, keys.REPEATED_KEY)
     ]
-    violations, *counts = materialize_and_measure(keys.key_violations(rows, spec), *affected)
-    return Cleansed(spec, rows, violations, *(count or 0 for count in counts))
+    violations, *counts = steps.store_and_measure(keys.key_violations(typed.rows, spec), *affected)
+    return Cleansed(*found, violations, *(count or 0 for count in counts))
 
 
 def write_cleansed(warehouse: Warehouse, cleansed: Cleansed) -> Receipt:
-    """Write the accepted and the refused rows of an export, without committing them."""
-    spec, rows, tables = cleansed.spec, cleansed.rows, {}
-    if cleansed.violations is not None:
-        judged = keys.with_refusal_reason(rows, cleansed.violations, spec)
-        tables[refused_table(spec)] = warehouse.write(refused_table(spec), keys.refused(judged))
-        rows = keys.accepted(judged)
-    written = Observation()
-    tables[spec.table] = warehouse.write(
-        spec.table,
-        rows.observe(
-            written,
-            F.count("*").alias("rows_loaded"),
-            total_or_zero(spec.control_amount).alias("control_total"),
-        ),
-    )
-    receipt = Receipt(tables, rows_refused=cleansed.rows_refused, **written.get)
-    log.info("%s: %d written, %d refused", spec.name, receipt.rows_loaded, receipt.rows_refused)
-    return receipt
+    """Make tables of the accepted and the refused rows of an export, without committing them.
+
+    If all keys are sound, the draft is the table. Otherwise one more pass splits it.
+    """
+    spec, reason = cleansed.export.spec, F.col("refusal_reason")
+    totals, refusals = cleansed.totals, []
+    if cleansed.rows_bad_key:
+        judged = keys.with_refusal_reason(cleansed.typed.rows, cleansed.violations, spec)
+        written = Observation()
+        judged = judged.observe(written, *_totals(spec, reason.isNull()))
+        judged = judged.fillna(_ACCEPTED, "refusal_reason")
+        split = Draft(warehouse, spec.table, judged, "refusal_reason")
+        cleansed.typed.discard()
+        ledger, totals = split.adopt(refusal_reason=_ACCEPTED), written.get
+        refusals.append(split.rows.where(reason != _ACCEPTED))
+    else:
+        ledger = cleansed.typed.adopt()
+    if cleansed.rows_too_long:
+        texts = long_records(read_export(warehouse.spark, cleansed.export))
+        refusals.append(texts.withColumn("refusal_reason", F.lit(TOO_MANY_CELLS)))
+
+    name = refused_table(spec)
+    layout = spec.schema.add("refusal_reason", TEXT).add(LONG_RECORD, TEXT)
+    refused = warehouse.write(name, stack(refusals).to(layout)) if refusals else Table.empty(layout)
+    counts = (cleansed.rows_read, cleansed.rows_too_long, cleansed.rows_bad_key)
+    log.info("%s: %d records read, %d too long, %d with a faulty key", spec.name, *counts)
+    return Receipt({spec.table: ledger, name: refused}, *counts, **totals)
 
 
 def _write_or_resume(start: Snapshot, export: Export) -> Receipt:
@@ -123,8 +170,9 @@ def _write_or_resume(start: Snapshot, export: Export) -> Receipt:
     saved = warehouse.root / f"_receipts/{start.version}-{export.spec.name}-{fingerprint}.json"
     if saved.exists():
         log.info("%s: already written by a stopped run", export.spec.name)
-        return Receipt.from_json(saved.first_line())
-    receipt = write_cleansed(warehouse, cleanse(warehouse.spark, export))
+        return Receipt.from_json(saved.read_text())
+    with Steps() as steps:
+        receipt = write_cleansed(warehouse, cleanse(warehouse, export, steps))
     saved.create(receipt.to_json())
     return receipt
 
@@ -133,10 +181,22 @@ def _commit(start: Snapshot, receipts: Sequence[Receipt]) -> None:
     start.commit({name: table for receipt in receipts for name, table in receipt.tables.items()})
 
 
-def _as_frame(spark: SparkSession, report: Sequence[tuple], columns: str) -> DataFrame:
-    """A few rows as literals, which unlike `createDataFrame` starts no Python workers."""
-    rows = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in report))
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
+def _load(
+    warehouse: Warehouse,
+    export_dir: str,
+    specs: Sequence[LedgerSpec],
+    on_start: Callable[[LedgerSpec], None] | None = None,
+) -> dict[LedgerSpec, Receipt]:
+    spark, start = warehouse.spark, warehouse.snapshot()
+
+    def load(export: Export) -> Receipt:
+        if on_start:
+            on_start(export.spec)
+        return _write_or_resume(start, export)
+
+    receipts = concurrently(spark, load, [find_export(spark, export_dir, spec) for spec in specs])
+    _commit(start, receipts)
+    return dict(zip(specs, receipts))
 
 
 def load_ledgers(
@@ -147,65 +207,65 @@ def load_ledgers(
 ) -> DataFrame:
     """Replace the staging tables with an export, and report what each of them received.
 
-    Every file's header is checked before anything is written. Rows with a missing or repeated
-    primary key are kept apart with their reason. The tables change together at the end; after a
-    stop, the same call takes up the ledgers that were not yet written.
+    Every file's header is checked before anything is written. Blank lines are skipped and short
+    records padded. Records with too many cells, or with a missing or repeated primary key, are kept
+    apart with their reason. The tables change together at the end; after a stop, the same call
+    takes up the ledgers that were not yet written.
 
     Args:
         specs: The ledgers to replace.
         on_start: Called before each ledger is loaded. It can cancel the load by raising.
     """
-    spark, start = warehouse.spark, warehouse.snapshot()
-
-    def load(export: Export) -> Receipt:
-        if on_start:
-            on_start(export.spec)
-        return _write_or_resume(start, export)
-
-    receipts = concurrently(spark, load, [find_export(spark, export_dir, spec) for spec in specs])
-    _commit(start, receipts)
     report = [
         (
             spec.name,
             spec.table,
-            receipt.rows_loaded + receipt.rows_refused,
-            receipt.rows_refused,
+            receipt.rows_read,
+            receipt.rows_read - receipt.rows_loaded,
             receipt.rows_loaded,
             receipt.control_total,
         )
-        for spec, receipt in zip(specs, receipts)
+        for spec, receipt in _load(warehouse, export_dir, specs, on_start).items()
     ]
-    return _as_frame(spark, report, _LOAD_REPORT)
+    return literal_rows(warehouse.spark, report, _LOAD_REPORT)
+
+
+def load_and_itemise(warehouse: Warehouse, export_dir: str) -> DataFrame:
+    """Load as `load_ledgers` does, and report the refusals by cause and the stored nulls."""
+    receipts = _load(warehouse, export_dir, ALL_LEDGERS)
+    report = [(spec.name, *astuple(receipt)[1:]) for spec, receipt in receipts.items()]
+    return literal_rows(warehouse.spark, report, _ITEMISED_REPORT)
 
 
 def write_staging(warehouse: Warehouse, export_dir: str, spec: LedgerSpec) -> int:
     """Replace one staging table with its export, and return how many rows it now holds."""
-    start = warehouse.snapshot()
-    receipt = _write_or_resume(start, find_export(warehouse.spark, export_dir, spec))
-    _commit(start, [receipt])
-    return receipt.rows_loaded
+    return _load(warehouse, export_dir, [spec])[spec].rows_loaded
 
 
 def strict_load(warehouse: Warehouse, export_dir: str) -> DataFrame:
-    """Load all six ledgers if every primary key is sound, and otherwise none.
+    """Load all six ledgers if no record would be refused, and otherwise none.
 
     The report has a row for each dataset, and its `verdict` is `LOADED` or `REFUSED`.
     """
     spark, start = warehouse.spark, warehouse.snapshot()
     exports = [find_export(spark, export_dir, spec) for spec in ALL_LEDGERS]
-    checked = concurrently(spark, lambda export: cleanse(spark, export), exports)
+    with Steps() as steps:
+        checked = concurrently(spark, lambda export: cleanse(warehouse, export, steps), exports)
 
-    def read_and_staged(cleansed: Cleansed) -> tuple[int, int]:
-        return cleansed.rows.count(), start.ledger_or_empty(cleansed.spec).count()
+    def refuse(cleansed: Cleansed) -> int:
+        cleansed.typed.discard()
+        if cleansed.rows_too_long:
+            log.error("%s: %d records too long", cleansed.export.spec.name, cleansed.rows_too_long)
+        return start.ledger_or_empty(cleansed.export.spec).count()
 
-    if any(cleansed.rows_refused for cleansed in checked):
-        verdict, counts = "REFUSED", concurrently(spark, read_and_staged, checked)
+    if any(cleansed.rows_bad_key or cleansed.rows_too_long for cleansed in checked):
+        verdict, staged = "REFUSED", concurrently(spark, refuse, checked)
     else:
-        receipts = concurrently(spark, lambda rows: write_cleansed(warehouse, rows), checked)
+        receipts = [write_cleansed(warehouse, cleansed) for cleansed in checked]
         _commit(start, receipts)
-        verdict, counts = "LOADED", [(receipt.rows_loaded,) * 2 for receipt in receipts]
+        verdict, staged = "LOADED", [receipt.rows_loaded for receipt in receipts]
     report = [
-        (found.spec.name, read, found.null_key_rows, found.repeated_key_rows, verdict, staged)
-        for found, (read, staged) in zip(checked, counts)
+        (spec.name, found.rows_read, found.null_key_rows, found.repeated_key_rows, verdict, count)
+        for spec, found, count in zip(ALL_LEDGERS, checked, staged)
     ]
-    return _as_frame(spark, report, _STRICT_REPORT)
+    return literal_rows(spark, report, _STRICT_REPORT)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sitetally.ledgers import ALL_LEDGERS, CONTRACTS, COST_LEDGERS, Ledgers
-from sitetally.operators.cleansing.merging import after_export
+from sitetally.ledgers import ALL_LEDGERS, CONTRACTS, COST_LEDGERS, Ledgers, LedgerSpec
+from sitetally.operators.audit.trail import overwritten_values
+from sitetally.operators.cleansing.merging import accepted_rows, after_export
+from sitetally.operators.joins import stack
 from sitetally.operators.reports.portfolio import risk_movement
 from sitetally.operators.rules.commercial import commercial_rules
 from sitetally.operators.rules.summary import exception_log, exception_movement
@@ -31,3 +33,12 @@ def preview_exceptions(
         exception_log(staged, before, commercial_rules(before)),
         exception_log(updated, after, commercial_rules(after)),
     )
+
+
+def preview_changes(staged: Ledgers, exports: Ledgers) -> DataFrame:
+    """The audit trail of an uncleansed export: each value that it alters in a booked record."""
+
+    def changes(spec: LedgerSpec) -> DataFrame:
+        return overwritten_values(staged[spec], accepted_rows(exports[spec], spec), spec)
+
+    return stack(concurrently(staged.projects.sparkSession, changes, ALL_LEDGERS))

@@ -62,3 +62,8 @@ def exception_movement(
     """Which violations appear, change or clear once the `raw_*` export is applied."""
     staged, exports = staged_ledgers(spark, data_dir), raw_ledgers(spark, data_dir)
     return preview.preview_exceptions(staged, exports, before, after)
+
+
+def ledger_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged value that the `raw_*` export overwrites, old beside new."""
+    return preview.preview_changes(staged_ledgers(spark, data_dir), raw_ledgers(spark, data_dir))

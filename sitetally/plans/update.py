@@ -1,23 +1,25 @@
 """Applying a later export to the staging tables instead of reloading them.
 
-Applying the same export again changes nothing, and a job commits only at its end, so any of these
-can simply be run again after a stop.
+The export becomes a new part of its ledger, and only the parts that hold records which it replaces
+are written again. Applying the same export again changes no row, and a job commits only at its end,
+so any of these can simply be run again after a stop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import INVOICES, KEYED_LEDGERS, LedgerSpec
-from sitetally.operators.cleansing.merging import inserted_rows, kept_rows, restate
+from sitetally.operators.cleansing.merging import kept_rows, replaced_rows, with_action
 from sitetally.operators.joins import stack
 from sitetally.plans.load import cleanse, write_cleansed
 from sitetally.session import concurrently
 from sitetally.sources.exports import Export, find_export
+from sitetally.sources.scratch import Steps
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
 CHANGE_LOG_TABLE = "load_changes"
@@ -28,39 +30,50 @@ class Update:
     """One ledger with an export applied to it, written but not yet committed.
 
     Attributes:
-        before: The ledger as it was.
         export: The accepted rows of the export.
-        after: The ledger as it will be, and if it has a key, with each row's `action`.
+        replaced: The staged rows that they replace.
+        kept: All other staged rows.
         tables: What to commit.
     """
 
     spec: LedgerSpec
-    before: DataFrame
     export: DataFrame
-    after: DataFrame
+    replaced: DataFrame
+    kept: DataFrame
     tables: dict[str, Table]
 
 
-def _prepare_update(start: Snapshot, export: Export) -> Update:
+def _prepare_update(start: Snapshot, export: Export, steps: Steps) -> Update:
     warehouse, spec = start.warehouse, export.spec
-    tables = write_cleansed(warehouse, cleanse(warehouse.spark, export)).tables
-    before, accepted = start.ledger_or_empty(spec), warehouse.open(tables[spec.table])
-    if spec.key:
-        known = warehouse.write(spec.table, restate(before, accepted, spec), "known")
-        new = inserted_rows(warehouse.open(known), accepted, spec)
-        after = warehouse.write(spec.table, new, "inserted").added_to(known)
-    else:
-        kept = warehouse.write(spec.table, kept_rows(before, accepted, spec), "kept")
-        after = tables[spec.table].added_to(kept)
-    ledger = replace(after, schema=spec.schema.jsonValue())
-    return Update(spec, before, accepted, warehouse.open(after), tables | {spec.table: ledger})
-
-
-def prepare_updates(start: Snapshot, export_dir: str, specs: Sequence[LedgerSpec]) -> list[Update]:
+    receipt = write_cleansed(warehouse, cleanse(warehouse, export, steps))
+    nothing, added = Table.empty(spec.schema), receipt.tables[spec.table]
+    accepted, replaced = warehouse.open(added), warehouse.open(nothing)
+
+    kept = start.tables.get(spec.table, nothing)
+    if receipt.rows_loaded and kept.parts:
+        staged = stack(
+            warehouse.open(kept.only([label])).withColumn("part", F.lit(label))
+            for label in kept.parts
+        )
+        replaced, touched = steps.store_and_measure(
+            replaced_rows(staged, accepted, spec), F.collect_set("part")
+        )
+        if touched:
+            rest = kept_rows(warehouse.open(kept.only(touched)), accepted, spec)
+            rewritten = warehouse.write(spec.table, rest.to(spec.schema), f"kept-{start.version}")
+            kept = rewritten.added_to(kept.only(kept.parts.keys() - touched))
+    added = added.labelled(f"export-{start.version}") if receipt.rows_loaded else nothing
+    tables = receipt.tables | {spec.table: added.added_to(kept)}
+    return Update(spec, accepted, replaced.to(spec.schema), warehouse.open(kept), tables)
+
+
+def prepare_updates(
+    start: Snapshot, export_dir: str, specs: Sequence[LedgerSpec], steps: Steps
+) -> list[Update]:
     """Check the headers of the ledgers' exports, then cleanse and apply them side by side."""
     spark = start.warehouse.spark
     exports = [find_export(spark, export_dir, spec) for spec in specs]
-    return concurrently(spark, lambda export: _prepare_update(start, export), exports)
+    return concurrently(spark, lambda export: _prepare_update(start, export, steps), exports)
 
 
 def updated_tables(updates: Sequence[Update]) -> dict[str, Table]:
@@ -86,15 +99,21 @@ def incremental_load(warehouse: Warehouse, export_dir: str) -> DataFrame:
     `load_changes`, or else it was `kept` because the export lacked it or its rows were refused.
     """
     start = warehouse.snapshot()
-    updates = prepare_updates(start, export_dir, KEYED_LEDGERS)
-    entries = stack(_log_entries(update.after, update.spec) for update in updates)
-    changes = warehouse.write(CHANGE_LOG_TABLE, entries.where(F.col("action") != "kept"))
-    start.commit(updated_tables(updates) | {CHANGE_LOG_TABLE: changes})
-    return entries
+    with Steps() as steps:
+        updates = prepare_updates(start, export_dir, KEYED_LEDGERS, steps)
+        changes = stack(
+            _log_entries(with_action(update.export, update.replaced, update.spec), update.spec)
+            for update in updates
+        )
+        logged = {CHANGE_LOG_TABLE: warehouse.write(CHANGE_LOG_TABLE, changes)}
+    end = start.commit(updated_tables(updates) | logged)
+    kept = (_log_entries(one.kept.withColumn("action", F.lit("kept")), one.spec) for one in updates)
+    return stack([end.read(CHANGE_LOG_TABLE), *kept])
 
 
 def merge_invoices(warehouse: Warehouse, export_dir: str) -> DataFrame:
     """Let an invoice export replace the older records of its invoices, and return the table."""
     start = warehouse.snapshot()
-    updates = prepare_updates(start, export_dir, [INVOICES])
+    with Steps() as steps:
+        updates = prepare_updates(start, export_dir, [INVOICES], steps)
     return start.commit(updated_tables(updates)).read(INVOICES.table)

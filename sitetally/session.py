@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,6 +41,12 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as literals, which unlike `createDataFrame` starts no Python workers."""
+    listed = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

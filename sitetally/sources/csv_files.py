@@ -1,21 +1,21 @@
-"""Reading and writing CSV in which a quoted cell may span lines.
-
-Spark reads such a file in a single task, because the middle of a file does not show whether it is
-inside quotes. For large files, counting quotes settles that in parallel: a record that spans lines
-begins on a line with an odd number of them, and ends on the next such line.
-"""
+"""Reading and writing CSV in which a quoted cell may span lines, with Spark's own parser."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitetally.sources.files import DataFile, literal_path
-from sitetally.sources.scratch import materialize
+
+# With this setting true, the caller declares that no cell holds a line break. Only then can Spark
+# parse one file in many tasks, for the middle of a file does not show whether it is inside quotes.
+ONE_LINE_RECORDS = "spark.sitetally.csv.oneLineRecords"
+
+# The column with the text of a record that has more cells than its header; null for all others.
+LONG_RECORD = "record_text"
 
 # Quotes are doubled inside quoted cells, a backslash is an ordinary character, padding is data.
 CSV_DIALECT = {
@@ -25,77 +25,49 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A record with too many or too few cells may have its amounts in the wrong columns.
-CSV_READING = {**CSV_DIALECT, "mode": "FAILFAST"}
 CSV_WRITING = {**CSV_DIALECT, "emptyValue": ""}
+# Spark notices that a record has too many or too few cells only if it parses them all.
+_CSV_READING = {**CSV_DIALECT, "columnNameOfCorruptRecord": LONG_RECORD, "columnPruning": "false"}
 
-# A quote in the middle of an unquoted cell, as in `4" pipe`, which would throw the count off.
-_STRAY_QUOTE = r'[^,"\x{FEFF}]"[^,"\r]'
-_BLOCK = ["file_path", "file_block_start"]
+_QUOTED_CELL = r'(?<![^,])(?:"[^"]*+")++'
+_GZIP_RATIO = 5
 
 
-def _paths(files: Sequence[DataFile]) -> list[str]:
-    return [literal_path(file.path) for file in files]
+class Layout(NamedTuple):
+    """What the first line of a file says about it."""
 
+    columns: tuple[str, ...]
+    line_end: str
 
-def _lines(spark: SparkSession, files: Sequence[DataFile]) -> DataFrame:
-    """Each line with its block of the file, its place in that, and whether its quotes are `odd`."""
-    return spark.read.text(_paths(files), lineSep="\n").select(
-        *(f"_metadata.{name}" for name in _BLOCK),
-        F.monotonically_increasing_id().alias("place"),
-        F.regexp_count("value", F.lit('"')).bitwiseAND(1).alias("odd"),
-        "value",
-    )
 
+def _spread(rows: DataFrame, unsplit: Sequence[DataFile]) -> DataFrame:
+    """Deal out the rows of large files, so that the task which parses one does nothing else."""
+    task_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sizes = [file.size * (_GZIP_RATIO if file.path.endswith(".gz") else 1) for file in unsplit]
+    if max(sizes, default=0) <= task_bytes:
+        return rows
+    return rows.repartition(sum(sizes) // task_bytes + 1)
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The text of every record but the headers. No window is larger than one block."""
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_block = Window.partitionBy(_BLOCK).orderBy("place")
-    blocks = lines.groupBy(_BLOCK).agg(F.sum("odd").alias("odd"))
-    earlier = blocks.select(*_BLOCK, (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier"))
-    counted = (
-        lines.join(earlier, _BLOCK)
-        .withColumn("seen", F.col("earlier") + F.sum("odd").over(in_block))
-        .withColumn("number", F.row_number().over(in_block))
-        .where((F.col("file_block_start") > 0) | (F.col("number") > 1))
-    )
-    is_piece = (F.col("odd") == 1) | (F.col("seen").bitwiseAND(1) == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "number", "value")))
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("file_path", F.ceil(F.col("seen") / 2))
-        .agg(F.array_join(pieces["value"], "\n").alias("value"))
+
+def read_csv(spark: SparkSession, files: Sequence[DataFile], layout: Layout) -> DataFrame:
+    """The records of files with one layout as text, followed by `LONG_RECORD`.
+
+    Lines that are empty or hold only spaces are skipped, and short records are padded with nulls.
+    """
+    one_line = spark.conf.get(ONE_LINE_RECORDS, "false").lower() == "true"
+    records = spark.read.options(**_CSV_READING).csv(
+        [literal_path(file.path) for file in files],
+        ", ".join(f"{name} string" for name in (*layout.columns, LONG_RECORD)),
+        multiLine=not one_line,
+        lineSep=layout.line_end,
     )
-    records = counted.where(~is_piece).select("value").union(rejoined.select("value"))
-    return records.selectExpr("trim(TRAILING '\r' FROM value) AS value").where("value <> ''")
-
-
-def _read_large(spark: SparkSession, files: Sequence[DataFile], schema: StructType) -> DataFrame:
-    lines = _lines(spark, files)
-    findings = lines.agg(F.max("odd"), F.bool_or(F.col("value").rlike(_STRAY_QUOTE)))
-    any_odd, any_stray = findings.first()
-    if any_stray or not any_odd:
-        return spark.read.options(**CSV_READING).csv(_paths(files), schema, multiLine=any_stray)
-    # Stored first, because Spark cuts the blocks differently when executors come and go.
-    records = _records(materialize(lines))
-    cells = F.from_csv("value", schema.toDDL(), CSV_READING)
-    return records.select(cells.alias("cells")).select("cells.*")
-
-
-def read_csv(spark: SparkSession, files: Sequence[DataFile], schema: StructType) -> DataFrame:
-    """The records of headered files whose columns are in the order of the schema."""
-    limit = 2 * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-    def worth_splitting(file: DataFile) -> bool:
-        return file.size > limit and not file.path.endswith(".gz")
-
-    parts = []
-    if whole := [file for file in files if not worth_splitting(file)]:
-        parts.append(spark.read.options(**CSV_READING).csv(_paths(whole), schema, multiLine=True))
-    if large := [file for file in files if worth_splitting(file)]:
-        parts.append(_read_large(spark, large, schema))
-    return reduce(DataFrame.union, parts)
+    # Spark gives the text of every record whose cell count is off, with any empty lines before it.
+    ragged = F.btrim(LONG_RECORD, F.lit("\r\n"))
+    commas = F.regexp_count(F.regexp_replace(ragged, _QUOTED_CELL, ""), F.lit(","))
+    is_blank = ragged.isNotNull() & (F.trim(F.concat_ws("", ragged, layout.columns[0])) == "")
+    long_record = F.when(commas >= len(layout.columns), ragged)
+    rows = records.where(~is_blank).withColumn(LONG_RECORD, long_record)
+    return _spread(rows, [file for file in files if not one_line or file.path.endswith(".gz")])
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ header and each group is read with a schema of its own.
 from __future__ import annotations
 
 import csv
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,13 +16,15 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sitetally.ledgers import TEXT, Ledgers, LedgerSpec
-from sitetally.sources.csv_files import read_csv
+from sitetally.sources.csv_files import LONG_RECORD, Layout, read_csv
 from sitetally.sources.files import DataFile, Location
 
 _HEADER_READERS = 16
+_HEADER_BYTES = 2**14
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -34,7 +37,7 @@ class Export:
     """The files of one dataset, grouped by their checked headers."""
 
     spec: LedgerSpec
-    layouts: dict[tuple[str, ...], list[DataFile]]
+    layouts: dict[Layout, list[DataFile]]
 
 
 def text_schema(columns: Iterable[str]) -> StructType:
@@ -42,16 +45,20 @@ def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in columns])
 
 
-def require_columns(columns: Sequence[str], spec: LedgerSpec, source: str = "the export") -> None:
-    """Raise one error that names every missing, unknown and repeated column. Case matters."""
+def header_faults(columns: Sequence[str], spec: LedgerSpec) -> str:
+    """Name every missing, unknown and repeated column; empty if there is none. Case matters."""
     problems = {
         "missing": [name for name in spec.columns if name not in (*columns, *spec.optional)],
         "unknown": [name for name in columns if name not in spec.columns],
         "repeated": [name for name, count in Counter(columns).items() if count > 1],
     }
-    found = [f"{problem} columns {names}" for problem, names in problems.items() if names]
-    if found:
-        raise HeaderError(f"{spec.name}: {source} has {' and '.join(found)}")
+    return " and ".join(f"{kind} columns {names}" for kind, names in problems.items() if names)
+
+
+def require_columns(columns: Sequence[str], spec: LedgerSpec, source: str = "the export") -> None:
+    """Raise one error for all the `header_faults`."""
+    if faults := header_faults(columns, spec):
+        raise HeaderError(f"{spec.name}: {source} has {faults}")
 
 
 def _list_files(folder: Location, spec: LedgerSpec) -> list[DataFile]:
@@ -61,39 +68,62 @@ def _list_files(folder: Location, spec: LedgerSpec) -> list[DataFile]:
     raise FileNotFoundError(f"{spec.name}: no export at {folder}/{spec.name}.csv")
 
 
-def _read_header(file: Location) -> tuple[str, ...]:
-    return tuple(next(csv.reader([file.first_line().removeprefix(_BYTE_ORDER_MARK)])))
+def _read_layout(file: Location) -> Layout:
+    start = file.read_text(_HEADER_BYTES).removeprefix(_BYTE_ORDER_MARK)
+    header, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
+    return Layout(tuple(next(csv.reader([header]))), line_end or "\n")
+
+
+def group_by_layout(spark: SparkSession, files: Sequence[DataFile]) -> dict[Layout, list[DataFile]]:
+    """Some files of one file system by what their first lines say."""
+    layouts, store = defaultdict(list), Location(spark, files[0].path)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        found = pool.map(_read_layout, (store.at(file.path) for file in files))
+        for file, layout in zip(files, found):
+            layouts[layout].append(file)
+    return dict(layouts)
 
 
 def find_export(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> Export:
     """List a dataset's files and check the header of each, without reading any record."""
-    folder = Location(spark, export_dir)
-    files = _list_files(folder, spec)
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = pool.map(_read_header, (folder.at(file.path) for file in files))
-        for file, header in zip(files, headers):
-            layouts[header].append(file)
-    for header, alike in layouts.items():
-        require_columns(header, spec, source=alike[0].path)
-    return Export(spec, dict(layouts))
+    layouts = group_by_layout(spark, _list_files(Location(spark, export_dir), spec))
+    for layout, alike in layouts.items():
+        require_columns(layout.columns, spec, source=alike[0].path)
+    return Export(spec, layouts)
 
 
 def read_export(spark: SparkSession, export: Export) -> DataFrame:
-    """The export's records as text, in the ledger's column order. Empty cells are null."""
-    in_table_order = text_schema(export.spec.columns)
-    parts = [
-        read_csv(spark, files, text_schema(header)).to(in_table_order)
-        for header, files in export.layouts.items()
-    ]
-    return reduce(DataFrame.union, parts)
+    """The export's records as text in the ledger's column order, followed by `LONG_RECORD`.
+
+    Empty cells are null. The cells of a long record may lie in the wrong columns.
+    """
+    in_table_order = text_schema([*export.spec.columns, LONG_RECORD])
+    parts = [read_csv(spark, files, layout) for layout, files in export.layouts.items()]
+    return reduce(DataFrame.union, (part.to(in_table_order) for part in parts))
+
+
+def fitting_records(records: DataFrame) -> DataFrame:
+    """The cells of those records of `read_export` that are no longer than their header."""
+    return records.where(F.isnull(LONG_RECORD)).drop(LONG_RECORD)
+
+
+def long_records(records: DataFrame) -> DataFrame:
+    """The text of all other records."""
+    return records.select(LONG_RECORD).dropna()
 
 
 def read_ledger(spark: SparkSession, export_dir: str, spec: LedgerSpec) -> DataFrame:
-    """Find a dataset in an export folder, check its headers and read it as text."""
-    return read_export(spark, find_export(spark, export_dir, spec))
+    """Find a dataset in an export folder, check its headers and read it as text.
+
+    There is no place here to set a record with too many cells aside, so one fails the read.
+    """
+    records = read_export(spark, find_export(spark, export_dir, spec))
+    complaint = F.concat(F.lit(f"{spec.name}: a record has too many cells: "), LONG_RECORD)
+    return records.where(F.assert_true(F.isnull(LONG_RECORD), complaint).isNull()).drop(LONG_RECORD)
 
 
 def exported_ledgers(spark: SparkSession, export_dir: str) -> Ledgers:
-    """All datasets of an export folder, as text."""
-    return Ledgers(lambda spec: read_ledger(spark, export_dir, spec))
+    """All datasets of an export folder as text, without the long records that a load refuses."""
+    return Ledgers(
+        lambda spec: fitting_records(read_export(spark, find_export(spark, export_dir, spec)))
+    )

@@ -53,6 +53,9 @@ class Location:
         """The bytes in this file or anywhere under this folder; 0 if there is none."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def data_files(self) -> list[DataFile]:
         """This file, or the files in this folder but for hidden ones such as `_SUCCESS`."""
         files = (
@@ -62,14 +65,13 @@ class Location:
         )
         return sorted(file for file in files if not re.search(r"/[_.][^/]*$", file.path))
 
-    def first_line(self) -> str:
-        """The first line of a UTF-8 file, which may be compressed; empty for an empty file."""
+    def read_text(self, max_bytes: int = 2**31 - 1) -> str:
+        """The start of a UTF-8 file, which may be compressed; by default all of it."""
         codecs = getattr(self._java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._configuration).getCodec(self._path)
         with closing(self._system.open(self._path)) as stored:
             content = codec.createInputStream(stored) if codec else stored
-            text = getattr(self._java, "java.io.InputStreamReader")(content, "UTF-8")
-            return getattr(self._java, "java.io.BufferedReader")(text).readLine() or ""
+            return bytes(content.readNBytes(max_bytes)).decode(errors="replace")
 
     def create(self, line: str) -> None:
         """Write a small new file, which readers see either whole or not at all."""
@@ -95,6 +97,10 @@ class TemporaryFolder(Location):
         self._system.mkdirs(self._own_path)
         self._system.deleteOnExit(self._own_path)
 
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._system.cancelDeleteOnExit(self._own_path)
+
     def remove(self) -> None:
         self._system.delete(self._own_path, True)
         self._system.cancelDeleteOnExit(self._own_path)

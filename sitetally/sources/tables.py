@@ -10,6 +10,17 @@ from sitetally.sources.files import Location, literal_path
 from sitetally.sources.scratch import scratch_folder
 from sitetally.sources.warehouse import Snapshot, Table, Warehouse
 
+# The tables in which the sites say what work was planned and done. They have no export.
+SITE_TABLES = {
+    "line_baselines": (
+        "project_id string, cost_code string, baseline_start date, baseline_finish date"
+    ),
+    "line_progress": (
+        "progress_id bigint, project_id string, cost_code string, progress_month date, "
+        "percent_complete decimal(5,2)"
+    ),
+}
+
 
 def _staging(spark: SparkSession, data_dir: str) -> Snapshot:
     current = Warehouse(spark, data_dir).snapshot()
@@ -58,3 +69,8 @@ def raw_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
         return spark.read.schema(text_schema(spec.columns)).parquet(path)
 
     return Ledgers(read)
+
+
+def site_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `SITE_TABLES` of a folder."""
+    return spark.read.schema(SITE_TABLES[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))

@@ -3,7 +3,7 @@
 Overwriting Parquet in place destroys a table before its successor exists. Here every write goes to
 a new folder, and a small numbered file in `_commits` then names the current folders of all tables.
 A job that stops early has therefore changed nothing, and a job may read the table it replaces.
-Nothing is ever deleted. One job at a time should write to a warehouse.
+No committed folder is ever deleted. One job at a time should write to a warehouse.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitetally.ledgers import Ledgers, LedgerSpec
-from sitetally.sources.files import Location, literal_path
+from sitetally.sources.files import Location, TemporaryFolder, literal_path
 
 
 class MissingTable(LookupError):
@@ -47,6 +47,14 @@ class Table:
         """These parts together with those of an earlier table that have other labels."""
         return replace(self, parts={**(earlier.parts if earlier else {}), **self.parts})
 
+    def only(self, labels: Collection[str]) -> Table:
+        """The parts with some labels."""
+        return replace(self, parts={key: part for key, part in self.parts.items() if key in labels})
+
+    def labelled(self, label: str) -> Table:
+        """A table of one part, under another label."""
+        return replace(self, parts={label: part for part in self.parts.values()})
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -113,10 +121,10 @@ class Warehouse:
         """The current rows of a table."""
         return self.snapshot().read(name)
 
-    def snapshot(self) -> Snapshot:
-        """The current state of all tables."""
-        version = self._latest_version()
-        entries = json.loads(self._commit_file(version).first_line()) if version else {}
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The state of all tables after a commit, by default the latest."""
+        version = self._latest_version() if version is None else version
+        entries = json.loads(self._commit_file(version).read_text()) if version else {}
         return Snapshot(self, version, {name: Table(**entry) for name, entry in entries.items()})
 
     def record(self, snapshot: Snapshot) -> None:
@@ -147,3 +155,30 @@ class Warehouse:
         while not is_free(limit):
             limit *= 2
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
+
+
+class Draft:
+    """Rows that are written into a warehouse before it is known whether they become a table.
+
+    Args:
+        split_by: A text column whose values each get a subfolder, and which the files lack.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame, *split_by: str) -> None:
+        self._folder = TemporaryFolder(warehouse.spark, f"{warehouse.root}/{name}", "all")
+        self._relative = str(self._folder).removeprefix(f"{warehouse.root}/")
+        self._schema = rows.drop(*split_by).schema
+        rows.write.parquet(str(self._folder), "append", list(split_by))
+        reader = warehouse.spark.read.schema(rows.schema)
+        self.rows = reader.parquet(literal_path(str(self._folder)))
+
+    def adopt(self, **values: str) -> Table:
+        """Keep the files, and return as a table the rows with these values of the split."""
+        self._folder.keep()
+        subfolder = "".join(f"/{name}={value}" for name, value in values.items())
+        if not self._folder.at(f"{self._folder}{subfolder}").exists():
+            return Table.empty(self._schema)
+        return Table(self._schema.jsonValue(), {"all": self._relative + subfolder})
+
+    def discard(self) -> None:
+        self._folder.remove()

@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import LINE
-from sitetally.operators.joins import lookup, narrowed, stack
+from sitetally.operators.joins import narrowed
 from sitetally.operators.rules.commercial import invoice_before_po_date, po_over_invoiced
 from sitetally.operators.views.totals import billing_by_order
 from sitetally.settings import Settings
-from sitetally.streaming.jobs import RESULT, LiveTables, LiveUpserts
-
-_ORDERS = "order_dates"
-_WAITING = "waiting_invoices"
-_INVOICE_COLUMNS = [
-    "po_number",
-    "invoice_number",
-    *LINE,
-    "vendor_id",
-    "invoice_amount",
-    "invoice_date",
-]
-_ORDER_COLUMNS = ["po_number", "po_date"]
+from sitetally.streaming.jobs import LiveTable, LiveUpserts
 
 
 class OverInvoicedAlerts(LiveUpserts):
@@ -43,48 +29,33 @@ class OverInvoicedAlerts(LiveUpserts):
         billed = batch.join(orders, "po_number", "left").withColumns(self._rule.figures)
         return billed.select(*self._rule.report, self._rule.violated.alias("raised"))
 
-    def _latest(self, parts: DataFrame) -> DataFrame:
-        return super()._latest(parts).where("raised")
-
     def result(self) -> DataFrame:
-        return super().result().drop("raised")
+        return super().result().where("raised").drop("raised")
 
 
-class EarlyInvoiceAlerts(LiveTables):
+class EarlyInvoiceAlerts(LiveTable):
     """Reports invoices that are dated before their order, whichever of the two arrives first.
 
-    Without a bound on the delay, a stream-stream join would hold every invoice in its state for
-    good, and all invoices of one order in one task. But an invoice has only one order, so only
-    those that have not met it are kept, in a table, beside the dates of the orders seen so far.
-    """
-
-    def __init__(self, invoices: DataFrame, orders: DataFrame, folder: str) -> None:
-        dated_invoices = invoices.dropna(subset=["po_number", "invoice_date"])
-        dated_orders = orders.dropna(subset=_ORDER_COLUMNS)
-        arrivals = [dated_invoices.select(_INVOICE_COLUMNS), dated_orders.select(_ORDER_COLUMNS)]
-        super().__init__(stack(arrivals), folder)
-        self._rule = invoice_before_po_date(Settings())
-
-    def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        batch = self._reused(batch)
-        invoices = batch.where(F.isnull("po_date")).select(_INVOICE_COLUMNS)
-        orders = batch.where(F.isnotnull("po_date")).select(_ORDER_COLUMNS)
-        earlier_orders = narrowed(self._stored(_ORDERS, like=orders), invoices, ["po_number"])
-        arrived = self._reused(self._match(invoices, earlier_orders.union(orders), "left"))
-        released = self._match(self._stored(_WAITING, like=invoices), orders, "inner")
-        early = arrived.unionByName(released).where(self._rule.violated)
-        return {
-            RESULT: early.withColumns(self._rule.figures).select(*self._rule.report),
-            _ORDERS: orders,
-            _WAITING: arrived.where(F.isnull("po_date")).select(_INVOICE_COLUMNS),
-        }
+    Both wait in the keyed state of a stream-stream join, so a batch looks up only its own order
+    numbers, however long the history.
 
-    def _mergers(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        return {_ORDERS: lambda parts: parts, _WAITING: self._still_waiting}
-
-    def _still_waiting(self, invoices: DataFrame) -> DataFrame:
-        return self._match(invoices, self.warehouse.read(_ORDERS), "left_anti")
+    Args:
+        salts: Over how many keys the invoices of one order are spread, so that a busy order or a
+            placeholder does not load one task. Each order's date is kept so many times. It must
+            stay as the first run set it.
+    """
 
-    @staticmethod
-    def _match(invoices: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-        return lookup(invoices, orders, ["po_number"], how, spread_by=["invoice_number"])
+    _output_mode = "append"
+
+    def __init__(self, invoices: DataFrame, orders: DataFrame, folder: str, salts: int = 8) -> None:
+        rule = invoice_before_po_date(Settings())
+        salt = F.pmod(F.hash("invoice_number", "invoice_date", "invoice_amount"), F.lit(salts))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+        dates = orders.select("po_number", "po_date", every_salt).dropna()
+        early = (
+            invoices.dropna(subset=["po_number", "invoice_date"])
+            .withColumn("salt", salt)
+            .join(dates, ["po_number", "salt"])
+            .where(rule.violated)
+        )
+        super().__init__(early.withColumns(rule.figures).select(*rule.report), folder)

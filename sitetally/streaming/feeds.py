@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from sitetally.ledgers import LedgerSpec
-from sitetally.sources.csv_files import CSV_READING
-from sitetally.sources.exports import text_schema
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -23,13 +21,11 @@ def table_feed(
     return _reader(spark, files_per_batch).schema(spec.schema).parquet(inbox)
 
 
-def export_feed(
-    spark: SparkSession, inbox: str, spec: LedgerSpec, files_per_batch: int | None = None
-) -> DataFrame:
-    """Text rows of a ledger, from the CSV files that arrive anywhere under a folder.
+def file_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The `path`, `size` and time `modified` of each file that arrives anywhere under a folder.
 
-    A stream has one schema, so a file whose header is not the ledger's columns in table order
-    stops it, rather than being read into the wrong columns.
+    A stream has one schema, but each CSV file has its own layout, so a job reads them itself.
     """
-    reader = _reader(spark, files_per_batch).options(**CSV_READING)
-    return reader.csv(inbox, text_schema(spec.columns), enforceSchema=False, multiLine=True)
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    files = _reader(spark, files_per_batch).load(inbox, "binaryFile", listing)
+    return files.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS modified")

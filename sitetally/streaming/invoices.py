@@ -1,37 +1,19 @@
-"""Loading, deduplicating and totalling invoices as they arrive."""
+"""Deduplicating and totalling invoices as they arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sitetally.functions.money import total, total_or_zero
 from sitetally.functions.months import month_of
-from sitetally.ledgers import INVOICES, LINE
-from sitetally.operators.cleansing.cells import conform_schema
+from sitetally.ledgers import LINE
 from sitetally.operators.joins import narrowed
 from sitetally.operators.views.totals import invoice_totals
-from sitetally.streaming.jobs import RESULT, LiveTables, LiveUpserts, StreamJob
-
-
-class InvoiceLoad(StreamJob):
-    """Cleanses a stream of invoice exports and appends each record to a typed table once."""
-
-    def __init__(self, exports: DataFrame, folder: str) -> None:
-        super().__init__(conform_schema(exports, INVOICES), folder)
-        self.table_path = f"{folder}/{INVOICES.table}"
+from sitetally.streaming.jobs import LiveTable, LiveUpserts
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(INVOICES.schema).parquet(self.table_path)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", self.table_path)
-
-
-class InvoiceDedup(LiveTables):
+class InvoiceDedup(LiveTable):
     """Passes each distinct invoice record once, however often and however late it is resent.
 
     `dropDuplicates` would send all copies of a record to one task. An aggregation collapses them
@@ -46,8 +28,8 @@ class InvoiceDedup(LiveTables):
         )
         super().__init__(sightings, folder)
 
-    def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {RESULT: batch.where("is_new").drop("is_new")}
+    def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.where("is_new").drop("is_new")
 
 
 class InvoiceTotals(LiveUpserts):
@@ -59,7 +41,7 @@ class InvoiceTotals(LiveUpserts):
         super().__init__(invoice_totals(invoices), folder)
 
 
-class MonthlySpend(LiveTables):
+class MonthlySpend(LiveTable):
     """Keeps each project's spend by cost category and invoice month current, past months included.
 
     A batch is summed by line and month before it meets the budget, so a busy line is no hot key.
@@ -72,18 +54,14 @@ class MonthlySpend(LiveTables):
         super().__init__(dated.select(*LINE, month, "invoice_amount"), folder)
         self._categories = budget.select(*LINE, "cost_category")
 
-    def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
         by_line = batch.groupBy(*LINE, "month").agg(
             F.count("*").alias("invoice_count"), total_or_zero("invoice_amount").alias("invoiced")
         )
         categories = narrowed(self._categories, batch, LINE)
-        return {RESULT: self._add_up(by_line.join(categories, LINE, "left"))}
-
-    def _mergers(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        return {RESULT: self._add_up}
+        return self._merged(by_line.join(categories, LINE, "left"))
 
-    @staticmethod
-    def _add_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("project_id", "cost_category", "month").agg(
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("project_id", "cost_category", "month").agg(
             F.sum("invoice_count").alias("invoice_count"), total("invoiced").alias("invoiced")
         )

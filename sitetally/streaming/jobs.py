@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitetally.session import SHUFFLE_PARTITIONS, session_settings
-from sitetally.sources.warehouse import Snapshot, Table, Warehouse
+from sitetally.sources.warehouse import Table, Warehouse
 
 RESULT = "result"
 
@@ -64,44 +65,37 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
 
-class LiveTables(StreamJob):
-    """A job whose batches each add a part to some tables, in one commit.
+class LiveTable(StreamJob):
+    """A job whose batches each add a part to its result, in one commit.
 
-    A batch writes only its own rows, so its cost does not grow with the tables. Where later rows
-    supersede or add to earlier ones, the parts are merged on reading, and folded into one whenever
-    there are `max_parts` of them.
+    Parts are folded in tiers: whenever a tier has `max_parts` of them, they become one part of the
+    next. So the list of parts, and the number of times that a row is written again, grow only with
+    the logarithm of the number of batches.
     """
 
-    max_parts = 32
+    max_parts = 8
+    _output_mode = "update"
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
         self.warehouse = Warehouse(self.spark, f"{folder}/tables")
         self._batch_scope = ExitStack()
 
-    @abstractmethod
-    def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        """The rows that a batch adds to the `RESULT` table and to any others."""
+    def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch adds."""
+        return batch
 
-    def _mergers(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        """How to merge the parts of each table that is not simply their union."""
-        return {}
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        """Consecutive parts as one, where later rows supersede or add to earlier ones."""
+        return parts
 
     def result(self) -> DataFrame:
         current = self.warehouse.snapshot()
         if RESULT in current.tables:
-            parts = current.read(RESULT)
-        else:
-            nothing = self.warehouse.open(Table.empty(self.stream.schema))
-            with self._batch_scope:
-                parts = self._additions(nothing, 0)[RESULT]
-        merge = self._mergers().get(RESULT)
-        return merge(parts) if merge else parts
-
-    def _stored(self, name: str, like: DataFrame) -> DataFrame:
-        """What earlier batches added to a table whose rows are like the given ones."""
-        table = self.warehouse.snapshot().tables.get(name, Table.empty(like.schema))
-        return self.warehouse.open(table)
+            return self._merged(current.read(RESULT))
+        nothing = self.warehouse.open(Table.empty(self.stream.schema))
+        with self._batch_scope:
+            return self._merged(self._additions(nothing, 0))
 
     def _reused(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the end of the batch."""
@@ -109,27 +103,31 @@ class LiveTables(StreamJob):
         return rows.persist()
 
     def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self._store_batch)
+        return self.stream.writeStream.outputMode(self._output_mode).foreachBatch(self._store_batch)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        start, label = self.warehouse.snapshot(), f"batch-{batch_id}"
-        if RESULT in start.tables and label in start.tables[RESULT].parts:
+        start, name = self.warehouse.snapshot(), f"batch-{batch_id}"
+        earlier = start.tables.get(RESULT)
+        if earlier and any(label.endswith(name) for label in earlier.parts):
             # Spark repeats a batch that it did not see finish, and needs it run to save its state.
             batch.write.format("noop").mode("append").save()
             return
         with self._batch_scope:
-            additions = self._additions(batch, batch_id).items()
-            start.commit({name: self._extend(start, name, rows, label) for name, rows in additions})
-
-    def _extend(self, start: Snapshot, name: str, rows: DataFrame, label: str) -> Table:
-        table = self.warehouse.write(name, rows, label).added_to(start.tables.get(name))
-        merge = self._mergers().get(name)
-        if merge and len(table.parts) >= self.max_parts:
-            return self.warehouse.write(name, merge(self.warehouse.open(table)), label)
+            part = self.warehouse.write(RESULT, self._additions(batch, batch_id), f"tier-0-{name}")
+        start.commit({RESULT: self._folded(part.added_to(earlier), name)})
+
+    def _folded(self, table: Table, name: str) -> Table:
+        for tier in count():
+            full = {label for label in table.parts if label.startswith(f"tier-{tier}-")}
+            if len(full) < max(self.max_parts, 2):
+                break
+            rows = self._merged(self.warehouse.open(table.only(full)))
+            folded = self.warehouse.write(RESULT, rows, f"tier-{tier + 1}-{name}")
+            table = folded.added_to(table.only(table.parts.keys() - full))
         return table
 
 
-class LiveUpserts(LiveTables):
+class LiveUpserts(LiveTable):
     """A job whose result holds, for each key, the row from the latest batch that had one."""
 
     key: Sequence[str]
@@ -141,13 +139,10 @@ class LiveUpserts(LiveTables):
     def result(self) -> DataFrame:
         return super().result().drop("batch_id")
 
-    def _additions(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {RESULT: self._upserts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))}
-
-    def _mergers(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        return {RESULT: self._latest}
+    def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._upserts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    def _latest(self, parts: DataFrame) -> DataFrame:
+    def _merged(self, parts: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in parts.columns if name not in self.key))
         latest = parts.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("latest"))
         return latest.select(*self.key, "latest.*")

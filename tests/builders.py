@@ -70,6 +70,17 @@ AC5,P1,EXT,1,2024-06-01,5000000,Unbudgeted work,2024-08-01
 }
 NO_RECORDS = dict.fromkeys(BOUNDARY_RECORDS, "")
 
+_LINE = {"project_id": pa.string(), "cost_code": pa.string()}
+_SITE_COLUMNS = {
+    "line_baselines": {**_LINE, "baseline_start": pa.date32(), "baseline_finish": pa.date32()},
+    "line_progress": {
+        "progress_id": pa.int64(),
+        **_LINE,
+        "progress_month": pa.date32(),
+        "percent_complete": pa.decimal128(5, 2),
+    },
+}
+
 
 def header(spec):
     return ",".join(spec.columns) + "\n"
@@ -112,13 +123,16 @@ def ledgers(spark, **rows):
 
 
 def write_tables(folder, staged, exported):
-    """Write `stg_*` and `raw_*` tables from rows by dataset name, and return the folder."""
+    """Write `stg_*`, `raw_*` and site tables from rows by dataset name, and return the folder."""
     for spec in ALL_LEDGERS:
         typed = arrow_table(spec, staged.get(spec.name, []))
         pq.write_table(typed, f"{folder}/{spec.table}.parquet")
         text = to_arrow_schema(text_schema(spec.columns))
         raw = pa.Table.from_pylist(exported.get(spec.name, []), text)
         pq.write_table(raw, f"{folder}/raw_{spec.name}.parquet")
+    for name, columns in _SITE_COLUMNS.items():
+        rows = pa.Table.from_pylist(staged.get(name, []), pa.schema(columns))
+        pq.write_table(rows, f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -180,4 +194,17 @@ def odd_rows(seed, as_text=False):
             unique = {tuple(map(row.get, spec.key)): row for row in rows}
             rows = [row for key, row in unique.items() if None not in key]
         tables[spec.name] = rows
+    if not as_text:
+        lines = [{name: row[name] for name in _LINE} for row in tables["budget_cost_codes"]]
+        percentages = [None, *map(Decimal, ("-1", "0", "0.01", "33.33", "50", "100", "100.01"))]
+        tables["line_baselines"] = [
+            line | {name: cell(name, DATE) for name in ("baseline_start", "baseline_finish")}
+            for line in lines[5:]
+        ]
+        tables["line_progress"] = [
+            chance.choice(lines)
+            | {"progress_id": number, "progress_month": cell("progress_month", DATE)}
+            | {"percent_complete": chance.choice(percentages)}
+            for number in range(300)
+        ]
     return tables

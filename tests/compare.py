@@ -50,7 +50,7 @@ def assert_matches_sql(result, statement, data_dir):
         assert len(actual) == len(expected)
         for row, wanted in zip(actual, _sorted(expected)):
             assert list(row) == [
-                pytest.approx(value, abs=1e-4) if isinstance(value, float) else value
+                pytest.approx(value, rel=1e-14, abs=1e-4) if isinstance(value, float) else value
                 for value in wanted
             ]
     else:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from sitetally.ledgers import ACCRUALS, INVOICES
-from sitetally.sources.csv_files import write_csv
+from sitetally.sources.csv_files import ONE_LINE_RECORDS, write_csv
 from sitetally.sources.exports import HeaderError, read_ledger, text_schema
 from tests.builders import header
 from tests.compare import bag
@@ -68,7 +68,7 @@ def test_quoting_byte_order_mark_and_windows_line_ends(read):
 
 
 def test_a_record_with_a_stray_comma_fails_the_read(read):
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="too many cells"):
         read(header(ACCRUALS) + "A1,P1,001,1,2024-03-01,1,200.00,Work,2024-04-01\n").collect()
 
 
@@ -98,7 +98,9 @@ def small_tasks(configure):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("characters", ['ab ,"\\', 'ab ,"\\\n\n'], ids=["one_line", "many_lines"])
-def test_a_large_file_is_read_exactly_by_many_tasks(read, small_tasks, characters, line_end):
+def test_a_large_file_is_read_exactly_and_spread_over_tasks(
+    read, small_tasks, characters, line_end
+):
     chance = random.Random(0)
     records = [
         tuple("".join(chance.choices(characters, k=chance.randrange(5))) or None for _ in range(8))
@@ -118,5 +120,35 @@ def test_a_large_file_with_stray_quotes_is_still_read_exactly(read, small_tasks)
 
 
 def test_a_stray_comma_in_a_large_file_fails_the_read(read, small_tasks):
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="too many cells"):
         read(header(ACCRUALS) + 500 * 'A2,,,,,,"two\nlines",\n' + "A3,,,,,1,200,,\n").collect()
+
+
+@pytest.mark.parametrize("task_bytes", ["4096", "128m"])
+@pytest.mark.parametrize(
+    "line_end, odd_lines",
+    [
+        ("\n", {100: 'A,,,,,,pipe 4",', 900: 'A,,,,,,pipe 6",'}),
+        ("\n", {100: 'A,,,,,,pipe 4",'}),
+        ("\n", {100: 'A,,,,,,"one\rtwo",'}),
+        ("\r\n", {100: 'A,,,,,,"one\r\ntwo",'}),
+        ("\r", {100: 'A,,,,,,"one\ntwo",'}),
+        ("\n", {100: "   ", 101: "", 102: 'A,"short, "",,,,,,,,"" and\nquoted"', 999: " "}),
+    ],
+)
+def test_a_file_reads_alike_at_every_size(read, configure, task_bytes, line_end, odd_lines):
+    configure("spark.sql.files.maxPartitionBytes", task_bytes)
+    lines = [odd_lines.get(number, f"A{number},P1,001,1,,5,Work,") for number in range(1000)]
+    text = line_end.join([header(ACCRUALS).strip(), *lines, ""])
+    _, *records = (row for row in csv.reader(io.StringIO(text, newline="")) if "".join(row).strip())
+    rows = read(text)
+    assert rows.count() == len(records)
+    assert bag(rows) == Counter(tuple(x or None for x in (row + [""] * 8)[:8]) for row in records)
+
+
+def test_one_line_records_are_split_without_a_shuffle(read, small_tasks, configure, capsys):
+    configure(ONE_LINE_RECORDS, "true")
+    rows = read(header(ACCRUALS) + 1000 * 'A1,,,,,,"pipe, 4""",\n  \nA2\n')
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out and rows.rdd.getNumPartitions() > 4
+    assert bag(rows.select("accrual_reason")) == {('pipe, 4"',): 1000, (None,): 1000}

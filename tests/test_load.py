@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from sitetally.ledgers import ALL_LEDGERS, BUDGET, CONTRACTS, ORDERS
+from sitetally.ledgers import ALL_LEDGERS, BUDGET, CONTRACTS, INVOICES, ORDERS
 from sitetally.plans.controls import run_control_totals
 from sitetally.plans.full_run import run_cost_control
 from sitetally.plans.load import (
+    load_and_itemise,
     load_ledgers,
     profile_exports,
     refused_table,
@@ -118,3 +120,38 @@ def test_a_restart_rereads_a_file_that_has_changed_since_the_stop(warehouse, tmp
     write_exports(exports, budget_cost_codes="P9,A,,,,,,,\n")
     load_ledgers(warehouse, exports, [BUDGET, ORDERS])
     assert [row.project_id for row in warehouse.read(BUDGET.table).collect()] == ["P9"]
+
+
+def test_short_records_are_padded_and_long_ones_kept_with_their_text(warehouse, tmp_path):
+    split, trailing = 'PO1,,,,,1,200.00,,"Open\nstill",', "PO2,,,,,5,,,,"
+    orders = f"PO1,,,,,7\n\n{split}\n  \n{trailing}\nPO3\nPO3\n"
+    exports = write_exports(tmp_path, NO_RECORDS, purchase_orders=orders, vendor_invoices="," * 10)
+    report = by_key(load_and_itemise(warehouse, exports), "dataset")
+    assert report["purchase_orders"][1:] == (5, 2, 2, 1, 7, 7)
+    assert report["vendor_invoices"][1:] == (1, 1, 0, 0, 0, 0)
+    assert bag(warehouse.read(refused_table(ORDERS)).select("refusal_reason", "record_text")) == {
+        ("too_many_cells", split): 1,
+        ("too_many_cells", trailing): 1,
+        ("repeated_key", None): 2,
+    }
+    assert warehouse.read(refused_table(INVOICES)).count() == 1
+
+
+def test_a_strict_load_refuses_a_long_record_and_leaves_no_draft(warehouse, tmp_path):
+    exports = write_exports(tmp_path / "in", NO_RECORDS, vendor_invoices="," * 10)
+    assert strict_load(warehouse, exports).first().verdict == "REFUSED"
+    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
+
+
+def test_a_clean_ledger_is_written_once(warehouse, tmp_path, monkeypatch):
+    folders, write = [], DataFrameWriter.parquet
+
+    def watched(writer, folder, *options):
+        folders.append(folder)
+        write(writer, folder, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    load_ledgers(warehouse, write_exports(tmp_path / "in"), [ORDERS])
+    ledger, key_check = folders
+    assert [ledger] == warehouse.snapshot().folders(ORDERS.table)
+    assert not Path(key_check.removeprefix("file:")).exists()

@@ -10,7 +10,9 @@ from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.reports import queries as reports
 from sitetally.operators.rules import queries as rules
 from sitetally.operators.views import queries as views
-from sitetally.sources.tables import raw_ledgers
+from sitetally.plans.catalog import register_views
+from sitetally.settings import JUNE_CLOSE
+from sitetally.sources.tables import raw_ledgers, staged_ledgers
 
 
 @pytest.fixture
@@ -43,7 +45,10 @@ def test_no_python_and_no_all_pairs_join(plan, query):
         (reports.risk_matrix, 2),
         (reports.monthly_cost_curve, 1),
         (reports.contract_vs_budget, 0),
-        (rules.run_totals, 3),
+        (rules.run_totals, 2),
+        (rules.custom_rule_summary, 4),
+        (reports.earned_value, 1),
+        (reports.contract_account, 1),
     ],
 )
 def test_invoices_are_scanned_no_more_often_than_needed(plan, query, invoice_scans):
@@ -52,6 +57,15 @@ def test_invoices_are_scanned_no_more_often_than_needed(plan, query, invoice_sca
     assert "BroadcastExchange" not in text
 
 
+def test_the_published_rank_shares_its_scans(plan, configure):
+    def published(spark, folder):
+        register_views(staged_ledgers(spark, folder), JUNE_CLOSE)
+        return spark.table("vw_portfolio_risk")
+
+    configure("spark.sql.adaptive.enabled", "false")
+    assert len(scans(plan(published), "stg_vendor_invoices")) == 2
+
+
 def test_the_cost_model_shuffles_each_ledger_by_line_once(plan):
     assert plan(views.unified_cost).count("Exchange hashpartitioning(project_id") == 5
 

@@ -15,9 +15,10 @@ from sitetally.operators.views.totals import invoice_totals
 from sitetally.settings import JUNE_CLOSE
 from sitetally.sources.tables import staged_ledgers
 from sitetally.streaming.alerts import EarlyInvoiceAlerts, OverInvoicedAlerts
-from sitetally.streaming.feeds import export_feed, table_feed
-from sitetally.streaming.invoices import InvoiceDedup, InvoiceLoad, InvoiceTotals, MonthlySpend
+from sitetally.streaming.feeds import file_feed, table_feed
+from sitetally.streaming.invoices import InvoiceDedup, InvoiceTotals, MonthlySpend
 from sitetally.streaming.jobs import RESULT
+from sitetally.streaming.load import InvoiceLoad
 from tests.builders import arrow_table, frame, header, ledgers, odd_rows
 from tests.compare import as_text, bag
 
@@ -174,7 +175,7 @@ def test_csv_records_are_cleansed_and_loaded_once(spark, tmp_path, folder):
     records = ' I1 ,,,001,7.0,1e2,3/5/2024,"Paid\nlate",NA,soon\n,,,,,,,,,\n'
     for name in ("a", "b"):
         (inbox / f"{name}.csv").write_text(header(INVOICES) + records)
-        job = InvoiceLoad(export_feed(spark, str(inbox), INVOICES), folder)
+        job = InvoiceLoad(file_feed(spark, str(inbox)), folder)
         job.catch_up()
     job.catch_up()
     assert sorted(as_text(job.result())) == [
@@ -183,12 +184,54 @@ def test_csv_records_are_cleansed_and_loaded_once(spark, tmp_path, folder):
     ]
 
 
-def test_a_csv_file_in_another_layout_stops_the_stream(spark, tmp_path, folder):
+def test_csv_files_bind_by_name_and_faulty_ones_are_set_aside(spark, tmp_path, folder, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "a.csv").write_text(",".join(reversed(INVOICES.columns)) + "\n,,,,,,,,,I1\n")
-    with pytest.raises(StreamingQueryException):
-        InvoiceLoad(export_feed(spark, str(inbox), INVOICES), folder).catch_up()
+    backwards = ",".join(name for name in reversed(INVOICES.columns) if name != "payment_date")
+    # The faulty header and the long record are made up for this test.
+    (inbox / "a [1].csv").write_text(f"{backwards}\r\n2024-04-01,,,5,,,,,I1\r\n,,,1,200,,,,,I2\r\n")
+    (inbox / "b.csv").write_text(header(INVOICES).replace("due_date", "Due") + "I3\n")
+    load_batch = InvoiceLoad._load_batch
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(InvoiceLoad, "_load_batch", lambda *given: crash(load_batch(*given)))
+        InvoiceLoad(file_feed(spark, str(inbox)), folder).catch_up()
+
+    (inbox / "c.csv").write_text(header(INVOICES) + "I4,,,,,6\n")
+    job = InvoiceLoad(file_feed(spark, str(inbox)), folder)
+    job.catch_up()
+    assert bag(job.result()) == bag(frame(spark, INVOICES, "I1,,,,,5,,,,2024-04-01\nI4,,,,,6"))
+    assert job.refused_files().collect() == [
+        (f"file:{inbox}/b.csv", "missing columns ['due_date'] and unknown columns ['Due']")
+    ]
+    assert as_text(job.refused_records()) == [",,,1,200,,,,,I2"]
+
+
+def test_the_list_of_parts_stays_short_over_many_batches(invoices, folder):
+    job, lengths = InvoiceDedup(invoices.feed, folder), []
+    job.max_parts, job.state_partitions = 2, 1
+    job.warehouse.on_commit(lambda state: lengths.append(len(state.tables[RESULT].parts)))
+    for number in range(8):
+        invoices.deliver(f"I{number}\nI0")
+    job.catch_up()
+    assert lengths == [1, 1, 2, 1, 2, 2, 3, 1] and job.result().count() == 8
+
+
+def test_a_small_batch_does_not_read_the_history_of_orders(invoices, orders, folder):
+    job = EarlyInvoiceAlerts(invoices.feed, orders.feed, folder)
+    job.state_partitions = 1
+    orders.deliver([{"po_number": f"PO{n}", "po_date": "2024-02-01"} for n in range(500)])
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        invoices.deliver("I1,PO7,,,,5,2024-01-31")
+        query.processAllAvailable()
+        progress = [batch for batch in query.recentProgress if batch.numInputRows][-1]
+    finally:
+        query.stop()
+    touched = progress.stateOperators[0].customMetrics
+    assert touched["rocksdbGetCount"] < 20 and touched["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert list(job.warehouse.snapshot().tables) == [RESULT]
+    assert [row.days_before_po for row in job.result().collect()] == [1]
 
 
 def test_a_job_sizes_its_state_without_changing_the_session(spark, invoices, folder):

@@ -90,3 +90,17 @@ def test_a_model_that_missed_a_load_is_rebuilt(staged, tmp_path):
     lines = refresh_unified_cost(staged, write_exports(tmp_path / "b", NO_RECORDS), [ORDERS])
     changed = lines.where("change <> 'same'").select("project_id", "forecast_change")
     assert as_text(changed) == ["P3 8.00"]
+
+
+def test_only_the_parts_with_replaced_records_are_written_again(spark, staged, tmp_path):
+    def upsert(orders):
+        incremental_load(staged, write_exports(tmp_path / "in", NO_RECORDS, purchase_orders=orders))
+        return set(staged.snapshot().folders(ORDERS.table))
+
+    staged_parts = set(staged.snapshot().folders(ORDERS.table))
+    others = [staged.snapshot().folders(spec.table) for spec in ALL_LEDGERS if spec is not ORDERS]
+    first = upsert("PO8,,,,,1\nPO9,,,,,1\n")
+    second = upsert("PO9,,,,,2\n")
+    assert first & second == staged_parts and staged.read(ORDERS.table).count() == 6
+    assert all(spark.read.parquet(part).columns == list(ORDERS.columns) for part in second)
+    assert others == [staged.snapshot().folders(s.table) for s in ALL_LEDGERS if s is not ORDERS]
