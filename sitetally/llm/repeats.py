@@ -1,119 +1,66 @@
-"""Brings the equal windows of a corpus together in shards of bounded size.
+"""Decides exactly which suspect windows of a corpus are repeats, in shards of bounded size.
 
-A window is a fixed number of symbols, bytes or words. Equal windows have the same minimiser, the
-short gram in them with the least hash. So the work falls into steps:
+The suspects that `minimisers` finds are cut out as pieces. Identical pieces are merged, so that any
+number of copies travels as one. The windows of each route are then compared, and those that are not
+to be removed are cleared.
 
-1. List the runs of consecutive windows that share a minimiser, without their text.
-2. Count the minimisers. Only the windows of one that occurs again are suspects.
-3. Cut the suspects out as pieces, each with a route that depends on its minimiser alone, and merge
-   identical pieces, so that any number of copies travels as one.
-4. Compare the windows of each route exactly, and clear those that are not to be removed.
-
-What is to be removed is then the suspects less the cleared ones. Naming the cleared windows, of
-which each has one place, spares joining the findings back to every copy.
+What is to be removed is the suspects less the cleared ones. Naming the cleared windows, of which
+each has one place, spares joining the findings back to every copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import (
-    bounds_of,
-    columns_at,
-    gram_hashes,
-    opens_run,
-    ranges,
-    true_runs,
+from sitetally.llm.arrays import bounds_of, flat_bytes, opens_run, owners, ranges, true_runs
+from sitetally.llm.corpus import KEY, map_batches, map_groups, whole_groups
+from sitetally.llm.parcels import (
+    PARCELS,
+    PLACE,
+    RUN,
+    document_addresses,
+    in_buckets,
+    new_records,
+    runs_by_document,
+    to_parcels,
 )
-from sitetally.llm.corpus import KEY, Batches, map_batches
 from sitetally.operators.joins import lookup
 from sitetally.sources.scratch import Steps
 
-_PLACE = "doc long, variant int, start int, windows int"
-RUNS = f"{_PLACE}, minimiser long, hits int"
-PIECES = f"{_PLACE}, route long, piece binary"
+PIECES = "doc long, variant int, start int, windows int, route long, text binary"
 
-_BLOCK = 2**16
-_PLACE_MASK = np.uint64(2**20 - 1)
-_PERIODIC_RUN = 1024
-_SHARD_SYMBOLS = 2**17
+_WINDOW = np.dtype([("digest", np.uint64, 2), *PLACE, ("copies", np.int64)])
+_SHARD_SYMBOLS = 2**15
+_BATCH_SYMBOLS = 2**21
 _ROUTE_SYMBOLS = 2**20
 _ROW_SHIFT = 32
-MAX_WIDTH = 2**16
-
-
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
 
 
-def minimiser_runs(
-    batch: pa.RecordBatch,
-    values: np.ndarray,
-    bounds: np.ndarray,
-    width: int,
-    gram: int,
-    offsets: Sequence[int],
-) -> Iterator[dict]:
-    """The `RUNS` of a batch, where the values at some offsets from a position make up its gram.
+@dataclass(frozen=True)
+class Comparison:
+    """How an operator compares windows.
 
-    In periodic text a minimiser follows itself; such runs are merged, and `hits` counts them.
-    """
-    edges = np.concatenate([bounds, bounds - width + 1])
-    for low in range(0, bounds[-1] - width + 1, _BLOCK):
-        count = min(_BLOCK, bounds[-1] - width + 1 - low)
-        grams = count + width - gram
-        hashes = gram_hashes(values[low : low + grams + offsets[-1]], offsets)
-        placed = hashes & ~_PLACE_MASK | np.arange(grams, dtype=np.uint64)
-        least = _sliding_min(placed, width - gram + 1)
-
-        opens = opens_run(least)
-        opens[edges[(edges >= low) & (edges < low + count)] - low] = True
-        starts = np.flatnonzero(opens)
-        lengths = np.diff(starts, append=count)
-        rows = np.searchsorted(bounds, starts + low, "right") - 1
-        within = starts + low + width <= bounds[rows + 1]
-        starts, lengths, rows = starts[within], lengths[within], rows[within]
-        minimisers = hashes[least[starts] & _PLACE_MASK].view(np.int64)
-        starts += low - bounds[rows]
-
-        heads = np.flatnonzero(
-            opens_run(minimisers) | opens_run(rows) | opens_run(starts // _PERIODIC_RUN)
-        )
-        yield columns_at(batch, KEY, rows[heads]) | {
-            "start": starts[heads],
-            "windows": np.add.reduceat(lengths, heads),
-            "minimiser": minimisers[heads],
-            "hits": np.diff(heads, append=len(starts)),
-        }
-
-
-def find_suspects(runs: DataFrame, steps: Steps, route: Column) -> DataFrame:
-    """For each document that has any, the `suspects`: its runs whose minimiser occurs again.
-
-    Args:
-        route: An aggregate over the runs of one minimiser, which says where they all go.
+    Attributes:
+        width: The symbols to a window.
+        keeps_first: Whether the earliest of equal windows is cleared, or only a unique window.
+        in_shard: Takes a shard's pieces in corpus order, the copies of the window that starts at
+            each of their symbols (0 where none does) and the width. Returns the cleared positions.
+        symbol_limits: Takes the bytes and bounds of pieces, and returns where each symbol starts
+            and where it ends.
     """
-    runs = steps.store(runs)
-    counted = runs.groupBy("minimiser").agg(F.sum("hits").alias("total"), route.alias("route"))
-    shared = steps.store(counted.where("total > 1").select("minimiser", "route"))
-    suspects = steps.store(
-        lookup(runs.drop("hits"), shared, ["minimiser"], spread_by=["doc"])
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "route"))).alias("suspects"))
-    )
-    steps.release(runs, shared)
-    return suspects
+
+    width: int
+    keeps_first: bool
+    in_shard: Callable[[pa.Array, np.ndarray, int], np.ndarray]
+    symbol_limits: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def flat_runs(lists: pa.Array) -> tuple[np.ndarray, ...]:
@@ -122,89 +69,91 @@ def flat_runs(lists: pa.Array) -> tuple[np.ndarray, ...]:
     return rows, *(field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
 
 
-def _merge_equal(pieces: DataFrame, *keys: str) -> DataFrame:
-    """One row for the pieces that agree in the keys, at their earliest place."""
-    return (
-        pieces.groupBy(*keys, "windows")
-        .agg(F.min(F.struct(*KEY, "start")).alias("first"), F.sum("copies").alias("copies"))
-        .select("first.*", "windows", *keys, "copies")
-    )
-
-
-def _whole_routes(width: int, batches: Batches) -> Batches:
-    """Regroup pieces that are sorted by route into shards, none of which divides a route."""
-    pending = []
-    for batch in batches:
-        pieces = pa.concat_batches([*pending, batch])
-        before = bounds_of(pieces["windows"].to_numpy() + (width - 1))
-        heads = np.flatnonzero(opens_run(pieces["route"].to_numpy()))
-        cuts = heads[opens_run(before[heads] // _SHARD_SYMBOLS)]
-        for start, end in pairwise(cuts):
-            yield pieces.slice(start, end - start)
-        pending = [pieces.slice(cut) for cut in cuts[-1:]]
-    yield from pending
-
-
-def _clear_shard(compare: Callable, width: int, shard: pa.RecordBatch) -> Iterator[dict]:
+def _cleared_runs(comparison: Comparison, shard: pa.RecordBatch) -> np.ndarray:
     shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
     windows = shard["windows"].to_numpy()
-    bounds = bounds_of(windows + (width - 1))
+    bounds = bounds_of(windows + (comparison.width - 1))
     copies = np.zeros(bounds[-1], np.int64)
     copies[ranges(bounds[:-1], windows)] = np.repeat(shard["copies"].to_numpy(), windows)
 
     cleared = np.zeros(bounds[-1], bool)
-    cleared[compare(shard["piece"], copies, width)] = True
+    cleared[comparison.in_shard(shard["text"], copies, comparison.width)] = True
     starts, ends, _ = true_runs(cleared, bounds)
     rows = np.searchsorted(bounds, starts, "right") - 1
-    yield columns_at(shard, KEY, rows) | {
-        "start": shard["start"].to_numpy()[rows] + starts - bounds[rows],
-        "windows": ends - starts,
-    }
+    places = shard["start"].to_numpy()[rows] + starts - bounds[rows]
+    return new_records(RUN, shard, rows, start=places, windows=ends - starts)
+
+
+def _clear_shards(comparison: Comparison, buckets: int, pieces: pa.RecordBatch) -> Iterator[dict]:
+    shards = whole_groups("route", "size", _SHARD_SYMBOLS, iter([pieces]))
+    runs = np.concatenate([_cleared_runs(comparison, shard) for shard in shards])
+    yield to_parcels(runs, document_addresses(runs), buckets)
+
+
+def _earliest(windows: np.ndarray) -> np.ndarray:
+    """One record for each digest, with its earliest place and all its copies."""
+    keys = [windows["start"], windows["variant"], windows["doc"], *windows["digest"].T]
+    windows = windows.take(np.lexsort(keys))
+    heads = np.flatnonzero(opens_run(windows["digest"][:, 0]) | opens_run(windows["digest"][:, 1]))
+    earliest = windows.take(heads)
+    earliest["copies"] = np.add.reduceat(windows["copies"], heads)
+    return earliest
+
+
+def _send_windows(comparison: Comparison, buckets: int, pieces: pa.RecordBatch) -> Iterator[dict]:
+    data, bounds = flat_bytes(pieces["text"])
+    starts, ends = comparison.symbol_limits(data, bounds)
+    counts, last = pieces["windows"].to_numpy(), comparison.width - 1
+    firsts = ranges(bounds_of(counts + last)[:-1], counts)
+    text, limits = data.tobytes(), zip(starts[firsts].tolist(), ends[firsts + last].tolist())
+    digests = b"".join(xxhash.xxh3_128_digest(text[start:end]) for start, end in limits)
+    rows = owners(bounds_of(counts))
+    windows = new_records(
+        _WINDOW,
+        pieces,
+        rows,
+        digest=np.frombuffer(digests, np.uint64).reshape(-1, 2),
+        start=ranges(pieces["start"].to_numpy(), counts),
+        copies=pieces["copies"].to_numpy()[rows],
+    )
+    distinct = _earliest(windows)
+    yield to_parcels(distinct, distinct["digest"][:, 0], buckets)
+
+
+def _clear_singly(comparison: Comparison, buckets: int, windows: np.ndarray) -> dict:
+    distinct = _earliest(windows)
+    cleared = distinct if comparison.keeps_first else distinct[distinct["copies"] == 1]
+    runs = np.zeros(len(cleared), RUN)
+    runs[[*KEY, "start"]], runs["windows"] = cleared[[*KEY, "start"]], 1
+    return to_parcels(runs, document_addresses(runs), buckets)
 
 
 def clear_windows(
-    pieces: DataFrame,
-    steps: Steps,
-    width: int,
-    max_route_pieces: int,
-    compare: Callable[[pa.Array, np.ndarray, int], np.ndarray],
-    each_window: Column,
-    is_cleared: Column,
+    pieces: DataFrame, comparison: Comparison, max_route_pieces: int, buckets: int, steps: Steps
 ) -> DataFrame:
     """For each document, the runs of its suspect windows that are `cleared`.
 
-    A phrase that occurs in very many different surroundings would overfill a shard. The pieces of
-    such a crowded route are split into single windows, which Spark groups by their whole content.
-    Both ways are exact, so the limit changes no result.
-
-    Args:
-        compare: Takes a shard's pieces in corpus order, the copies of the window that starts at
-            each of their symbols (0 where none does) and the width. Returns the cleared positions.
-        each_window: The array of the windows of a `piece`.
-        is_cleared: Whether the earliest of the `copies` of a window is cleared.
+    A phrase that occurs in very many different surroundings would overfill a shard. The windows of
+    such a crowded route are spread over all buckets instead, and compared by 128-bit digests.
     """
-    pieces = steps.store(_merge_equal(pieces.withColumn("copies", F.lit(1)), "route", "piece"))
-    too_many = F.count("*") > max_route_pieces
-    too_long = F.sum(F.col("windows") + width) > _ROUTE_SYMBOLS
-    routes = pieces.groupBy("route").agg((too_many | too_long).alias("crowded"))
+    pieces = steps.store(
+        pieces.groupBy("route", "text", "windows")
+        .agg(F.min(F.struct(*KEY, "start")).alias("first"), F.count("*").alias("copies"))
+        .select("first.*", "route", "text", "windows", "copies")
+        .withColumn("size", F.col("windows") + (comparison.width - 1))
+    )
+    is_crowded = (F.count("*") > max_route_pieces) | (F.sum("size") > _ROUTE_SYMBOLS)
+    routes = pieces.groupBy("route").agg(is_crowded.alias("crowded"))
     crowded = steps.store(routes.where("crowded").select("route"))
 
-    in_shards = map_batches(
-        lookup(pieces, crowded, ["route"], "left_anti", spread_by=["doc"])
-        .repartition("route")
-        .sortWithinPartitions("route"),
-        partial(_clear_shard, compare, width),
-        _PLACE,
-        partial(_whole_routes, width),
-    )
-    single = (
-        lookup(pieces, crowded, ["route"], "left_semi", spread_by=["doc"])
-        .select(*KEY, "start", "copies", F.posexplode(each_window).alias("offset", "piece"))
-        .withColumns({"start": F.col("start") + F.col("offset"), "windows": F.lit(1)})
-    )
-    in_crowds = _merge_equal(single, "piece").where(is_cleared).select(in_shards.columns)
-    cleared = F.collect_list(F.struct("start", "windows")).alias("cleared")
-    return in_shards.union(in_crowds).groupBy(*KEY).agg(cleared)
+    sparse = lookup(pieces, crowded, ["route"], "left_anti", spread_by=["doc"])
+    clear_shards = partial(_clear_shards, comparison, buckets)
+    in_shards = map_groups(sparse, "route", "size", _BATCH_SYMBOLS, clear_shards, PARCELS)
+
+    dense = lookup(pieces, crowded, ["route"], "left_semi", spread_by=["doc"])
+    windows = map_batches(dense, partial(_send_windows, comparison, buckets), PARCELS)
+    singly = in_buckets(windows, _WINDOW, partial(_clear_singly, comparison, buckets), PARCELS)
+    return runs_by_document(in_shards.union(singly), "cleared")
 
 
 def removed_spans(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

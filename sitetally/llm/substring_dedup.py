@@ -2,7 +2,7 @@
 
 As in the k-mer counter of Deorowicz and others ("KMC 2", 2015), consecutive windows that share a
 minimiser travel as one packed string, a super-k-mer, to the minimiser's bucket. There the windows
-are sorted and counted by their words, so no result rests on a hash.
+are sorted by their words and counted. One whose minimiser occurs nowhere else need not travel.
 """
 
 from __future__ import annotations
@@ -28,15 +28,13 @@ from sitetally.llm.arrays import (
     word_hashes,
 )
 from sitetally.llm.corpus import KEY, keyed, map_batches, stored_steps
-from sitetally.llm.expressions import bind
+from sitetally.llm.minimisers import MAX_WIDTH, find_suspects, minimiser_runs
+from sitetally.llm.parcels import bucket_count
 from sitetally.llm.repeats import (
-    MAX_WIDTH,
     PIECES,
-    RUNS,
+    Comparison,
     clear_windows,
-    find_suspects,
     flat_runs,
-    minimiser_runs,
     removed_spans,
     span_lists,
 )
@@ -63,7 +61,11 @@ def _joined(words: pa.Array, counts: np.ndarray) -> pa.Array:
     return pc.binary_join(lists, pa.scalar(b" "))
 
 
-def _runs(width: int, batch: pa.RecordBatch) -> Iterator[dict]:
+def _word_limits(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return true_runs(not_space(data), bounds)[:2]
+
+
+def _runs(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     data, bounds = flat_bytes(batch["text"])
     starts, ends, word_bounds = true_runs(not_space(data), bounds)
     gram = min(_MINIMISER_WORDS, width)
@@ -79,7 +81,7 @@ def _super_kmers(width: int, batch: pa.RecordBatch) -> Iterator[dict]:
         "start": starts,
         "windows": windows,
         "route": routes,
-        "piece": _joined(words.take(ranges(bounds[rows] + starts, counts)), counts),
+        "text": _joined(words.take(ranges(bounds[rows] + starts, counts)), counts),
     }
 
 
@@ -133,21 +135,11 @@ def remove_repeated_passages(
     if not 1 <= window <= MAX_WIDTH:
         raise ValueError(f"window must be from 1 to {MAX_WIDTH}")
     texts = keyed(docs, id_col, text_col)
-    each_window = bind(
-        F.split(F.decode("piece", "ISO-8859-1"), " "),
-        lambda words: F.transform(
-            F.sequence(F.lit(1), "windows"),
-            lambda start: F.array_join(F.slice(words, start, window), " "),
-        ),
-    )
+    comparison = Comparison(window, False, _unique_windows, _word_limits)
     with stored_steps(docs.sparkSession) as steps:
-        runs = map_batches(texts, partial(_runs, window), RUNS)
-        suspects = find_suspects(runs, steps, F.col("minimiser"))
+        suspects = steps.store(find_suspects(texts, partial(_runs, window)))
         pieces = map_batches(texts.join(suspects, KEY), partial(_super_kmers, window), PIECES)
-        is_unique = F.col("copies") == 1
-        cleared = clear_windows(
-            pieces, steps, window, max_bucket_pieces, _unique_windows, each_window, is_unique
-        )
+        cleared = clear_windows(pieces, comparison, max_bucket_pieces, bucket_count(texts), steps)
         findings = materialize(suspects.join(cleared, KEY, "left"))
     result = map_batches(texts.join(findings, KEY, "left"), partial(_remove, window), _RESULT)
     return result.withColumn("kept", F.col("kept").cast("string"))

@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import (
     binary_column,
@@ -28,14 +27,13 @@ from sitetally.llm.arrays import (
     sort_windows,
 )
 from sitetally.llm.corpus import KEY, keyed, map_batches, stored_steps
+from sitetally.llm.minimisers import MAX_WIDTH, find_suspects, minimiser_runs
+from sitetally.llm.parcels import bucket_count
 from sitetally.llm.repeats import (
-    MAX_WIDTH,
     PIECES,
-    RUNS,
+    Comparison,
     clear_windows,
-    find_suspects,
     flat_runs,
-    minimiser_runs,
     removed_spans,
     span_lists,
 )
@@ -45,7 +43,6 @@ _RESULT = (
     "doc_id long, n_bytes long, n_removed long, "
     "spans array<struct<start: long, end: long>>, kept binary"
 )
-_SECTION_BITS = 12
 _FEW_OCCURRENCES = 8
 
 
@@ -90,29 +87,28 @@ def _first_occurrences(pieces: pa.Array, copies: np.ndarray, width: int) -> np.n
     return np.minimum.reduceat(suffixes[whole], np.flatnonzero(opens_run(groups[whole])))
 
 
-def _runs(width: int, batch: pa.RecordBatch) -> Iterator[dict]:
+def _byte_limits(data: np.ndarray, _bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(data)), np.arange(1, len(data) + 1)
+
+
+def _runs(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     data, bounds = flat_bytes(batch["text"])
     if width < 8:
         return minimiser_runs(batch, data, bounds, width, width, range(width))
-    gram = 8 * max(width // 24, 1)
+    gram = 8 * max(width // 16, 1)
     return minimiser_runs(batch, eight_bytes(data), bounds, width, gram, range(0, gram, 8))
 
 
 def _pieces(width: int, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Cut out the suspects, joining neighbours that take the same route."""
     data, bounds = flat_bytes(batch["text"])
     rows, starts, windows, routes = flat_runs(batch["suspects"])
-    places = bounds[rows] + starts
-    after_gap = opens_run(places - bounds_of(windows)[:-1])
-    heads = np.flatnonzero(after_gap | opens_run(routes) | opens_run(starts >> _SECTION_BITS))
-    windows = np.add.reduceat(windows, heads)
-    text = data.tobytes()
-    limits = zip(places[heads].tolist(), (places[heads] + windows + width - 1).tolist())
-    yield columns_at(batch, KEY, rows[heads]) | {
-        "start": starts[heads],
+    text, places = data.tobytes(), bounds[rows] + starts
+    limits = zip(places.tolist(), (places + windows + width - 1).tolist())
+    yield columns_at(batch, KEY, rows) | {
+        "start": starts,
         "windows": windows,
-        "route": routes[heads],
-        "piece": [text[start:end] for start, end in limits],
+        "route": routes,
+        "text": [text[start:end] for start, end in limits],
     }
 
 
@@ -158,18 +154,10 @@ def remove_repeated_bytes(
     if not 1 <= min_length <= MAX_WIDTH:
         raise ValueError(f"min_length must be from 1 to {MAX_WIDTH}")
     texts = keyed(docs, id_col, text_col)
-    # The minimisers of a passage with few copies all choose the same section of one copy, so the
-    # passage travels whole and not as many overlapping pieces.
-    section = F.xxhash64("doc", F.shiftright("start", _SECTION_BITS))
-    route = F.when(F.sum("hits") <= _FEW_OCCURRENCES, F.min(section)).otherwise(F.col("minimiser"))
-    each_window = F.transform(
-        F.sequence(F.lit(1), "windows"), lambda start: F.substring("piece", start, min_length)
-    )
+    comparison = Comparison(min_length, True, _first_occurrences, _byte_limits)
     with stored_steps(docs.sparkSession) as steps:
-        suspects = find_suspects(map_batches(texts, partial(_runs, min_length), RUNS), steps, route)
+        suspects = steps.store(find_suspects(texts, partial(_runs, min_length), _FEW_OCCURRENCES))
         pieces = map_batches(texts.join(suspects, KEY), partial(_pieces, min_length), PIECES)
-        cleared = clear_windows(
-            pieces, steps, min_length, max_route_pieces, _first_occurrences, each_window, F.lit(True)
-        )
+        cleared = clear_windows(pieces, comparison, max_route_pieces, bucket_count(texts), steps)
         findings = materialize(suspects.join(cleared, KEY, "left"))
     return map_batches(texts.join(findings, KEY, "left"), partial(_remove, min_length), _RESULT)
