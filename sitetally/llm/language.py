@@ -220,7 +220,7 @@ def learn_languages(
         .groupBy("lang", "bucket")
         .agg(F.sum("grams").alias("grams"))
     )
-    labels = rows.select("lang").distinct().limit(max_languages + 1).count()
+    labels = labelled.select(lang_col).dropna().distinct().limit(max_languages + 1).count()
     if labels > max_languages:
         raise ValueError(f"The column {lang_col} holds more than {max_languages} languages")
     table = counted.toArrow()

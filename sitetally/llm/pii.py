@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sitetally.llm.arrays import columns_at
 from sitetally.llm.corpus import KEY, keyed, keyed_rows, map_batches, stored_steps
 from sitetally.llm.mentions import KINDS, mentions, patterns
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import in_files_like, lookup
 from sitetally.sources.scratch import Steps, materialize
 
 _MENTIONS = (
@@ -71,27 +71,31 @@ def _most_confident(scores: DataFrame) -> DataFrame:
 
 def _bootstrap(found: DataFrame, rules: Bootstrapping, steps: Steps) -> DataFrame:
     """Each `instance` that is a seed or was discovered, with its `kind` and `confidence`."""
-    edges = steps.store(found.select("instance", F.explode("patterns").alias("pattern")).distinct())
+
+    def stored(rows: DataFrame) -> tuple[DataFrame, int]:
+        return steps.store_and_measure(in_files_like(rows, found), F.count("*"))
+
+    edges, _ = stored(found.select("instance", F.explode("patterns").alias("pattern")).distinct())
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
     common = sizes.where(F.col("instances") >= rules.min_instances)
-    graph = steps.store(lookup(edges, common, ["pattern"], spread_by=["instance"]))
+    graph, _ = stored(lookup(edges, common, ["pattern"], spread_by=["instance"]))
 
     seeds = found.where("kind IS NOT NULL").withColumn("confidence", F.lit(1).cast("decimal(7,6)"))
-    known, count = steps.store_and_measure(_most_confident(seeds), F.count("*"))
+    known, count = stored(_most_confident(seeds))
     confidence = (F.sum("confidence") / (F.col("instances") + _UNSEEN_MISSES)).cast("decimal(7,6)")
     for _ in range(rules.generations):
-        trusted = steps.store(
+        trusted, patterns_trusted = stored(
             lookup(graph, known, ["instance"], spread_by=["pattern"])
             .groupBy("pattern", "instances", "kind")
             .agg(confidence.alias("confidence"))
             .where(F.col("confidence") >= rules.min_confidence)
             .drop("instances")
         )
+        if not patterns_trusted:
+            break
         extracted = lookup(graph, trusted, ["pattern"], spread_by=["instance"])
         earlier, earlier_count = known, count
-        known, count = steps.store_and_measure(
-            _most_confident(earlier.union(extracted.select(earlier.columns))), F.count("*")
-        )
+        known, count = stored(_most_confident(earlier.union(extracted.select(earlier.columns))))
         steps.release(earlier, trusted)
         if count == earlier_count:
             break
@@ -113,7 +117,7 @@ def _spans_by_document(texts: DataFrame, rules: Bootstrapping) -> DataFrame:
         rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
         ordered = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind", "discovered")))
         listed = F.transform(ordered, lambda span: span.dropFields("rank"))
-        return materialize(spans.groupBy(*KEY).agg(listed.alias("spans")))
+        return materialize(in_files_like(spans.groupBy(*KEY).agg(listed.alias("spans")), found))
 
 
 def find_personal_data(
