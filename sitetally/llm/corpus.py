@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitetally.llm.arrays import bounds_of, opens_run, slices_by_size
+from sitetally.operators.joins import shuffle_partitions
 from sitetally.session import session_settings
 from sitetally.sources.files import literal_path
 from sitetally.sources.scratch import Steps
@@ -107,9 +108,12 @@ def map_groups(
 ) -> DataFrame:
     """Like `map_batches`, for the `whole_groups` of an integer key.
 
-    Unlike Spark's grouped functions, this handles many small groups in one call.
+    Unlike Spark's grouped functions, this handles many small groups in one call, and deals
+    consecutive keys to the partitions in turn.
     """
-    grouped = rows.repartition(key).sortWithinPartitions(key)
+    partitions = shuffle_partitions(rows)
+    in_turn = F.pmod(key, F.lit(partitions)).cast("int")
+    grouped = rows.repartitionById(partitions, in_turn).sortWithinPartitions(key)
     return map_batches(grouped, work, schema, partial(whole_groups, key, size, batch_size))
 
 

@@ -25,14 +25,14 @@ SECTION_BITS = 12
 
 _RUN_LISTS = "doc long, variant int, runs array<struct<start: int, windows: int, key: long>>"
 _BUCKET_INPUT_BYTES = 2**22
-_BUCKETS_PER_PARTITION = 4
 _MAX_BUCKETS = 2**40
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """Enough buckets to fill all partitions evenly, and for each to be small at any corpus size."""
+    """As many buckets for each partition as keep a bucket small at any size of the corpus."""
+    partitions = shuffle_partitions(texts)
     by_size = min(estimated_bytes(texts) // _BUCKET_INPUT_BYTES, _MAX_BUCKETS)
-    return max(by_size, _BUCKETS_PER_PARTITION * shuffle_partitions(texts))
+    return (by_size // partitions + 1) * partitions
 
 
 def new_records(
