@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sitetally.llm.arrays import gram_hashes, mix, opens_run
-from sitetally.llm.corpus import Batches, text_slices
+from sitetally.llm.corpus import KEY, Batches, text_slices
 from sitetally.llm.parcels import (
     PARCELS,
     RECORDS_AT_ONCE,
@@ -147,6 +147,8 @@ def find_suspects(
             same, so the passage travels whole and not as many overlapping pieces.
     """
     buckets = bucket_count(texts)
-    runs = texts.mapInArrow(partial(_send_to_minimisers, runs_of, few, buckets), PARCELS)
+    # Where a run is sent depends on its batch, so a repeated task must see the same order.
+    ordered = texts.sortWithinPartitions(KEY)
+    runs = ordered.mapInArrow(partial(_send_to_minimisers, runs_of, few, buckets), PARCELS)
     suspects = in_buckets(runs, RUN, partial(_return_suspects, few, buckets), PARCELS)
     return runs_by_document(suspects, "suspects")
