@@ -78,8 +78,8 @@ def estimate_jaccard(
     load = left_load + right_load
     closeness = left_load * right_load / load**2 * (1 - np.exp(-load) * (1 + load))
     by_chance = BUCKETS * closeness / 2**_MANTISSA_BITS / (2 * np.log(2))
-    matches = np.count_nonzero((left == right) & (left > 0), axis=1)
-    used = np.count_nonzero(left | right, axis=1)
+    matches = np.count_nonzero((left == right) & (left > 0), axis=-1)
+    used = np.count_nonzero(left | right, axis=-1)
     return (matches - by_chance) / used, used
 
 

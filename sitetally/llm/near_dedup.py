@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import binary_column, bounds_of, columns_at, owners
-from sitetally.llm.corpus import KEY, Batches, keyed, keyed_rows, map_batches, stored_steps
+from sitetally.llm.corpus import (
+    KEY,
+    Batches,
+    keyed,
+    keyed_rows,
+    map_batches,
+    stored_steps,
+    text_slices,
+)
 from sitetally.llm.hyperminhash import (
     BUCKETS,
     band_keys,
@@ -36,13 +44,12 @@ from sitetally.llm.hyperminhash import (
     sketch,
 )
 from sitetally.operators.components import smallest_connected
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import in_files_like, lookup, shuffle_partitions
 from sitetally.sources.scratch import Steps, materialize
 
 _SKETCHES = "doc_id long, doc long, variant int, size long, digest binary, registers binary"
-_PAIRS = "node long, other long"
 _NODE = ["node", "variant"]
-_HOLDER = [*_NODE, "label", "size"]
+_HOLDER = [*_NODE, "size"]
 _ESTIMATE_DEVIATIONS = 5.5
 _SKETCHES_AT_ONCE = 2048
 
@@ -93,30 +100,44 @@ def _bands(likeness: Likeness, batch: pa.RecordBatch) -> Iterator[dict]:
     yield {"band": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), keys.shape[1])}
 
 
-def _plausible(likeness: Likeness, batch: pa.RecordBatch) -> Iterator[dict]:
-    estimates, buckets = estimate_jaccard(
-        registers_of(batch["registers"]),
-        registers_of(batch["other_registers"]),
-        batch["size"].to_numpy(),
-        batch["other_size"].to_numpy(),
-    )
-    deviations = np.sqrt(likeness.similarity * (1 - likeness.similarity) / buckets)
-    close = estimates + 1 / buckets >= likeness.similarity - _ESTIMATE_DEVIATIONS * deviations
-    yield columns_at(batch, ["node", "other"], np.flatnonzero(close))
-
-
-def _confirmed(likeness: Likeness, batch: pa.RecordBatch) -> Iterator[dict]:
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(likeness.shingle_words, len(words))))))
-
-    def linked(text: bytes, other_text: bytes) -> bool:
-        one, other = shingles(text), shingles(other_text)
-        shared = len(one & other)
-        return likeness.reached(shared, len(one) + len(other) - shared)
-
-    links = list(map(linked, batch["text"].to_pylist(), batch["other_text"].to_pylist()))
-    yield columns_at(batch, ["node", "other"], np.flatnonzero(links))
+class _Candidate:
+    """A node within a task. Its full set of shingles is built only if a comparison needs it."""
+
+    def __init__(self, row: dict, likeness: Likeness) -> None:
+        self.label, self.meetings, self._text = row["label"], row["meetings"], row["text"]
+        self._sketch, self._size = np.frombuffer(row["registers"], np.uint16), row["size"]
+        self._likeness = likeness
+
+    @cached_property
+    def _shingles(self) -> set[tuple[bytes, ...]]:
+        words = self._text.lower().split()
+        return set(zip(*(words[i:] for i in range(min(self._likeness.shingle_words, len(words))))))
+
+    def resembles(self, other: _Candidate) -> bool:
+        wanted = self._likeness.similarity
+        estimate, buckets = estimate_jaccard(self._sketch, other._sketch, self._size, other._size)
+        doubt = _ESTIMATE_DEVIATIONS * np.sqrt(wanted * (1 - wanted) / buckets) + 1 / buckets
+        if estimate + doubt < wanted:
+            return False
+        shared = len(self._shingles & other._shingles)
+        return self._likeness.reached(shared, len(self._shingles) + len(other._shingles) - shared)
+
+
+def _meet(likeness: Likeness, batches: Batches) -> Batches:
+    """Compare each visitor with the host of its venue, who comes first."""
+    venue, hosts = None, []
+    for batch in text_slices(batches):
+        links = []
+        for row in batch.to_pylist():
+            if row["venue"] != venue:
+                venue, hosts = row["venue"], []
+            own = _Candidate(row, likeness)
+            if row["visits"]:
+                links += [(own, host) for host in hosts if own.resembles(host)]
+            else:
+                hosts.append(own)
+        found = np.array([(own.label, host.label, host.meetings) for own, host in links], np.int64)
+        yield pa.record_batch(list(found.reshape(-1, 3).T), ["node", "other", "meetings"])
 
 
 def _shingle_rows(likeness: Likeness, batch: pa.RecordBatch) -> Iterator[dict]:
@@ -125,58 +146,75 @@ def _shingle_rows(likeness: Likeness, batch: pa.RecordBatch) -> Iterator[dict]:
     yield columns_at(batch, _HOLDER, rows) | {"shingle": np.concatenate(sets).view(np.int64)}
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, labels: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those pairs of a `node` and an `other` one with different labels that are near duplicates.
+def _links(pairs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The labels of the pairs that are near duplicates, and the `meetings` of the `other` one.
 
-    Both sides of each join are plain shuffles, so Spark splits the many pairs of a hub by itself.
+    Each `node` visits the `other` at a venue. A host has as many venues as there are partitions, so
+    its visitors are spread, and its own text goes only to those venues that are in use.
     """
+    venue = F.xxhash64("other", F.pmod(F.hash("node"), F.lit(shuffle_partitions(pairs))))
+    roles = F.posexplode(F.array("other", "node")).alias("visits", "node")
+    return (
+        pairs.select(venue.alias("venue"), roles)
+        .distinct()
+        .join(nodes.select("node", "label", "meetings", "size", "registers", "text"), "node")
+        .repartition("venue")
+        .sortWithinPartitions("venue", "visits")
+        .mapInArrow(partial(_meet, likeness), "node long, other long, meetings long")
+    )
 
-    def with_both(ends: DataFrame, own: DataFrame) -> DataFrame:
-        others = own.toDF("other", *(f"other_{name}" for name in own.columns[1:]))
-        return ends.join(own, "node").join(others, "other")
 
-    apart = with_both(pairs.distinct(), labels.select("node", "label", "size", "registers")).where(
-        (F.col("label") != F.col("other_label"))
-        & likeness.reached(F.least("size", "other_size"), F.greatest("size", "other_size"))
-    )
-    close = map_batches(apart, partial(_plausible, likeness), _PAIRS, _few_sketches)
-    with_texts = with_both(close, nodes.select("node", "text"))
-    return map_batches(with_texts, partial(_confirmed, likeness), _PAIRS)
+def _once_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    numbered = rows.withColumn("repeat", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where("repeat = 1").drop("repeat")
 
 
-def _bucket_members(nodes: DataFrame, likeness: Likeness, steps: Steps) -> DataFrame:
-    """Each `band` that several nodes agree in, with each `node` and the number of `members`."""
+def _nodes(sets: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps) -> DataFrame:
+    """The sets that share a band, with their `text`, such `bands` and the `meetings` in those."""
     # A set so small that one more shingle is too many resembles only itself.
-    linkable = nodes.where(likeness.reached(F.col("size"), F.col("size") + 1))
+    linkable = sets.where(likeness.reached(F.col("size"), F.col("size") + 1))
     sketches = linkable.select("node", "registers")
     bands = map_batches(sketches, partial(_bands, likeness), "band long, node long", _few_sketches)
     bands = steps.store(bands)
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = steps.store(lookup(bands, shared, ["band"], spread_by=["node"]))
+    standing = (
+        lookup(bands, shared, ["band"], spread_by=["node"])
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("band", "members")).alias("bands"),
+            F.sum("members").alias("meetings"),
+        )
+    )
+    own_texts = texts.select(*KEY, "text").toDF(*_NODE, "text")
+    nodes = _once_each(standing.join(sets.drop("digest"), "node").join(own_texts, _NODE), _NODE)
+    nodes = steps.store(in_files_like(nodes, sets))
     steps.release(bands)
-    return members
+    return nodes
 
 
-def _hub_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each member with its bucket's hub: the member with the most `meetings` in all its bands."""
-    hubs = (
-        members.join(nodes.select("node", "meetings"), "node")
-        .groupBy("band")
-        .agg(F.max(F.struct("meetings", "node"))["node"].alias("other"))
-    )
-    paired = lookup(members, hubs, ["band"], spread_by=["node"])
-    return paired.where("node != other").select("node", "other")
+def _hub_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node` with each hub that it resembles, and the most central of them as `label`.
+
+    The hub of a bucket is the member with the most meetings, which tends to be the least edited.
+    """
+    members = nodes.select("node", "meetings", F.inline("bands"))
+    central = F.max(F.struct("meetings", "node"))["node"]
+    hubs = members.groupBy("band").agg(central.alias("other"))
+    pairs = lookup(members, hubs, ["band"], spread_by=["node"]).where("node != other")
+    label = F.max(F.struct("meetings", "other")).over(Window.partitionBy("node"))["other"]
+    links = _links(pairs, nodes.withColumn("label", F.col("node")), likeness)
+    return links.select("node", "other", label.alias("label"))
 
 
-def _labelled(nodes: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The sketches, with the most central of each node and its linked hubs as `label`."""
-    ranks = nodes.select(F.col("node").alias("other"), "meetings")
-    choices = hub_links.join(ranks, "other").unionByName(ranks.withColumn("node", F.col("other")))
-    label = F.max(F.struct("meetings", "other"))["other"].alias("label")
-    return nodes.drop("text").join(choices.groupBy("node").agg(label), "node")
+def _labelled(rows: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """Add the `label` of each node. One that resembles no hub is its own."""
+    labels = hub_links.where("other = label").select("node", "label")
+    return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _prefix_pairs(crowd: DataFrame, likeness: Likeness, steps: Steps) -> DataFrame:
+def _prefix_pairs(
+    crowd: DataFrame, hub_links: DataFrame, likeness: Likeness, steps: Steps
+) -> DataFrame:
     """Pairs with different labels, among which is every link between labels in the crowd.
 
     This is the prefix and position filter of Xiao and others ("Efficient similarity joins for near
@@ -184,21 +222,23 @@ def _prefix_pairs(crowd: DataFrame, likeness: Likeness, steps: Steps) -> DataFra
     from rare to common. Two texts share no more than the `rest` that each has from their first
     common lot on. Within a lot, only those outside its main label look for partners.
     """
-    schema = "node long, variant int, label long, size long, shingle long"
+    schema = "node long, variant int, size long, shingle long"
     shingles = steps.store(map_batches(crowd, partial(_shingle_rows, likeness), schema))
     shared = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64(*_NODE)).alias("lot"))
         .where("holders > 1")
     )
-    common_first = Window.partitionBy(*_NODE).orderBy(F.desc("holders"), "lot")
-    prefixes = steps.store(
+    common_first = Window.partitionBy(_NODE).orderBy(F.desc("holders"), "lot")
+    prefixes = (
         lookup(shingles, shared, ["shingle"], spread_by=["node"])
-        .groupBy(*_HOLDER, "holders", "lot")
-        .count()
-        .select("lot", "node", "label", "size", F.sum("count").over(common_first).alias("rest"))
+        .withColumn("rest", F.row_number().over(common_first).cast("long"))
+        .withColumn("next_lot", F.lead("lot").over(common_first))
+        .where(~F.col("lot").eqNullSafe(F.col("next_lot")))
         .where(likeness.reached(F.col("rest"), F.col("size")))
+        .select("lot", "node", "size", "rest")
     )
+    prefixes = steps.store(in_files_like(_labelled(prefixes, hub_links), shingles))
     lots = (
         prefixes.groupBy("lot", "label")
         .agg(F.count("*").alias("holders"), F.min("size").alias("size"))
@@ -215,7 +255,8 @@ def _prefix_pairs(crowd: DataFrame, likeness: Likeness, steps: Steps) -> DataFra
         return likeness.reached(shared_at_most, F.col("size") + F.col(other_size) - shared_at_most)
 
     entries = lookup(prefixes, lots, ["lot"], spread_by=["node"])
-    entries = steps.store(entries.where(within_reach(F.col("rest"), "least_size")))
+    entries = entries.where(within_reach(F.col("rest"), "least_size"))
+    entries = steps.store(in_files_like(entries, prefixes))
     partners = entries.select("lot", "node", "label", "size", "rest").toDF(
         "lot", "other", "other_label", "other_size", "other_rest"
     )
@@ -228,49 +269,46 @@ def _prefix_pairs(crowd: DataFrame, likeness: Likeness, steps: Steps) -> DataFra
     )
 
 
-def _all_links(
-    sets: DataFrame, texts: DataFrame, likeness: Likeness, max_bucket: int, steps: Steps
-) -> DataFrame:
-    """Enough links between the distinct sets to connect all that any links would."""
-    members = _bucket_members(sets, likeness, steps)
-    standing = members.groupBy("node").agg(
-        F.sum("members").alias("meetings"), (F.max("members") > max_bucket).alias("crowded")
-    )
-    own_texts = texts.select(F.col("doc").alias("node"), "variant", "text")
-    nodes = steps.store(sets.drop("digest").join(standing, "node").join(own_texts, _NODE))
-    alone = nodes.withColumn("label", F.col("node"))
-    hub_links = steps.store(_links(_hub_pairs(members, nodes), nodes, alone, likeness))
-    labels = steps.store(_labelled(nodes, hub_links))
+def _all_links(nodes: DataFrame, likeness: Likeness, max_bucket: int, steps: Steps) -> DataFrame:
+    """Enough links between the nodes to connect all that any links would."""
+    hub_links = steps.store(in_files_like(_hub_links(nodes, likeness), nodes.select("node")))
+
+    members = _labelled(nodes, hub_links).select("node", "label", F.inline("bands"))
+    few = members.where(F.col("members").between(3, max_bucket)).drop("members")
+    in_small = few.join(few.toDF("other", "other_label", "band"), "band")
+    in_small = in_small.where("other_label < label").select("node", "other")
+    crowd = nodes.where(F.array_max("bands.members") > max_bucket).select(*_HOLDER, "text")
+    pairs = in_small.union(_prefix_pairs(crowd, hub_links, likeness, steps))
 
-    few = members.where(F.col("members").between(3, max_bucket)).select("band", "node")
-    in_small = few.join(few.toDF("band", "other"), "band").where("other < node").drop("band")
-    crowd = nodes.where("crowded").join(labels.select(*_NODE, "label"), _NODE)
-    in_crowded = _prefix_pairs(crowd.select(*_HOLDER, "text"), likeness, steps)
-    return hub_links.union(_links(in_small.union(in_crowded), nodes, labels, likeness))
+    bridges = _links(pairs, _labelled(nodes, hub_links), likeness).select("node", "other")
+    bridges = steps.store(in_files_like(bridges, hub_links))
+    return hub_links.select("label", F.explode(F.array("node", "other"))).union(bridges)
 
 
 def _components(texts: DataFrame, likeness: Likeness, max_bucket: int) -> DataFrame:
     """Each row's `doc_id`, `KEY`, `n_shingles` and `component_id`."""
     with stored_steps(texts.sparkSession) as steps:
         sketches = steps.store(map_batches(texts, partial(_sketches, likeness), _SKETCHES))
-        sets = steps.store(
+        sets = (
             sketches.where("size > 0")
             .groupBy("digest")
             .agg(F.min(F.struct(*KEY, "size", "registers")).alias("first"))
             .select("digest", "first.*")
             .withColumnRenamed("doc", "node")
         )
-        roots = smallest_connected(_all_links(sets, texts, likeness, max_bucket, steps))
+        sets = steps.store(in_files_like(sets, sketches))
+        links = _all_links(_nodes(sets, texts, likeness, steps), likeness, max_bucket, steps)
+        roots = smallest_connected(links, steps.store)
+
         root = F.coalesce("root", "node").alias("root")
         groups = sets.join(roots, "node", "left").select("digest", root)
-        return materialize(
-            lookup(sketches, groups, ["digest"], "left", spread_by=["doc"]).select(
-                "doc_id",
-                *KEY,
-                F.col("size").alias("n_shingles"),
-                F.coalesce("root", "doc").alias("component_id"),
-            )
+        components = lookup(sketches, groups, ["digest"], "left", spread_by=["doc"]).select(
+            "doc_id",
+            *KEY,
+            F.col("size").alias("n_shingles"),
+            F.coalesce("root", "doc").alias("component_id"),
         )
+        return materialize(in_files_like(components, sketches))
 
 
 def near_duplicate_groups(
@@ -310,10 +348,6 @@ def drop_near_duplicates(
     Of rows that are equal in both id and text, one stays.
     """
     components = _components(keyed(docs, id_col, text_col), likeness, max_bucket)
-    return (
-        keyed_rows(docs, id_col, text_col)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy(*KEY).orderBy("doc")))
-        .where("repeat = 1")
-        .join(components.where("doc = component_id").select(*KEY).distinct(), KEY, "left_semi")
-        .select("row.*")
-    )
+    kept = components.where("doc = component_id").select(*KEY).distinct()
+    rows = _once_each(keyed_rows(docs, id_col, text_col), KEY)
+    return rows.join(kept, KEY, "left_semi").select("row.*")
