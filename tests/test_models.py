@@ -157,14 +157,15 @@ def test_segments_are_as_many_as_the_distinct_profiles_allow(spark, variances):
     assert_well_segmented(risk_segments(spark.createDataFrame(rows, columns.split())).collect())
 
 
-def test_centres_come_to_rest_even_if_that_takes_over_a_hundred_steps(spark):
-    line = spark.range(900, numPartitions=1).selectExpr("array(double(id), 0D, 0D) AS point")
-    centres = sorted(centre[0] for centre in _settle(line, [[x, 0, 0] for x in range(9)], 9))
-    points, earlier, expected, steps = np.arange(900), None, np.arange(9.0), 0
+def test_centres_come_to_rest_beyond_the_limit_of_the_first_steps(spark, monkeypatch):
+    monkeypatch.setattr("sitetally.operators.models.segments._FIRST_STEPS", 2)
+    line = spark.range(60, numPartitions=1).selectExpr("array(double(id), 0D, 0D) AS point")
+    centres = sorted(centre[0] for centre in _settle(line, [[x, 0, 0] for x in range(3)], 3))
+    points, earlier, expected, steps = np.arange(60), None, np.arange(3.0), 0
     while not np.array_equal(expected, earlier):
         earlier, nearest = expected, np.abs(points[:, None] - expected).argmin(axis=1)
         expected, steps = np.bincount(nearest, points) / np.bincount(nearest), steps + 1
-    assert steps > 100 and centres == pytest.approx(expected)
+    assert steps > 8 and centres == pytest.approx(expected)
 
 
 def test_a_classifier_that_has_not_converged_says_so(sample, monkeypatch):
