@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -17,13 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sitetally.llm.arrays import (
-    binary_column,
-    bounds_of,
-    flat_bytes,
-    owners,
-    slices_by_size,
-)
+from sitetally.llm.arrays import binary_column, bounds_of, flat_bytes, owners, slices_by_size
 from sitetally.llm.corpus import Batches, map_batches
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -32,18 +27,33 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _VOCABULARY_BYTES = 2**25
 _ENCODED_BYTES = 2**17
-_WORDS_AT_ONCE = 256
+_REMEMBERED = 10**6
 _TEXTS_AT_ONCE = 512
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = " Two  ÉCOLES,\tit's\n\n12 Straßen?! (naïve) 東京 ΟΔΟΣ é x_y a b end. "
+_PROBE = " Two  ÉCOLES,\tit's\n\n12 Straßen?! (naïve) 東京 ΟΔΟΣ e\u0301 x_y a\u00a0b end. "
+
+
+class _Memo:
+    """Encodes each distinct string once, and remembers the first million for later batches."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._known, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, values: pa.Array) -> pa.Array:
+        known = len(self._known)
+        coded = pa.concat_arrays([self._known, values]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
+        self._known, self._ids = coded.dictionary[:_REMEMBERED], ids[:_REMEMBERED]
+        return ids.take(coded.indices[known:])
 
 
 class _Encoder:
     """Gives texts the ids of a tokenizer, as binary values.
 
-    If a probe shows that the tokenizer works word by word and ignores case, each distinct word of a
-    batch is encoded only once, which is several times faster.
+    If a probe shows that the tokenizer works word by word and ignores case, each distinct word is
+    encoded only once, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -51,16 +61,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = False
-        if word_end := getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            self._model_only = Tokenizer(self._tokenizer.model)
-            self._model_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-            vocabulary = self._tokenizer.get_vocab()
-            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            last_ids = [i for token, i in vocabulary.items() if token.endswith(word_end)]
-            self._ends_word[last_ids] = True
-            probe = pa.array([_PROBE])
-            self._by_word = next(self._word_by_word(probe)).equals(self._whole(probe))
+        self._stems, self._rests = _Memo(self._plain), _Memo(self._whole)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spellings = {ord(letter): as_bytes(letter)[0][0] for letter in _PLAIN_LETTERS}
+        probe = pa.array([_PROBE])
+        self._by_word = next(self._word_by_word(probe)).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of all texts, in order, a few texts at a time."""
@@ -75,46 +80,38 @@ class _Encoder:
         return pa.array(ids, pa.binary())
 
     def _plain(self, words: pa.Array) -> pa.Array:
-        """Words of lower-case letters need neither normalising nor splitting."""
-        parts = [np.empty(0, _ID)]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            chunk = words.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-            [encoding] = self._model_only.encode_batch_fast([chunk], is_pretokenized=True)
-            parts.append(np.array(encoding.ids, _ID))
-        ids = np.concatenate(parts)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._whole(words)
-        return binary_column(ids, np.append(0, ends))
+        """Words of lower-case letters need neither normalising nor splitting, only the model."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            tokens = tokenize(word if word.isascii() else word.translate(self._spellings))
+            ids.fromlist([token.id for token in tokens])
+            bounds.append(len(ids))
+        return binary_column(np.array(ids, _ID), np.array(bounds))
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
-        def once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-            coded = values.dictionary_encode()
-            return encode(coded.dictionary).take(coded.indices).fill_null(b"")
-
         words = pc.ascii_split_whitespace(texts)
         bounds = words.offsets.to_numpy().copy()
         words = words.flatten().dictionary_encode()
         distinct = words.dictionary
         plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
-        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, string.punctuation)), None)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, string.punctuation)), "")
         rests = pc.if_else(plain, pc.utf8_ltrim(distinct, _PLAIN_LETTERS), distinct)
-        ids = pc.binary_join_element_wise(
-            once_each(stems, self._plain), once_each(rests, self._whole), pa.scalar(b"")
-        )
+        parts = self._stems.ids_of(stems), self._rests.ids_of(rests)
+        ids = pc.binary_join_element_wise(*parts, pa.scalar(b""))
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             own = bounds[start : start + _TEXTS_AT_ONCE + 1]
             data, word_bounds = flat_bytes(ids.take(words.indices[own[0] : own[-1]]))
             yield binary_column(data, word_bounds[own - own[0]])
 
 
-def _encoded(definition: Broadcast, batches: Batches) -> Batches:
-    encoder = None
+def _encoded(shared: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
-        encoder = encoder or _Encoder(definition.value)
+        # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
         for part in slices_by_size(batch, "text", _VOCABULARY_BYTES):
             done = 0
-            for ids in encoder.encode(part["text"].cast(pa.string())):
+            for ids in shared.value["encoder"].encode(part["text"].cast(pa.string())):
                 yield pa.record_batch({"doc_id": part["doc_id"].slice(done, len(ids)), "ids": ids})
                 done += len(ids)
 
@@ -158,8 +155,8 @@ def token_pieces(
             default it is `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
     text = F.make_valid_utf8(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     cut = partial(_cut, max_length, end_id)
-    return map_batches(texts, cut, _PIECES, partial(_encoded, definition))
+    return map_batches(texts, cut, _PIECES, partial(_encoded, shared))
