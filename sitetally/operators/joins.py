@@ -52,10 +52,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def in_files_like(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows that are to be stored, in as many parts as a stored table of their size is read in.
 
-    A small result would otherwise become one tiny file for each shuffle partition.
+    A small result would otherwise become one tiny file for each shuffle partition. Where adaptive
+    execution merges small partitions, that is left to it, since it needs no further shuffle.
     """
-    part_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    parts = estimated_bytes(table) // part_bytes + 1
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled():
+        return rows
+    parts = estimated_bytes(table) // settings.filesMaxPartitionBytes() + 1
     return rows.repartition(parts) if _FEW_FILES * parts < shuffle_partitions(rows) else rows
 
 

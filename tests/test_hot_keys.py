@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.components import smallest_connected
-from sitetally.operators.joins import hot_key_hashes, lookup, narrowed, side_by_side
+from sitetally.operators.joins import hot_key_hashes, in_files_like, lookup, narrowed, side_by_side
 from sitetally.operators.ranking import with_descending_rank
 from tests.compare import bag
 
@@ -118,6 +118,18 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert bag(roots) == dict.fromkeys(brute_force_roots(pairs).items(), 1)
 
 
+@pytest.mark.parametrize(("merging", "shuffles"), [("true", 1), ("false", 2)])
+def test_a_small_result_becomes_one_part_with_the_fewest_shuffles(
+    facts, configure, capsys, merging, shuffles
+):
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    counts = in_files_like(facts.groupBy("key").count(), facts)
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert counts.rdd.getNumPartitions() == 1
+
+
 def test_no_links_give_no_components(spark):
     assert smallest_connected(spark.createDataFrame([], "one string, other string")).count() == 0
 
