@@ -169,8 +169,13 @@ def _once_each(rows: DataFrame, key: list[str]) -> DataFrame:
     return numbered.where("repeat = 1").drop("repeat")
 
 
-def _nodes(sets: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps) -> DataFrame:
-    """The sets that share a band, with their `text`, such `bands` and the `meetings` in those."""
+def _nodes(
+    sets: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps
+) -> tuple[DataFrame, int]:
+    """The sets that share a band, with their `text`, such `bands` and the `meetings` in those.
+
+    The size of the largest bucket is returned with them.
+    """
     # A set so small that one more shingle is too many resembles only itself.
     linkable = sets.where(likeness.reached(F.col("size"), F.col("size") + 1))
     sketches = linkable.select("node", "registers")
@@ -187,9 +192,10 @@ def _nodes(sets: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps)
     )
     own_texts = texts.select(*KEY, "text").toDF(*_NODE, "text")
     nodes = _once_each(standing.join(sets.drop("digest"), "node").join(own_texts, _NODE), _NODE)
-    nodes = steps.store(in_files_like(nodes, sets))
+    most_members = F.max(F.array_max("bands.members"))
+    nodes, largest_bucket = steps.store_and_measure(in_files_like(nodes, sets), most_members)
     steps.release(bands)
-    return nodes
+    return nodes, largest_bucket or 0
 
 
 def _hub_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -269,18 +275,23 @@ def _prefix_pairs(
     )
 
 
-def _all_links(nodes: DataFrame, likeness: Likeness, max_bucket: int, steps: Steps) -> DataFrame:
-    """Enough links between the nodes to connect all that any links would."""
+def _all_links(
+    sets: DataFrame, texts: DataFrame, likeness: Likeness, max_bucket: int, steps: Steps
+) -> DataFrame:
+    """Enough links between the sets to connect all that any links would."""
+    nodes, largest_bucket = _nodes(sets, texts, likeness, steps)
     hub_links = steps.store(in_files_like(_hub_links(nodes, likeness), nodes.select("node")))
 
-    members = _labelled(nodes, hub_links).select("node", "label", F.inline("bands"))
+    labelled = _labelled(nodes, hub_links)
+    members = labelled.select("node", "label", F.inline("bands"))
     few = members.where(F.col("members").between(3, max_bucket)).drop("members")
     in_small = few.join(few.toDF("other", "other_label", "band"), "band")
-    in_small = in_small.where("other_label < label").select("node", "other")
-    crowd = nodes.where(F.array_max("bands.members") > max_bucket).select(*_HOLDER, "text")
-    pairs = in_small.union(_prefix_pairs(crowd, hub_links, likeness, steps))
+    pairs = in_small.where("other_label < label").select("node", "other")
+    if largest_bucket > max_bucket:
+        crowd = nodes.where(F.array_max("bands.members") > max_bucket).select(*_HOLDER, "text")
+        pairs = pairs.union(_prefix_pairs(crowd, hub_links, likeness, steps))
 
-    bridges = _links(pairs, _labelled(nodes, hub_links), likeness).select("node", "other")
+    bridges = _links(pairs, labelled, likeness).select("node", "other")
     bridges = steps.store(in_files_like(bridges, hub_links))
     return hub_links.select("label", F.explode(F.array("node", "other"))).union(bridges)
 
@@ -297,7 +308,7 @@ def _components(texts: DataFrame, likeness: Likeness, max_bucket: int) -> DataFr
             .withColumnRenamed("doc", "node")
         )
         sets = steps.store(in_files_like(sets, sketches))
-        links = _all_links(_nodes(sets, texts, likeness, steps), likeness, max_bucket, steps)
+        links = _all_links(sets, texts, likeness, max_bucket, steps)
         roots = smallest_connected(links, steps.store)
 
         root = F.coalesce("root", "node").alias("root")

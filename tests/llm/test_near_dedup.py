@@ -53,6 +53,14 @@ def test_groups_are_the_components_of_all_true_links(spark):
     assert copy == (5000, False) and unique[1]
 
 
+def test_a_chain_is_found_without_a_crowded_bucket(spark):
+    story = prose("story", 200).split()
+    texts = [" ".join(story[start : start + 104]) for start in range(0, 48, 8)]
+    rows = list(enumerate([*texts, prose("unrelated", 104)]))
+    found = near_duplicate_groups(documents(spark, rows), Likeness(0.85), max_bucket=len(rows))
+    assert sorted(found.collect()) == sorted(brute_force(rows))
+
+
 def overlapping_sets(chance, shared, own):
     hashes = chance.integers(2**64, size=shared + 2 * own, dtype=np.uint64)
     return np.sort(hashes[: shared + own]), np.sort(hashes[own:])
