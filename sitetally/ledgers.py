@@ -49,6 +49,11 @@ class LedgerSpec:
         """The name of the typed staging table."""
         return f"stg_{self.name}"
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """What a record shares with its later versions: its key, or else its number and vendor."""
+        return self.key or ("invoice_number", "vendor_id")
+
     @property
     def schema(self) -> StructType:
         """The schema of the staging table."""

@@ -180,7 +180,7 @@ def invoice_before_po_date(settings: Settings) -> Rule:
     return Rule(
         name="invoice_before_po_date",
         category="INVOICE",
-        subject=subjects.invoices_with_order_date,
+        subject=subjects.invoices_that_may_be_early,
         violated=F.col("invoice_date") < F.col("po_date"),
         report=[*_INVOICE_REPORT, "po_date", "days_before_po"],
         figures={

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.money import crore, or_zero, total
-from sitetally.ledgers import LINE, Ledgers
+from sitetally.ledgers import INVOICES, LINE, ORDERS, Ledgers
 from sitetally.operators.joins import lookup
+from sitetally.operators.key_filter import KeyFilter
 from sitetally.operators.views import cost, risk, totals
 from sitetally.settings import Settings
+from sitetally.sources.scratch import Steps
 
 
 def budget_lines(ledgers: Ledgers, settings: Settings) -> DataFrame:
@@ -88,6 +90,15 @@ def invoices_with_order_date(ledgers: Ledgers, settings: Settings) -> DataFrame:
     return lookup(ledgers.invoices, dates, ["po_number"], spread_by=["invoice_amount"])
 
 
+def invoices_that_may_be_early(ledgers: Ledgers, settings: Settings) -> DataFrame:
+    """The `invoices_with_order_date`, less those of orders known to have no earlier invoice."""
+    if "predated" in ledgers.orders.columns:
+        orders = ledgers.orders.where("predated")
+        billing = KeyFilter(orders, ["po_number"], Steps()).candidates(ledgers.invoices)
+        ledgers = Ledgers.of({ORDERS: orders, INVOICES: billing})
+    return invoices_with_order_date(ledgers, settings)
+
+
 def forecast_projects(ledgers: Ledgers, settings: Settings) -> DataFrame:
     """Projects with their budget and forecast in rupees."""
     return cost.project_costs(ledgers)

@@ -25,8 +25,8 @@ def is_open_accrual(settings: Settings) -> Column:
 def _invoice_sums(settings: Settings) -> list[Column]:
     """Aggregates of invoices: paid, unpaid, and the overdue part of the unpaid."""
     return [
-        total_where(is_paid(), "invoice_amount").alias("cash_spent"),
-        total_where(is_unpaid(), "invoice_amount").alias("unpaid_invoices"),
+        or_zero(totals.invoiced_where(is_paid())).alias("cash_spent"),
+        or_zero(totals.invoiced_where(is_unpaid())).alias("unpaid_invoices"),
         total_where(is_overdue(settings.as_of), "invoice_amount").alias("overdue_unpaid"),
     ]
 

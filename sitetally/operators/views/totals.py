@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.money import total, total_or_zero
 from sitetally.functions.payments import is_paid, is_unpaid
-from sitetally.ledgers import LINE
+from sitetally.ledgers import LINE, ORDERS, Ledgers
+from sitetally.sources.scratch import Steps
 
 
 def contract_totals(contracts: DataFrame) -> DataFrame:
@@ -20,21 +21,37 @@ def contract_totals(contracts: DataFrame) -> DataFrame:
     )
 
 
-def billing_by_order(invoices: DataFrame) -> DataFrame:
+def billing_by_order(invoices: DataFrame, *further: Column) -> DataFrame:
     """The sum `billed` under each order number that an invoice names."""
     named = invoices.where(F.isnotnull("po_number"))
-    return named.groupBy("po_number").agg(total("invoice_amount").alias("billed"))
+    return named.groupBy("po_number").agg(total("invoice_amount").alias("billed"), *further)
 
 
-def billed_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+def billed_orders(orders: DataFrame, invoices: DataFrame, *further: Column) -> DataFrame:
     """Every order with what was `billed` against it, and whether it `has_invoice` at all.
 
-    Invoices are summed before the join, so an order with very many of them is no hot key.
+    Invoices are summed before the join, so an order with very many of them is no hot key. Orders
+    that come from `with_stored_billing` have these figures already.
     """
-    billing = billing_by_order(invoices).withColumn("has_invoice", F.lit(True))
+    if "has_invoice" in orders.columns:
+        return orders
+    billing = billing_by_order(invoices, *further).withColumn("has_invoice", F.lit(True))
     return orders.join(billing, "po_number", "left").fillna({"has_invoice": False})
 
 
+def with_stored_billing(ledgers: Ledgers, steps: Steps) -> Ledgers:
+    """The ledgers with invoices matched to orders once, for a job that needs that several times.
+
+    The orders keep the columns that the commercial rules test and the views add up. They gain
+    their billing, and whether an invoice has `predated` them.
+    """
+    orders = ledgers.orders.select("po_number", *LINE, "po_amount", "po_date", "po_status")
+    billed = billed_orders(orders, ledgers.invoices, F.min("invoice_date").alias("first_billed"))
+    predated = F.col("first_billed") < F.col("po_date")
+    stored = steps.store(billed.withColumn("predated", predated).drop("first_billed"))
+    return Ledgers(lambda spec: stored if spec is ORDERS else ledgers[spec])
+
+
 def po_totals(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Ordered, invoiced and uninvoiced amounts of orders of any status.
 
@@ -53,14 +70,18 @@ def po_totals(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def invoiced_where(condition: Column) -> Column:
+    """The sum of the invoices that meet a condition. Spark keeps one sum for all who ask for it."""
+    return total(F.when(condition, F.col("invoice_amount")).otherwise(0))
+
+
 def invoice_totals(invoices: DataFrame, *further_sums: Column) -> DataFrame:
     """Invoiced, paid and unpaid amounts. An invoice that was booked twice counts twice."""
-    amount = F.col("invoice_amount")
     return invoices.groupBy(LINE).agg(
         F.count("invoice_number").alias("invoice_count"),
-        total(amount).alias("total_invoiced"),
-        total(F.when(is_paid(), amount).otherwise(0)).alias("total_paid"),
-        total(F.when(is_unpaid(), amount).otherwise(0)).alias("total_unpaid"),
+        total("invoice_amount").alias("total_invoiced"),
+        invoiced_where(is_paid()).alias("total_paid"),
+        invoiced_where(is_unpaid()).alias("total_unpaid"),
         *further_sums,
     )
 

@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.functions.money import or_zero
-from sitetally.ledgers import ALL_LEDGERS
+from sitetally.ledgers import ALL_LEDGERS, Ledgers
 from sitetally.operators.joins import stack
 from sitetally.operators.rules import summary
 from sitetally.operators.rules.commercial import commercial_rules
+from sitetally.operators.views.totals import with_stored_billing
 from sitetally.plans.dashboards import PAGES, dashboard_datasets
 from sitetally.plans.update import prepare_updates, updated_tables
 from sitetally.plans.validate import LOG_TABLE, SUMMARY_TABLE
 from sitetally.session import concurrently, literal_rows
 from sitetally.settings import Settings
+from sitetally.sources.files import COMPACT
 from sitetally.sources.scratch import Steps
-from sitetally.sources.warehouse import MissingTable, Snapshot, Warehouse
+from sitetally.sources.warehouse import MissingTable, Snapshot, Table, Warehouse
 
 CLOSES_TABLE = "closes"
+_CLOSES_COLUMNS = "close_date date, version int"
 
 # The tables of a close, each with the amount that its control total adds up.
 CLOSE_CONTROLS = {
@@ -66,6 +69,23 @@ def close_control_totals(warehouse: Warehouse, close_date: date) -> DataFrame:
     )
 
 
+def _write_findings(warehouse: Warehouse, ledgers: Ledgers, settings: Settings) -> dict[str, Table]:
+    """The rules are tested once, for the log, and the summary adds up what they found."""
+    rules, label = commercial_rules(settings), settings.as_of.isoformat()
+    log = warehouse.write(LOG_TABLE, summary.exception_log(ledgers, settings, rules), label)
+    logged = summary.summarised_over_log(rules, warehouse.open(log))
+    outcomes = summary.exception_summary(ledgers, settings, logged)
+    return {LOG_TABLE: log, SUMMARY_TABLE: warehouse.write(SUMMARY_TABLE, outcomes, label)}
+
+
+def _write_reports(warehouse: Warehouse, ledgers: Ledgers, settings: Settings) -> dict[str, Table]:
+    spark, label = warehouse.spark, settings.as_of.isoformat()
+    with Steps(COMPACT) as steps:
+        datasets = dashboard_datasets(ledgers, settings, steps)
+        written = concurrently(spark, lambda item: warehouse.write(*item, label), datasets.items())
+    return dict(zip(datasets, written))
+
+
 def close_month(
     spark: SparkSession, export_dir: str | None, output_dir: str, settings: Settings
 ) -> DataFrame:
@@ -80,19 +100,15 @@ def close_month(
     if (latest := max(closed_periods(start), default=settings.as_of)) > settings.as_of:
         raise PeriodClosed(f"Cannot close {label} after {latest}")
 
-    with Steps() as steps:
+    with Steps(COMPACT) as steps:
         updates = prepare_updates(start, export_dir, ALL_LEDGERS, steps) if export_dir else []
         tables = updated_tables(updates)
-        ledgers = replace(start, tables=start.tables | tables).ledgers()
-        rules, entry = commercial_rules(settings), (settings.as_of, start.version + 1)
-        results = {
-            SUMMARY_TABLE: summary.exception_summary(ledgers, settings, rules),
-            LOG_TABLE: summary.exception_log(ledgers, settings, rules),
-            CLOSES_TABLE: literal_rows(spark, [entry], "close_date date, version int"),
-            **dashboard_datasets(ledgers, settings, steps),
-        }
-        written = concurrently(spark, lambda item: warehouse.write(*item, label), results.items())
-    tables |= zip(results, written)
+        ledgers = with_stored_billing(replace(start, tables=start.tables | tables).ledgers(), steps)
+        writers = (_write_findings, _write_reports)
+        for written in concurrently(spark, lambda job: job(warehouse, ledgers, settings), writers):
+            tables |= written
+    entry = literal_rows(spark, [(settings.as_of, start.version + 1)], _CLOSES_COLUMNS)
+    tables[CLOSES_TABLE] = warehouse.write(CLOSES_TABLE, entry, label)
     for history in (LOG_TABLE, CLOSES_TABLE):
         tables[history] = tables[history].added_to(start.tables.get(history))
     start.commit(tables)

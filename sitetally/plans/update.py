@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sitetally.ledgers import INVOICES, KEYED_LEDGERS, LedgerSpec
 from sitetally.operators.cleansing.merging import kept_rows, replaced_rows, with_action
 from sitetally.operators.joins import stack
+from sitetally.operators.key_filter import KeyFilter
 from sitetally.plans.load import cleanse, write_cleansed
 from sitetally.session import concurrently
 from sitetally.sources.exports import Export, find_export
@@ -55,11 +56,14 @@ def _prepare_update(start: Snapshot, export: Export, steps: Steps) -> Update:
             warehouse.open(kept.only([label])).withColumn("part", F.lit(label))
             for label in kept.parts
         )
+        restated = KeyFilter(accepted, spec.identity, steps)
         replaced, touched = steps.store_and_measure(
-            replaced_rows(staged, accepted, spec), F.collect_set("part")
+            replaced_rows(restated.candidates(staged), accepted, spec), F.collect_set("part")
         )
         if touched:
-            rest = kept_rows(warehouse.open(kept.only(touched)), accepted, spec)
+            rows = warehouse.open(kept.only(touched))
+            spared = kept_rows(restated.candidates(rows), replaced, spec)
+            rest = restated.others(rows).unionByName(spared)
             rewritten = warehouse.write(spec.table, rest.to(spec.schema), f"kept-{start.version}")
             kept = rewritten.added_to(kept.only(kept.parts.keys() - touched))
     added = added.labelled(f"export-{start.version}") if receipt.rows_loaded else nothing

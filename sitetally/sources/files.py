@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The Parquet codec for tables whose size counts for more than the speed of Spark's default one.
+COMPACT = "zstd"
+
 
 class DataFile(NamedTuple):
     """A file as it was when it was listed."""

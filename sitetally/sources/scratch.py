@@ -36,9 +36,13 @@ class Steps:
 
     Unlike a checkpoint, a table has a known size, which later joins are planned by, and lets each
     consumer read only its own columns.
+
+    Args:
+        compression: The Parquet codec of the tables; by default the session's.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, compression: str | None = None) -> None:
+        self._options = {"compression": compression} if compression else {}
         self._stored: dict[DataFrame, TemporaryFolder] = {}
 
     def __enter__(self) -> Steps:
@@ -51,7 +55,7 @@ class Steps:
         """Compute the rows once and read them back from a table, cutting their lineage."""
         spark = rows.sparkSession
         folder = _new_folder(spark, "step")
-        rows.write.mode("append").parquet(str(folder))
+        rows.write.mode("append").options(**self._options).parquet(str(folder))
         table = spark.read.schema(rows.schema).parquet(literal_path(str(folder)))
         self._stored[table] = folder
         return table

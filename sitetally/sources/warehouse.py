@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitetally.ledgers import Ledgers, LedgerSpec
-from sitetally.sources.files import Location, TemporaryFolder, literal_path
+from sitetally.sources.files import COMPACT, Location, TemporaryFolder, literal_path
 
 
 class MissingTable(LookupError):
@@ -100,7 +100,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, label: str = "all") -> Table:
         """Store rows for a table. Readers do not see them until they are committed."""
         folder = f"{name}/{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.option("compression", COMPACT).parquet(f"{self.root}/{folder}")
         return Table(rows.schema.jsonValue(), {label: folder})
 
     def locate(self, table: Table) -> Table:
@@ -168,7 +168,8 @@ class Draft:
         self._folder = TemporaryFolder(warehouse.spark, f"{warehouse.root}/{name}", "all")
         self._relative = str(self._folder).removeprefix(f"{warehouse.root}/")
         self._schema = rows.drop(*split_by).schema
-        rows.write.parquet(str(self._folder), "append", list(split_by))
+        writer = rows.write.option("compression", COMPACT)
+        writer.parquet(str(self._folder), "append", list(split_by))
         reader = warehouse.spark.read.schema(rows.schema)
         self.rows = reader.parquet(literal_path(str(self._folder)))
 

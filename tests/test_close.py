@@ -7,9 +7,11 @@ import pytest
 from sitetally.plans.close import PeriodClosed, close_control_totals, close_month, read_close
 from sitetally.settings import JULY_CLOSE, JUNE_CLOSE
 from sitetally.sources.exports import HeaderError
+from sitetally.sources.tables import staged_warehouse
 from sitetally.sources.warehouse import MissingTable
-from tests.builders import NO_RECORDS, write_exports
+from tests.builders import NO_RECORDS, write_exports, write_tables
 from tests.compare import by_key
+from tests.traffic import INVOICE_COUNT, billed_records, shuffled
 
 
 def test_a_close_appears_whole_can_be_repeated_and_leaves_the_earlier_one(spark, staged, tmp_path):
@@ -36,3 +38,15 @@ def test_a_close_appears_whole_can_be_repeated_and_leaves_the_earlier_one(spark,
     assert by_key(close_control_totals(staged, JUNE_CLOSE.as_of), "table_name") == june
     with pytest.raises(PeriodClosed):
         close(None, JUNE_CLOSE)
+
+
+def test_a_close_never_shuffles_all_invoices(spark, tmp_path, no_broadcast):
+    warehouse = staged_warehouse(spark, write_tables(tmp_path, billed_records(), {}))
+    later = "I7,PO7,P1,CIV,1,5,1899-12-31\n"
+    exports = write_exports(tmp_path / "in", NO_RECORDS, vendor_invoices=later)
+    with shuffled(spark) as traffic:
+        totals = by_key(close_month(spark, exports, str(warehouse.root), JULY_CLOSE), "table_name")
+    assert totals["stg_vendor_invoices"][2:] == (INVOICE_COUNT, INVOICE_COUNT + 4)
+    failed = warehouse.read("exceptions_summary").where("status = 'FAIL'")
+    assert dict(failed.select("rule", "violation_count").collect()) == {"invoice_before_po_date": 2}
+    assert 0 < traffic.rows < INVOICE_COUNT / 4
