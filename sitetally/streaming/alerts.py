@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.ledgers import LINE
-from sitetally.operators.joins import narrowed
+from sitetally.operators.joins import lookup, narrowed, stack
+from sitetally.operators.key_filter import KeyFilter
 from sitetally.operators.rules.commercial import invoice_before_po_date, po_over_invoiced
 from sitetally.operators.views.totals import billing_by_order
 from sitetally.settings import Settings
-from sitetally.streaming.jobs import LiveTable, LiveUpserts
+from sitetally.sources.scratch import Steps
+from sitetally.streaming.jobs import RESULT, LiveTable, LiveUpserts
 
 
 class OverInvoicedAlerts(LiveUpserts):
@@ -33,29 +35,71 @@ class OverInvoicedAlerts(LiveUpserts):
         return super().result().where("raised").drop("raised")
 
 
+class _Journal(LiveTable):
+    """The rows of every batch of another job, each with its `batch_id`."""
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the latest batch, unless a stopped run has, and read its rows back."""
+        self._store_batch(batch, batch_id)
+        table = self.warehouse.snapshot().tables[RESULT]
+        latest = [label for label in table.parts if label.endswith(f"batch-{batch_id}")]
+        return self.warehouse.open(table.only(latest)).where(F.col("batch_id") == batch_id)
+
+    def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _predated_orders(arrivals: DataFrame, now: Column) -> DataFrame:
+    """Of the orders that a batch brings or bills, those that any invoice so far predates.
+
+    One that arrives later than its first invoice is `billed_since` the time when that was seen.
+    """
+    placed = F.when(F.isnotnull("po_date"), F.struct("po_date", "seen"))
+    known = arrivals.groupBy("po_number").agg(
+        F.collect_list(placed).alias("placed"),
+        F.min("invoice_date").alias("first_billed"),
+        F.min(F.when(F.isnotnull("invoice_date"), F.col("seen"))).alias("first_seen"),
+    )
+    is_late = (F.col("seen") == now) & (F.col("first_seen") != now)
+    return (
+        known.select("*", F.inline("placed"))
+        .where(F.col("first_billed") < F.col("po_date"))
+        .select("po_number", "po_date", F.when(is_late, F.col("first_seen")).alias("billed_since"))
+    )
+
+
 class EarlyInvoiceAlerts(LiveTable):
     """Reports invoices that are dated before their order, whichever of the two arrives first.
 
-    Both wait in the keyed state of a stream-stream join, so a batch looks up only its own order
-    numbers, however long the history.
-
-    Args:
-        salts: Over how many keys the invoices of one order are spread, so that a busy order or a
-            placeholder does not load one task. Each order's date is kept so many times. It must
-            stay as the first run set it.
+    The keyed state has one row for each order number, with the order's date and that of its
+    earliest invoice. Invoices are reduced to this where they are read, so a busy order or a
+    placeholder is no hot key. Their records are appended to a journal. A batch looks back in that
+    only for an order that arrives late and is predated, and no further than its first invoice.
     """
 
-    _output_mode = "append"
-
-    def __init__(self, invoices: DataFrame, orders: DataFrame, folder: str, salts: int = 8) -> None:
-        rule = invoice_before_po_date(Settings())
-        salt = F.pmod(F.hash("invoice_number", "invoice_date", "invoice_amount"), F.lit(salts))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
-        dates = orders.select("po_number", "po_date", every_salt).dropna()
-        early = (
-            invoices.dropna(subset=["po_number", "invoice_date"])
-            .withColumn("salt", salt)
-            .join(dates, ["po_number", "salt"])
-            .where(rule.violated)
-        )
-        super().__init__(early.withColumns(rule.figures).select(*rule.report), folder)
+    def __init__(self, invoices: DataFrame, orders: DataFrame, folder: str) -> None:
+        self._rule = invoice_before_po_date(Settings())
+        now = F.unix_micros(F.current_timestamp())
+        reported = ["invoice_number", *LINE, "vendor_id", "invoice_amount", "invoice_date"]
+        billed = invoices.select("po_number", *reported, now.alias("seen"))
+        billed = billed.dropna(subset=["po_number", "invoice_date"])
+        dates = orders.select("po_number", "po_date").dropna().withColumn("seen", now)
+        super().__init__(stack([_predated_orders(stack([billed, dates]), now), billed]), folder)
+        self._journal = _Journal(self.stream, f"{folder}/journal")
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self._journal.record(batch, batch_id)
+        in_batch = F.col("batch_id") == batch_id
+        with Steps() as steps:
+            orders = rows.select("po_number", "po_date", "billed_since").dropna(subset="po_date")
+            orders, since = steps.store_and_measure(orders, F.min("billed_since"))
+            if since is not None:
+                rows = self._journal.result().where(in_batch | (F.col("seen") >= since))
+            invoices = rows.drop("po_date", "billed_since").dropna(subset="invoice_date")
+            invoices = KeyFilter(orders, ["po_number"], steps).candidates(invoices)
+            pairs = lookup(invoices, orders, ["po_number"], spread_by=["invoice_amount"])
+            super()._store_batch(pairs.where(in_batch | F.isnotnull("billed_since")), batch_id)
+
+    def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        early = batch.where(self._rule.violated)
+        return early.withColumns(self._rule.figures).select(*self._rule.report)

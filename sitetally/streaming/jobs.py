@@ -16,13 +16,16 @@ from sitetally.sources.warehouse import Table, Warehouse
 
 RESULT = "result"
 
-# State grows with the ledger, so it is kept on disk and checkpointed by its changes.
+# State grows with the ledger, so it is kept on disk. Counting its rows would cost a read per write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A running job checkpoints its state by its changes, which Spark folds in the background. One that
+# stops at once would have to replay them row by row at each start, so it saves the state's files.
+_CHECKPOINT_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class StreamJob(ABC):
@@ -50,15 +53,16 @@ class StreamJob(ABC):
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing deliveries until the returned query is stopped."""
-        return self._start(processingTime=every)
+        return self._start({_CHECKPOINT_CHANGES: "true"}, processingTime=every)
 
     def catch_up(self) -> None:
         """Process everything that has been delivered since the last run, and stop."""
-        self._start(availableNow=True).awaitTermination()
+        self._start({_CHECKPOINT_CHANGES: "false"}, availableNow=True).awaitTermination()
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
+    def _start(self, defaults: dict[str, str], **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        defaults = _STATE_DEFAULTS | defaults
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         with session_settings(self.spark, settings):

@@ -243,3 +243,19 @@ def test_a_job_sizes_its_state_without_changing_the_session(spark, invoices, fol
     state = spark.read.format("state-metadata").load(f"{folder}/checkpoint").first()
     assert state.numPartitions == 3
     assert spark.conf.getAll == before
+
+
+def test_early_invoices_are_found_with_one_state_row_per_order(spark, invoices, orders, folder):
+    job = EarlyInvoiceAlerts(invoices.feed, orders.feed, folder)
+    on_time = "\n".join(f"I{n},PO1,,,,5,2024-03-01" for n in range(300))
+    for billed, placed in [
+        (f"A,PO1,,,,5,2024-01-31\nA,PO1,,,,5,2024-01-31\n{on_time}", "PO2,,,,,,2024-02-01"),
+        ("B,PO2,,,,5,2024-01-30\nC,PO2,,,,5,2024-02-02", "PO1,,,,,,2024-02-01"),
+        ("D,PO1,,,,5,2024-01-29", "PO2,,,,,,2024-02-03"),
+    ]:
+        invoices.deliver(billed)
+        orders.deliver(placed)
+        job.catch_up()
+    found = as_text(job.result().select("invoice_number", "days_before_po"))
+    assert sorted(found) == ["A 1", "A 1", "B 2", "B 4", "C 1", "D 3"]
+    assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() == 2
