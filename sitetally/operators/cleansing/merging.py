@@ -1,7 +1,8 @@
 """Applying a later export to a staged ledger.
 
 The merged ledger is the export plus the staged rows that it does not restate. No full outer join
-is used, so Spark can broadcast a small export and apply it without shuffling the ledger.
+is used, so Spark can broadcast a small export and apply it without shuffling the ledger. A large
+one shuffles only the staged rows that pass a filter of its keys.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from sitetally.ledgers import INVOICES, Ledgers, LedgerSpec
 from sitetally.operators.cleansing.cells import conform_schema
 from sitetally.operators.cleansing.keys import accepted, key_violations, with_refusal_reason
 from sitetally.operators.joins import fits_broadcast, lookup
+from sitetally.operators.key_filter import KeyFilter
 from sitetally.session import concurrently
 from sitetally.sources.scratch import Steps, materialize
 
@@ -47,7 +49,12 @@ def replaced_rows(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> Dat
 
 def merge(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -> DataFrame:
     """The ledger after the export: restated records are replaced whole, and none is deleted."""
-    return kept_rows(staged, export, spec).unionByName(export)
+    if fits_broadcast(export):
+        return kept_rows(staged, export, spec).unionByName(export)
+    restated = KeyFilter(export, spec.identity, Steps())
+    # The join that shuffles is too costly to repeat for each reader of the ledger.
+    spared = materialize(kept_rows(restated.candidates(staged), export, spec))
+    return spared.unionByName(restated.others(staged)).unionByName(export)
 
 
 def with_action(export: DataFrame, replaced: DataFrame, spec: LedgerSpec) -> DataFrame:
@@ -72,10 +79,7 @@ def after_export(staged: Ledgers, exports: Ledgers, specs: Sequence[LedgerSpec])
     """Some ledgers as applying an uncleansed export would leave them, without changing a table."""
 
     def updated(spec: LedgerSpec) -> DataFrame:
-        rows = accepted_rows(exports[spec], spec)
-        merged = merge(staged[spec], rows, spec)
-        # A merge that shuffles the ledger is too costly to repeat for each of its readers.
-        return merged if fits_broadcast(rows) else materialize(merged)
+        return merge(staged[spec], accepted_rows(exports[spec], spec), spec)
 
     spark = staged[specs[0]].sparkSession
     return Ledgers.of(dict(zip(specs, concurrently(spark, updated, specs))))

@@ -12,8 +12,10 @@ from sitetally.operators.reports.portfolio import risk_movement
 from sitetally.operators.rules.commercial import commercial_rules
 from sitetally.operators.rules.summary import exception_log, exception_movement
 from sitetally.operators.views.risk import portfolio_risk
+from sitetally.operators.views.totals import with_stored_billing
 from sitetally.session import concurrently
 from sitetally.settings import Settings
+from sitetally.sources.scratch import Steps
 
 
 def preview_risk(staged: Ledgers, exports: Ledgers, before: Settings, after: Settings) -> DataFrame:
@@ -28,11 +30,14 @@ def preview_exceptions(
     staged: Ledgers, exports: Ledgers, before: Settings, after: Settings
 ) -> DataFrame:
     """Which violations of the commercial rules would appear, change or clear."""
-    updated = after_export(staged, exports, COST_LEDGERS)
-    return exception_movement(
-        exception_log(staged, before, commercial_rules(before)),
-        exception_log(updated, after, commercial_rules(after)),
-    )
+
+    def log(ledgers: Ledgers, settings: Settings) -> DataFrame:
+        billed = with_stored_billing(ledgers, Steps())
+        return exception_log(billed, settings, commercial_rules(settings))
+
+    states = [(staged, before), (after_export(staged, exports, COST_LEDGERS), after)]
+    spark = staged.invoices.sparkSession
+    return exception_movement(*concurrently(spark, lambda state: log(*state), states))
 
 
 def preview_changes(staged: Ledgers, exports: Ledgers) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from sitetally.operators.rules import summary
 from sitetally.operators.rules.commercial import commercial_rules
 from sitetally.operators.rules.rule import Rule
+from sitetally.operators.views.totals import with_stored_billing
 from sitetally.settings import Settings
+from sitetally.sources.scratch import Steps
 from sitetally.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +57,10 @@ def log_exceptions(
     Other run dates stay in the log. Running a date again replaces its rows.
     """
     start = warehouse.snapshot()
-    entries = summary.exception_log(start.ledgers(), settings, rules or commercial_rules(settings))
-    written = warehouse.write(LOG_TABLE, entries, label=settings.as_of.isoformat())
+    with Steps() as steps:
+        # A caller's own rules may need columns of the orders that the stored billing leaves out.
+        ledgers = start.ledgers() if rules else with_stored_billing(start.ledgers(), steps)
+        entries = summary.exception_log(ledgers, settings, rules or commercial_rules(settings))
+        written = warehouse.write(LOG_TABLE, entries, label=settings.as_of.isoformat())
     start.commit({LOG_TABLE: written.added_to(start.tables.get(LOG_TABLE))})
     return warehouse.open(written)
