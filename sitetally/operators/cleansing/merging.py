@@ -24,11 +24,15 @@ from sitetally.sources.scratch import Steps, materialize
 def _match_invoices(staged: DataFrame, export: DataFrame, how: str) -> DataFrame:
     """Invoices go by number and vendor. One that lacks either only matches an exact copy."""
     anonymous = F.isnull("invoice_number") | F.isnull("vendor_id")
-    whole_row = F.when(anonymous, F.to_json(F.struct(*INVOICES.columns))).alias("_whole_row")
-    identities = export.select("invoice_number", "vendor_id", whole_row).distinct()
-    rows, keys = staged.select("*", whole_row), identities.columns
-    matched = lookup(rows, identities, keys, how, ["invoice_amount"], nulls_match=True)
-    return matched.drop("_whole_row")
+    # Without nulls, the join can take the identities as `distinct` has partitioned them.
+    identity = {
+        "_number": F.coalesce("invoice_number", F.lit("")),
+        "_vendor": F.coalesce("vendor_id", F.lit(0)),
+        "_whole_row": F.when(anonymous, F.to_json(F.struct(*INVOICES.columns))).otherwise(""),
+    }
+    rows, keys = staged.withColumns(identity), list(identity)
+    identities = export.withColumns(identity).select(keys).distinct()
+    return lookup(rows, identities, keys, how, ["invoice_amount"]).select(staged.columns)
 
 
 def _match(staged: DataFrame, export: DataFrame, spec: LedgerSpec, how: str) -> DataFrame:

@@ -7,8 +7,10 @@ from sitetally.operators.cleansing.merging import merge
 from sitetally.operators.views.cost import unified_cost
 from sitetally.plans.cost_model import MODEL_TABLE, refresh_unified_cost, store_unified_cost
 from sitetally.plans.update import incremental_load, merge_invoices
-from tests.builders import NO_RECORDS, frame, write_exports
+from sitetally.sources.tables import staged_warehouse
+from tests.builders import NO_RECORDS, frame, write_exports, write_tables
 from tests.compare import as_text, bag
+from tests.traffic import INVOICE_COUNT, billed_records, shuffled
 
 LATER_ORDERS = """\
 PO1,C1,P1,CIV,1,600000000,01/10/2024,Open,2024-12-31
@@ -104,3 +106,13 @@ def test_only_the_parts_with_replaced_records_are_written_again(spark, staged, t
     assert first & second == staged_parts and staged.read(ORDERS.table).count() == 6
     assert all(spark.read.parquet(part).columns == list(ORDERS.columns) for part in second)
     assert others == [staged.snapshot().folders(s.table) for s in ALL_LEDGERS if s is not ORDERS]
+
+
+def test_a_refresh_never_shuffles_all_invoices(spark, tmp_path, no_broadcast):
+    warehouse = staged_warehouse(spark, write_tables(tmp_path, billed_records(), {}))
+    later = "I7,PO7,P1,CIV,1,5\nI8,PO8,P1,CIV,2,3\n"
+    exports = write_exports(tmp_path / "in", NO_RECORDS, vendor_invoices=later)
+    with shuffled(spark) as traffic:
+        (line,) = refresh_unified_cost(warehouse, exports).collect()
+    assert (line.total_invoiced, line.change) == (INVOICE_COUNT + 7, "changed")
+    assert 0 < traffic.rows < INVOICE_COUNT / 4
