@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.ledgers import LedgerSpec
-from sitetally.operators.joins import narrowed, stack
+from sitetally.ledgers import INVOICES, LedgerSpec
+from sitetally.operators.joins import fits_broadcast, narrowed, stack
+from sitetally.operators.key_filter import KeyFilter
+from sitetally.sources.scratch import Steps
 
-_INVOICE = ("invoice_number", "vendor_id")
+_INVOICE = INVOICES.identity
 
 
 def _invoice_versions(staged: DataFrame, export: DataFrame, row: Column) -> DataFrame:
     """The invoices whose distinct rows differ, and whether either side has `several` of them."""
     sides = {"old": narrowed(staged, export, _INVOICE), "new": export}
+    # A row that both sides have is never reported, so only its count goes on to the second shuffle.
+    unshared = F.when(F.col("in_old") != F.col("in_new"), F.col("row"))
     return (
         stack(sides[side].select(*_INVOICE, row, F.lit(side).alias("side")) for side in sides)
         .dropna(subset=_INVOICE)
@@ -21,11 +25,12 @@ def _invoice_versions(staged: DataFrame, export: DataFrame, row: Column) -> Data
         .agg(*(F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in sides))
         .groupBy(*_INVOICE)
         .agg(
-            *(F.max(F.when(F.col(f"in_{side}"), F.col("row"))).alias(side) for side in sides),
+            *(F.max(F.when(F.col(f"in_{side}"), unshared)).alias(side) for side in sides),
             (F.greatest(F.count_if("in_old"), F.count_if("in_new")) > 1).alias("several"),
             F.bool_or(F.col("in_old") != F.col("in_new")).alias("differs"),
+            (F.bool_or("in_old") & F.bool_or("in_new")).alias("restated"),
         )
-        .where(F.col("differs") & F.isnotnull("old") & F.isnotnull("new"))
+        .where(F.col("differs") & F.col("restated"))
     )
 
 
@@ -35,7 +40,13 @@ def overwritten_values(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -
     Values are compared after cleansing, so another spelling is no change. Where an invoice has
     several different rows, nothing pairs them up, and it gets one row for the column `*`.
     """
-    key, row = spec.key or _INVOICE, F.struct(*spec.columns).alias("row")
+    key = spec.identity
+    values = [name for name in spec.columns if name not in key]
+    row = F.struct(*values).alias("row")
+    # Neither unexported nor new records can have changed, so they are dropped before any shuffle.
+    staged = KeyFilter(export, key, Steps()).candidates(staged)
+    if not fits_broadcast(export):
+        export = KeyFilter(staged, key, Steps()).candidates(export)
     if spec.key:
         old, new = (rows.select(*key, row) for rows in (staged, export))
         versions = old.toDF(*key, "old").join(new.toDF(*key, "new"), list(key))
@@ -44,13 +55,13 @@ def overwritten_values(staged: DataFrame, export: DataFrame, spec: LedgerSpec) -
         versions = _invoice_versions(staged, export, row)
 
     def change(name: str, old: Column, new: Column) -> Column:
-        values = {"column_name": F.lit(name), "old_value": old, "new_value": new}
-        return F.struct(*(value.cast("string").alias(field) for field, value in values.items()))
+        fields = {"column_name": F.lit(name), "old_value": old, "new_value": new}
+        return F.struct(*(value.cast("string").alias(field) for field, value in fields.items()))
 
     def if_in_key(name: str, kind: str) -> Column:
         return (F.col(name) if name in key else F.lit(None).cast(kind)).alias(name)
 
-    each = F.array(*(change(name, F.col("old")[name], F.col("new")[name]) for name in spec.columns))
+    each = F.array(*(change(name, F.col("old")[name], F.col("new")[name]) for name in values))
     changes = F.when(F.col("several"), F.array(change("*", F.lit(None), F.lit(None)))).otherwise(
         F.filter(each, lambda value: ~value["old_value"].eqNullSafe(value["new_value"]))
     )

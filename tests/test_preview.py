@@ -23,3 +23,10 @@ def test_exception_movement_never_shuffles_all_invoices(spark, backdated):
         moved = as_text(jobs.exception_movement(spark, backdated).select("record_id", "movement"))
     assert sorted(moved) == ["I0 same", "I7 new"]
     assert 0 < traffic.rows < INVOICE_COUNT / 4
+
+
+def test_the_audit_trail_shuffles_only_restated_records(spark, backdated):
+    with shuffled(spark) as traffic:
+        trail = as_text(jobs.ledger_audit_trail(spark, backdated))
+    assert trail == ["vendor_invoices I7 None 1 invoice_date 1900-01-01 1899-12-31"]
+    assert 0 < traffic.rows < INVOICE_COUNT / 100
